@@ -1,0 +1,52 @@
+"""Folders on any file system that Spark can reach."""
+
+from typing import Self
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A path on a Hadoop file system, with the few operations that Spark's writers lack."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._system.exists(self._location)
+
+    def names(self) -> list[str]:
+        """Sorted names of the entries; none if the folder does not exist."""
+        if not self.exists():
+            return []
+        entries = self._system.listStatus(self._location)
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def size(self) -> int:
+        """Bytes in all files below the folder."""
+        return self._system.getContentSummary(self._location).getLength()
+
+    def create(self) -> None:
+        """Create the folder and its parents."""
+        self._system.mkdirs(self._location)
+
+    def rename_to(self, target: Self) -> None:
+        """Give the folder a name that is still free."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        if not self._system.rename(self._location, target._location):
+            raise OSError(f"Could not rename {self.path} to {target.path}.")
+
+    def remove(self) -> None:
+        """Remove a folder that this application has made, with its content."""
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove a folder that this application has made when the application ends."""
+        self._system.deleteOnExit(self._location)
