@@ -28,13 +28,12 @@ def create_session(
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
-def create_local_session(cores: int, memory: str = "8g") -> SparkSession:
+def create_local_session(cores: int, options: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session sized for one machine, for development and tests."""
-    return create_session(
-        options={
-            "spark.master": f"local[{cores}]",
-            "spark.driver.memory": memory,
-            "spark.sql.shuffle.partitions": str(cores),
-            "spark.ui.showConsoleProgress": "false",
-        }
-    )
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": "8g",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return create_session(options={**local, **(options or {})})

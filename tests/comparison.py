@@ -52,7 +52,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, str(field.type).replace(", tz=UTC", "")) for field in table.schema]
+    return [(field.name, str(field.type).partition("[us")[0]) for field in table.schema]
 
 
 def _plain(value):
