@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from shoptrail.functions.times import utc_date
+from shoptrail.plans.joins import join_null_safe
 from shoptrail.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from shoptrail.sources.tables import VersionedTable
 
@@ -39,11 +40,12 @@ def compact_events(events: DataFrame, target: VersionedTable) -> None:
 
 def describe_days(table: VersionedTable) -> DataFrame:
     """Per date of a compacted table: its events, sessions, first and last time, and files."""
-    rows = table.read().withColumn("file", F.col("_metadata.file_name"))
-    return rows.groupBy("event_date").agg(
+    events = table.read()
+    days = events.groupBy("event_date").agg(
         F.count("*").alias("event_count"),
         F.count_distinct("user_session").alias("sessions"),
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
-        F.count_distinct(F.xxhash64("file")).alias("file_count"),
     )
+    file_count = F.count_distinct("_metadata.file_name").alias("file_count")
+    return join_null_safe(days, events.groupBy("event_date").agg(file_count), ["event_date"], "inner")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.measures import sums
 from shoptrail.functions.times import HOUR, MINUTE, period_number
 from shoptrail.operators.cleaning import having
 from shoptrail.plans.joins import join_lookup
@@ -20,24 +21,13 @@ def score_robot_sessions(events: DataFrame, threshold: float = 4.0) -> DataFrame
 
     What is usual is learned from the bulk of the sessions, by quantiles that a few extreme ones
     cannot move. The score is the root mean square of how many standard deviations a session lies
-    above the usual in volume, breadth, endurance, pace and disinterest in buying.
+    above the usual in volume, endurance, pace and disinterest in buying.
 
     Events that have lost both their session id and their user come from many visitors, and are
     not scored as one.
     """
     is_pool = F.col("user_session").isin(*LOST_SESSION_IDS) & F.isnull("user_id")
-    sessions = materialize(
-        having(events, "user_session")
-        .where(~is_pool)
-        .groupBy(*SESSION_KEY)
-        .agg(
-            F.count("*").alias("event_count"),
-            F.count_distinct("product_id").alias("products"),
-            F.count_distinct(period_number("event_time", HOUR)).alias("active_hours"),
-            F.count_distinct(period_number("event_time", MINUTE)).alias("active_minutes"),
-            F.count_if(F.col("event_type").isin(CART, PURCHASE)).alias("buying_events"),
-        )
-    )
+    sessions = materialize(_activity(having(events, "user_session").where(~is_pool)))
     signals = _signals()
     quantiles = [F.percentile_approx(signal, [0.5, _UPPER_QUANTILE], 1000) for signal in signals]
     usual = sessions.agg(*quantiles).first()
@@ -55,12 +45,29 @@ def without_robots(rows: DataFrame, scores: DataFrame) -> DataFrame:
     return join_lookup(rows, robots, SESSION_KEY, "left_anti", null_safe=True)
 
 
+def _activity(events: DataFrame) -> DataFrame:
+    """Counts per session. An hour's active minutes are bits of one number, not a distinct count."""
+    minute = F.pmod(period_number("event_time", MINUTE), F.lit(HOUR // MINUTE)).cast("int")
+    hours = (
+        events.withColumn("minute", minute)
+        .groupBy(*SESSION_KEY, period_number("event_time", HOUR).alias("hour"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.count_if(F.col("event_type").isin(CART, PURCHASE)).alias("buying_events"),
+            F.bit_count(F.bit_or(F.expr("shiftleft(1L, minute)"))).alias("active_minutes"),
+        )
+    )
+    return hours.groupBy(*SESSION_KEY).agg(
+        *sums("event_count", "buying_events", "active_minutes"),
+        F.count("hour").alias("active_hours"),
+    )
+
+
 def _signals() -> list[Column]:
     """Logarithms of measures that are higher for robots than for people."""
     events = F.col("event_count")
     return [
         F.log(events),
-        F.log1p("products"),
         F.log1p("active_hours"),
         F.zeroifnull(F.log(F.try_divide(events, "active_minutes"))),
         F.log(events / (1 + F.col("buying_events"))),

@@ -21,7 +21,7 @@ from shoptrail.functions.times import (
 )
 from shoptrail.operators.cleaning import filter_event_type, having, is_complete
 from shoptrail.operators.messages import decode_messages
-from shoptrail.plans.joins import join_lookup
+from shoptrail.plans.joins import LookupJoin, join_lookup
 from shoptrail.plans.ordering import OrderedGroups, max_before
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import CART, EVENT_COLUMNS, PURCHASE, VIEW
@@ -134,20 +134,36 @@ def repeated_events_by_hour(events: DataFrame) -> DataFrame:
 def suspect_sessions(
     events: DataFrame, huge_from: int = 200, endless_after: timedelta = DAY
 ) -> DataFrame:
-    """The session ids that distort session measures: shared by users, huge or never ending."""
-    sessions = (
+    """The session ids that distort session measures: shared by users, huge or never ending.
+
+    Minima and maxima are enough to find them. Distinct counts cost far more, and are taken for
+    the suspects only.
+    """
+    minutes = duration_minutes(F.min("event_time"), F.max("event_time"))
+    flags = {
+        "is_shared": (F.min("user_id") < F.max("user_id")).eqNullSafe(True),
+        "is_huge": F.count("*") >= huge_from,
+        "is_endless": F.zeroifnull(minutes) > endless_after / MINUTE,
+    }
+    suspects = materialize(
         having(events, "user_session")
         .groupBy("user_session")
         .agg(
             F.count("*").alias("total_events"),
+            minutes.alias("span_minutes"),
+            *(flag.alias(name) for name, flag in flags.items()),
+        )
+        .where(reduce(operator.or_, map(F.col, flags)))
+    )
+    variety = (
+        LookupJoin.of(events, ["user_session"], sized_like=suspects)
+        .join(suspects, "left_semi")
+        .groupBy("user_session")
+        .agg(
             F.count_distinct("user_id").alias("users"),
             F.count_distinct("product_id").alias("products"),
-            duration_minutes(F.min("event_time"), F.max("event_time")).alias("span_minutes"),
         )
     )
-    flags = {
-        "is_shared": F.col("users") > 1,
-        "is_huge": F.col("total_events") >= huge_from,
-        "is_endless": F.zeroifnull("span_minutes") > endless_after / MINUTE,
-    }
-    return sessions.withColumns(flags).where(reduce(operator.or_, map(F.col, flags)))
+    return suspects.join(variety, "user_session").select(
+        "user_session", "total_events", "users", "products", "span_minutes", *flags
+    )

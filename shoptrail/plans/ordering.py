@@ -110,8 +110,9 @@ class OrderedGroups:
             rows = rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
         else:
             rows = rows.withColumn(COPIES, F.lit(1).cast("long"))
-        slice_no = hot.slice_no if hot else F.lit(None).cast("int")
-        return cls(rows.withColumn(SLICE, slice_no), keys, order, hot)
+        if hot is None:
+            return cls(rows.withColumn(SLICE, F.lit(None).cast("int")), keys, order, hot)
+        return cls(hot.with_slice_no(rows, SLICE), keys, order, hot)
 
     def where(self, condition: Column) -> Self:
         """Keep the rows that meet ``condition``; later scans see only those."""

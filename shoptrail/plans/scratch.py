@@ -6,6 +6,8 @@ this application creates for itself and that is removed when it exits.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,3 +56,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a reliable checkpoint. Unlike Parquet, this holds any schema."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. What is lost is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -12,75 +12,79 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shoptrail import settings
+from shoptrail.plans.fence import fence
+from shoptrail.plans.scratch import cached
 
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 32
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
 class HotGroups:
-    """Expressions that spread the rows of the groups too large for one task."""
+    """The groups that are too large for one task, and where to cut them."""
 
     is_hot: Column
     """Whether a row belongs to such a group."""
-    slice_no: Column
-    """A number that never falls along the order of a group; null outside the hot groups."""
-    has_heavy_ties: bool
-    """Whether more than a slice of rows share one position, so that no cut can part them."""
+    position: Column
+    """A row's group and its place in the group's order, as one comparable value."""
+    cuts: Sequence[str]
+    """The positions at which slices start, sorted. As JSON, any type fits into one literal."""
+
+    @property
+    def has_heavy_ties(self) -> bool:
+        """Whether more than a slice of rows share one position, so that no cut can part them."""
+        return len(set(self.cuts)) < len(self.cuts)
+
+    def with_slice_no(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a number that never falls along a hot group's order, and is null in other groups.
+
+        It is the number of cuts up to the row, found by binary search. Each halving is a
+        projection of its own, which keeps the search in generated code.
+        """
+        position, found = F.col("cut_position"), F.col(name)
+        rows = rows.withColumn("cut_position", F.when(self.is_hot, self.position))
+        cut_type = ArrayType(rows.schema["cut_position"].dataType)
+        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cut_type, _EXACT_JSON)
+        rows = rows.withColumn(name, F.when(position.isNotNull(), 0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            further = found + (1 << bit)
+            is_reached = F.get(cuts, further - 1) <= position
+            rows = rows.withColumn(name, F.when(is_reached, further).otherwise(found))
+        return fence(rows.drop("cut_position"), name)
 
 
 def find_hot_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()
 ) -> HotGroups | None:
-    """Measure ``rows`` and describe its hot groups, or return None if it has none.
+    """Read ``rows`` once and describe its hot groups, or return None if it has none.
 
     ``order`` sorts ascending with nulls first. No ``keys`` means that all rows are one group.
     The number of cuts is bounded by the number of tasks, whatever the size of the data.
     """
     spark = rows.sparkSession
-    total = rows.count()
-    slices = _SLICES_PER_TASK * settings.task_count(spark)
-    slice_rows = max(settings.min_slice_rows(spark), total // slices)
-    if total <= slice_rows:
-        return None
-
     group = F.xxhash64(F.lit(0), *keys)
-    parts = [*map(F.col, keys), *order]
-    position = F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(parts)))
-    samples_per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.sample(fraction=samples_per_slice / slice_rows, seed=0).select(
-        group.alias("group"), position.alias("position")
-    )
-    cuts = _every_nth(sample, samples_per_slice)
+    parts = [part.alias(f"part_{number}") for number, part in enumerate(order)]
+    position = F.struct(group.alias("group"), *parts)
+
+    slice_rows = settings.min_slice_rows(spark)
+    per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
+    enough = per_slice * _SLICES_PER_TASK * settings.task_count(spark)
+    drawn = rows.sample(fraction=per_slice / slice_rows, seed=0).select(position.alias("position"))
+    with cached(drawn) as sample:
+        size = sample.count()
+        if size < per_slice:
+            return None
+        cuts = _every_nth(sample.sample(fraction=min(enough / size, 1.0), seed=1), per_slice)
     if not cuts:
         return None
-
-    positions = [json.dumps(cut["position"]) for cut in cuts]
-    cut_type = ArrayType(sample.schema["position"].dataType)
-    cut_array = F.from_json(F.lit(f"[{','.join(positions)}]"), cut_type, _EXACT_JSON)
-    is_hot = group.isin({cut["group"] for cut in cuts})
-    return HotGroups(
-        is_hot=is_hot,
-        slice_no=F.when(is_hot, _count_at_most(cut_array, len(cuts), position)),
-        has_heavy_ties=len(set(positions)) < len(positions),
-    )
+    is_hot = group.isin(sorted({cut["group"] for cut in cuts}))
+    return HotGroups(is_hot, position, [json.dumps(cut) for cut in cuts])
 
 
 def _every_nth(sample: DataFrame, n: int) -> list[dict]:
-    """Every ``n``-th position of each group, sorted. JSON carries any type back as one literal."""
-    rank = F.row_number().over(Window.partitionBy("group").orderBy("position"))
+    """Every ``n``-th position of each group, sorted."""
+    rank = F.row_number().over(Window.partitionBy("position.group").orderBy("position"))
     cuts = sample.withColumn("rank", rank).where(F.col("rank") % n == 0)
-    in_order = F.sort_array(F.collect_list(F.struct("position", "group")))
+    in_order = F.sort_array(F.collect_list("position"))
     return json.loads(cuts.agg(F.to_json(in_order, _EXACT_JSON)).first()[0])
-
-
-def _count_at_most(sorted_array: Column, size: int, value: Column) -> Column:
-    """Binary search for the number of elements that are at most ``value``."""
-
-    def advance(found: Column, step: Column) -> Column:
-        further = found + step
-        return F.when(F.get(sorted_array, further - 1) <= value, further).otherwise(found)
-
-    steps = [1 << bit for bit in reversed(range(size.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)

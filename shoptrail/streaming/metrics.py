@@ -13,10 +13,11 @@ from shoptrail.operators.cleaning import events_from_messages
 from shoptrail.operators.dashboard import Ranking, event_kpis
 from shoptrail.operators.sketches import approx_daily_visitors
 from shoptrail.operators.traffic import hourly_counts, is_late, sliding_category_sales
+from shoptrail.plans.scratch import cached
 from shoptrail.schema import EVENT_SCHEMA, MESSAGE_SCHEMA
 from shoptrail.sources.tables import AppendTable, VersionedTable
 from shoptrail.streaming.ingest import ORIGIN, TRACED_EVENT_SCHEMA
-from shoptrail.streaming.runner import StreamRunner, cached
+from shoptrail.streaming.runner import StreamRunner
 
 
 def keep_aggregate(
