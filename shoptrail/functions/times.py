@@ -47,9 +47,14 @@ def period_number(time: Column | str, length: timedelta) -> Column:
     return F.floor(F.unix_seconds(time) / (length // SECOND))
 
 
+def period_start(time: Column | str, length: timedelta) -> Column:
+    """First instant of the period of whole seconds that holds ``time``."""
+    return F.timestamp_seconds(period_number(time, length) * (length // SECOND))
+
+
 def utc_hour(time: Column | str) -> Column:
     """First instant of the UTC hour."""
-    return F.timestamp_seconds(period_number(time, HOUR) * (HOUR // SECOND))
+    return period_start(time, HOUR)
 
 
 def utc_date(time: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.graphs.components import name_groups
-from shoptrail.plans.joins import LookupJoin
+from shoptrail.plans.joins import Lookup, join_lookup
 from shoptrail.plans.scratch import materialize
 
 _ENDS = ("source", "target")
@@ -22,30 +22,30 @@ def communities(edges: DataFrame, min_gain: float = 0.05) -> DataFrame:
     edges = edges.select(*_ENDS, "weight")
     graph = _summed(edges.union(edges.select("target", "source", "weight")))
     nodes = _node_weights(graph)
-    labels = nodes.select("node", F.col("node").alias("label"))
-    total, modularity = _total_and_modularity(nodes)
+    labels = nodes.rows.select("node", F.col("node").alias("label"))
+    total, modularity = _total_and_modularity(nodes.rows)
 
     while total:
-        moves = materialize(_best_moves(graph, nodes, total))
+        moves = Lookup.of(_best_moves(graph, nodes, total))
         graph = _summed(_moved(_moved(graph, "source", moves), "target", moves))
         nodes = _node_weights(graph)
-        before, (_, modularity) = modularity, _total_and_modularity(nodes)
+        before, (_, modularity) = modularity, _total_and_modularity(nodes.rows)
         if modularity > before:
             labels = _moved(labels, "label", moves)
         if modularity - before <= min_gain * abs(before):
             break
-    return name_groups(labels)
+    return name_groups(materialize(labels))
 
 
 def _summed(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy(*_ENDS).agg(F.sum("weight").alias("weight")))
 
 
-def _node_weights(graph: DataFrame) -> DataFrame:
+def _node_weights(graph: DataFrame) -> Lookup:
     """The ``degree`` of each node, and the part of it that is ``inside`` the node."""
     inside = F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0)
     nodes = graph.groupBy(F.col("source").alias("node"))
-    return materialize(nodes.agg(F.sum("weight").alias("degree"), F.sum(inside).alias("inside")))
+    return Lookup.of(nodes.agg(F.sum("weight").alias("degree"), F.sum(inside).alias("inside")))
 
 
 def _total_and_modularity(nodes: DataFrame) -> tuple[float, float]:
@@ -55,7 +55,7 @@ def _total_and_modularity(nodes: DataFrame) -> tuple[float, float]:
     return nodes.agg(total, (F.sum("inside") - expected) / total).first()
 
 
-def _best_moves(graph: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
+def _best_moves(graph: DataFrame, nodes: Lookup, total: float) -> DataFrame:
     """Each node that joins a neighbour, with that neighbour.
 
     A node picks the neighbour that adds most to modularity, but goes only if that one is heavier.
@@ -63,15 +63,14 @@ def _best_moves(graph: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
     """
     candidates = graph.where(F.col("source") != F.col("target"))
     for end in _ENDS:
-        degrees = nodes.select("node", "degree").toDF(end, f"{end}_degree")
-        candidates = LookupJoin.of(candidates, [end], sized_like=degrees).join(degrees)
+        degrees = nodes.renamed(end, f"{end}_degree", f"{end}_inside")
+        candidates = join_lookup(candidates, degrees, [end])
     gain = F.col("weight") - F.col("source_degree") / total * F.col("target_degree")
     own, other = (F.struct(F.col(f"{end}_degree") + 0, F.xxhash64(end)) for end in _ENDS)
     choice = F.max_by(F.when(other > own, F.col("target")), F.struct(gain, other))
     return candidates.where(gain > 0).groupBy("source").agg(choice.alias("target")).dropna()
 
 
-def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
-    moves = moves.toDF(column, "moved_to")
-    joined = LookupJoin.of(rows, [column], sized_like=moves).join(moves, "left")
+def _moved(rows: DataFrame, column: str, moves: Lookup) -> DataFrame:
+    joined = join_lookup(rows, moves.renamed(column, "moved_to"), [column], "left")
     return joined.withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")

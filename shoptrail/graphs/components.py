@@ -7,53 +7,50 @@ steps grows with the logarithm of the longest chain, and the number of edges nev
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.plans.joins import LookupJoin, widen_to_group
-from shoptrail.plans.scratch import materialize
+from shoptrail.plans.joins import Lookup, join_lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another, with its ``group_id`` and ``group_size``."""
-    links = materialize(
-        edges.where(F.col("source") != F.col("target"))
-        .select(
-            F.greatest("source", "target").alias("child"),
-            F.least("source", "target").alias("parent"),
-        )
+    links = Lookup.of(
+        edges.where("source <> target")
+        .selectExpr("greatest(source, target) AS child", "least(source, target) AS parent")
         .distinct()
     )
-    while not _are_stars(links):
-        links = _small_star(_large_star(links))
-    roots = links.select("parent", "parent").distinct()
-    return name_groups(links.union(roots).toDF("node", "label"))
+    while not _are_stars(links.rows):
+        links = Lookup.of(_small_star(links.with_rows(_large_star(links))))
+    roots = links.rows.select("parent", "parent").distinct()
+    return name_groups(links.rows.union(roots).toDF("node", "label"))
 
 
 def name_groups(labels: DataFrame) -> DataFrame:
     """From a ``label`` per ``node``: its group's smallest node as ``group_id``, and its size."""
-    members = labels.withColumns({"group_id": F.col("node"), "group_size": F.lit(1).cast("long")})
-    groups = widen_to_group(members, "label", "node", {"group_id": F.min, "group_size": F.sum})
-    return groups.select("node", "group_id", "group_size")
+    groups = labels.groupBy("label").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return join_lookup(labels, groups, ["label"]).drop("label")
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every child has one parent and no children of its own."""
-    ends = links.select(F.posexplode(F.array("parent", "child")).alias("is_child", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("ends"))
-    return nodes.where((F.col("is_child") == 1) & (F.col("ends") > 1)).isEmpty()
+    ends = links.selectExpr("posexplode(array(parent, child)) AS (is_child, node)")
+    nodes = ends.groupBy("node").agg(F.expr("max(is_child) = 1 AND count(*) > 1 AS is_unsettled"))
+    return nodes.where("is_unsettled").isEmpty()
 
 
-def _with_lowest_parent(links: DataFrame, of: str) -> DataFrame:
-    lowest = links.groupBy("child").agg(F.min("parent")).toDF(of, "lowest")
-    return LookupJoin.of(links, [of], sized_like=links).join(lowest, "left")
+def _with_lowest_parent(links: Lookup, of: str) -> DataFrame:
+    lowest = links.rows.groupBy("child").min("parent").toDF(of, "lowest")
+    return join_lookup(links.rows, links.with_rows(lowest), [of], "left")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: Lookup) -> DataFrame:
     """Hand each child on to the lowest parent of its parent."""
     rows = _with_lowest_parent(links, of="parent")
-    return materialize(rows.select("child", F.coalesce("lowest", "parent").alias("parent")))
+    return rows.selectExpr("child", "coalesce(lowest, parent) AS parent")
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: Lookup) -> DataFrame:
     """Leave each child with its lowest parent, which adopts the child's other parents."""
     rows = _with_lowest_parent(links, of="child")
-    child = F.when(F.col("parent") == F.col("lowest"), F.col("child")).otherwise(F.col("parent"))
-    return materialize(rows.select(child, "lowest").toDF("child", "parent").distinct())
+    relinked = rows.selectExpr("if(parent = lowest, child, parent) AS child", "lowest AS parent")
+    return relinked.distinct()

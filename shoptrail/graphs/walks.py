@@ -1,42 +1,47 @@
 """Random walks that follow edges in proportion to their weights."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.plans.joins import LookupJoin
-from shoptrail.plans.scratch import materialize
+from shoptrail.plans.joins import Lookup, LookupJoin, join_lookup
 
-_STEPS_PER_PLAN = 10
+_STEPS_PER_CYCLE = 10
+_MAX_CYCLES = 100
 
 
-def pagerank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
-) -> DataFrame:
-    """The long-run share of time, ``score``, that a walk spends at each ``node``.
-
-    The walk follows an edge with probability ``damping``. Otherwise, and always at a dead end, it
-    jumps to any node. Every score is within the relative ``tolerance`` of its limit.
+class _Recurrence:
+    """The step from ``x`` to ``constant + Wx``: values flow along weighted edges and add up.
 
-    The scores are proportional to the solution of ``x = 1 + Wx``, in which dead ends need no care.
-    Any ``x`` is the exact solution for the jump rates ``x - Wx``; once those are equal to within
-    the tolerance, so are the scores. ``nodes`` and ``edges`` should be cheap to read again.
+    A state has one row per ``node``, with its current ``value`` and, in ``columns``, the values
+    that it had before. Each node gets an extra edge to itself that carries its constant and its
+    history, so that a step reads the state once: one join and one aggregation.
     """
-    ones = materialize(nodes.select("node", F.lit(1.0).alias("value")))
-    outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = LookupJoin.of(edges, ["source"], sized_like=ones).join(outflows)
-    follow = (damping * F.col("weight") / F.col("outflow")).alias("weight")
-    step = _affine_step(materialize(shares.select("source", "target", follow)), ones)
 
-    value = F.col("value")
-    values, mean_rate = ones, 1 - damping
-    while True:
-        values = _repeat(step, values.withColumn("value", value / mean_rate), _STEPS_PER_PLAN)
-        rates = _add(values.withColumn("value", value + 1), step(values).withColumn("value", -value))
-        lowest, mean_rate, highest = rates.agg(F.min(value), F.avg(value), F.max(value)).first()
-        if lowest is None or highest <= lowest * (1 + tolerance):
-            return values.select("node", (value / values.agg(F.sum(value)).scalar()).alias("score"))
+    def __init__(self, edges: DataFrame, constants: DataFrame, history: int = 0) -> None:
+        self.columns = ["value", *(f"value_{age}_ago" for age in range(1, history + 1))]
+        self.start = Lookup.of(constants.selectExpr("node", *(f"value {c}" for c in self.columns)))
+        loops = self.start.rows.selectExpr("node AS source", "node AS target", "value AS constant")
+        self._edges = Lookup.of(edges.unionByName(loops, allowMissingColumns=True))
+        self._by_source = LookupJoin.of(self._edges.rows, ["source"], sized_like=self.start)
+
+        inflow = F.sum(F.coalesce("constant", F.col("weight") * F.col("value")))
+        is_loop = F.isnotnull("constant")
+        aged = [F.max(F.when(is_loop, F.col(name))) for name in self.columns[:-1]]
+        self._updates = [x.alias(n) for x, n in zip([inflow, *aged], self.columns, strict=True)]
+
+    def advance(self, state: DataFrame, steps: int) -> DataFrame:
+        """The state ``steps`` later, as one plan."""
+        for _ in range(steps):
+            inflows = self._with_edges(state.withColumnRenamed("node", "source"))
+            state = inflows.groupBy("target").agg(*self._updates).toDF("node", *self.columns)
+        return state
+
+    def _with_edges(self, values: DataFrame) -> DataFrame:
+        # Edges that fit are broadcast once for all steps; values would be broadcast at each.
+        if self._edges.fits_broadcast:
+            return values.join(F.broadcast(self._edges.rows), "source")
+        return self._by_source.join(values)
 
 
 def success_chance(edges: DataFrame, next_step: DataFrame, steps: int) -> DataFrame:
@@ -44,29 +49,59 @@ def success_chance(edges: DataFrame, next_step: DataFrame, steps: int) -> DataFr
 
     Edge weights are probabilities, and ``next_step`` holds every node's chance to succeed at once.
     """
-    next_step = materialize(next_step)
-    backwards = edges.select("target", "source", "weight").toDF("source", "target", "weight")
-    return _repeat(_affine_step(materialize(backwards), next_step), next_step, steps - 1)
+    backwards = edges.selectExpr("target AS source", "source AS target", "weight")
+    walk = _Recurrence(backwards, next_step)
+    return walk.advance(walk.start.rows, steps - 1)
 
 
-def _affine_step(edges: DataFrame, constant: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """The map from ``x`` to ``constant + Wx``: values flow along the edges and add up."""
-    by_source = LookupJoin.of(edges, ["source"], sized_like=constant)
-    flow = [F.col("target").alias("node"), (F.col("weight") * F.col("value")).alias("value")]
-
-    def step(values: DataFrame) -> DataFrame:
-        return _add(by_source.join(values.toDF("source", "value")).select(*flow), constant)
-
-    return step
-
-
-def _add(left: DataFrame, right: DataFrame) -> DataFrame:
-    return left.unionByName(right).groupBy("node").agg(F.sum("value").alias("value"))
+def pagerank(
+    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
+) -> DataFrame:
+    """The long-run share of time, ``score``, that a walk spends at each ``node``.
 
+    The walk follows an edge with probability ``damping``. Otherwise, and always at a dead end, it
+    jumps to any node. Every score is within the relative ``tolerance`` of its limit.
 
-def _repeat(step: Callable[[DataFrame], DataFrame], values: DataFrame, times: int) -> DataFrame:
-    for done in range(1, times + 1):
-        values = step(values)
-        if done % _STEPS_PER_PLAN == 0:
-            values = materialize(values)
-    return values
+    The scores are proportional to the solution of ``x = 1 + Wx``, in which dead ends need no care.
+    Any ``x`` is the exact solution for slightly different jump rates, which differ from 1 by what
+    the next step changes; so the spread of those changes bounds the error. After each cycle of
+    steps the iteration continues from the blend of its states that a step changes least (reduced
+    rank extrapolation), which takes less than half the steps. ``edges`` is read twice.
+    """
+    outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    follow = (damping * F.col("weight") / F.col("outflow")).alias("weight")
+    shares = join_lookup(edges, outflows, ["source"]).select("source", "target", follow)
+    walk = _Recurrence(shares, nodes.withColumn("value", F.lit(1.0)), history=_STEPS_PER_CYCLE)
+    states = walk.columns[:-1]
+    changes = [f"({new} - {old})" for new, old in zip(states, walk.columns[1:], strict=True)]
+
+    state = walk.start.rows
+    if state.isEmpty():
+        return state.selectExpr("node", "value AS score")
+    for _ in range(_MAX_CYCLES):
+        state = Lookup.of(walk.advance(state, _STEPS_PER_CYCLE)).rows
+        weights = _least_norm_weights(state, changes)
+        value, change = _blend(states, weights), _blend(changes, weights)
+        total, spread = state.agg(F.sum(value), F.max(change) - F.min(change)).first()
+        if spread <= tolerance:
+            return state.select("node", (value / total).alias("score"))
+        state = state.withColumn("value", value)
+    raise RuntimeError(f"PageRank has not reached a tolerance of {tolerance}.")
+
+
+def _least_norm_weights(rows: DataFrame, vectors: list[str]) -> np.ndarray:
+    """The weights, summing to 1, for which a blend of the ``vectors`` is shortest."""
+    products = ", ".join(f"sum({one} * {other})" for one in vectors for other in vectors)
+    gram = np.reshape(rows.selectExpr(f"array({products})").first()[0], (len(vectors), -1))
+    lengths = np.sqrt(gram.diagonal())
+    if not lengths.all():
+        return np.eye(len(vectors))[lengths.argmin()]
+    # The vectors are nearly parallel; a small ridge keeps rounding errors from being amplified.
+    cosines = gram / np.outer(lengths, lengths) + 1e-12 * np.eye(len(vectors))
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return weights / weights.sum()
+
+
+def _blend(vectors: list[str], weights: np.ndarray) -> Column:
+    terms = (f"{weight:.17e} * {x}" for weight, x in zip(weights, vectors, strict=True))
+    return F.expr(" + ".join(terms))

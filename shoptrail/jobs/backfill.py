@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import finite, sums
@@ -10,6 +10,7 @@ from shoptrail.functions.times import utc_date
 from shoptrail.operators.cleaning import events_from_csv
 from shoptrail.plans.copies import repeat_rows
 from shoptrail.plans.joins import join_lookup
+from shoptrail.plans.pruning import on_days_of
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import EVENT_COLUMNS
 from shoptrail.sources.tables import AppendTable
@@ -35,13 +36,7 @@ def merge_exports(lines: DataFrame, events: AppendTable) -> DataFrame:
     """
     offered = materialize(events_from_csv(lines))
     stored = events.read()
-    overlap = join_lookup(
-        stored.select("*", _event_date()),
-        offered.select(_event_date()).distinct(),
-        ["event_date"],
-        "left_semi",
-        null_safe=True,
-    )
+    overlap = stored.where(on_days_of(offered, "event_time"))
     # An export cannot state a price that is not finite, so a stored one matches a missing one.
     added = _surplus(offered, overlap.withColumn("price", finite(F.col("price"))))
     events.append(added)
@@ -63,12 +58,7 @@ def _surplus(offered: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _rows_per_date(**tables: DataFrame) -> DataFrame:
-    marked = [
-        rows.select(_event_date(), F.lit(name).alias("origin")) for name, rows in tables.items()
-    ]
+    event_date = utc_date("event_time").alias("event_date")
+    marked = [rows.select(event_date, F.lit(name).alias("origin")) for name, rows in tables.items()]
     counts = [F.count_if(F.col("origin") == name).alias(name) for name in tables]
     return reduce(DataFrame.union, marked).groupBy("event_date").agg(*counts)
-
-
-def _event_date() -> Column:
-    return utc_date("event_time").alias("event_date")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.products import merge_catalog_entries, product_catalog
-from shoptrail.sources.tables import VersionedTable
+from shoptrail.sources.tables import KeyedTable
 
 _SCHEMA = """
     product_id long, category_code string, brand string, price double,
@@ -11,11 +11,11 @@ _SCHEMA = """
 """
 
 
-def catalog_table(spark: SparkSession, path: str) -> VersionedTable:
+def catalog_table(spark: SparkSession, path: str) -> KeyedTable:
     """The catalogue, with one row per product."""
-    return VersionedTable(spark, path, _SCHEMA, ["product_id"])
+    return KeyedTable(spark, path, _SCHEMA, ["product_id"])
 
 
-def update_catalog(events: DataFrame, catalog: VersionedTable) -> None:
+def update_catalog(events: DataFrame, catalog: KeyedTable) -> None:
     """Insert new products and update known ones. Late and repeated events do no harm."""
     catalog.merge(product_catalog(events), merge_catalog_entries)

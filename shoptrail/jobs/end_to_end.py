@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame
 from shoptrail.jobs.publishing import publish_exports
 from shoptrail.jobs.summary import rebuild_summary
 from shoptrail.operators.dashboard import dashboard
-from shoptrail.sources.tables import AppendTable, VersionedTable
+from shoptrail.sources.tables import AppendTable, KeyedTable
 from shoptrail.sources.topics import Topic
 from shoptrail.streaming.ingest import ingest_events
 from shoptrail.streaming.runner import StreamRunner
 
 
 def exports_to_dashboard(
-    lines: DataFrame, topic: Topic, events: AppendTable, summary: VersionedTable, checkpoint: str
+    lines: DataFrame, topic: Topic, events: AppendTable, summary: KeyedTable, checkpoint: str
 ) -> DataFrame:
     """Publish the exports, ingest what is new on the topic, rebuild the summary and report.
 

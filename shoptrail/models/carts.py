@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import funnel_counts, valid_price
 from shoptrail.functions.times import HOUR, period_number, shifted
 from shoptrail.models.logistic import fit_probability
-from shoptrail.operators.cleaning import filter_event_type, having
-from shoptrail.plans.joins import LookupJoin
+from shoptrail.operators.cleaning import drop_nulls, filter_event_type
+from shoptrail.plans.joins import Lookup, join_lookup
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import CART, PURCHASE, SESSION_KEY
 
@@ -26,7 +26,7 @@ def predict_cart_conversion(
     outcome was known before the cutoff. It sees a cart's price and what the user did in earlier
     hours, so a score can be computed at the moment of the addition.
     """
-    usable = having(events, *_CART_KEY, "event_time")
+    usable = drop_nulls(events, *_CART_KEY, "event_time")
     carts = materialize(
         _labelled_carts(usable, within)
         .withColumn("hour", period_number("cart_time", HOUR))
@@ -41,15 +41,14 @@ def predict_cart_conversion(
 def _labelled_carts(events: DataFrame, within: timedelta) -> DataFrame:
     addition = F.struct(F.col("event_time").alias("cart_time"), valid_price().alias("cart_price"))
     firsts = filter_event_type(events, CART).groupBy(*_CART_KEY).agg(F.min(addition).alias("first"))
-    carts = materialize(firsts.select(*_CART_KEY, "first.*"))
+    carts = Lookup.of(firsts.select(*_CART_KEY, "first.*"))
     converted = (
-        LookupJoin.of(filter_event_type(events, PURCHASE), _CART_KEY, sized_like=carts)
-        .join(carts)
+        join_lookup(filter_event_type(events, PURCHASE), carts, _CART_KEY)
         .where(F.col("event_time").between(F.col("cart_time"), shifted("cart_time", within)))
         .select(*_CART_KEY, F.lit(True).alias("purchased"))
         .distinct()
     )
-    return carts.join(converted, _CART_KEY, "left").fillna({"purchased": False})
+    return carts.rows.join(converted, _CART_KEY, "left").fillna({"purchased": False})
 
 
 def _earlier_habits(events: DataFrame) -> DataFrame:

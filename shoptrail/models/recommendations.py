@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.cleaning import having
+from shoptrail.operators.cleaning import drop_nulls
 from shoptrail.operators.navigation import page_views, product_moves
 from shoptrail.plans.copies import repeat_rows
-from shoptrail.plans.joins import LookupJoin, join_lookup
+from shoptrail.plans.joins import Lookup, join_lookup
 from shoptrail.plans.ordering import OrderedGroups
 from shoptrail.plans.ranking import most_frequent, top_per_group
 from shoptrail.plans.scratch import materialize
@@ -31,14 +31,13 @@ def recommend_products(
     So it is exact to look only at the head of each such shelf: ``n`` products, plus as many as
     the user has already seen on it.
     """
-    history = having(events, "user_id", "product_id").where(F.col("event_time") < cutoff)
+    history = drop_nulls(events, "user_id", "product_id").where(F.col("event_time") < cutoff)
     seen = materialize(history.select("user_id", "product_id").distinct())
-    shelves = materialize(_shelves(history, seen))
+    shelves = Lookup.of(_shelves(history, seen))
     shop_weight = prior / max(seen.count(), 1)
 
     interests = (
-        LookupJoin.of(seen, ["product_id"], sized_like=shelves)
-        .join(shelves)
+        join_lookup(seen, shelves, ["product_id"])
         .groupBy("user_id", "shelf", "shelf_popularity")
         .count()
     )
@@ -51,8 +50,7 @@ def recommend_products(
     )
     slots = repeat_rows(heads, "depth").withColumnRenamed("copy_no", "position")
     candidates = (
-        LookupJoin.of(slots, ["shelf", "position"], sized_like=shelves)
-        .join(shelves)
+        join_lookup(slots, shelves, ["shelf", "position"])
         .groupBy("user_id", "product_id")
         .agg(F.max(F.col("weight") * F.col("popularity")).alias("score"))
         .join(seen, ["user_id", "product_id"], "left_anti")
@@ -86,7 +84,7 @@ def learn_similar_products(
     2013) in which the other product's sessions weigh ``popularity_penalty``. Where fewer than
     ``n`` products are ever compared with one, the most viewed follow with a similarity of 0.
     """
-    eligible = materialize(
+    eligible = Lookup.of(
         page_views(events)
         .groupBy("product_id")
         .agg(F.count_distinct("user_session").alias("sessions"))
@@ -96,16 +94,15 @@ def learn_similar_products(
     both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias(*pair)
     moves = materialize(product_moves(events)).select(both_ways, "weight")
     for product, sessions in zip(pair, ("own_sessions", "other_sessions"), strict=True):
-        lookup = eligible.toDF(product, sessions)
-        moves = LookupJoin.of(moves, [product], sized_like=lookup).join(lookup)
+        moves = join_lookup(moves, eligible.renamed(product, sessions), [product])
     exposure = F.pow("own_sessions", 1 - popularity_penalty) * F.pow(
         "other_sessions", popularity_penalty
     )
     compared = moves.select(*pair, (F.col("weight") / exposure).alias("similarity"))
 
-    most_viewed = eligible.orderBy(F.desc("sessions"), "product_id").head(n + 1)
+    most_viewed = eligible.rows.orderBy(F.desc("sessions"), "product_id").head(n + 1)
     fallback_ids = F.lit([row.product_id for row in most_viewed]).cast("array<long>")
-    fallbacks = eligible.select("product_id", F.explode(fallback_ids), F.lit(0.0))
+    fallbacks = eligible.rows.select("product_id", F.explode(fallback_ids), F.lit(0.0))
     candidates = (
         compared.union(fallbacks)
         .where(F.col("product_id") != F.col("similar_product_id"))

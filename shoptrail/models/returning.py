@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import is_type
 from shoptrail.functions.times import DAY, WEEK, elapsed
 from shoptrail.models.logistic import fit_probability
-from shoptrail.operators.cleaning import having
+from shoptrail.operators.cleaning import drop_nulls
 from shoptrail.schema import PURCHASE
 
 _HABITS = ("days_away", "days_known", "days_lately", "days_in_season", "events", "purchases")
@@ -25,7 +25,7 @@ def predict_returning_users(
     The model learns from the same question asked one horizon earlier, whose answers are all known
     by the cutoff.
     """
-    usable = having(events, "user_id", "event_time")
+    usable = drop_nulls(events, "user_id", "event_time")
     past = _users_at(usable, cutoff - horizon, horizon)
     score = fit_probability(past, [F.log1p(name) for name in _HABITS], F.col("returned"))
     return _users_at(usable, cutoff, horizon).select("user_id", "returned", score.alias("score"))
@@ -57,4 +57,4 @@ def _users_at(events: DataFrame, moment: datetime, horizon: timedelta) -> DataFr
         F.sum(so_far(F.col("events"))).alias("events"),
         F.sum(so_far(F.col("purchases"))).alias("purchases"),
     )
-    return having(users, "days_away")
+    return drop_nulls(users, "days_away")

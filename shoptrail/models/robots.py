@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import sums
 from shoptrail.functions.times import HOUR, MINUTE, period_number
-from shoptrail.operators.cleaning import having
+from shoptrail.operators.cleaning import drop_nulls
 from shoptrail.plans.joins import join_lookup
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import CART, LOST_SESSION_IDS, PURCHASE, SESSION_KEY
@@ -27,7 +27,7 @@ def score_robot_sessions(events: DataFrame, threshold: float = 4.0) -> DataFrame
     not scored as one.
     """
     is_pool = F.col("user_session").isin(*LOST_SESSION_IDS) & F.isnull("user_id")
-    sessions = materialize(_activity(having(events, "user_session").where(~is_pool)))
+    sessions = materialize(_activity(drop_nulls(events, "user_session").where(~is_pool)))
     signals = _signals()
     quantiles = [F.percentile_approx(signal, [0.5, _UPPER_QUANTILE], 1000) for signal in signals]
     usual = sessions.agg(*quantiles).first()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import funnel_counts
-from shoptrail.operators.cleaning import having
+from shoptrail.operators.cleaning import drop_nulls
 from shoptrail.plans.scratch import materialize
 
 _COUNTS = ("sessions", "views", "carts", "purchases")
@@ -22,7 +22,7 @@ def segment_shoppers(events: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     one weighted point, which leaves far fewer points than users.
     """
     users = materialize(
-        having(events, "user_id")
+        drop_nulls(events, "user_id")
         .groupBy("user_id")
         .agg(F.count_distinct("user_session").alias("sessions"), *funnel_counts())
     )

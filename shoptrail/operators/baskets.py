@@ -1,12 +1,18 @@
-"""Products that are bought together. A basket is what one user buys in one session."""
+"""Products that are bought together. A basket is what one user buys in one session.
+
+A basket of a million products cannot list its pairs, and need not, because a pair counts only if
+a second basket holds it too. Call the largest of the large baskets that hold a product its home.
+Each basket lists the pairs among those of its products that are at home elsewhere, so the largest
+lists none. A pair is then listed by all its baskets but at most one, the smaller of its two homes,
+and that one is asked by a join.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail import settings
-from shoptrail.functions.measures import sums
-from shoptrail.operators.cleaning import filter_event_type, having
-from shoptrail.plans.joins import join_lookup
+from shoptrail.operators.cleaning import drop_nulls, filter_event_type
+from shoptrail.plans.joins import Lookup, join_lookup
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import PURCHASE, SESSION_KEY
 
@@ -16,30 +22,21 @@ _PAIR = ("product_a", "product_b")
 def bought_together(events: DataFrame, small_basket: int = 64) -> DataFrame:
     """Every pair of products that at least two baskets hold, with confidence and lift.
 
-    Baskets of every size count exactly. ``small_basket`` only decides how: up to that size a
-    basket lists its pairs, while a larger one is asked only about pairs that can be in the result.
+    Baskets of every size count exactly. ``small_basket`` only decides which are treated as large.
     """
-    purchases = having(filter_event_type(events, PURCHASE), *SESSION_KEY, "product_id")
+    purchases = drop_nulls(filter_event_type(events, PURCHASE), *SESSION_KEY, "product_id")
     items = materialize(purchases.select(*SESSION_KEY, "product_id").distinct())
     sizes = items.groupBy(*SESSION_KEY).agg(F.count("*").alias("size"))
     basket_count, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
-
     if largest <= small_basket:
-        pairs = _pairs_in_small_baskets(items)
+        pairs = _count_pairs(_pairs_in_small_baskets(items))
     else:
-        large = materialize(sizes.where(F.col("size") > small_basket))
-        pairs = _pairs_in_any_baskets(
-            small_items=join_lookup(items, large, SESSION_KEY, "left_anti"),
-            large_items=materialize(join_lookup(items, large, SESSION_KEY)),
-            block=small_basket,
-        )
-
-    pairs = materialize(pairs.where(F.col("baskets") >= 2))
-    supports = materialize(items.groupBy("product_id").count())
-    for product, support in zip(_PAIR, ("with_a", "with_b"), strict=True):
-        pairs = join_lookup(pairs, supports.toDF(product, support), [product])
+        pairs = _count_pairs_in_any_baskets(items, sizes.where(F.col("size") > small_basket))
+
+    supports = Lookup.of(items.groupBy("product_id").count())
+    frequent = _for_both_products(materialize(pairs.where("baskets >= 2")), supports, "with")
     both, with_a, with_b = F.col("baskets"), F.col("with_a"), F.col("with_b")
-    return pairs.select(
+    return frequent.select(
         *_PAIR,
         both,
         (both / with_a).alias("confidence_ab"),
@@ -48,52 +45,37 @@ def bought_together(events: DataFrame, small_basket: int = 64) -> DataFrame:
     )
 
 
-def _count_pairs(pairs: DataFrame) -> DataFrame:
-    in_order = pairs.where(F.col("product_a") < F.col("product_b"))
-    return in_order.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
-
-
-def _pairs_in_small_baskets(items: DataFrame) -> DataFrame:
-    baskets = items.groupBy(*SESSION_KEY).agg(F.collect_list("product_id").alias("products"))
-    firsts = baskets.where(F.size("products") > 1).withColumn("product_a", F.explode("products"))
-    return _count_pairs(firsts.withColumn("product_b", F.explode("products")))
-
-
-def _pairs_in_any_baskets(small_items: DataFrame, large_items: DataFrame, block: int) -> DataFrame:
-    """Pair counts that are exact for every pair held by two baskets or more.
-
-    A product that is in just one large basket can only pair up if a small basket holds the pair
-    too. So large baskets pair only the products that they share with other large baskets.
-    """
-    in_small = materialize(_pairs_in_small_baskets(small_items))
-    homes = large_items.groupBy("product_id").agg(
-        F.count("*").alias("homes"), F.min(F.struct(*SESSION_KEY)).alias("home")
+def _count_pairs_in_any_baskets(items: DataFrame, large_baskets: DataFrame) -> DataFrame:
+    """Pair counts that are exact for every pair held by two baskets or more."""
+    large = Lookup.of(large_baskets)
+    small_items = join_lookup(items, large, SESSION_KEY, "left_anti")
+    large_items = materialize(join_lookup(items, large, SESSION_KEY))
+    basket = F.struct("size", *SESSION_KEY)
+    homes = Lookup.of(large_items.groupBy("product_id").agg(F.max(basket).alias("home")))
+    away = join_lookup(large_items, homes, ["product_id"]).where(basket != F.col("home"))
+    listed = _count_pairs(_pairs_in_small_baskets(small_items).union(_pairs_in_blocks(away)))
+
+    # Null homes sort first, so a pair that no large basket can hold asks nobody.
+    question = F.least(
+        F.expr("struct(home_a AS home, product_b AS product_id)"),
+        F.expr("struct(home_b AS home, product_a AS product_id)"),
     )
-    sole_homes = materialize(homes.where(F.col("homes") == 1).drop("homes"))
-    shared_items = join_lookup(large_items, sole_homes, ["product_id"], "left_anti")
+    answers = large_items.select(basket.alias("home"), "product_id", F.lit(1).alias("at_home"))
     return (
-        in_small.unionByName(_pairs_in_sole_homes(in_small, large_items, sole_homes))
-        .unionByName(_pairs_in_blocks(shared_items, block))
-        .groupBy(*_PAIR)
-        .agg(*sums("baskets"))
+        _for_both_products(materialize(listed), homes, "home")
+        .select(*_PAIR, "baskets", F.inline(F.array(question)))
+        .join(answers, ["home", "product_id"], "left")
+        .select(*_PAIR, (F.col("baskets") + F.zeroifnull("at_home")).alias("baskets"))
     )
 
 
-def _pairs_in_sole_homes(
-    pairs: DataFrame, large_items: DataFrame, sole_homes: DataFrame
-) -> DataFrame:
-    """Of ``pairs``, those in which the only large basket of one product also holds the other."""
-    for product, home in zip(_PAIR, ("home_a", "home_b"), strict=True):
-        pairs = join_lookup(pairs, sole_homes.toDF(product, home), [product], "left")
-    partner = F.when(F.isnull("home_a"), F.col("product_a")).otherwise(F.col("product_b"))
-    asked = pairs.withColumns({"home": F.coalesce("home_a", "home_b"), "product_id": partner})
-    held = asked.select(*_PAIR, "home.*", "product_id").join(
-        large_items, [*SESSION_KEY, "product_id"], "left_semi"
-    )
-    return _count_pairs(held)
+def _pairs_in_small_baskets(items: DataFrame) -> DataFrame:
+    baskets = items.groupBy(*SESSION_KEY).agg(F.collect_list("product_id").alias("products"))
+    firsts = baskets.where("size(products) > 1").withColumn("product_a", F.explode("products"))
+    return firsts.select("product_a", F.explode("products").alias("product_b"))
 
 
-def _pairs_in_blocks(items: DataFrame, block: int) -> DataFrame:
+def _pairs_in_blocks(items: DataFrame, block: int = 64) -> DataFrame:
     """Pairs within baskets, each basket spread over tasks in blocks of about ``block`` products."""
     tasks = settings.task_count(items.sparkSession)
     blocks = F.least(F.ceil(F.col("size") / block), F.lit(tasks))
@@ -103,4 +85,17 @@ def _pairs_in_blocks(items: DataFrame, block: int) -> DataFrame:
     seconds = items.select(*SESSION_KEY, every_block, F.col("product_id").alias("product_b"))
     # The join's output dwarfs its input, so its tasks must not be merged on the input's size.
     key = [*SESSION_KEY, "block"]
-    return _count_pairs(firsts.repartition(tasks, *key).join(seconds.repartition(tasks, *key), key))
+    pairs = firsts.repartition(tasks, *key).join(seconds.repartition(tasks, *key), key)
+    return pairs.select(*_PAIR)
+
+
+def _count_pairs(pairs: DataFrame) -> DataFrame:
+    return pairs.where("product_a < product_b").groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
+
+
+def _for_both_products(pairs: DataFrame, per_product: Lookup, name: str) -> DataFrame:
+    """Add a lookup's value for each product of a pair, as ``<name>_a`` and ``<name>_b``."""
+    for side in "ab":
+        key = f"product_{side}"
+        pairs = join_lookup(pairs, per_product.renamed(key, f"{name}_{side}"), [key], "left")
+    return pairs

@@ -31,7 +31,7 @@ def filter_event_type(events: DataFrame, *event_types: str) -> DataFrame:
     return events.where(F.col("event_type").isin(*event_types))
 
 
-def having(events: DataFrame, *columns: str) -> DataFrame:
+def drop_nulls(events: DataFrame, *columns: str) -> DataFrame:
     """Keep the rows in which none of the columns is null. Unlike ``dropna``, this pushes down."""
     return events.where(reduce(operator.and_, map(F.isnotnull, columns)))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.buckets import DURATION_EDGES, duration_bucket
 from shoptrail.functions.measures import is_type, sums, valid_price
 from shoptrail.functions.times import WEEK, duration_minutes, shifted, utc_date
-from shoptrail.operators.cleaning import filter_event_type, having
+from shoptrail.operators.cleaning import drop_nulls, filter_event_type
 from shoptrail.plans.joins import join_lookup
 from shoptrail.plans.ordering import OrderedGroups, following, previous, sum_before
 from shoptrail.plans.scratch import materialize
@@ -27,7 +27,7 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     Its first and last cart nearly always settle that. Only where both lie outside, one on each
     side, are the carts between them looked up.
     """
-    steps = having(filter_event_type(events, VIEW, CART, PURCHASE), "user_session", "event_time")
+    steps = drop_nulls(filter_event_type(events, VIEW, CART, PURCHASE), "user_session", "event_time")
     sessions = steps.groupBy(*SESSION_KEY).agg(
         F.min(_time_of(VIEW)).alias("first_view"),
         F.min(_time_of(CART)).alias("first_cart"),
@@ -43,7 +43,7 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     in_doubt = (first_cart < first_view) & (last_purchase < last_cart)
     doubt = F.when(in_doubt, F.struct(*SESSION_KEY, first_view, last_purchase))
     tallies = materialize(
-        having(sessions, "first_view")
+        drop_nulls(sessions, "first_view")
         .groupBy(utc_date(first_view).alias("funnel_date"), doubt.alias("doubt"))
         .agg(
             F.count("*").alias("viewed"),
@@ -53,7 +53,7 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     )
 
     carts = filter_event_type(steps, CART).select(*SESSION_KEY, "event_time")
-    doubts = having(tallies, "doubt").select("funnel_date", "doubt.*")
+    doubts = drop_nulls(tallies, "doubt").select("funnel_date", "doubt.*")
     confirmed = (
         join_lookup(carts, doubts, SESSION_KEY, null_safe=True)
         .where(completes(F.col("event_time")))
@@ -85,7 +85,7 @@ def conversion_by_duration(summary: DataFrame, edges: Sequence[int] = DURATION_E
 def abandoned_carts(events: DataFrame) -> DataFrame:
     """The products that a session neither buys nor removes after last adding them to its cart."""
     key = [*SESSION_KEY, "product_id"]
-    actions = having(filter_event_type(events, CART, PURCHASE, REMOVAL), *key, "event_time")
+    actions = drop_nulls(filter_event_type(events, CART, PURCHASE, REMOVAL), *key, "event_time")
     cart = F.struct(F.col("event_time").alias("last_cart_time"), valid_price().alias("price"))
     carts = actions.groupBy(*key).agg(
         F.count_if(is_type(CART)).alias("cart_events"),
@@ -104,7 +104,7 @@ def purchase_attribution(events: DataFrame, lookback: timedelta = WEEK) -> DataF
     the difference of two running counts.
     """
     key = ["user_id", "product_id"]
-    actions = having(filter_event_type(events, VIEW, PURCHASE), *key, "event_time")
+    actions = drop_nulls(filter_event_type(events, VIEW, PURCHASE), *key, "event_time")
     bought = filter_event_type(actions, PURCHASE).select(*key).distinct()
     instants = materialize(
         join_lookup(actions, bought, key, "left_semi")
@@ -131,7 +131,7 @@ def purchase_attribution(events: DataFrame, lookback: timedelta = WEEK) -> DataF
 
     prior_views = F.max("views_before") - F.min("views_before")
     return (
-        having(timeline.rows, "purchase_time")
+        drop_nulls(timeline.rows, "purchase_time")
         .groupBy(*key, "purchase_time", "units")
         .agg(
             prior_views.alias("prior_views"),

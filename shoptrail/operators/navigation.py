@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import is_type, sum_or_zero
 from shoptrail.graphs.communities import communities
 from shoptrail.graphs.walks import pagerank, success_chance
-from shoptrail.operators.cleaning import filter_event_type, having
-from shoptrail.plans.joins import LookupJoin
+from shoptrail.operators.cleaning import drop_nulls, filter_event_type
+from shoptrail.plans.joins import Lookup, join_lookup
 from shoptrail.plans.ordering import COPIES, OrderedGroups, following
 from shoptrail.plans.ranking import top_shares
 from shoptrail.plans.scratch import materialize
@@ -16,7 +16,7 @@ from shoptrail.schema import PURCHASE, SESSION_KEY, VIEW
 
 def page_views(events: DataFrame) -> DataFrame:
     """The views that can be placed in a session's order."""
-    views = having(filter_event_type(events, VIEW), "user_session", "product_id", "event_time")
+    views = drop_nulls(filter_event_type(events, VIEW), "user_session", "product_id", "event_time")
     return views.select(*SESSION_KEY, "event_time", "product_id")
 
 
@@ -61,18 +61,18 @@ def purchase_chance_by_product(events: DataFrame) -> DataFrame:
     """
     steps = materialize(_view_steps(events))
     bought = sum_or_zero(F.when(F.col("buys"), F.col("steps")))
-    products = materialize(
+    products = Lookup.of(
         steps.groupBy("source").agg(
             F.sum("steps").alias("views"), (bought / F.sum("steps")).alias("next_step_chance")
         )
     )
-    onward = LookupJoin.of(having(steps, "target"), ["source"], sized_like=products).join(products)
+    onward = join_lookup(drop_nulls(steps, "target"), products, ["source"])
     chances = success_chance(
         onward.withColumn("weight", F.col("steps") / F.col("views")),
-        products.select("source", "next_step_chance").toDF("node", "value"),
+        products.rows.select("source", "next_step_chance").toDF("node", "value"),
         steps=10,
     )
-    return products.join(chances.toDF("source", "chance"), "source").select(
+    return products.rows.join(chances.toDF("source", "chance"), "source").select(
         F.col("source").alias("product_id"),
         "views",
         "next_step_chance",
@@ -83,7 +83,7 @@ def purchase_chance_by_product(events: DataFrame) -> DataFrame:
 
 def _view_steps(events: DataFrame) -> DataFrame:
     """The number of ``steps`` from each viewed product: to a ``target``, a purchase or neither."""
-    actions = having(
+    actions = drop_nulls(
         filter_event_type(events, VIEW, PURCHASE), "user_session", "product_id", "event_time"
     ).select(*SESSION_KEY, "event_time", is_type(PURCHASE).alias("is_purchase"), "product_id")
     sessions = OrderedGroups.of(actions, SESSION_KEY, ["event_time", "is_purchase", "product_id"])

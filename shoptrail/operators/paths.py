@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import sums
-from shoptrail.operators.cleaning import filter_event_type, having
+from shoptrail.operators.cleaning import drop_nulls, filter_event_type
 from shoptrail.plans.ordering import SLICE, OrderedGroups, previous
 from shoptrail.plans.ranking import top
 from shoptrail.plans.scratch import materialize
@@ -22,7 +22,7 @@ def top_session_paths(events: DataFrame, n: int = 20) -> DataFrame:
     """
     pieces = materialize(_path_pieces(events))
     whole = pieces.where(F.isnull("cut_session")).select("initials", "session_count")
-    cut = having(pieces, "cut_session")
+    cut = drop_nulls(pieces, "cut_session")
     sessions = pieces.agg(
         F.count_distinct("cut_session")
         + F.zeroifnull(F.sum(F.when(F.isnull("cut_session"), F.col("session_count"))))
@@ -45,7 +45,7 @@ def top_session_paths(events: DataFrame, n: int = 20) -> DataFrame:
 
 def _path_pieces(events: DataFrame) -> DataFrame:
     """Counted whole paths, and for each session too large for a task, one piece per slice."""
-    actions = having(filter_event_type(events, *ACTIONS), "user_session", "event_time").select(
+    actions = drop_nulls(filter_event_type(events, *ACTIONS), "user_session", "event_time").select(
         *SESSION_KEY,
         "event_time",
         F.array_position(F.lit(list(ACTIONS)), F.col("event_type")).cast("int").alias("action"),

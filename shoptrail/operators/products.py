@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import buyer, funnel_counts, revenue, sums, valid_price
 from shoptrail.functions.text import category_paths, trim_text
 from shoptrail.functions.times import utc_week
-from shoptrail.operators.cleaning import filter_event_type, having
+from shoptrail.operators.cleaning import drop_nulls, filter_event_type
 from shoptrail.plans.fence import fence
 from shoptrail.plans.ordering import OrderedGroups, following, previous
 from shoptrail.plans.ranking import most_frequent, top_per_group, top_shares
@@ -52,7 +52,7 @@ def category_rollup(events: DataFrame) -> DataFrame:
 def top_products_per_category(events: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` best sellers of each category code, with their share of its purchases."""
     sales = (
-        having(filter_event_type(events, PURCHASE), "product_id")
+        drop_nulls(filter_event_type(events, PURCHASE), "product_id")
         .groupBy("category_code", "product_id")
         .agg(F.count("*").alias("purchase_count"))
     )
@@ -63,7 +63,7 @@ def top_products_per_category(events: DataFrame, n: int = 3) -> DataFrame:
 def trending_products(events: DataFrame, n: int = 10) -> DataFrame:
     """Per week, the ``n`` products that gained the most distinct viewers over the week before."""
     weekly = (
-        having(filter_event_type(events, VIEW), "product_id", "user_id", "event_time")
+        drop_nulls(filter_event_type(events, VIEW), "product_id", "user_id", "event_time")
         .groupBy(utc_week("event_time").alias("week_start"), "product_id")
         .agg(F.count_distinct("user_id").alias("viewers"))
     )
@@ -84,7 +84,7 @@ def price_history(events: DataFrame) -> DataFrame:
     A period lasts from ``valid_from`` to the start of the next; the last one has no end.
     """
     prices = materialize(
-        having(events.withColumn("price", valid_price()), "product_id", "event_time", "price")
+        drop_nulls(events.withColumn("price", valid_price()), "product_id", "event_time", "price")
         .groupBy("product_id", F.col("event_time").alias("valid_from"))
         .agg(F.min("price").alias("price"))
     )
@@ -99,7 +99,7 @@ def price_history(events: DataFrame) -> DataFrame:
 
 def product_catalog(events: DataFrame) -> DataFrame:
     """Per product: category, brand and price of its latest event, and when it was seen."""
-    sightings = having(events, "product_id", "event_time").select(
+    sightings = drop_nulls(events, "product_id", "event_time").select(
         "product_id",
         "category_code",
         "brand",
@@ -128,6 +128,6 @@ def merge_catalog_entries(entries: DataFrame) -> DataFrame:
 
 def usual_attributes(events: DataFrame) -> DataFrame:
     """Per product, its most frequent category code and, found apart, its most frequent brand."""
-    known = having(events, "product_id")
+    known = drop_nulls(events, "product_id")
     categories = most_frequent(known, "product_id", "category_code")
     return categories.join(most_frequent(known, "product_id", "brand"), "product_id")

@@ -19,9 +19,9 @@ from shoptrail.functions.times import (
     utc_date,
     utc_hour,
 )
-from shoptrail.operators.cleaning import filter_event_type, having, is_complete
+from shoptrail.operators.cleaning import drop_nulls, filter_event_type, is_complete
 from shoptrail.operators.messages import decode_messages
-from shoptrail.plans.joins import LookupJoin, join_lookup
+from shoptrail.plans.joins import Lookup, join_lookup
 from shoptrail.plans.ordering import OrderedGroups, max_before
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import CART, EVENT_COLUMNS, PURCHASE, VIEW
@@ -145,8 +145,8 @@ def suspect_sessions(
         "is_huge": F.count("*") >= huge_from,
         "is_endless": F.zeroifnull(minutes) > endless_after / MINUTE,
     }
-    suspects = materialize(
-        having(events, "user_session")
+    suspects = Lookup.of(
+        drop_nulls(events, "user_session")
         .groupBy("user_session")
         .agg(
             F.count("*").alias("total_events"),
@@ -156,14 +156,13 @@ def suspect_sessions(
         .where(reduce(operator.or_, map(F.col, flags)))
     )
     variety = (
-        LookupJoin.of(events, ["user_session"], sized_like=suspects)
-        .join(suspects, "left_semi")
+        join_lookup(events, suspects, ["user_session"], "left_semi")
         .groupBy("user_session")
         .agg(
             F.count_distinct("user_id").alias("users"),
             F.count_distinct("product_id").alias("products"),
         )
     )
-    return suspects.join(variety, "user_session").select(
+    return suspects.rows.join(variety, "user_session").select(
         "user_session", "total_events", "users", "products", "span_minutes", *flags
     )

@@ -5,12 +5,14 @@ duration belong to that user; the event count and the flags cover the whole sess
 share a session share them. Events without a session id are in no session. A null user is a user.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_type, sum_or_zero
 from shoptrail.functions.times import duration_minutes
-from shoptrail.operators.cleaning import having
+from shoptrail.operators.cleaning import drop_nulls
 from shoptrail.plans.joins import join_lookup, widen_to_group
 from shoptrail.plans.ordering import OrderedGroups, nulls_last
 from shoptrail.plans.ranking import top
@@ -22,12 +24,12 @@ _FLAGS = {"has_cart_event": F.bool_or, "has_purchase_event": F.bool_or}
 
 def session_bounds(events: DataFrame) -> DataFrame:
     """Start, end and duration in minutes per session and user; null where no event has a time."""
-    return _with_duration(having(events, "user_session").groupBy(*SESSION_KEY).agg(*_bounds()))
+    return _with_duration(drop_nulls(events, "user_session").groupBy(*SESSION_KEY).agg(*_bounds()))
 
 
 def session_activity(events: DataFrame) -> DataFrame:
     """Per session, its number of events of any type and whether any is a cart or a purchase."""
-    return having(events, "user_session").groupBy("user_session").agg(*_activity())
+    return drop_nulls(events, "user_session").groupBy("user_session").agg(*_activity())
 
 
 def session_join(bounds: DataFrame, activity: DataFrame) -> DataFrame:
@@ -42,15 +44,16 @@ def session_summary(events: DataFrame) -> DataFrame:
     return _with_duration(rows).select(*SUMMARY_COLUMNS)
 
 
-def summary_changes(summary: DataFrame, new_events: DataFrame) -> DataFrame:
+def summary_changes(
+    new_events: DataFrame, stored_rows_of: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """The summary rows that ``new_events`` insert or update, without reading any old event.
 
     They are all rows of every touched session, as a full rebuild would give them, each with its
-    ``merge_action``.
+    ``merge_action``. ``stored_rows_of`` fetches the summary so far for a table of session ids.
     """
     added = materialize(_per_user(new_events).withColumnRenamed("total_events", "added_events"))
-    touched = added.select("user_session").distinct()
-    stored = join_lookup(summary, touched, ["user_session"], "left_semi")
+    stored = stored_rows_of(added.select("user_session"))
     per_user = (
         stored.unionByName(added, allowMissingColumns=True)
         .groupBy(*SESSION_KEY)
@@ -100,7 +103,7 @@ def _newest_first() -> list[Column]:
 
 
 def _per_user(events: DataFrame) -> DataFrame:
-    return having(events, "user_session").groupBy(*SESSION_KEY).agg(*_bounds(), *_activity())
+    return drop_nulls(events, "user_session").groupBy(*SESSION_KEY).agg(*_bounds(), *_activity())
 
 
 def _bounds() -> list[Column]:

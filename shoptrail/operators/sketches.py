@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import sums
 from shoptrail.functions.times import utc_date
-from shoptrail.operators.cleaning import filter_event_type, having
+from shoptrail.operators.cleaning import drop_nulls, filter_event_type
 from shoptrail.operators.dashboard import brand_ranking
 from shoptrail.operators.sessions import session_bounds
 from shoptrail.schema import VIEW
@@ -25,7 +25,7 @@ def _distinct_sketch(column: str) -> Column:
 def daily_brand_sketches(events: DataFrame) -> DataFrame:
     """Per brand and UTC date, the event count and a sketch of the users, of at most 8 KiB."""
     return (
-        having(events, "user_id", "event_time")
+        drop_nulls(events, "user_id", "event_time")
         .groupBy("brand", utc_date("event_time").alias("event_date"))
         .agg(F.count("*").alias("event_count"), _distinct_sketch("user_id").alias("user_sketch"))
     )
@@ -41,7 +41,7 @@ def brand_reach(daily_sketches: DataFrame) -> DataFrame:
 
 def approx_daily_visitors(events: DataFrame) -> DataFrame:
     """Per UTC date, the event count and estimated users and sessions, of a batch or a stream."""
-    days = having(events, "event_time").groupBy(utc_date("event_time").alias("event_date"))
+    days = drop_nulls(events, "event_time").groupBy(utc_date("event_time").alias("event_date"))
     return days.agg(
         F.count("*").alias("event_count"),
         F.hll_sketch_estimate(_distinct_sketch("user_id")).alias("approx_users"),
@@ -54,7 +54,7 @@ def approx_duration_percentiles(events: DataFrame, rank_error: float = 0.001) ->
     estimates = F.percentile_approx(
         "session_duration_minutes", list(DURATION_QUANTILES.values()), int(1 / rank_error)
     )
-    sessions = session_bounds(having(events, "event_time"))
+    sessions = session_bounds(drop_nulls(events, "event_time"))
     return sessions.groupBy(utc_date("session_start").alias("start_date")).agg(
         F.count("*").alias("session_count"),
         *(estimates[index].alias(name) for index, name in enumerate(DURATION_QUANTILES)),
@@ -88,7 +88,7 @@ def approx_audience_overlap(events: DataFrame, n: int = 20) -> DataFrame:
 
     Each audience becomes one theta sketch, and only those ``n`` sketches are paired.
     """
-    views = having(filter_event_type(events, VIEW), "user_id")
+    views = drop_nulls(filter_event_type(events, VIEW), "user_id")
     ranking = brand_ranking(VIEW)
     leaders = ranking.leaders(ranking.count(views), n)
     audiences = (
@@ -117,4 +117,4 @@ def sample_whole_sessions(events: DataFrame, fraction: float = 0.1, seed: int =
     The choice depends only on the seed and the session id, so it holds as the table grows.
     """
     draw = F.xxhash64(F.lit(seed), "user_session") / 2.0**64 + 0.5
-    return having(events, "user_session").where(draw < fraction)
+    return drop_nulls(events, "user_session").where(draw < fraction)

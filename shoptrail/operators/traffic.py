@@ -15,7 +15,7 @@ from shoptrail.functions.times import (
     utc_date,
     utc_hour,
 )
-from shoptrail.operators.cleaning import filter_event_type, having
+from shoptrail.operators.cleaning import drop_nulls, filter_event_type
 from shoptrail.operators.sessions import session_bounds
 from shoptrail.plans.ordering import OrderedGroups, sum_before
 from shoptrail.plans.scratch import materialize
@@ -28,7 +28,7 @@ def daily_shop_report(events: DataFrame) -> DataFrame:
     """Per UTC date: event counts, sessions, users, buyers, revenue and revenue to date."""
     # Each distinct count multiplies the rows to shuffle, so events are reduced to sessions first.
     sessions = (
-        having(events, "event_time")
+        drop_nulls(events, "event_time")
         .groupBy(utc_date("event_time").alias("event_date"), *SESSION_KEY)
         .agg(*funnel_counts(), revenue(), F.max(buyer()).alias("buyer"))
     )
@@ -53,7 +53,7 @@ def peak_concurrent_sessions(events: DataFrame) -> DataFrame:
         shifted("session_end", MICROSECOND).alias("instant"), F.lit(-1).alias("change")
     )
     instants = materialize(
-        session_bounds(having(events, "event_time"))
+        session_bounds(drop_nulls(events, "event_time"))
         .select(F.inline(F.array(opening, closing)))
         .groupBy("instant")
         .agg(F.count_if(F.col("change") > 0).alias("started"), F.sum("change").alias("change"))
@@ -77,7 +77,7 @@ def traffic_anomalies(events: DataFrame, history_days: int = 7, factor: int = 3)
     The usual count is their median, silent hours counting as 0. An hour is a ``spike``
     or a ``drop`` if it is more than ``factor`` times off, and ``unknown`` without a usual count.
     """
-    hours = having(events, "event_time").groupBy(period_number("event_time", HOUR).alias("hour"))
+    hours = drop_nulls(events, "event_time").groupBy(period_number("event_time", HOUR).alias("hour"))
     days = (
         hours.count()
         .groupBy(F.floor(F.col("hour") / _HOURS_PER_DAY).alias("day"))
@@ -118,7 +118,7 @@ def hourly_counts(events: DataFrame, allowed: timedelta = HOUR) -> DataFrame:
     """Punctual and late events per UTC hour and type, for events that carry their ``msg_time``."""
     late = is_late(allowed)
     return (
-        having(events, "event_time")
+        drop_nulls(events, "event_time")
         .groupBy(utc_hour("event_time").alias("hour_start"), "event_type")
         .agg(F.count_if(~late).alias("on_time_events"), F.count_if(late).alias("late_events"))
     )

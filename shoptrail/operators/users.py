@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.measures import funnel_counts, revenue, sum_or_zero, sums, valid_price
 from shoptrail.functions.times import utc_date, utc_week
 from shoptrail.graphs.components import connected_components
-from shoptrail.operators.cleaning import filter_event_type, having
+from shoptrail.operators.cleaning import drop_nulls, filter_event_type
 from shoptrail.plans.joins import join_lookup
 from shoptrail.plans.ordering import OrderedGroups, sum_before
 from shoptrail.plans.ranking import most_frequent
@@ -18,7 +18,7 @@ ACTIVITY_PERIODS = {"users_1d": 1, "users_7d": 7, "users_28d": 28}
 
 def user_summary(events: DataFrame) -> DataFrame:
     """One profile row per user: activity, purchases, revenue and most frequent brand."""
-    known = having(events, "user_id")
+    known = drop_nulls(events, "user_id")
     session_days = known.groupBy("user_id", "user_session", utc_date("event_time").alias("day")).agg(
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
@@ -43,7 +43,7 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     # Everyone in a cohort is active in its first week, so no later week has more users.
     cohort_size = F.max("active_users").over(Window.partitionBy("cohort_week"))
     return (
-        having(events, "user_id", "event_time")
+        drop_nulls(events, "user_id", "event_time")
         .select("user_id", utc_week("event_time").alias("week"))
         .distinct()
         .withColumn("cohort_week", cohort_week)
@@ -63,7 +63,7 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     horizon = max(ACTIVITY_PERIODS.values())
     next_day = F.lead("day").over(Window.partitionBy("user_id").orderBy("day"))
     stretches = (
-        having(events, "user_id", "event_time")
+        drop_nulls(events, "user_id", "event_time")
         .select("user_id", utc_date("event_time").alias("day"))
         .distinct()
         .withColumn("days", F.least(F.datediff(next_day, "day"), F.lit(horizon)))
@@ -91,7 +91,7 @@ def buyer_rfm_scores(events: DataFrame, levels: int = 5) -> DataFrame:
     """
     cents = F.round(valid_price() * 100).cast("long")
     buyers = materialize(
-        having(filter_event_type(events, PURCHASE), "user_id", "event_time")
+        drop_nulls(filter_event_type(events, PURCHASE), "user_id", "event_time")
         .groupBy("user_id")
         .agg(
             F.max("event_time").alias("last_purchase"),
@@ -121,7 +121,7 @@ def link_users_by_session(events: DataFrame) -> DataFrame:
 
     Each user of a shared session is linked to its smallest user id, not to all the others.
     """
-    known = having(events, "user_id").select("user_session", "user_id")
+    known = drop_nulls(events, "user_id").select("user_session", "user_id")
     linking = known.where(~F.col("user_session").isin(*LOST_SESSION_IDS))
     shared = (
         linking.groupBy("user_session")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import is_type, sums
 from shoptrail.functions.times import period_number, shifted
-from shoptrail.operators.cleaning import having
+from shoptrail.operators.cleaning import drop_nulls
 from shoptrail.schema import PURCHASE, SESSION_KEY
 
 LONGEST_PAUSE = timedelta(minutes=30)
@@ -24,7 +24,7 @@ def activity_spans(
 ) -> DataFrame:
     """Parts of visits, each with its start, end, number of events and number of purchases."""
     return (
-        having(events, "event_time")
+        drop_nulls(events, "event_time")
         .groupBy(*keys, period_number("event_time", pause).alias("period"))
         .agg(
             F.min("event_time").alias("visit_start"),
@@ -57,6 +57,6 @@ def merge_spans(
 
 def split_sessions_by_inactivity(events: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
     """Cut each user's part of a session into visits, at every pause longer than ``pause``."""
-    spans = activity_spans(having(events, "user_session"), SESSION_KEY, pause)
+    spans = activity_spans(drop_nulls(events, "user_session"), SESSION_KEY, pause)
     visits = merge_spans(spans, SESSION_KEY, pause)
     return visits.withColumn("has_purchase", F.col("purchases") > 0).drop("purchases")

@@ -1,49 +1,48 @@
 """Many-to-one joins that tolerate hot keys."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from shoptrail import settings
+from shoptrail.folders import Folder
 from shoptrail.plans.fence import fence
-from shoptrail.plans.scratch import materialize
+from shoptrail.plans.scratch import scratch_path
 from shoptrail.plans.skew import find_hot_groups
 
 _SALT = "join_salt"
-_WORD_BYTES = 8
 _MASK_BITS = 64
 
+# Without compression and dictionaries, Parquet files are as large as the values in them.
+_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left equi-join in which null matches null. The keys appear once."""
-    renamed = {key: f"right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
+@dataclass(frozen=True)
+class Lookup:
+    """The smaller side of a join, with the measured verdict on whether it may be broadcast."""
+
+    rows: DataFrame
+    fits_broadcast: bool
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure the uncompressed size of ``table`` and compare it with the broadcast limit."""
-    row_bytes = _size_of(F.struct(*table.columns), table.schema)
-    size = table.agg(F.sum(row_bytes)).first()[0] or 0
-    return size <= settings.max_broadcast_bytes(table.sparkSession)
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """Compute ``rows`` once, as a scratch table, and hold its size against the limit."""
+        spark = rows.sparkSession
+        path = scratch_path(spark, "lookup")
+        rows.write.options(**_PLAIN_PARQUET).parquet(path)
+        fits = Folder(spark, path).size() <= settings.max_broadcast_bytes(spark)
+        return cls(spark.read.schema(rows.schema).parquet(path), fits)
 
+    def renamed(self, *columns: str) -> Self:
+        """The same lookup with other column names."""
+        return self.with_rows(self.rows.toDF(*columns))
 
-def _size_of(value: Column, data_type: DataType) -> Column:
-    slot = F.lit(_WORD_BYTES)
-    match data_type:
-        case StructType(fields=fields):
-            return sum((_size_of(value[field.name], field.dataType) for field in fields), slot)
-        case ArrayType(elementType=element_type):
-            filled = F.aggregate(value, slot, lambda size, x: size + _size_of(x, element_type))
-            return F.coalesce(filled, slot)
-        case StringType() | BinaryType():
-            return slot + F.zeroifnull(F.octet_length(value))
-        case _:
-            return slot
+    def with_rows(self, rows: DataFrame) -> Self:
+        """A lookup of other rows, which the caller knows to take no more room than these."""
+        return replace(self, rows=rows)
 
 
 @dataclass(frozen=True)
@@ -59,9 +58,9 @@ class LookupJoin:
     prepare: Callable[[DataFrame], DataFrame]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], sized_like: DataFrame) -> Self:
-        """Choose the strategy once, for all lookups that are as large as ``sized_like``."""
-        if fits_broadcast(sized_like):
+    def of(cls, rows: DataFrame, keys: Sequence[str], sized_like: Lookup) -> Self:
+        """Choose the strategy once, for all lookups that are no larger than ``sized_like``."""
+        if sized_like.fits_broadcast:
             return cls(rows, keys, F.broadcast)
         hot = find_hot_groups(rows, keys)
         if hot is None:
@@ -87,14 +86,21 @@ class LookupJoin:
 
 def join_lookup(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: Lookup | DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     null_safe: bool = False,
 ) -> DataFrame:
-    """Compute and measure ``lookup``, then join it as :class:`LookupJoin` does."""
-    lookup = materialize(lookup)
-    return LookupJoin.of(rows, keys, sized_like=lookup).join(lookup, how, null_safe)
+    """Join once as :class:`LookupJoin` does. A plain DataFrame is computed and measured first."""
+    measured = lookup if isinstance(lookup, Lookup) else Lookup.of(lookup)
+    return LookupJoin.of(rows, keys, measured).join(measured.rows, how, null_safe)
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner or left equi-join in which null matches null. The keys appear once."""
+    renamed = {key: f"right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def widen_to_group(
@@ -109,18 +115,16 @@ def widen_to_group(
     """
     rows = fence(rows).withColumn(_SALT, F.pmod(F.hash(member), F.lit(_MASK_BITS)))
     whole = {name: f"group_{name}" for name in measures}
-    salts_in_use = F.filter(
-        F.sequence(F.lit(0), F.lit(_MASK_BITS - 1)), lambda bit: F.getbit("salt_mask", bit) == 1
-    )
+    salts_in_use = f"filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit(salt_mask, bit) = 1)"
     shared = (
         rows.groupBy(group)
         .agg(
             F.count("*").alias("members"),
-            F.bit_or(F.expr(f"shiftleft(1L, {_SALT})")).alias("salt_mask"),
+            F.expr(f"bit_or(shiftleft(1L, {_SALT})) AS salt_mask"),
             *(aggregate(name).alias(whole[name]) for name, aggregate in measures.items()),
         )
-        .where(F.col("members") > 1)
-        .select(group, F.explode(salts_in_use).alias(_SALT), *whole.values())
+        .where("members > 1")
+        .selectExpr(group, f"explode({salts_in_use}) AS {_SALT}", *whole.values())
     )
     return (
         rows.join(shared, [group, _SALT], "left")

@@ -8,15 +8,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.sources.folders import Folder
-
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+from shoptrail.folders import Folder
+from shoptrail.settings import CHECKPOINT_DIR
 
 _OWN_FOLDER_NAME = f"shoptrail-{uuid.uuid4().hex}"
 
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without one."""
@@ -34,11 +36,23 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    own = Folder(spark, shared_root(spark)) / _OWN_FOLDER_NAME
-    if not own.exists():
-        own.create()
-        own.remove_at_exit()
-    return (own / f"{purpose}-{uuid.uuid4().hex}").path
+    parent = _scope.get() or _own_folder(spark)
+    return (parent / f"{purpose}-{uuid.uuid4().hex}").path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within a block as soon as it ends.
+
+    Work that repeats for as long as an application lives, such as a micro-batch, needs this.
+    """
+    folder = Folder(spark, scratch_path(spark, "scope"))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -65,3 +79,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _own_folder(spark: SparkSession) -> Folder:
+    folder = Folder(spark, shared_root(spark)) / _OWN_FOLDER_NAME
+    if not folder.exists():
+        folder.create()
+        folder.remove_at_exit()
+    return folder

@@ -3,7 +3,6 @@
 A sample decides how work is spread and nothing else: any choice of cuts gives the same results.
 """
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,9 +12,10 @@ from pyspark.sql.types import ArrayType
 
 from shoptrail import settings
 from shoptrail.plans.fence import fence
-from shoptrail.plans.scratch import cached
+from shoptrail.plans.ranking import top_per_group
 
 _SLICES_PER_TASK = 4
+_MAX_SLICES = 1 << 15
 _SAMPLES_PER_SLICE = 32
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -60,7 +60,7 @@ def find_hot_groups(
     """Read ``rows`` once and describe its hot groups, or return None if it has none.
 
     ``order`` sorts ascending with nulls first. No ``keys`` means that all rows are one group.
-    The number of cuts is bounded by the number of tasks, whatever the size of the data.
+    There are a few cuts per task and never more than ``_MAX_SLICES``, however large the data.
     """
     spark = rows.sparkSession
     group = F.xxhash64(F.lit(0), *keys)
@@ -69,22 +69,24 @@ def find_hot_groups(
 
     slice_rows = settings.min_slice_rows(spark)
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
-    enough = per_slice * _SLICES_PER_TASK * settings.task_count(spark)
+    slices = min(_SLICES_PER_TASK * settings.task_count(spark), _MAX_SLICES)
     drawn = rows.sample(fraction=per_slice / slice_rows, seed=0).select(position.alias("position"))
-    with cached(drawn) as sample:
-        size = sample.count()
-        if size < per_slice:
-            return None
-        cuts = _every_nth(sample.sample(fraction=min(enough / size, 1.0), seed=1), per_slice)
+    cuts = sorted(_every_nth(_thinned(drawn, slices, per_slice), per_slice).collect())
     if not cuts:
         return None
-    is_hot = group.isin(sorted({cut["group"] for cut in cuts}))
-    return HotGroups(is_hot, position, [json.dumps(cut) for cut in cuts])
+    is_hot = group.isin(sorted({cut.group for cut in cuts}))
+    return HotGroups(is_hot, position, [cut.position for cut in cuts])
 
 
-def _every_nth(sample: DataFrame, n: int) -> list[dict]:
-    """Every ``n``-th position of each group, sorted."""
+def _thinned(sample: DataFrame, lots: int, per_lot: int) -> DataFrame:
+    """A random choice of up to ``lots * per_lot`` rows, made without counting them first."""
+    dealt = sample.selectExpr("*", f"floor(rand(1) * {lots}) AS lot", "rand(2) AS draw")
+    return top_per_group(dealt, ["lot"], per_lot, [F.asc("draw")])
+
+
+def _every_nth(sample: DataFrame, n: int) -> DataFrame:
+    """Every ``n``-th position of each group, as JSON after the group and its rank in it."""
     rank = F.row_number().over(Window.partitionBy("position.group").orderBy("position"))
-    cuts = sample.withColumn("rank", rank).where(F.col("rank") % n == 0)
-    in_order = F.sort_array(F.collect_list("position"))
-    return json.loads(cuts.agg(F.to_json(in_order, _EXACT_JSON)).first()[0])
+    as_json = F.to_json("position", _EXACT_JSON).alias("position")
+    ranked = sample.withColumn("rank", rank).where(f"rank % {n} = 0")
+    return ranked.select("position.group", "rank", as_json)

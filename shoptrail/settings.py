@@ -2,19 +2,28 @@
 
 from pyspark.sql import SparkSession
 
+CHECKPOINT_DIR = "spark.checkpoint.dir"
 MIN_SLICE_ROWS = "spark.shoptrail.minSliceRows"
 MAX_BROADCAST_BYTES = "spark.shoptrail.maxBroadcastBytes"
+MAX_BATCH_BYTES = "spark.shoptrail.maxBatchBytes"
 JDBC_PREFIX = "spark.shoptrail.jdbc."
 
+_MEBIBYTE = 1 << 20
+
 
 def min_slice_rows(spark: SparkSession) -> int:
     """Rows that one task handles with ease; a group smaller than this is never split."""
-    return int(spark.conf.get(MIN_SLICE_ROWS, "50000"))
+    return _number(spark, MIN_SLICE_ROWS, 50_000)
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """Largest measured size at which a lookup table is sent to every executor."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 << 20)))
+    return _number(spark, MAX_BROADCAST_BYTES, 32 * _MEBIBYTE)
+
+
+def max_batch_bytes(spark: SparkSession) -> int:
+    """Bytes of files in one micro-batch, so that a long backlog is worked off in steps."""
+    return _number(spark, MAX_BATCH_BYTES, 128 * _MEBIBYTE * task_count(spark))
 
 
 def jdbc_options(spark: SparkSession) -> dict[str, str]:
@@ -27,3 +36,12 @@ def task_count(spark: SparkSession) -> int:
     """Number of tasks over which a shuffle can spread its rows."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks run inside the session's own process, as in ``local[8]``."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _number(spark: SparkSession, key: str, default: int) -> int:
+    return int(spark.conf.get(key, str(default)))

@@ -8,26 +8,23 @@ once. A table has one writer at a time and needs a file system with atomic renam
 import re
 import time
 import uuid
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import reduce
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail.folders import Folder
 from shoptrail.plans.joins import join_lookup, join_null_safe
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import EVENT_SCHEMA, SESSION_KEY, SUMMARY_SCHEMA
-from shoptrail.sources.folders import Folder
+
+PathWriter = Callable[[str], None]
 
 _WRITE_NAME = r"[\w.-]+"
-_LOAD_PREFIX = "load="
 _VERSION_FOLDER = re.compile(rf"(\d+)-(full|changes)-({_WRITE_NAME})")
-_REMOVED = "is_removed"
-_VERSION = "table_version"
 
 # Sets of changes are folded into a full version when they reach either limit. That bounds both
 # the work of a reader and the number of times that an unchanged row is written.
@@ -37,43 +34,16 @@ _MAX_CHANGED_SHARE = 0.25
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins with it fall away."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(*nulls).limit(0)
-
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
-def _as_schema(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-
-def _write_name(name: str | None) -> str:
-    if name is None:
-        return uuid.uuid4().hex
-    if not re.fullmatch(_WRITE_NAME, name):
-        raise ValueError(f"{name!r} may hold only letters, digits, dots, dashes and underscores.")
-    return name
-
-
-class _Table(ABC):
+class _Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         self.spark = spark
         self.folder = Folder(spark, path)
-        self.schema = _as_schema(schema)
-
-    @abstractmethod
-    def exists(self) -> bool:
-        """Whether the table has been written at all."""
-
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """The current rows, if any. Later writes do not change the returned DataFrame."""
-
-    def read_matching(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with some row of ``keys`` in all its columns."""
-        if not self.exists():
-            return self.read()
-        return join_lookup(self.read(), keys.distinct(), keys.columns, "left_semi", null_safe=True)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def _commit(self, folder_name: str, write: Callable[[str], None]) -> None:
+    def _commit(self, folder_name: str, write: PathWriter) -> None:
         staging = self.folder / f"_staging-{uuid.uuid4().hex}"
         try:
             write(staging.path)
@@ -93,7 +63,7 @@ class AppendTable(_Table):
         return self.folder.exists()
 
     def read(self) -> DataFrame:
-        """The rows of all loads so far."""
+        """The rows of all loads so far. Later loads do not change the returned DataFrame."""
         if not self.exists():
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema)
@@ -101,13 +71,13 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add ``rows``, unless a load of that name is stored already."""
-        load = _LOAD_PREFIX + _write_name(name)
+        load = f"load={_write_name(name)}"
         if not (self.folder / load).exists():
             self._commit(load, rows.write.parquet)
 
-    def with_schema(self, schema: StructType | str) -> "AppendTable":
+    def with_schema(self, schema: StructType | str) -> Self:
         """The same table with other columns, which are null in loads that lack them."""
-        return AppendTable(self.spark, self.folder.path, schema)
+        return type(self)(self.spark, self.folder.path, schema)
 
 
 class _Version(NamedTuple):
@@ -121,17 +91,13 @@ class _Version(NamedTuple):
 
 
 class VersionedTable(_Table):
-    """A table that is replaced whole or, if it has ``keys``, updated row by row.
+    """A table that is replaced whole, each time in a new numbered folder.
 
-    Each write adds a numbered folder: a full version, or just the changed rows. The table is its
-    last full version with the later changes applied. Earlier versions stay readable.
+    A query that is still reading the earlier version is not disturbed.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
         self._written_at: dict[_Version, float] = {}
 
     def exists(self) -> bool:
@@ -143,57 +109,17 @@ class VersionedTable(_Table):
         return any(version.name == name for version in self._versions())
 
     def read(self) -> DataFrame:
-        """The last full version, with the later changes applied."""
-        current = self._current_versions()
-        if not current:
-            return no_rows(self.spark, self.schema)
-        full, *later = current
-        rows = self.spark.read.schema(self.schema).parquet(self._folder_of(full).path)
-        if not later:
-            return rows
-        changes = _latest_per_key([self._read_changes(version) for version in later], self.keys)
-        untouched = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(_REMOVED)).drop(_REMOVED))
+        """The current rows, if any. Later writes do not change the returned DataFrame."""
+        return self._scan(self._current_versions(), self.schema)
 
     def replace(self, rows: DataFrame, name: str | None = None) -> None:
         """Make ``rows`` the whole table, unless a write of that name has been applied."""
         self.replace_with(rows.select(*self.schema.names).write.parquet, name)
 
-    def replace_with(self, write: Callable[[str], None], name: str | None = None) -> None:
+    def replace_with(self, write: PathWriter, name: str | None = None) -> None:
         """Replace the table by what ``write`` puts at the path it is given, unless it raises."""
         self._add_version("full", write, name)
 
-    def upsert(
-        self, rows: DataFrame, name: str | None = None, removed: DataFrame | None = None
-    ) -> None:
-        """Insert or update ``rows`` by key and delete the keys in ``removed``.
-
-        A key may occur once in the two together. Nothing happens if a write of that name has
-        been applied.
-        """
-        if not self.keys:
-            raise ValueError("A table without keys can only be replaced.")
-        current = self._current_versions()
-        if not current:
-            self.replace(rows, name)
-            return
-        if self._is_due_for_folding(current[0], current[1:]):
-            self.replace(self.read())
-        changes = rows.select(*self.schema.names, F.lit(False).alias(_REMOVED))
-        if removed is not None:
-            deletions = removed.select(*self.keys, F.lit(True).alias(_REMOVED))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._add_version("changes", changes.write.parquet, name)
-
-    def merge(
-        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], name: str | None = None
-    ) -> None:
-        """Upsert ``rows``, one per key, after ``combine`` has merged each with its stored row."""
-        if self.exists():
-            rows = materialize(rows)
-            rows = combine(self.read_matching(rows.select(*self.keys)).unionByName(rows))
-        self.upsert(rows, name)
-
     def expire(self, grace: timedelta = timedelta(hours=1)) -> None:
         """Remove versions written through this object that were replaced ``grace`` ago.
 
@@ -214,12 +140,17 @@ class VersionedTable(_Table):
         return [_Version(int(match[1]), match[2], match[3]) for match in matches]
 
     def _current_versions(self) -> list[_Version]:
-        """The last full version and the sets of changes after it."""
+        """The last full version and whatever was written after it."""
         versions = self._versions()
         last_full = max((v.number for v in versions if v.kind == "full"), default=0)
         return [version for version in versions if version.number >= last_full]
 
-    def _add_version(self, kind: str, write: Callable[[str], None], name: str | None) -> None:
+    def _scan(self, versions: Sequence[_Version], schema: StructType) -> DataFrame:
+        if not versions:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(self._folder_of(v).path for v in versions))
+
+    def _add_version(self, kind: str, write: PathWriter, name: str | None) -> None:
         versions = self._versions()
         if any(version.name == name for version in versions):
             return
@@ -227,24 +158,82 @@ class VersionedTable(_Table):
         self._commit(version.folder_name, write)
         self._written_at[version] = time.monotonic()
 
+
+class KeyedTable(VersionedTable):
+    """A versioned table that can also be updated by key. Null is a key value like any other.
+
+    An upsert writes only the changed rows, and readers apply them to the last full version.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
+    ) -> None:
+        super().__init__(spark, path, schema)
+        self.keys = list(keys)
+        self._change_schema = (
+            StructType([*self.schema]).add("is_deleted", "boolean").add("change_no", "integer")
+        )
+
+    def read(self) -> DataFrame:
+        """The current rows, if any. Later writes do not change the returned DataFrame."""
+        current = self._current_versions()
+        rows = self._scan(current[:1], self.schema)
+        if len(current) <= 1:
+            return rows
+        changes = self._scan(current[1:], self._change_schema)
+        untouched = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
+        return untouched.unionByName(self._latest(changes))
+
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``keys``, which holds some or all key columns.
+
+        Rows are picked before the changes are applied, so no others need to be shuffled.
+        """
+        current = self._current_versions()
+        if not current:
+            return no_rows(self.spark, self.schema)
+        written = self._scan(current, self._change_schema)
+        rows = join_lookup(written, keys.distinct(), keys.columns, "left_semi", null_safe=True)
+        return self._latest(rows) if len(current) > 1 else rows.select(*self.schema.names)
+
+    def upsert(
+        self, rows: DataFrame, name: str | None = None, delete_where: Column | None = None
+    ) -> None:
+        """Insert or update ``rows``, one per key, but delete those that meet ``delete_where``.
+
+        Nothing happens if a write of that name has been applied.
+        """
+        is_deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        current = self._current_versions()
+        if not current:
+            self.replace(rows.where(~is_deleted), name)
+            return
+        if self._is_due_for_folding(current[0], current[1:]):
+            self.replace(self.read())
+        change_no = F.lit(current[-1].number).alias("change_no")
+        changes = rows.select(*self.schema.names, is_deleted.alias("is_deleted"), change_no)
+        self._add_version("changes", changes.write.parquet, name)
+
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], name: str | None = None
+    ) -> None:
+        """Upsert ``rows``, one per key, after ``combine`` has merged each with its stored row."""
+        if self.exists():
+            rows = materialize(rows)
+            rows = combine(self.read_matching(rows.select(*self.keys)).unionByName(rows))
+        self.upsert(rows, name)
+
     def _is_due_for_folding(self, full: _Version, changes: Sequence[_Version]) -> bool:
         if len(changes) >= _MAX_CHANGE_SETS:
             return True
         changed_bytes = sum(self._folder_of(version).size() for version in changes)
         return changed_bytes > _MAX_CHANGED_SHARE * self._folder_of(full).size()
 
-    def _read_changes(self, version: _Version) -> DataFrame:
-        schema = StructType(list(self.schema.fields)).add(_REMOVED, "boolean")
-        return self.spark.read.schema(schema).parquet(self._folder_of(version).path)
-
-
-def _latest_per_key(change_sets: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    if len(change_sets) == 1:
-        return change_sets[0]
-    numbered = [rows.withColumn(_VERSION, F.lit(number)) for number, rows in enumerate(change_sets)]
-    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(_VERSION)))
-    all_changes = reduce(DataFrame.unionByName, numbered)
-    return all_changes.withColumn(_VERSION, age).where(F.col(_VERSION) == 1).drop(_VERSION)
+    def _latest(self, written: DataFrame) -> DataFrame:
+        """The newest row of each key, unless it deletes. Rows of a full version have no number."""
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc_nulls_last("change_no"))
+        numbered = written.withColumn("age", F.row_number().over(newest_first))
+        return numbered.where("age = 1 AND is_deleted IS NOT TRUE").select(*self.schema.names)
 
 
 def event_table(spark: SparkSession, path: str) -> AppendTable:
@@ -252,6 +241,14 @@ def event_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, EVENT_SCHEMA)
 
 
-def summary_table(spark: SparkSession, path: str) -> VersionedTable:
+def summary_table(spark: SparkSession, path: str) -> KeyedTable:
     """The session summary, with one row per session and user."""
-    return VersionedTable(spark, path, SUMMARY_SCHEMA, SESSION_KEY)
+    return KeyedTable(spark, path, SUMMARY_SCHEMA, SESSION_KEY)
+
+
+def _write_name(name: str | None) -> str:
+    if name is None:
+        return uuid.uuid4().hex
+    if not re.fullmatch(_WRITE_NAME, name):
+        raise ValueError(f"{name!r} may hold only letters, digits, dots, dashes and underscores.")
+    return name

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoptrail import settings
 from shoptrail.schema import MESSAGE_SCHEMA
 from shoptrail.sources.tables import AppendTable
 
@@ -78,18 +79,16 @@ class KafkaTopic:
 class FolderTopic:
     """A folder of Parquet files that stands in for a topic."""
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self._log = AppendTable(spark, path, MESSAGE_SCHEMA)
-        self._files_per_batch = files_per_batch
 
     def publish(self, payloads: DataFrame) -> None:
         """Store the payloads, all or none. Each task is a partition; offsets only grow."""
-        next_offset = self.read().agg(F.max("msg_offset") + 1).first()[0] or 0
         row_index = F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK)
         self._log.append(
             payloads.select(
                 F.spark_partition_id().cast("long").alias("msg_partition"),
-                (row_index + next_offset).alias("msg_offset"),
+                (row_index + self._next_offset()).alias("msg_offset"),
                 F.current_timestamp().alias("msg_time"),
                 "msg_value",
             )
@@ -103,14 +102,15 @@ class FolderTopic:
         """The messages from the first one on, including those published later."""
         folder = self._log.folder
         folder.create()
-        return stream_files(folder.spark, folder.path, MESSAGE_SCHEMA, self._files_per_batch)
+        return stream_files(folder.spark, folder.path, MESSAGE_SCHEMA)
 
+    def _next_offset(self) -> int:
+        if not self._log.exists():
+            return 0
+        return self.read().agg(F.max("msg_offset") + 1).first()[0] or 0
 
-def stream_files(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """Stream the Parquet files below a folder or glob pattern, oldest first."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+
+def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stream the Parquet files below a folder or glob pattern, oldest first, in bounded batches."""
+    reader = spark.readStream.option("maxBytesPerTrigger", settings.max_batch_bytes(spark))
+    return reader.schema(schema).parquet(path, recursiveFileLookup=True)

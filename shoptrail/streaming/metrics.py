@@ -15,14 +15,12 @@ from shoptrail.operators.sketches import approx_daily_visitors
 from shoptrail.operators.traffic import hourly_counts, is_late, sliding_category_sales
 from shoptrail.plans.scratch import cached
 from shoptrail.schema import EVENT_SCHEMA, MESSAGE_SCHEMA
-from shoptrail.sources.tables import AppendTable, VersionedTable
+from shoptrail.sources.tables import AppendTable, KeyedTable, VersionedTable
 from shoptrail.streaming.ingest import ORIGIN, TRACED_EVENT_SCHEMA
 from shoptrail.streaming.runner import StreamRunner
 
 
-def keep_aggregate(
-    aggregate: DataFrame, table: VersionedTable, runner: StreamRunner
-) -> StreamingQuery:
+def keep_aggregate(aggregate: DataFrame, table: KeyedTable, runner: StreamRunner) -> StreamingQuery:
     """Mirror a streaming aggregate in a table, by upserting the groups that each batch changes.
 
     The rows are totals, not increments, so a repeated batch can simply be written again.
@@ -57,7 +55,8 @@ def keep_event_kpis(
 def leader_table(spark: SparkSession, path: str, ranking: Ranking) -> VersionedTable:
     """The leading groups of a ranking, by their raw keys; ``ranking.labelled`` shows them."""
     keys = StructType([EVENT_SCHEMA[key] for key in ranking.keys])
-    return VersionedTable(spark, path, keys.add(ranking.count_column, "long").add("place", "integer"))
+    schema = keys.add(ranking.count_column, "long").add("place", "integer")
+    return VersionedTable(spark, path, schema)
 
 
 def keep_ranking(
@@ -78,10 +77,10 @@ def keep_ranking(
     return runner.maintain(leaders, ranking.count(events), write, "update")
 
 
-def hourly_count_table(spark: SparkSession, path: str) -> VersionedTable:
+def hourly_count_table(spark: SparkSession, path: str) -> KeyedTable:
     """Punctual and late events per UTC hour and type."""
     schema = "hour_start timestamp, event_type string, on_time_events long, late_events long"
-    return VersionedTable(spark, path, schema, ["hour_start", "event_type"])
+    return KeyedTable(spark, path, schema, ["hour_start", "event_type"])
 
 
 def late_event_table(spark: SparkSession, path: str) -> AppendTable:
@@ -91,7 +90,7 @@ def late_event_table(spark: SparkSession, path: str) -> AppendTable:
 
 def keep_hourly_counts(
     messages: DataFrame,
-    counts: VersionedTable,
+    counts: KeyedTable,
     late_events: AppendTable,
     runner: StreamRunner,
     allowed: timedelta = HOUR,
@@ -110,30 +109,30 @@ def keep_hourly_counts(
     return runner.maintain(counts, events, write)
 
 
-def category_sales_table(spark: SparkSession, path: str) -> VersionedTable:
+def category_sales_table(spark: SparkSession, path: str) -> KeyedTable:
     """Purchases and revenue per sliding window and category."""
     schema = """
         window_start timestamp, window_end timestamp, category_code string,
         purchases long, revenue double
     """
-    return VersionedTable(spark, path, schema, ["window_start", "category_code"])
+    return KeyedTable(spark, path, schema, ["window_start", "category_code"])
 
 
 def keep_category_sales(
-    events: DataFrame, sales: VersionedTable, runner: StreamRunner
+    events: DataFrame, sales: KeyedTable, runner: StreamRunner
 ) -> StreamingQuery:
     """Keep each category's sales over the last hour, for every quarter of an hour."""
     return keep_aggregate(sliding_category_sales(events), sales, runner)
 
 
-def visitor_table(spark: SparkSession, path: str) -> VersionedTable:
+def visitor_table(spark: SparkSession, path: str) -> KeyedTable:
     """Events and estimated users and sessions per UTC date."""
     schema = "event_date date, event_count long, approx_users long, approx_sessions long"
-    return VersionedTable(spark, path, schema, ["event_date"])
+    return KeyedTable(spark, path, schema, ["event_date"])
 
 
 def keep_daily_visitors(
-    events: DataFrame, visitors: VersionedTable, runner: StreamRunner
+    events: DataFrame, visitors: KeyedTable, runner: StreamRunner
 ) -> StreamingQuery:
     """Keep estimates of each day's users and sessions. A day's state is two small sketches."""
     return keep_aggregate(approx_daily_visitors(events), visitors, runner)

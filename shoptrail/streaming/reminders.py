@@ -12,30 +12,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.measures import is_type
-from shoptrail.functions.times import period_number, shifted
-from shoptrail.operators.cleaning import filter_event_type, having
+from shoptrail.functions.times import period_start, shifted
+from shoptrail.operators.cleaning import drop_nulls, filter_event_type
 from shoptrail.plans.joins import join_lookup
+from shoptrail.plans.pruning import on_days_of
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import CART, PURCHASE
-from shoptrail.sources.tables import AppendTable, VersionedTable
+from shoptrail.sources.tables import AppendTable, KeyedTable
 from shoptrail.streaming.runner import StreamRunner
 
 _PERIOD_KEY = ["user_id", "product_id", "period"]
 _LOG_SCHEMA = """
-    user_id long, product_id long, period long,
+    user_id long, product_id long, period timestamp,
     cart_time timestamp, last_purchase timestamp, next_purchase timestamp
 """
 
 
-def reminder_table(spark: SparkSession, path: str) -> VersionedTable:
+def reminder_table(spark: SparkSession, path: str) -> KeyedTable:
     """The open reminders, each to be sent at its ``due_time``."""
     schema = "user_id long, product_id long, cart_time timestamp, due_time timestamp"
-    return VersionedTable(spark, path, schema, ["user_id", "product_id", "cart_time"])
+    return KeyedTable(spark, path, schema, ["user_id", "product_id", "cart_time"])
 
 
 def keep_cart_reminders(
     events: DataFrame,
-    reminders: VersionedTable,
+    reminders: KeyedTable,
     runner: StreamRunner,
     wait: timedelta = timedelta(minutes=30),
 ) -> StreamingQuery:
@@ -49,22 +50,21 @@ def keep_cart_reminders(
     def write(batch: DataFrame, name: str) -> None:
         entries = materialize(_log_entries(batch, wait))
         # A repeated batch finds its own entries in the log, which changes no outcome.
-        touched = log.read_matching(entries.select(*_PERIOD_KEY)).unionByName(entries)
-        carts = _judged_carts(materialize(touched), wait)
+        carts = _judged_carts(_with_logged_entries(entries, log), wait)
         log.append(entries, name)
-        reminders.upsert(carts.where(~F.col("is_settled")), name, removed=carts.where("is_settled"))
+        reminders.upsert(carts, name, delete_where=F.col("is_settled"))
 
-    actions = filter_event_type(events, CART, PURCHASE)
-    return runner.maintain(reminders, having(actions, "user_id", "product_id", "event_time"), write)
+    known = drop_nulls(events, "user_id", "product_id", "event_time")
+    return runner.maintain(reminders, filter_event_type(known, CART, PURCHASE), write)
 
 
 def _log_entries(actions: DataFrame, wait: timedelta) -> DataFrame:
     """One entry per cart, and one per period for the purchases in it and in the next."""
     time, is_purchase = F.col("event_time"), is_type(PURCHASE)
-    periods_back = F.explode(F.sequence(F.lit(0), is_purchase.cast("int")))
+    own = period_start(time, wait)
+    periods = F.when(is_purchase, F.array(own, shifted(own, -wait))).otherwise(F.array(own))
     return (
-        actions.withColumn("back", periods_back)
-        .withColumn("period", period_number(time, wait) - F.col("back"))
+        actions.select("*", F.posexplode(periods).alias("back", "period"))
         .groupBy(*_PERIOD_KEY, F.when(~is_purchase, time).alias("cart_time"))
         .agg(
             F.max(F.when(is_purchase & (F.col("back") == 0), time)).alias("last_purchase"),
@@ -73,16 +73,24 @@ def _log_entries(actions: DataFrame, wait: timedelta) -> DataFrame:
     )
 
 
+def _with_logged_entries(entries: DataFrame, log: AppendTable) -> DataFrame:
+    """Add what earlier batches logged about the same periods. Other days are not read."""
+    if not log.exists():
+        return entries
+    nearby = log.read().where(on_days_of(entries, "period"))
+    touched = entries.select(*_PERIOD_KEY).distinct()
+    return materialize(join_lookup(nearby, touched, _PERIOD_KEY, "left_semi").unionByName(entries))
+
+
 def _judged_carts(entries: DataFrame, wait: timedelta) -> DataFrame:
     purchases = (
         entries.where(F.isnull("cart_time"))
         .groupBy(*_PERIOD_KEY)
         .agg(F.max("last_purchase").alias("last"), F.min("next_purchase").alias("next"))
     )
-    carts = having(entries, "cart_time").select(*_PERIOD_KEY, "cart_time").distinct()
-    is_settled = (F.col("last") >= F.col("cart_time")) | (F.col("next") <= F.col("due_time"))
+    carts = drop_nulls(entries, "cart_time").select(*_PERIOD_KEY, "cart_time").distinct()
     return (
         join_lookup(carts, purchases, _PERIOD_KEY, "left")
         .withColumn("due_time", shifted("cart_time", wait))
-        .withColumn("is_settled", is_settled.eqNullSafe(True))
+        .withColumn("is_settled", F.expr("last >= cart_time OR next <= due_time"))
     )

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.plans.scratch import scratch_path
+from shoptrail.plans.scratch import scratch_path, scratch_scope
 from shoptrail.sources.tables import VersionedTable
 
 BatchWriter = Callable[[DataFrame, str], object]
@@ -27,12 +27,14 @@ class StreamRunner:
         """Pass each micro-batch and its name to ``write``.
 
         A batch that is delivered again after a failure has the same name and the same rows. No
-        other batch, of this stream or another, shares the name.
+        other batch, of this stream or another, shares the name. Scratch tables last for one batch.
         """
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            write(batch, f"{stream_id}-{batch_id:010d}")
+            spark = batch.sparkSession
+            stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with scratch_scope(spark):
+                write(batch, f"{stream_id}-{batch_id:010d}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (

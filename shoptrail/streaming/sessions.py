@@ -3,41 +3,42 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.operators.cleaning import having
+from shoptrail.operators.cleaning import drop_nulls
 from shoptrail.operators.sessions import session_summary, summary_changes
 from shoptrail.operators.visits import LONGEST_PAUSE, activity_spans, merge_spans
 from shoptrail.plans.scratch import materialize
-from shoptrail.sources.tables import VersionedTable
+from shoptrail.sources.tables import KeyedTable
 from shoptrail.streaming.runner import StreamRunner
 
 
 def keep_session_summary(
-    events: DataFrame, summary: VersionedTable, runner: StreamRunner
+    events: DataFrame, summary: KeyedTable, runner: StreamRunner
 ) -> StreamingQuery:
     """Upsert the sessions that each batch touches, into an empty or a rebuilt summary table."""
 
     def write(batch: DataFrame, name: str) -> None:
         if summary.exists():
-            summary.upsert(summary_changes(summary.read(), batch), name)
+            summary.upsert(summary_changes(batch, summary.read_matching), name)
         else:
             summary.replace(session_summary(batch), name)
 
     return runner.maintain(summary, events, write)
 
 
-def visit_table(spark: SparkSession, path: str) -> VersionedTable:
+def visit_table(spark: SparkSession, path: str) -> KeyedTable:
     """The visits of each user."""
     schema = """
         user_id long, visit_start timestamp, visit_end timestamp, event_count long, purchases long
     """
-    return VersionedTable(spark, path, schema, ["user_id", "visit_start"])
+    return KeyedTable(spark, path, schema, ["user_id", "visit_start"])
 
 
 def keep_user_visits(
     events: DataFrame,
-    visits: VersionedTable,
+    visits: KeyedTable,
     runner: StreamRunner,
     pause: timedelta = LONGEST_PAUSE,
 ) -> StreamingQuery:
@@ -47,9 +48,14 @@ def keep_user_visits(
     """
 
     def write(batch: DataFrame, name: str) -> None:
-        spans = materialize(activity_spans(batch, ["user_id"], pause))
+        spans = activity_spans(batch, ["user_id"], pause)
+        if not visits.exists():
+            visits.replace(merge_spans(spans, ["user_id"], pause), name)
+            return
+        spans = materialize(spans)
         stored = materialize(visits.read_matching(spans.select("user_id")))
         merged = merge_spans(stored.unionByName(spans), ["user_id"], pause)
-        visits.upsert(merged, name, removed=stored.join(merged, visits.keys, "left_anti"))
+        changes = merged.join(stored.select(*visits.keys), visits.keys, "full")
+        visits.upsert(changes, name, delete_where=F.isnull("visit_end"))
 
-    return runner.maintain(visits, having(events, "user_id"), write)
+    return runner.maintain(visits, drop_nulls(events, "user_id"), write)
