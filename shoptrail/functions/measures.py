@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.schema import CART, PURCHASE, VIEW
 
+FUNNEL_STEPS = {"views": VIEW, "carts": CART, "purchases": PURCHASE}
+
 
 def is_type(event_type: str) -> Column:
     """Whether an event has exactly this type; case and spaces matter. Never null."""
@@ -39,11 +41,7 @@ def revenue() -> Column:
 
 def funnel_counts() -> list[Column]:
     """Aggregates ``views``, ``carts`` and ``purchases``. They count events, not users."""
-    return [
-        F.count_if(is_type(VIEW)).alias("views"),
-        F.count_if(is_type(CART)).alias("carts"),
-        F.count_if(is_type(PURCHASE)).alias("purchases"),
-    ]
+    return [F.count_if(is_type(step)).alias(name) for name, step in FUNNEL_STEPS.items()]
 
 
 def sums(*columns: str) -> list[Column]:

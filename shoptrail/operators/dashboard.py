@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.buckets import DURATION_EDGES, bucket_order, duration_bucket
-from shoptrail.functions.measures import funnel_counts
+from shoptrail.functions.measures import FUNNEL_STEPS, funnel_counts, is_type, sum_or_zero
 from shoptrail.functions.text import brand_label, product_label
 from shoptrail.operators.cleaning import filter_event_type
+from shoptrail.plans.fence import fence
 from shoptrail.plans.ranking import top
 from shoptrail.schema import PURCHASE, VIEW
 
+RANKING_LENGTH = 10
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -61,12 +64,14 @@ def product_ranking(event_type: str = PURCHASE) -> Ranking:
     )
 
 
-def top_brands(events: DataFrame, n: int = 10, event_type: str = PURCHASE) -> DataFrame:
+def top_brands(events: DataFrame, n: int = RANKING_LENGTH, event_type: str = PURCHASE) -> DataFrame:
     """The ``n`` brands with the most events of a type."""
     return brand_ranking(event_type).report(events, n)
 
 
-def top_products(events: DataFrame, n: int = 10, event_type: str = PURCHASE) -> DataFrame:
+def top_products(
+    events: DataFrame, n: int = RANKING_LENGTH, event_type: str = PURCHASE
+) -> DataFrame:
     """The ``n`` products with the most events of a type."""
     return product_ranking(event_type).report(events, n)
 
@@ -114,15 +119,52 @@ def order_buckets(histogram: DataFrame) -> DataFrame:
     return histogram.orderBy("bucket_order")
 
 
+def event_tallies(events: DataFrame) -> DataFrame:
+    """All that the event panels need, of a batch or a stream: an ``event_count`` per type.
+
+    Purchases are counted per brand and product; for the other types those two are null.
+    """
+    sold = [F.when(is_type(PURCHASE), F.col(name)).alias(name) for name in ("brand", "product_id")]
+    groups = filter_event_type(events, *FUNNEL_STEPS.values()).groupBy("event_type", *sold)
+    return groups.agg(F.count("*").alias("event_count"))
+
+
+def event_panels(tallies: DataFrame) -> DataFrame:
+    """The event counts and both rankings, as rows of the dashboard."""
+    tallies = fence(tallies)
+    totals = [
+        sum_or_zero(F.when(is_type(event_type), F.col("event_count"))).alias(name)
+        for name, event_type in FUNNEL_STEPS.items()
+    ]
+
+    def ranked(ranking: Ranking) -> DataFrame:
+        groups = filter_event_type(tallies, ranking.event_type).groupBy(*ranking.keys)
+        counts = groups.agg(F.sum("event_count").alias(ranking.count_column))
+        return ranking.labelled(ranking.leaders(counts, RANKING_LENGTH))
+
+    return _as_figures(
+        events=_one_row_per_column(tallies.agg(*totals)),
+        brands=ranked(brand_ranking()),
+        products=ranked(product_ranking()),
+    )
+
+
+def session_panels(summary: DataFrame) -> DataFrame:
+    """The session measures and the duration histogram, as rows of the dashboard."""
+    return _as_figures(
+        sessions=_one_row_per_column(session_kpis(summary)), durations=duration_histogram(summary)
+    )
+
+
 def dashboard(events: DataFrame, summary: DataFrame) -> DataFrame:
-    """All five panels as rows of ``panel``, ``place``, ``label`` and ``figure``."""
-    panels = {
-        "events": _one_row_per_column(event_kpis(events)),
-        "sessions": _one_row_per_column(session_kpis(summary)),
-        "brands": top_brands(events),
-        "products": top_products(events),
-        "durations": duration_histogram(summary),
-    }
+    """All five panels as rows of ``panel``, ``place``, ``label`` and ``figure``.
+
+    The events are read once, so their three panels always agree with each other.
+    """
+    return event_panels(event_tallies(events)).unionByName(session_panels(summary))
+
+
+def _as_figures(**panels: DataFrame) -> DataFrame:
     figures = [
         rows.toDF("place", "label", "figure").select(
             F.lit(name).alias("panel"), "place", "label", F.col("figure").cast("double")

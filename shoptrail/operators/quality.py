@@ -99,24 +99,21 @@ def topic_arrival_lag(messages: DataFrame, late_after: timedelta = HOUR) -> Data
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, exact distinct values and the rows of its most frequent value.
 
-    One scan counts the values of all columns, each in its own type.
+    Each column is counted apart, so a columnar table is still read only once.
     """
-    columns = rows.columns
-    column_name = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in columns))
-    is_null = reduce(operator.and_, map(F.isnull, columns))
-    values = rows.groupingSets([[name] for name in columns], *columns).agg(
-        column_name.alias("column_name"), F.count("*").alias("occurrences")
-    )
-    occurrences = F.col("occurrences")
-    measures = {
-        "row_count": F.sum(occurrences),
-        "null_count": F.sum(F.when(is_null, occurrences)),
-        "distinct_count": F.count_if(~is_null),
-        "top_count": F.max(F.when(~is_null, occurrences)),
-    }
-    profiles = values.groupBy("column_name").agg(*(m.alias(name) for name, m in measures.items()))
-    every_column = rows.sparkSession.tvf.explode(F.lit(columns)).toDF("column_name")
-    return every_column.join(profiles, "column_name", "left").fillna(0)
+
+    def profile(column: str) -> DataFrame:
+        occurrences = F.col("occurrences")
+        values = rows.groupBy(F.col(column).alias("value")).agg(F.count("*").alias("occurrences"))
+        return values.agg(
+            F.lit(column).alias("column_name"),
+            sum_or_zero(occurrences).alias("row_count"),
+            sum_or_zero(F.when(F.isnull("value"), occurrences)).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.zeroifnull(F.max(F.when(F.isnotnull("value"), occurrences))).alias("top_count"),
+        )
+
+    return reduce(DataFrame.union, map(profile, rows.columns))
 
 
 def repeated_events_by_hour(events: DataFrame) -> DataFrame:

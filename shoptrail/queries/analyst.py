@@ -19,12 +19,18 @@ WITH leaders AS (
 SELECT row_number() OVER (ORDER BY purchase_count DESC, brand) AS place, * FROM leaders
 """
 
+_BUYING_SESSION_QUESTION = """
+WITH actions AS (SELECT user_session, event_type, count(*) AS event_count FROM events GROUP BY ALL),
+chosen AS (SELECT DISTINCT user_session FROM user_session_summary WHERE has_purchase_event = :bought)
+SELECT event_type, count(*) AS sessions, sum(event_count) AS event_count
+FROM actions JOIN chosen USING (user_session) GROUP BY event_type
+"""
 
-def run_analyst_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each analyst's statement that is one read-only query, and refuse all others."""
-    data = ShopData(spark, data_dir)
-    summary_path = scratch_path(spark, "summary")
-    summary_table(spark, summary_path).replace(session_summary(data.events()))
+
+def _console(spark: SparkSession, data_dir: str) -> QueryConsole:
+    """A console over the stored events and a summary that is built once for all queries."""
+    summary_path = scratch_path(spark, SUMMARY_TABLE)
+    summary_table(spark, summary_path).replace(session_summary(ShopData(spark, data_dir).events()))
 
     def open_views(session: SparkSession) -> dict[str, DataFrame]:
         return {
@@ -32,8 +38,26 @@ def run_analyst_statements(spark: SparkSession, data_dir: str) -> DataFrame:
             SUMMARY_TABLE: summary_table(session, summary_path).read(),
         }
 
-    answers = answer_statements(QueryConsole(spark, open_views), data.statements())
-    return report_answers(spark, answers)
+    return QueryConsole(spark, open_views)
+
+
+def run_analyst_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each analyst's statement that is one read-only query, and refuse all others."""
+    statements = ShopData(spark, data_dir).statements()
+    return report_answers(spark, answer_statements(_console(spark, data_dir), statements))
+
+
+def actions_of_buying_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sessions with a purchase do, per event type: an ad-hoc query over both views."""
+    return _console(spark, data_dir).query(_BUYING_SESSION_QUESTION, {"bought": True})
+
+
+ACTIONS_OF_BUYING_SESSIONS_SQL = """
+SELECT event_type, count(DISTINCT user_session) AS sessions, count(*) AS event_count
+FROM shop_events
+WHERE user_session IN (SELECT user_session FROM shop_events WHERE event_type = 'purchase')
+GROUP BY event_type
+"""
 
 
 def most_purchased_brands(spark: SparkSession, data_dir: str) -> DataFrame:

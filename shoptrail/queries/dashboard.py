@@ -11,7 +11,7 @@ from shoptrail.sources.tables import event_table, summary_table
 from shoptrail.sources.topics import FolderTopic
 
 # Each panel in SQL, over ``ev`` and ``summary``.
-EVENT_PANEL = f"SELECT {sql.VIEWS}, {sql.CARTS}, {sql.PURCHASES} FROM ev"
+COUNT_PANEL = f"SELECT {sql.VIEWS}, {sql.CARTS}, {sql.PURCHASES} FROM ev"
 
 SESSION_PANEL = """
 SELECT avg(session_duration_minutes) AS avg_duration_minutes, count(*) AS total_sessions,
@@ -48,18 +48,21 @@ SELECT bucket_order, duration_bucket, count(*) AS session_count
 FROM ({BUCKETED_SESSIONS}) GROUP BY ALL
 """
 
-ALL_PANELS = f"""
+EVENT_PANELS = f"""
 SELECT 'events' AS panel, unnest([1, 2, 3]) AS place,
     unnest(['views', 'carts', 'purchases']) AS label,
     unnest([views, carts, purchases])::DOUBLE AS figure
-FROM ({EVENT_PANEL})
+FROM ({COUNT_PANEL})
+UNION ALL SELECT 'brands', * FROM ({BRAND_PANEL})
+UNION ALL SELECT 'products', * FROM ({PRODUCT_PANEL})
+"""
+
+ALL_PANELS = f"""{EVENT_PANELS}
 UNION ALL
 SELECT 'sessions', unnest([1, 2, 3]),
     unnest(['avg_duration_minutes', 'total_sessions', 'conversion_rate']),
     unnest([avg_duration_minutes, total_sessions, conversion_rate])
 FROM ({SESSION_PANEL})
-UNION ALL SELECT 'brands', * FROM ({BRAND_PANEL})
-UNION ALL SELECT 'products', * FROM ({PRODUCT_PANEL})
 UNION ALL SELECT 'durations', * FROM ({DURATION_PANEL})
 """
 
@@ -69,7 +72,7 @@ def event_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.event_kpis(ShopData(spark, data_dir).events())
 
 
-EVENT_KPIS_SQL = f"WITH {sql.STORED_EVENTS} {EVENT_PANEL}"
+EVENT_KPIS_SQL = f"WITH {sql.STORED_EVENTS} {COUNT_PANEL}"
 
 
 def session_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

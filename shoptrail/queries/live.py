@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.cleaning import events_from_messages
-from shoptrail.operators.dashboard import Ranking, brand_ranking, product_ranking
+from shoptrail.operators.dashboard import Ranking, brand_ranking, event_panels, product_ranking
 from shoptrail.plans.scratch import scratch_path
 from shoptrail.queries import shared_sql as sql
-from shoptrail.queries.dashboard import BRAND_PANEL, EVENT_PANEL, PRODUCT_PANEL
+from shoptrail.queries.dashboard import BRAND_PANEL, COUNT_PANEL, EVENT_PANELS, PRODUCT_PANEL
 from shoptrail.sources.shop_data import ShopData
 from shoptrail.sources.tables import event_table, summary_table
 from shoptrail.streaming import ingest, metrics, reminders, sessions
@@ -32,7 +32,7 @@ def live_event_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.read()
 
 
-LIVE_EVENT_KPIS_SQL = f"WITH {sql.STORED_AND_STREAMED_EVENTS} {EVENT_PANEL}"
+LIVE_EVENT_KPIS_SQL = f"WITH {sql.STORED_AND_STREAMED_EVENTS} {COUNT_PANEL}"
 
 
 def live_top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +51,17 @@ def live_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 LIVE_TOP_PRODUCTS_SQL = f"WITH {sql.STREAMED_EVENTS} {PRODUCT_PANEL}"
 
 
+def live_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's three event panels over the topic, all kept current by one stream."""
+    tallies = metrics.tally_table(spark, scratch_path(spark, "tallies"))
+    events = _live_events(spark, data_dir)
+    metrics.keep_event_tallies(events, tallies, scratch_runner(spark)).awaitTermination()
+    return event_panels(tallies.read())
+
+
+LIVE_METRICS_SQL = f"WITH {sql.STREAMED_EVENTS} {EVENT_PANELS}"
+
+
 def live_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session summary of the topic, kept by upserts instead of rebuilds."""
     summary = summary_table(spark, scratch_path(spark, "summary"))

@@ -7,6 +7,7 @@ MIN_SLICE_ROWS = "spark.shoptrail.minSliceRows"
 MAX_BROADCAST_BYTES = "spark.shoptrail.maxBroadcastBytes"
 MAX_BATCH_BYTES = "spark.shoptrail.maxBatchBytes"
 JDBC_PREFIX = "spark.shoptrail.jdbc."
+TOPIC_PREFIX = "spark.shoptrail.topic."
 
 _MEBIBYTE = 1 << 20
 
@@ -28,8 +29,12 @@ def max_batch_bytes(spark: SparkSession) -> int:
 
 def jdbc_options(spark: SparkSession) -> dict[str, str]:
     """The database connection, if one is set: ``url``, ``user``, ``password`` and so on."""
-    named = {key: value for key, value in spark.conf.getAll.items() if key.startswith(JDBC_PREFIX)}
-    return {key.removeprefix(JDBC_PREFIX): value for key, value in named.items()}
+    return _options_under(spark, JDBC_PREFIX)
+
+
+def topic_options(spark: SparkSession) -> dict[str, str]:
+    """The Kafka topic, if one is set: ``servers``, ``name`` and any option of the connector."""
+    return _options_under(spark, TOPIC_PREFIX)
 
 
 def task_count(spark: SparkSession) -> int:
@@ -45,3 +50,8 @@ def is_single_process(spark: SparkSession) -> bool:
 
 def _number(spark: SparkSession, key: str, default: int) -> int:
     return int(spark.conf.get(key, str(default)))
+
+
+def _options_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    options = spark.conf.getAll.items()
+    return {key.removeprefix(prefix): value for key, value in options if key.startswith(prefix)}

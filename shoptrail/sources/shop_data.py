@@ -47,8 +47,13 @@ class ShopData:
         """The records of the event topic as a stream, from the earliest."""
         return self._stream("event_messages")
 
+    def locate(self, table: str) -> str:
+        """The path of a table."""
+        return f"{self.path}/{table}.parquet"
+
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{self.path}/{table}.parquet")
+        reader = self.spark.read.schema(TABLE_SCHEMAS[table])
+        return reader.parquet(self.locate(table), recursiveFileLookup=True)
 
     def _stream(self, table: str) -> DataFrame:
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.

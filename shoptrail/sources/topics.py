@@ -15,6 +15,10 @@ from shoptrail import settings
 from shoptrail.schema import MESSAGE_SCHEMA
 from shoptrail.sources.tables import AppendTable
 
+DEFAULT_TOPIC_NAME = "shop_events"
+
+_USUAL_MESSAGE_BYTES = 300
+
 # monotonically_increasing_id() keeps a row's index within its task in the low 33 bits.
 _ROW_INDEX_MASK = (1 << 33) - 1
 
@@ -36,35 +40,41 @@ class Topic(Protocol):
 class KafkaTopic:
     """A topic on a Kafka cluster. The session needs the ``spark-sql-kafka-0-10`` package.
 
-    ``options`` go to the connector unchanged: ``kafka.*`` for security, ``maxOffsetsPerTrigger``
-    to bound a micro-batch, ``minPartitions`` to read with more tasks than there are partitions.
+    A topic has far fewer partitions than a cluster has cores, so reads are split into offset
+    ranges for all tasks. ``options`` go to the connector and override these defaults; use them
+    for ``kafka.*`` security settings, or for other ``startingOffsets`` than the earliest.
     """
 
     spark: SparkSession
     servers: str
-    name: str
-    starting_offsets: str = "earliest"
+    name: str = DEFAULT_TOPIC_NAME
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    connector: str = "kafka"
 
     def publish(self, payloads: DataFrame) -> None:
         """Send the payloads. A task that is run again sends its messages again."""
         options = self._options({"topic": self.name, "kafka.acks": "all"})
         values = payloads.select(F.col("msg_value").alias("value"))
-        values.write.format("kafka").options(**options).mode("append").save()
+        values.write.save(format=self.connector, mode="append", **options)
 
     def read(self) -> DataFrame:
         """All messages that the brokers still hold."""
-        return self._as_messages(self.spark.read.load(format="kafka", **self._read_options()))
+        options = self._read_options()
+        return self._as_messages(self.spark.read.load(format=self.connector, **options))
 
     def stream(self) -> DataFrame:
-        """Subscribe. ``starting_offsets`` applies only until a checkpoint exists."""
-        return self._as_messages(self.spark.readStream.load(format="kafka", **self._read_options()))
+        """Subscribe, in bounded batches: from the checkpoint, or at first from the beginning."""
+        batch_size = max(settings.max_batch_bytes(self.spark) // _USUAL_MESSAGE_BYTES, 1)
+        options = self._read_options(maxOffsetsPerTrigger=str(batch_size))
+        return self._as_messages(self.spark.readStream.load(format=self.connector, **options))
 
     def _options(self, defaults: Mapping[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
-    def _read_options(self) -> dict[str, str]:
-        return self._options({"subscribe": self.name, "startingOffsets": self.starting_offsets})
+    def _read_options(self, **more: str) -> dict[str, str]:
+        tasks = str(settings.task_count(self.spark))
+        defaults = {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": tasks}
+        return self._options(defaults | more)
 
     @staticmethod
     def _as_messages(records: DataFrame) -> DataFrame:
@@ -110,6 +120,13 @@ class FolderTopic:
         return self.read().agg(F.max("msg_offset") + 1).first()[0] or 0
 
 
+def configured_topic(spark: SparkSession) -> KafkaTopic | None:
+    """The topic named by the session's ``spark.shoptrail.topic.*`` settings, if there is one."""
+    options = settings.topic_options(spark)
+    servers, name = options.pop("servers", None), options.pop("name", DEFAULT_TOPIC_NAME)
+    return KafkaTopic(spark, servers, name, options) if servers else None
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Stream the Parquet files below a folder or glob pattern, oldest first, in bounded batches."""
     reader = spark.readStream.option("maxBytesPerTrigger", settings.max_batch_bytes(spark))

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from shoptrail.functions.measures import sums
 from shoptrail.functions.times import HOUR
 from shoptrail.operators.cleaning import events_from_messages
-from shoptrail.operators.dashboard import Ranking, event_kpis
+from shoptrail.operators.dashboard import RANKING_LENGTH, Ranking, event_kpis, event_tallies
 from shoptrail.operators.sketches import approx_daily_visitors
 from shoptrail.operators.traffic import hourly_counts, is_late, sliding_category_sales
 from shoptrail.plans.scratch import cached
@@ -60,7 +60,11 @@ def leader_table(spark: SparkSession, path: str, ranking: Ranking) -> VersionedT
 
 
 def keep_ranking(
-    events: DataFrame, ranking: Ranking, leaders: VersionedTable, runner: StreamRunner, n: int = 10
+    events: DataFrame,
+    ranking: Ranking,
+    leaders: VersionedTable,
+    runner: StreamRunner,
+    n: int = RANKING_LENGTH,
 ) -> StreamingQuery:
     """Keep the first ``n`` of a ranking. ``n`` must stay the same for the life of a checkpoint.
 
@@ -77,6 +81,19 @@ def keep_ranking(
     return runner.maintain(leaders, ranking.count(events), write, "update")
 
 
+def tally_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Events per type, and purchases per brand and product; ``event_panels`` shows them."""
+    schema = "event_type string, brand string, product_id long, event_count long"
+    return KeyedTable(spark, path, schema, ["event_type", "brand", "product_id"])
+
+
+def keep_event_tallies(
+    events: DataFrame, tallies: KeyedTable, runner: StreamRunner
+) -> StreamingQuery:
+    """Keep the event counts and both rankings current from a single read of the topic."""
+    return keep_aggregate(event_tallies(events), tallies, runner)
+
+
 def hourly_count_table(spark: SparkSession, path: str) -> KeyedTable:
     """Punctual and late events per UTC hour and type."""
     schema = "hour_start timestamp, event_type string, on_time_events long, late_events long"
