@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, MapType, StringType, StructType
 
 from shoptrail.functions.measures import finite
 from shoptrail.functions.times import parse_event_time
@@ -15,7 +15,6 @@ _WRITE_OPTIONS = {
     "timeZone": "UTC",
 }
 _READ_OPTIONS = {"allowSingleQuotes": "false"}
-_ENVELOPE = StructType().add("event", RAW_EVENT_SCHEMA).add("complete", "boolean")
 
 
 def json_encode(events: DataFrame) -> DataFrame:
@@ -32,17 +31,33 @@ def json_decode(messages: DataFrame) -> DataFrame:
     """Add ``event``, the raw event in ``msg_value``; null unless that is one UTF-8 JSON object.
 
     A member of the wrong type becomes null and leaves the others intact.
+    """
+    parsed = fence(messages.withColumn("envelope", _envelope(RAW_EVENT_SCHEMA)), "envelope")
+    event = F.col("envelope.value")
+    price = _unless_quoted(event["price"], F.col("msg_value").cast("string"))
+    checked = F.when(F.col("envelope.complete"), event.withField("price", price))
+    return parsed.withColumn("event", checked).drop("envelope")
+
+
+def with_member_names(messages: DataFrame) -> DataFrame:
+    """Add ``members``, the distinct names in ``msg_value``; null unless that is one JSON object."""
+    any_object = MapType(StringType(), StringType())
+    parsed = fence(messages.withColumn("envelope", _envelope(any_object)), "envelope")
+    names = F.when(F.col("envelope.complete"), F.array_distinct(F.map_keys("envelope.value")))
+    return parsed.withColumn("members", names).drop("envelope")
+
+
+def _envelope(value_type: DataType) -> Column:
+    """The payload parsed as ``value``, and whether it was ``complete``: one value and no more.
 
     By itself ``from_json`` ignores whatever follows the first value, and gives the same row for
     ``{}`` as for nonsense. So the payload is parsed inside an envelope, whose last member is only
-    reached after exactly one well-formed value.
+    reached after a well-formed value.
     """
-    text = F.col("msg_value").cast("string")
-    wrapped = F.concat(F.lit('{"event":'), F.try_validate_utf8(text), F.lit(',"complete":true}'))
-    parsed = messages.withColumn("envelope", F.from_json(wrapped, _ENVELOPE, _READ_OPTIONS))
-    price = _unless_quoted(F.col("envelope.event.price"), text)
-    event = F.when(F.col("envelope.complete"), F.col("envelope.event").withField("price", price))
-    return fence(parsed, "envelope").withColumn("event", event).drop("envelope")
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    schema = StructType().add("value", value_type).add("complete", "boolean")
+    return F.from_json(wrapped, schema, _READ_OPTIONS)
 
 
 def _unless_quoted(price: Column, payload: Column) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import is_type, sum_or_zero
+from shoptrail.functions.measures import FUNNEL_STEPS, is_type, sum_or_zero
 from shoptrail.graphs.communities import communities
 from shoptrail.graphs.walks import pagerank, success_chance
 from shoptrail.operators.cleaning import drop_nulls, filter_event_type
@@ -40,6 +40,39 @@ def products_viewed_next(events: DataFrame, n: int = 5) -> DataFrame:
     return top_shares(moves, "product_id", "next_product_id", "moves", n)
 
 
+def entry_and_exit_products(events: DataFrame) -> DataFrame:
+    """Per product, the sessions whose first view it is, how they go on, and those it ends.
+
+    A session bounces if it views no other product and neither carts nor buys. Sessions are per
+    user, as for moves, and consist of their events that have a product and a time.
+    """
+    steps = filter_event_type(events, *FUNNEL_STEPS.values())
+    view = F.when(is_type(VIEW), F.struct("event_time", "product_id"))
+    viewed = F.when(is_type(VIEW), F.col("product_id"))
+    sessions = (
+        drop_nulls(steps, "user_session", "product_id", "event_time")
+        .groupBy(*SESSION_KEY)
+        .agg(
+            F.array(F.min(view), F.max(view))["product_id"].alias("ends"),
+            (F.bool_and(is_type(VIEW)) & (F.min(viewed) == F.max(viewed))).alias("bounced"),
+            F.bool_or(is_type(PURCHASE)).alias("bought"),
+        )
+    )
+    ends = sessions.select(F.posexplode("ends").alias("end", "product_id"), "bounced", "bought")
+    is_entry = F.col("end") == 0
+    return (
+        drop_nulls(ends, "product_id")
+        .groupBy("product_id")
+        .agg(
+            F.count_if(is_entry).alias("entries"),
+            F.count_if(is_entry & F.col("bounced")).alias("bounces"),
+            F.count_if(is_entry & F.col("bought")).alias("converted_entries"),
+            F.count_if(~is_entry).alias("exits"),
+        )
+        .withColumn("bounce_rate", F.try_divide(100 * F.col("bounces"), "entries"))
+    )
+
+
 def rank_products_by_navigation(events: DataFrame, damping: float = 0.85) -> DataFrame:
     """The PageRank of every viewed product, over the moves between products."""
     products = page_views(events).select(F.col("product_id").alias("node")).distinct()

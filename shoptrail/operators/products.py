@@ -1,4 +1,4 @@
-"""Brands, categories and products: sales, trends, prices and the catalogue."""
+"""Brands, categories and products: sales, trends and the catalogue."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +8,7 @@ from shoptrail.functions.text import category_paths, trim_text
 from shoptrail.functions.times import utc_week
 from shoptrail.operators.cleaning import drop_nulls, filter_event_type
 from shoptrail.plans.fence import fence
-from shoptrail.plans.ordering import OrderedGroups, following, previous
 from shoptrail.plans.ranking import most_frequent, top_per_group, top_shares
-from shoptrail.plans.scratch import materialize
 from shoptrail.schema import PURCHASE, VIEW
 
 
@@ -78,25 +76,6 @@ def trending_products(events: DataFrame, n: int = 10) -> DataFrame:
     return leaders.select("week_start", "place", *gains.drop("week_start").columns)
 
 
-def price_history(events: DataFrame) -> DataFrame:
-    """Each product's periods of constant price. Of several prices at one instant the lowest holds.
-
-    A period lasts from ``valid_from`` to the start of the next; the last one has no end.
-    """
-    prices = materialize(
-        drop_nulls(events.withColumn("price", valid_price()), "product_id", "event_time", "price")
-        .groupBy("product_id", F.col("event_time").alias("valid_from"))
-        .agg(F.min("price").alias("price"))
-    )
-    periods = (
-        OrderedGroups.of(prices, ["product_id"], ["valid_from"])
-        .scan(previous_price=previous("price"))
-        .where(~F.col("price").eqNullSafe(F.col("previous_price")))
-        .scan(valid_to=following("valid_from"))
-    )
-    return periods.rows.select("product_id", "valid_from", "valid_to", "price", "previous_price")
-
-
 def product_catalog(events: DataFrame) -> DataFrame:
     """Per product: category, brand and price of its latest event, and when it was seen."""
     sightings = drop_nulls(events, "product_id", "event_time").select(

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import sum_or_zero, valid_price
+from shoptrail.functions.measures import sum_or_zero, sums, valid_price
 from shoptrail.functions.times import (
     DAY,
     HOUR,
@@ -20,11 +20,11 @@ from shoptrail.functions.times import (
     utc_hour,
 )
 from shoptrail.operators.cleaning import drop_nulls, filter_event_type, is_complete
-from shoptrail.operators.messages import decode_messages
+from shoptrail.operators.messages import decode_messages, with_member_names
 from shoptrail.plans.joins import Lookup, join_lookup
 from shoptrail.plans.ordering import OrderedGroups, max_before
 from shoptrail.plans.scratch import materialize
-from shoptrail.schema import CART, EVENT_COLUMNS, PURCHASE, VIEW
+from shoptrail.schema import CART, EVENT_COLUMNS, ORIGIN, PURCHASE, VIEW
 from shoptrail.sources.csv_exports import (
     file_layouts,
     is_data_line,
@@ -72,6 +72,45 @@ def cleaning_loss(messages: DataFrame) -> DataFrame:
     )
 
 
+def message_member_drift(messages: DataFrame) -> DataFrame:
+    """Every member name that JSON objects on the topic carry: how often, and from when to when.
+
+    Ingest ignores a member that is not declared, so a new or misspelt one shows up only here.
+    """
+    members = with_member_names(messages).select("msg_time", F.explode("members").alias("member"))
+    return members.groupBy("member").agg(
+        F.col("member").isin(*EVENT_COLUMNS).alias("is_declared"),
+        F.count("*").alias("messages"),
+        F.min("msg_time").alias("first_seen"),
+        F.max("msg_time").alias("last_seen"),
+    )
+
+
+def audit_ingest(messages: DataFrame, traced_events: DataFrame) -> DataFrame:
+    """Per topic partition, whether each message that survives cleaning is stored exactly once.
+
+    ``missing`` counts those that are not stored, and ``surplus`` the stored rows beyond what a
+    message calls for. Rows whose message has left the topic, or never was on it, are not judged.
+    """
+    offered = decode_messages(messages).select(*ORIGIN, is_complete().cast("int").alias("due"))
+    stored = drop_nulls(traced_events, *ORIGIN).select(*ORIGIN, F.lit(1).alias("stored"))
+    places = (
+        offered.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*ORIGIN)
+        .agg(F.max("due").alias("due"), *sums("stored"))
+        .where(F.isnotnull("due"))
+    )
+    excess = F.col("stored") - F.col("due")
+    return places.groupBy("msg_partition").agg(
+        F.count("*").alias("messages"),
+        F.count_if(F.col("due") == 0).alias("rejected"),
+        *sums("stored"),
+        F.count_if(excess < 0).alias("missing"),
+        F.sum(F.greatest(excess, F.lit(0))).alias("surplus"),
+        F.min(F.when(excess < 0, F.col("msg_offset"))).alias("first_missing_offset"),
+    )
+
+
 def topic_arrival_lag(messages: DataFrame, late_after: timedelta = HOUR) -> DataFrame:
     """Per topic partition: gaps in its offsets, and how disordered and late its events arrive.
 

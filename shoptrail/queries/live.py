@@ -7,6 +7,7 @@ from shoptrail.operators.dashboard import Ranking, brand_ranking, event_panels,
 from shoptrail.plans.scratch import scratch_path
 from shoptrail.queries import shared_sql as sql
 from shoptrail.queries.dashboard import BRAND_PANEL, COUNT_PANEL, EVENT_PANELS, PRODUCT_PANEL
+from shoptrail.schema import ORIGIN
 from shoptrail.sources.shop_data import ShopData
 from shoptrail.sources.tables import event_table, summary_table
 from shoptrail.streaming import ingest, metrics, reminders, sessions
@@ -171,7 +172,7 @@ def live_repair_events(spark: SparkSession, data_dir: str) -> DataFrame:
     runner = scratch_runner(spark)
     ingest.repair_events(data.message_stream(), data.events(), repaired, runner).awaitTermination()
     return repaired.read().select(
-        *ingest.ORIGIN, "event_time", "event_type", "product_id", "category_code", "brand", "filled"
+        *ORIGIN, "event_time", "event_type", "product_id", "category_code", "brand", "filled"
     )
 
 

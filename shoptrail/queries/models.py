@@ -5,6 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.models import carts, forecast, recommendations, returning, robots, segments
+from shoptrail.operators.dashboard import dashboard
+from shoptrail.operators.sessions import session_summary
+from shoptrail.plans.scratch import materialize
 from shoptrail.sources.shop_data import ShopData
 
 LEARNING_CUTOFF = datetime(2025, 4, 14, tzinfo=UTC)
@@ -44,3 +47,10 @@ def forecast_hourly_views(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_robot_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each session behaves like a robot, so that reports can leave those out."""
     return robots.score_robot_sessions(ShopData(spark, data_dir).events())
+
+
+def dashboard_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the dashboard, over the events of the sessions that behave like people."""
+    events = ShopData(spark, data_dir).events()
+    human = robots.without_robots(events, robots.score_robot_sessions(events))
+    return dashboard(human, materialize(session_summary(human)))

@@ -29,6 +29,31 @@ QUALIFY place <= 5
 """
 
 
+def entry_and_exit_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product pages on which sessions begin and end, and how many go no further."""
+    return navigation.entry_and_exit_products(ShopData(spark, data_dir).events())
+
+
+ENTRY_AND_EXIT_PRODUCTS_SQL = f"""
+WITH sessions AS (
+    SELECT list(product_id ORDER BY event_time, product_id) FILTER (event_type = 'view') AS pages,
+        bool_and(event_type = 'view') AND count(DISTINCT product_id) = 1 AS bounced,
+        bool_or(event_type = 'purchase') AS bought
+    FROM shop_events WHERE event_type IN ('view', 'cart', 'purchase') AND {_PLACEABLE}
+    GROUP BY user_session, user_id
+),
+ends AS (
+    SELECT *, unnest([pages[1], pages[-1]]) AS product_id, unnest([true, false]) AS is_entry
+    FROM sessions WHERE len(pages) > 0
+)
+SELECT product_id, count(*) FILTER (is_entry) AS entries,
+    count(*) FILTER (is_entry AND bounced) AS bounces,
+    count(*) FILTER (is_entry AND bought) AS converted_entries,
+    count(*) FILTER (NOT is_entry) AS exits, 100 * bounces / nullif(entries, 0) AS bounce_rate
+FROM ends GROUP BY product_id
+"""
+
+
 def purchase_chance_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a view of each product leads to some purchase, at once or within ten steps."""
     return navigation.purchase_chance_by_product(ShopData(spark, data_dir).events())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import baskets, products
+from shoptrail.operators import baskets, prices, products
 from shoptrail.queries import shared_sql as sql
 from shoptrail.sources.shop_data import ShopData
 
@@ -61,7 +61,7 @@ QUALIFY place <= 3
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's price periods, derived from the prices on its events."""
-    return products.price_history(ShopData(spark, data_dir).events())
+    return prices.price_history(ShopData(spark, data_dir).events())
 
 
 PRICE_HISTORY_SQL = f"""
@@ -82,6 +82,35 @@ FROM changes
 """
 
 
+def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views and purchases in the week before and the week after each change of a price."""
+    return prices.price_change_effect(ShopData(spark, data_dir).events())
+
+
+PRICE_CHANGE_EFFECT_SQL = f"""
+WITH {sql.STORED_EVENTS},
+dated AS (
+    SELECT product_id, event_type, event_time::DATE AS day, {sql.VALID_PRICE} AS price
+    FROM ev WHERE product_id IS NOT NULL AND event_time IS NOT NULL
+),
+daily AS (
+    SELECT product_id, day, price FROM dated WHERE price IS NOT NULL GROUP BY product_id, day, price
+    QUALIFY row_number() OVER (PARTITION BY product_id, day ORDER BY -count(*), price) = 1
+),
+changes AS (
+    SELECT product_id, day AS change_date,
+        lag(price) OVER (PARTITION BY product_id ORDER BY day) AS old_price, price AS new_price
+    FROM daily QUALIFY old_price <> new_price
+)
+SELECT changes.*,
+    count(*) FILTER (event_type = 'view' AND day < change_date) AS views_before,
+    count(*) FILTER (event_type = 'view' AND day >= change_date) AS views_after,
+    count(*) FILTER (event_type = 'purchase' AND day < change_date) AS purchases_before,
+    count(*) FILTER (event_type = 'purchase' AND day >= change_date) AS purchases_after
+FROM changes JOIN dated USING (product_id) WHERE day - change_date BETWEEN -7 AND 6 GROUP BY ALL
+"""
+
+
 def trending_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten products with the largest gain in viewers."""
     return products.trending_products(ShopData(spark, data_dir).events())

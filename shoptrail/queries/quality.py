@@ -59,6 +59,20 @@ FROM decoded WHERE event_type IN ('view', 'cart', 'purchase') GROUP BY msg_date,
 """
 
 
+def message_member_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members that publishers send, declared or not, to notice a change of format early."""
+    return quality.message_member_drift(ShopData(spark, data_dir).messages())
+
+
+MESSAGE_MEMBER_DRIFT_SQL = f"""
+WITH {sql.STREAMED}
+SELECT member, member IN {EVENT_COLUMNS} AS is_declared, count(*) AS messages,
+    min(msg_time) AS first_seen, max(msg_time) AS last_seen
+FROM (SELECT msg_time, unnest(list_distinct(json_keys(doc))) AS member FROM documents)
+GROUP BY member
+"""
+
+
 def topic_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offset gaps, disorder and lateness per partition: how long a stream would have to wait."""
     return quality.topic_arrival_lag(ShopData(spark, data_dir).messages())

@@ -7,10 +7,9 @@ from shoptrail.functions import buckets, text, times
 from shoptrail.operators import cleaning, dashboard, messages, sessions
 from shoptrail.queries import shared_sql as sql
 from shoptrail.queries.dashboard import BUCKETED_SESSIONS, DURATION_HISTOGRAM_SQL, SESSION_KPIS_SQL
-from shoptrail.schema import EVENT_COLUMNS, PURCHASE, SESSION_KEY
+from shoptrail.schema import EVENT_COLUMNS, ORIGIN, PURCHASE, SESSION_KEY
 from shoptrail.sources.csv_exports import raw_events
 from shoptrail.sources.shop_data import ShopData
-from shoptrail.streaming.ingest import ORIGIN
 
 _WITH_SUMMARY = f"WITH {sql.STORED_EVENTS}, {sql.SUMMARY}"
 

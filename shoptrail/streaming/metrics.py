@@ -14,9 +14,8 @@ from shoptrail.operators.dashboard import RANKING_LENGTH, Ranking, event_kpis, e
 from shoptrail.operators.sketches import approx_daily_visitors
 from shoptrail.operators.traffic import hourly_counts, is_late, sliding_category_sales
 from shoptrail.plans.scratch import cached
-from shoptrail.schema import EVENT_SCHEMA, MESSAGE_SCHEMA
+from shoptrail.schema import EVENT_SCHEMA, MESSAGE_SCHEMA, ORIGIN, TRACED_EVENT_SCHEMA
 from shoptrail.sources.tables import AppendTable, KeyedTable, VersionedTable
-from shoptrail.streaming.ingest import ORIGIN, TRACED_EVENT_SCHEMA
 from shoptrail.streaming.runner import StreamRunner
 
 

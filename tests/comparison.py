@@ -23,6 +23,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    """The rows that DuckDB gives for a query over a data folder."""
+    return connect(data_dir).sql(sql).fetchall()
+
+
 def sql_of(query: Query) -> str | None:
     """The SQL that stands beside a query, if there is any."""
     return getattr(sys.modules[query.__module__], f"{query.__name__.upper()}_SQL", None)

@@ -60,6 +60,14 @@ def awkward_dir(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(params=["shop", "awkward"])
+def any_dir(request) -> str:
+    """The ordinary shop, and then the awkward one as if it were large."""
+    if request.param == "awkward":
+        request.getfixturevalue("at_scale")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_data_dir(tmp_path_factory.mktemp("empty"))
