@@ -1,5 +1,7 @@
 """Random walks that follow edges in proportion to their weights."""
 
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,28 +15,31 @@ _MAX_CYCLES = 100
 class _Recurrence:
     """The step from ``x`` to ``constant + Wx``: values flow along weighted edges and add up.
 
-    A state has one row per ``node``, with its current ``value`` and, in ``columns``, the values
-    that it had before. Each node gets an extra edge to itself that carries its constant and its
-    history, so that a step reads the state once: one join and one aggregation.
+    A state has one row per ``node``, with its current ``value``. Each node gets an extra edge to
+    itself that carries its constant and its earlier values, so that a step reads the state once:
+    one join and one aggregation.
     """
 
-    def __init__(self, edges: DataFrame, constants: DataFrame, history: int = 0) -> None:
-        self.columns = ["value", *(f"value_{age}_ago" for age in range(1, history + 1))]
-        self.start = Lookup.of(constants.selectExpr("node", *(f"value {c}" for c in self.columns)))
+    def __init__(self, edges: DataFrame, constants: DataFrame) -> None:
+        self.start = Lookup.of(constants)
         loops = self.start.rows.selectExpr("node AS source", "node AS target", "value AS constant")
-        self._edges = Lookup.of(edges.unionByName(loops, allowMissingColumns=True))
+        stored = Lookup.of(edges.unionByName(loops, allowMissingColumns=True))
+        # Catalyst infers this filter for all steps but the last, which then could not share a read.
+        self._edges = stored.with_rows(stored.rows.where("target IS NOT NULL"))
         self._by_source = LookupJoin.of(self._edges.rows, ["source"], sized_like=self.start)
 
-        inflow = F.sum(F.coalesce("constant", F.col("weight") * F.col("value")))
-        is_loop = F.isnotnull("constant")
-        aged = [F.max(F.when(is_loop, F.col(name))) for name in self.columns[:-1]]
-        self._updates = [x.alias(n) for x, n in zip([inflow, *aged], self.columns, strict=True)]
+    def advance(self, state: DataFrame, steps: int, remember: bool = False) -> DataFrame:
+        """The state ``steps`` later, as one plan.
 
-    def advance(self, state: DataFrame, steps: int) -> DataFrame:
-        """The state ``steps`` later, as one plan."""
-        for _ in range(steps):
+        With ``remember``, the value that each step started from follows, the latest first.
+        """
+        inflow = F.expr("sum(coalesce(constant, weight * value)) AS value")
+        state, earlier = state.select("node", "value"), []
+        for step in range(steps):
+            kept = [_own("value", f"value_{step}"), *earlier] if remember else []
             inflows = self._with_edges(state.withColumnRenamed("node", "source"))
-            state = inflows.groupBy("target").agg(*self._updates).toDF("node", *self.columns)
+            state = inflows.groupBy(F.expr("target AS node")).agg(inflow, *kept)
+            earlier = [_own(f"value_{step}", f"value_{step}"), *earlier]
         return state
 
     def _with_edges(self, values: DataFrame) -> DataFrame:
@@ -44,6 +49,11 @@ class _Recurrence:
         return self._by_source.join(values)
 
 
+def _own(column: str, name: str) -> Column:
+    """Aggregate: what a node's edge to itself carries in ``column``."""
+    return F.expr(f"sum({column}) FILTER (WHERE constant IS NOT NULL) AS {name}")
+
+
 def success_chance(edges: DataFrame, next_step: DataFrame, steps: int) -> DataFrame:
     """For each ``node``, the chance (``value``) that a walk from it succeeds within ``steps``.
 
@@ -71,17 +81,17 @@ def pagerank(
     outflows = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     follow = (damping * F.col("weight") / F.col("outflow")).alias("weight")
     shares = join_lookup(edges, outflows, ["source"]).select("source", "target", follow)
-    walk = _Recurrence(shares, nodes.withColumn("value", F.lit(1.0)), history=_STEPS_PER_CYCLE)
-    states = walk.columns[:-1]
-    changes = [f"({new} - {old})" for new, old in zip(states, walk.columns[1:], strict=True)]
+    walk = _Recurrence(shares, nodes.withColumn("value", F.lit(1.0)))
 
     state = walk.start.rows
     if state.isEmpty():
         return state.selectExpr("node", "value AS score")
     for _ in range(_MAX_CYCLES):
-        state = Lookup.of(walk.advance(state, _STEPS_PER_CYCLE)).rows
+        state = Lookup.of(walk.advance(state, _STEPS_PER_CYCLE, remember=True)).rows
+        _, *values = state.columns
+        changes = [f"({new} - {old})" for new, old in pairwise(values)]
         weights = _least_norm_weights(state, changes)
-        value, change = _blend(states, weights), _blend(changes, weights)
+        value, change = _blend(values[:-1], weights), _blend(changes, weights)
         total, spread = state.agg(F.sum(value), F.max(change) - F.min(change)).first()
         if spread <= tolerance:
             return state.select("node", (value / total).alias("score"))

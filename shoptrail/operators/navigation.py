@@ -8,7 +8,7 @@ from shoptrail.graphs.communities import communities
 from shoptrail.graphs.walks import pagerank, success_chance
 from shoptrail.operators.cleaning import drop_nulls, filter_event_type
 from shoptrail.plans.joins import Lookup, join_lookup
-from shoptrail.plans.ordering import COPIES, OrderedGroups, following
+from shoptrail.plans.ordering import COPIES, OrderedGroups
 from shoptrail.plans.ranking import top_shares
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import PURCHASE, SESSION_KEY, VIEW
@@ -27,8 +27,8 @@ def product_moves(events: DataFrame) -> DataFrame:
     """
     sessions = OrderedGroups.of(page_views(events), SESSION_KEY, ["event_time", "product_id"])
     return (
-        sessions.scan(target=following("product_id"))
-        .rows.where(F.col("product_id") != F.col("target"))
+        sessions.with_next(target="product_id")
+        .where(F.col("product_id") != F.col("target"))
         .groupBy(F.col("product_id").alias("source"), "target")
         .agg(F.count("*").alias("weight"))
     )
@@ -120,7 +120,7 @@ def _view_steps(events: DataFrame) -> DataFrame:
         filter_event_type(events, VIEW, PURCHASE), "user_session", "product_id", "event_time"
     ).select(*SESSION_KEY, "event_time", is_type(PURCHASE).alias("is_purchase"), "product_id")
     sessions = OrderedGroups.of(actions, SESSION_KEY, ["event_time", "is_purchase", "product_id"])
-    rows = sessions.scan(next_product=following("product_id"), buys=following("is_purchase")).rows
+    rows = sessions.with_next(next_product="product_id", buys="is_purchase")
 
     # Of a run of equal views, all but the last step to the same product.
     target = F.when(~F.col("buys"), F.col("next_product"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import sums
 from shoptrail.operators.cleaning import drop_nulls, filter_event_type
-from shoptrail.plans.ordering import SLICE, OrderedGroups, previous
+from shoptrail.plans.ordering import SLICE, OrderedGroups
 from shoptrail.plans.ranking import top
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import CART, PURCHASE, REMOVAL, SESSION_KEY, VIEW
@@ -52,8 +52,8 @@ def _path_pieces(events: DataFrame) -> DataFrame:
     )
     steps = (
         OrderedGroups.of(actions, SESSION_KEY, ["event_time", "action"])
-        .scan(previous_action=previous("action"))
-        .rows.where(~F.col("action").eqNullSafe(F.col("previous_action")))
+        .with_next(next_action="action")
+        .where(~F.col("action").eqNullSafe(F.col("next_action")))
         .withColumn("initial", F.element_at(F.lit([name[0] for name in ACTIONS]), F.col("action")))
     )
     cut_session = F.when(F.isnotnull(SLICE), F.struct(*SESSION_KEY))

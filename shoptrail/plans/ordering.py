@@ -6,8 +6,10 @@ and what it needs to know about the other slices arrives as one small broadcast
 groups take the plain window, in the same shuffle.
 """
 
+import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -94,7 +96,7 @@ class OrderedGroups:
 
     rows: DataFrame
     keys: Sequence[str]
-    order: Sequence[Column]
+    order: Sequence[Column | str]
     hot: HotGroups | None
 
     @classmethod
@@ -104,7 +106,6 @@ class OrderedGroups:
         Rows that tie in the order must be equal throughout. ``rows`` is read several times, so
         materialize it first if it is costly to compute.
         """
-        order = [F.col(part) if isinstance(part, str) else part for part in order]
         hot = find_hot_groups(rows, keys, order)
         if hot and hot.has_heavy_ties:
             rows = rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
@@ -118,11 +119,25 @@ class OrderedGroups:
         """Keep the rows that meet ``condition``; later scans see only those."""
         return replace(self, rows=self.rows.where(condition))
 
+    def with_next(self, **columns: str) -> DataFrame:
+        """Add the next row's value of columns that are named in the order and are never null.
+
+        Unlike a scan this needs no second pass: the row after a slice is the cut that ends it.
+        """
+        values = {name: F.lead(column).over(self._in_slice) for name, column in columns.items()}
+        if self.hot is None:
+            return self.rows.withColumns(values)
+        cut = F.get(self.hot.cuts, F.col(SLICE))
+        matches = (cut[key].eqNullSafe(F.col(key)) for key in self.keys)
+        next_row = F.when(reduce(operator.and_, matches, cut.isNotNull()), cut)
+        return self.rows.withColumns(
+            {name: F.coalesce(values[name], next_row[column]) for name, column in columns.items()}
+        )
+
     def scan(self, **scans: Scan) -> Self:
         """Add one new column per scan."""
-        window = Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
         rows = self.rows.withColumns(
-            {name: scan.over(scan.column, window) for name, scan in scans.items()}
+            {name: scan.over(scan.column, self._in_slice) for name, scan in scans.items()}
         )
         if self.hot is None:
             return replace(self, rows=rows)
@@ -143,6 +158,10 @@ class OrderedGroups:
         position = F.col("rows_before") + F.col("copy_no")
         return rows.withColumn(name, position).drop("rows_before", "copy_no", COPIES, SLICE)
 
+    @property
+    def _in_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, SLICE).orderBy(*self.order)
+
     def _over_other_slices(self, scans: dict[str, Scan]) -> DataFrame:
         """One row per slice, and so only a few per task, with the scans run slice by slice."""
         position = F.struct(*self.order)

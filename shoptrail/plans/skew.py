@@ -1,6 +1,6 @@
-"""Finding hot groups, and the points at which to cut them into slices of about equal size.
+"""Finding hot groups, and the rows at which to cut them into slices of about equal size.
 
-A sample decides how work is spread and nothing else: any choice of cuts gives the same results.
+A sample decides how work is spread and nothing else: any choice of rows gives the same results.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from shoptrail import settings
 from shoptrail.plans.fence import fence
 from shoptrail.plans.ranking import top_per_group
 
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 8
 _MAX_SLICES = 1 << 15
 _SAMPLES_PER_SLICE = 32
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -27,14 +27,12 @@ class HotGroups:
     is_hot: Column
     """Whether a row belongs to such a group."""
     position: Column
-    """A row's group and its place in the group's order, as one comparable value."""
-    cuts: Sequence[str]
-    """The positions at which slices start, sorted. As JSON, any type fits into one literal."""
-
-    @property
-    def has_heavy_ties(self) -> bool:
-        """Whether more than a slice of rows share one position, so that no cut can part them."""
-        return len(set(self.cuts)) < len(self.cuts)
+    """A row's group and its place in the group's order, as one comparable struct."""
+    cuts: Column
+    """A constant, sorted array with the positions of the rows at which slices start."""
+    cut_count: int
+    has_heavy_ties: bool
+    """Whether more than a slice of rows share one position, so that no cut can part them."""
 
     def with_slice_no(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a number that never falls along a hot group's order, and is null in other groups.
@@ -44,18 +42,16 @@ class HotGroups:
         """
         position, found = F.col("cut_position"), F.col(name)
         rows = rows.withColumn("cut_position", F.when(self.is_hot, self.position))
-        cut_type = ArrayType(rows.schema["cut_position"].dataType)
-        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), cut_type, _EXACT_JSON)
         rows = rows.withColumn(name, F.when(position.isNotNull(), 0))
-        for bit in reversed(range(len(self.cuts).bit_length())):
+        for bit in reversed(range(self.cut_count.bit_length())):
             further = found + (1 << bit)
-            is_reached = F.get(cuts, further - 1) <= position
+            is_reached = F.get(self.cuts, further - 1) <= position
             rows = rows.withColumn(name, F.when(is_reached, further).otherwise(found))
         return fence(rows.drop("cut_position"), name)
 
 
 def find_hot_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ()
 ) -> HotGroups | None:
     """Read ``rows`` once and describe its hot groups, or return None if it has none.
 
@@ -63,9 +59,8 @@ def find_hot_groups(
     There are a few cuts per task and never more than ``_MAX_SLICES``, however large the data.
     """
     spark = rows.sparkSession
-    group = F.xxhash64(F.lit(0), *keys)
-    parts = [part.alias(f"part_{number}") for number, part in enumerate(order)]
-    position = F.struct(group.alias("group"), *parts)
+    group_hash = F.xxhash64(F.lit(0), *keys)
+    position = F.struct(group_hash.alias("group_hash"), *keys, *order)
 
     slice_rows = settings.min_slice_rows(spark)
     per_slice = min(_SAMPLES_PER_SLICE, slice_rows)
@@ -74,8 +69,17 @@ def find_hot_groups(
     cuts = sorted(_every_nth(_thinned(drawn, slices, per_slice), per_slice).collect())
     if not cuts:
         return None
-    is_hot = group.isin(sorted({cut.group for cut in cuts}))
-    return HotGroups(is_hot, position, [cut.position for cut in cuts])
+
+    # As JSON, positions of any type and number fit into one literal.
+    texts = [cut.position for cut in cuts]
+    array_type = ArrayType(drawn.schema["position"].dataType)
+    return HotGroups(
+        is_hot=group_hash.isin(sorted({cut.group_hash for cut in cuts})),
+        position=position,
+        cuts=F.from_json(F.lit(f"[{','.join(texts)}]"), array_type, _EXACT_JSON),
+        cut_count=len(texts),
+        has_heavy_ties=len(set(texts)) < len(texts),
+    )
 
 
 def _thinned(sample: DataFrame, lots: int, per_lot: int) -> DataFrame:
@@ -86,7 +90,7 @@ def _thinned(sample: DataFrame, lots: int, per_lot: int) -> DataFrame:
 
 def _every_nth(sample: DataFrame, n: int) -> DataFrame:
     """Every ``n``-th position of each group, as JSON after the group and its rank in it."""
-    rank = F.row_number().over(Window.partitionBy("position.group").orderBy("position"))
+    rank = F.row_number().over(Window.partitionBy("position.group_hash").orderBy("position"))
     as_json = F.to_json("position", _EXACT_JSON).alias("position")
     ranked = sample.withColumn("rank", rank).where(f"rank % {n} = 0")
-    return ranked.select("position.group", "rank", as_json)
+    return ranked.select("position.group_hash", "rank", as_json)

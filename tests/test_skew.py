@@ -72,6 +72,18 @@ def test_scans_over_slices_equal_plain_windows(spark, keys):
     assert_same_rows(scanned.rows.select("n", "total", "peak", "last", "next"), expected)
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_the_next_row_is_found_across_cuts_but_never_in_another_group(spark):
+    # The hash skips nulls, so it cannot tell the first two groups apart.
+    groups = [("hot", None), (None, "hot"), (None, None)]
+    data = [(*groups[n % 3], n) for n in range(300)] + [("cold", "", 0), ("cold", "", 7)]
+    rows = frame(spark, data, "a string, b string, n int")
+    ordered = OrderedGroups.of(rows, ["a", "b"], ["n"])
+    assert ordered.hot.cut_count > len(groups)
+    expected = rows.withColumn("next", F.lead("n").over(Window.partitionBy("a", "b").orderBy("n")))
+    assert_same_rows(ordered.with_next(next="n").select(*expected.columns), expected)
+
+
 @pytest.mark.parametrize("order", ["id", HOT_KEY], ids=["distinct rows", "equal rows"])
 @pytest.mark.usefixtures("many_tasks")
 def test_a_hot_group_is_numbered_by_many_tasks(spark, order):
