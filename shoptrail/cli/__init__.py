@@ -44,7 +44,7 @@ _ARGUMENTS = {
     "--conf": {**_PAIRS, "help": "a Spark setting"},
     "--arg": {**_PAIRS, "help": "value for the marker :KEY; text, unless it reads as JSON"},
     "--limit": {"type": int, "metavar": "N", "help": "only the first N events, for a trial"},
-    "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '15 seconds', say"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, at intervals like '15 seconds'"},
     "--database": {"action": "store_true", "help": "use the tables of the configured database"},
     "--quarantine": {"action": "store_true", "help": "keep the rejected messages in a table"},
     "--merge": {"action": "store_true", "help": "add only the rows that the table lacks"},
@@ -74,6 +74,7 @@ def _parser() -> ArgumentParser:
     command(commands.dashboard, "--database", *result)
     command(commands.ask, "sql", "--arg", *result)
     command(commands.flow, "exports", *result)
+    command(commands.catalog, *result)
     command(commands.compact, *result)
     command(commands.live, "table", "--every")
     command(commands.show, "table", *result)

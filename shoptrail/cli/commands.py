@@ -10,6 +10,7 @@ from shoptrail import settings
 from shoptrail.cli.live_tables import LIVE_TABLES
 from shoptrail.jobs.analyst import QueryConsole
 from shoptrail.jobs.backfill import backfill_exports, merge_exports
+from shoptrail.jobs.catalog import catalog_table, update_catalog
 from shoptrail.jobs.compaction import compact_events, daily_event_table, describe_days
 from shoptrail.jobs.end_to_end import exports_to_dashboard
 from shoptrail.jobs.publishing import publish_events
@@ -128,6 +129,13 @@ def flow(shop: Warehouse, options: Namespace) -> None:
     _deliver(figures.orderBy("panel", "place"), options)
 
 
+def catalog(shop: Warehouse, options: Namespace) -> None:
+    """Bring product_catalog up to date with the event table."""
+    table = catalog_table(shop.spark, shop.locate("product_catalog"))
+    update_catalog(shop.event_table().read(), table)
+    _deliver(table.read(), options)
+
+
 def compact(shop: Warehouse, options: Namespace) -> None:
     """Rewrite the event table as events_by_day, with a few files per day."""
     table = daily_event_table(shop.spark, shop.locate("events_by_day"))

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.operators.cleaning import events_from_messages
+from shoptrail.operators.cleaning import events_from_messages, events_of_types
 from shoptrail.operators.dashboard import Ranking, brand_ranking, event_panels, product_ranking
-from shoptrail.schema import TRACED_EVENT_SCHEMA
+from shoptrail.schema import CART, PURCHASE, TRACED_EVENT_SCHEMA
 from shoptrail.sources.tables import (
     AppendTable,
     KeyedTable,
@@ -31,22 +31,23 @@ class LiveTable[Table]:
     present: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
-def _events(shop: Warehouse) -> DataFrame:
-    return events_from_messages(shop.topic().stream())
+def _events(shop: Warehouse, *event_types: str) -> DataFrame:
+    """The topic's events. A job that names the types it needs is spared decoding the others."""
+    stream = shop.topic().stream()
+    return events_of_types(stream, *event_types) if event_types else events_from_messages(stream)
 
 
 def _from_events[Table](
-    keep: Callable[[DataFrame, Table, StreamRunner], StreamingQuery],
+    keep: Callable[[DataFrame, Table, StreamRunner], StreamingQuery], *event_types: str
 ) -> Callable[[Warehouse, Table, StreamRunner], StreamingQuery]:
-    return lambda shop, table, runner: keep(_events(shop), table, runner)
+    return lambda shop, table, runner: keep(_events(shop, *event_types), table, runner)
 
 
 def _leaders(ranking: Ranking) -> LiveTable[VersionedTable]:
-    return LiveTable(
-        partial(metrics.leader_table, ranking=ranking),
-        lambda shop, table, runner: metrics.keep_ranking(_events(shop), ranking, table, runner),
-        ranking.labelled,
-    )
+    def keep(shop: Warehouse, table: VersionedTable, runner: StreamRunner) -> StreamingQuery:
+        return metrics.keep_ranking(_events(shop, ranking.event_type), ranking, table, runner)
+
+    return LiveTable(partial(metrics.leader_table, ranking=ranking), keep, ranking.labelled)
 
 
 def _keep_kpis(shop: Warehouse, table: VersionedTable, runner: StreamRunner) -> StreamingQuery:
@@ -60,7 +61,9 @@ def _keep_hourly_counts(shop: Warehouse, table: KeyedTable, runner: StreamRunner
     return metrics.keep_hourly_counts(shop.topic().stream(), table, late_events, runner)
 
 
-def _keep_unique_events(shop: Warehouse, table: AppendTable, runner: StreamRunner) -> StreamingQuery:
+def _keep_unique_events(
+    shop: Warehouse, table: AppendTable, runner: StreamRunner
+) -> StreamingQuery:
     return ingest.ingest_without_resends(shop.topic().stream(), table, runner)
 
 
@@ -77,13 +80,13 @@ LIVE_TABLES: dict[str, LiveTable] = {
     ),
     "hourly_counts": LiveTable(metrics.hourly_count_table, _keep_hourly_counts),
     "category_sales": LiveTable(
-        metrics.category_sales_table, _from_events(metrics.keep_category_sales)
+        metrics.category_sales_table, _from_events(metrics.keep_category_sales, PURCHASE)
     ),
     "daily_visitors": LiveTable(metrics.visitor_table, _from_events(metrics.keep_daily_visitors)),
     "sessions": LiveTable(summary_table, _from_events(sessions.keep_session_summary)),
     "user_visits": LiveTable(sessions.visit_table, _from_events(sessions.keep_user_visits)),
     "cart_reminders": LiveTable(
-        reminders.reminder_table, _from_events(reminders.keep_cart_reminders)
+        reminders.reminder_table, _from_events(reminders.keep_cart_reminders, CART, PURCHASE)
     ),
     "unique_events": LiveTable(event_table, _keep_unique_events),
     "repaired_events": LiveTable(ingest.repaired_table, _keep_repairs),

@@ -17,7 +17,9 @@ _RESTRICTIONS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.substit
 # Parts of a query plan that run a program or Java method of the author's choice.
 _FOREIGN_CODE = {"ScriptTransformation", "CallMethodViaReflection", "TryReflect"}
 
-_REPORT_SCHEMA = "statement_id long, answered boolean, row_count long, column_count int, reason string"
+_REPORT_SCHEMA = """
+    statement_id long, answered boolean, row_count long, column_count int, reason string
+"""
 
 
 class RefusedStatementError(ValueError):

@@ -22,10 +22,13 @@ def backfill_exports(lines: DataFrame, events: AppendTable) -> None:
     Every row is stored with its file's name, so the record of what has been loaded is committed
     together with the rows. An export is taken not to change once it has been written.
     """
-    if events.exists():
+    is_first_load = not events.exists()
+    if not is_first_load:
         loaded = events.with_schema("file_name string").read().distinct()
         lines = join_lookup(lines, loaded, ["file_name"], "left_anti")
-    events.append(events_from_csv(lines, keep=["file_name"]))
+    fresh = events_from_csv(lines, keep=["file_name"])
+    if is_first_load or not fresh.isEmpty():
+        events.append(fresh)
 
 
 def merge_exports(lines: DataFrame, events: AppendTable) -> DataFrame:

@@ -48,4 +48,5 @@ def describe_days(table: VersionedTable) -> DataFrame:
         F.max("event_time").alias("last_time"),
     )
     file_count = F.count_distinct("_metadata.file_name").alias("file_count")
-    return join_null_safe(days, events.groupBy("event_date").agg(file_count), ["event_date"], "inner")
+    files = events.groupBy("event_date").agg(file_count)
+    return join_null_safe(days, files, ["event_date"], "inner")

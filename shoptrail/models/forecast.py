@@ -56,7 +56,7 @@ def forecast_hourly_views(events: DataFrame, start: datetime, history_weeks: int
 
 
 def _shop_weeks(past: DataFrame, count: int) -> dict[int, np.ndarray]:
-    """The shop's views by weekday and clock hour in each recent week that has any; -1 is the last."""
+    """All views by weekday and clock hour in each recent week that has any; -1 is the last."""
     recent = past.where(F.col("hour") >= -count * _WEEK_HOURS)
     views = np.zeros(count * _WEEK_HOURS)
     for hour, total in recent.groupBy("hour").sum("views").collect():

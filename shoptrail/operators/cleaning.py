@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import is_missing
-from shoptrail.operators.messages import decode_messages, with_event_time
+from shoptrail.operators.messages import decode_messages, may_mention, with_event_time
 from shoptrail.schema import EVENT_COLUMNS
 from shoptrail.sources.csv_exports import raw_events
 
@@ -44,6 +44,12 @@ def events_from_messages(messages: DataFrame, keep: Sequence[str] = ()) -> DataF
     return drop_missing(decode_messages(messages)).select(*keep, *EVENT_COLUMNS)
 
 
+def events_of_types(messages: DataFrame, *event_types: str) -> DataFrame:
+    """The events of these types only. Nearly all other messages are dropped before decoding."""
+    candidates = messages.where(may_mention(*event_types))
+    return filter_event_type(events_from_messages(candidates), *event_types)
+
+
 def events_from_csv(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Read and clean the lines of CSV exports, keeping the line columns in ``keep``."""
     return drop_missing(with_event_time(raw_events(lines, keep)))

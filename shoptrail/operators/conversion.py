@@ -27,7 +27,8 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     Its first and last cart nearly always settle that. Only where both lie outside, one on each
     side, are the carts between them looked up.
     """
-    steps = drop_nulls(filter_event_type(events, VIEW, CART, PURCHASE), "user_session", "event_time")
+    timed = drop_nulls(events, "user_session", "event_time")
+    steps = filter_event_type(timed, VIEW, CART, PURCHASE)
     sessions = steps.groupBy(*SESSION_KEY).agg(
         F.min(_time_of(VIEW)).alias("first_view"),
         F.min(_time_of(CART)).alias("first_cart"),

@@ -1,8 +1,11 @@
 """Events as JSON messages, and back. Works on batches and streams alike."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from shoptrail.functions.measures import finite
 from shoptrail.functions.times import parse_event_time
@@ -32,32 +35,43 @@ def json_decode(messages: DataFrame) -> DataFrame:
 
     A member of the wrong type becomes null and leaves the others intact.
     """
-    parsed = fence(messages.withColumn("envelope", _envelope(RAW_EVENT_SCHEMA)), "envelope")
-    event = F.col("envelope.value")
+    event = F.col("event")
     price = _unless_quoted(event["price"], F.col("msg_value").cast("string"))
-    checked = F.when(F.col("envelope.complete"), event.withField("price", price))
-    return parsed.withColumn("event", checked).drop("envelope")
+    parsed = _with_parsed_payload(messages, "event", RAW_EVENT_SCHEMA)
+    return parsed.withColumn("event", event.withField("price", price))
 
 
 def with_member_names(messages: DataFrame) -> DataFrame:
     """Add ``members``, the distinct names in ``msg_value``; null unless that is one JSON object."""
-    any_object = MapType(StringType(), StringType())
-    parsed = fence(messages.withColumn("envelope", _envelope(any_object)), "envelope")
-    names = F.when(F.col("envelope.complete"), F.array_distinct(F.map_keys("envelope.value")))
-    return parsed.withColumn("members", names).drop("envelope")
+    parsed = _with_parsed_payload(messages, "members", MapType(StringType(), StringType()))
+    return parsed.withColumn("members", F.array_distinct(F.map_keys("members")))
+
+
+def may_mention(*words: str) -> Column:
+    """Whether one of the words could be a text in ``msg_value``, judged without parsing it.
+
+    JSON spells a word as it is, or else with escapes. Only ASCII words are ever ruled out.
+    """
+    if not all(word.isascii() and word.isidentifier() for word in words):
+        return F.lit(True)
+    escapes = {f"\\u{ord(letter):04x}"[:-1] for word in words for letter in word}
+    payload = F.col("msg_value").cast("string")
+    return reduce(operator.or_, map(payload.contains, [*words, *sorted(escapes)]))
 
 
-def _envelope(value_type: DataType) -> Column:
-    """The payload parsed as ``value``, and whether it was ``complete``: one value and no more.
+def _with_parsed_payload(messages: DataFrame, name: str, value_type: DataType) -> DataFrame:
+    """Add the JSON value in ``msg_value``; null unless there is exactly one, of that type.
 
     By itself ``from_json`` ignores whatever follows the first value, and gives the same row for
-    ``{}`` as for nonsense. So the payload is parsed inside an envelope, whose last member is only
-    reached after a well-formed value.
+    ``{}`` as for nonsense. So the payload is parsed as a list inside an envelope, whose last member
+    is only reached if the list is well formed.
     """
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    schema = StructType().add("value", value_type).add("complete", "boolean")
-    return F.from_json(wrapped, schema, _READ_OPTIONS)
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    schema = StructType().add("values", ArrayType(value_type)).add("complete", "boolean")
+    parsed = fence(messages.withColumn(name, F.from_json(wrapped, schema, _READ_OPTIONS)), name)
+    values, complete = F.col(name)["values"], F.col(name)["complete"]
+    return parsed.withColumn(name, F.when(complete & (F.size(values) == 1), F.get(values, 0)))
 
 
 def _unless_quoted(price: Column, payload: Column) -> Column:

@@ -77,9 +77,10 @@ def traffic_anomalies(events: DataFrame, history_days: int = 7, factor: int = 3)
     The usual count is their median, silent hours counting as 0. An hour is a ``spike``
     or a ``drop`` if it is more than ``factor`` times off, and ``unknown`` without a usual count.
     """
-    hours = drop_nulls(events, "event_time").groupBy(period_number("event_time", HOUR).alias("hour"))
     days = (
-        hours.count()
+        drop_nulls(events, "event_time")
+        .groupBy(period_number("event_time", HOUR).alias("hour"))
+        .count()
         .groupBy(F.floor(F.col("hour") / _HOURS_PER_DAY).alias("day"))
         .agg(F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("counts"))
     )

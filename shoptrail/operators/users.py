@@ -19,7 +19,8 @@ ACTIVITY_PERIODS = {"users_1d": 1, "users_7d": 7, "users_28d": 28}
 def user_summary(events: DataFrame) -> DataFrame:
     """One profile row per user: activity, purchases, revenue and most frequent brand."""
     known = drop_nulls(events, "user_id")
-    session_days = known.groupBy("user_id", "user_session", utc_date("event_time").alias("day")).agg(
+    day = utc_date("event_time").alias("day")
+    session_days = known.groupBy("user_id", "user_session", day).agg(
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
         *funnel_counts(),

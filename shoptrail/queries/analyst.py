@@ -21,7 +21,9 @@ SELECT row_number() OVER (ORDER BY purchase_count DESC, brand) AS place, * FROM
 
 _BUYING_SESSION_QUESTION = """
 WITH actions AS (SELECT user_session, event_type, count(*) AS event_count FROM events GROUP BY ALL),
-chosen AS (SELECT DISTINCT user_session FROM user_session_summary WHERE has_purchase_event = :bought)
+chosen AS (
+    SELECT DISTINCT user_session FROM user_session_summary WHERE has_purchase_event = :bought
+)
 SELECT event_type, count(*) AS sessions, sum(event_count) AS event_count
 FROM actions JOIN chosen USING (user_session) GROUP BY event_type
 """

@@ -58,7 +58,8 @@ WITH {sql.STORED_EVENTS},
 carts AS (
     SELECT user_session, user_id, product_id, count(*) AS cart_events,
         max(event_time) AS last_cart_time,
-        first({sql.VALID_PRICE} ORDER BY event_time DESC, {sql.VALID_PRICE} DESC NULLS LAST) AS price
+        first({sql.VALID_PRICE} ORDER BY event_time DESC, {sql.VALID_PRICE} DESC NULLS LAST)
+            AS price
     FROM ev
     WHERE event_type = 'cart'
         AND COLUMNS(['user_session', 'user_id', 'product_id', 'event_time']) IS NOT NULL

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators.cleaning import events_from_messages
+from shoptrail.operators.cleaning import events_from_messages, events_of_types
 from shoptrail.operators.dashboard import Ranking, brand_ranking, event_panels, product_ranking
 from shoptrail.plans.scratch import scratch_path
 from shoptrail.queries import shared_sql as sql
 from shoptrail.queries.dashboard import BRAND_PANEL, COUNT_PANEL, EVENT_PANELS, PRODUCT_PANEL
-from shoptrail.schema import ORIGIN
+from shoptrail.schema import CART, ORIGIN, PURCHASE
 from shoptrail.sources.shop_data import ShopData
 from shoptrail.sources.tables import event_table, summary_table
 from shoptrail.streaming import ingest, metrics, reminders, sessions
@@ -20,7 +20,7 @@ def _live_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _live_ranking(spark: SparkSession, data_dir: str, ranking: Ranking) -> DataFrame:
     leaders = metrics.leader_table(spark, scratch_path(spark, "leaders"), ranking)
-    events = _live_events(spark, data_dir)
+    events = events_of_types(ShopData(spark, data_dir).message_stream(), ranking.event_type)
     metrics.keep_ranking(events, ranking, leaders, scratch_runner(spark)).awaitTermination()
     return ranking.labelled(leaders.read())
 
@@ -130,7 +130,7 @@ FROM windowed GROUP BY ALL
 def live_cart_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart additions on the topic that their user has not bought within half an hour."""
     table = reminders.reminder_table(spark, scratch_path(spark, "reminders"))
-    events = _live_events(spark, data_dir)
+    events = events_of_types(ShopData(spark, data_dir).message_stream(), CART, PURCHASE)
     reminders.keep_cart_reminders(events, table, scratch_runner(spark)).awaitTermination()
     return table.read()
 

@@ -57,7 +57,8 @@ stored AS (SELECT * REPLACE (make_timestamp(epoch_us(event_time)) AS event_time)
 
 STREAMED = rf"""
 payloads AS MATERIALIZED (
-    SELECT * REPLACE (make_timestamp(epoch_us(msg_time)) AS msg_time), try(decode(msg_value)) AS text
+    SELECT * REPLACE (make_timestamp(epoch_us(msg_time)) AS msg_time),
+        try(decode(msg_value)) AS text
     FROM event_messages
 ),
 documents AS MATERIALIZED (

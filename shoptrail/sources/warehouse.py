@@ -13,7 +13,8 @@ class Warehouse(ShopData):
 
     def topic(self) -> Topic:
         """The configured Kafka topic, or else a folder among the tables."""
-        return configured_topic(self.spark) or FolderTopic(self.spark, self.locate("event_messages"))
+        folder = self.locate("event_messages")
+        return configured_topic(self.spark) or FolderTopic(self.spark, folder)
 
     def event_table(self) -> AppendTable:
         """The table that ingest and backfills append to."""

@@ -12,8 +12,14 @@ from tests.builders import write_data_dir
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
-    warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
-    session = create_local_session(cores=4, options=warehouse)
+    options = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        settings.CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
+        # Jobs this short never earn back the time of the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "4000",
+    }
+    session = create_local_session(cores=4, options=options)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

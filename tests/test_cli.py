@@ -93,6 +93,7 @@ def test_backfilled_events_can_be_compacted_and_asked_about(run, result_of, expo
     run("backfill", export)
     assert sum(added for *_, added, _ in result_of("backfill", export, "--merge")) == 0
     assert sorted(row[1] for row in result_of("compact")) == [1, 2]
+    assert [row[:4] for row in result_of("catalog")] == [(17, "home.lamp", "a-data", 9.5)]
     sql = "SELECT count(*) AS n FROM events WHERE event_type = :type AND user_id > :user"
     assert result_of("ask", sql, "--arg", "type=view", "--arg", "user=1") == [(1,)]
     run("ask", "DROP VIEW events", status=1)

@@ -21,7 +21,8 @@ def test_brand_reach_is_close_for_every_week_and_for_all_time(spark, any_dir):
         any_dir,
         f"""
         WITH {sql.STORED_EVENTS}
-        SELECT brand, date_trunc('week', event_time)::DATE AS week, count(*), count(DISTINCT user_id)
+        SELECT brand, date_trunc('week', event_time)::DATE AS week,
+            count(*), count(DISTINCT user_id)
         FROM ev WHERE user_id IS NOT NULL AND event_time IS NOT NULL GROUP BY brand, ROLLUP (week)
         """,
     )
@@ -64,7 +65,8 @@ def test_heavy_hitters_miss_none_and_report_no_light_value(spark, any_dir):
         any_dir,
         """
         WITH texts AS (
-            SELECT COLUMNS(['user_id', 'user_session', 'product_id', 'brand'])::TEXT FROM shop_events
+            SELECT COLUMNS(['user_id', 'user_session', 'product_id', 'brand'])::TEXT
+            FROM shop_events
         )
         SELECT name, value, count(*) FROM (UNPIVOT texts ON COLUMNS(*)) GROUP BY ALL
         """,

@@ -29,6 +29,7 @@ def test_a_backfill_loads_each_file_once(spark, data, tmp_path):
     for offered in (lines.where("file_name = 'plain.csv'"), lines, lines):
         backfill_exports(offered, events)
     assert_same_rows(events.read(), events_from_csv(lines))
+    assert len(events.folder.names()) == 2
 
 
 def test_a_merge_adds_only_the_copies_that_are_not_stored(spark, tmp_path):

@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from shoptrail.operators.cleaning import events_from_messages, rejection_reason
+from shoptrail.operators.cleaning import events_from_messages, events_of_types, rejection_reason
 from shoptrail.operators.messages import decode_messages
 from shoptrail.operators.quality import audit_ingest
 from shoptrail.queries import steps
@@ -47,6 +47,10 @@ def test_a_rejected_message_gets_the_first_reason_that_applies(spark):
         payload()[:-1]: "malformed",
         payload() + b"{}": "malformed",
         payload() + b', "more": 1': "malformed",
+        payload() + b', "more": {}': "malformed",
+        payload() + b", " + payload(): "malformed",
+        payload() + b"]}": "malformed",
+        payload() + b",": "malformed",
         b"[" + payload() + b"]": "malformed",
         payload().replace(b"acme", b"ac\xffme"): "malformed",
         b"{}": "missing_category",
@@ -58,6 +62,22 @@ def test_a_rejected_message_gets_the_first_reason_that_applies(spark):
     assert dict(rows_of(found)) == reasons
 
 
+def test_a_message_cut_off_at_any_byte_is_malformed(spark):
+    whole = payload(product_id="7", device={"tags": [1, {"a": "]}"}]}, brand="écru")
+    messages = messages_frame(spark, [whole[:end] for end in range(1, len(whole))])
+    reasons = decode_messages(messages).select(rejection_reason()).distinct()
+    assert rows_of(reasons) == [("malformed",)]
+
+
+def test_a_type_is_found_however_its_letters_are_escaped(spark):
+    purchase = payload(event_type="purchase")
+    spellings = [rb"purchase", rb"\u0070urchase", rb"purchas\u0065", rb"Purchase", rb"purchased"]
+    sent = [purchase.replace(b"purchase", spelling) for spelling in spellings]
+    messages = messages_frame(spark, [*sent, payload(brand="purchase"), b"purchase\xff", None])
+    found = events_of_types(messages, "purchase").select("event_type")
+    assert rows_of(found) == [("purchase",)] * 3
+
+
 def test_published_events_are_strict_json_with_every_value_unchanged(spark, awkward_dir):
     def as_published(row: dict) -> tuple:
         time, price = row["event_time"], row["price"]

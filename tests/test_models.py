@@ -141,7 +141,8 @@ def test_every_well_visited_product_gets_five_others(spark, any_dir):
 
 def test_similar_products_tend_to_share_the_category_that_the_model_never_sees(spark, shop_dir):
     category = categories_of_well_visited_products(shop_dir)
-    events = ShopData(spark, shop_dir).events().drop("category_id", "category_code", "brand", "price")
+    hidden = ("category_id", "category_code", "brand", "price")
+    events = ShopData(spark, shop_dir).events().drop(*hidden)
     pairs = recommendations.learn_similar_products(events).collect()
     assert np.mean([category[p.product_id] == category[p.similar_product_id] for p in pairs]) > 0.4
 

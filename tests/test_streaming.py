@@ -14,8 +14,8 @@ from shoptrail.operators.cleaning import events_from_messages
 from shoptrail.operators.sketches import approx_daily_visitors
 from shoptrail.operators.traffic import is_late, sliding_category_sales
 from shoptrail.queries import live, loading
-from shoptrail.schema import EVENTS_TABLE, MESSAGE_SCHEMA, ORIGIN
-from shoptrail.sources.database import embedded_database
+from shoptrail.schema import EVENT_COLUMNS, EVENTS_TABLE, MESSAGE_SCHEMA, ORIGIN
+from shoptrail.sources.database import Database, embedded_database
 from shoptrail.sources.shop_data import ShopData
 from shoptrail.sources.tables import AppendTable
 from shoptrail.sources.warehouse import Warehouse
@@ -76,8 +76,9 @@ def run_with_interruptions(shop: Warehouse, start: Callable[[StreamRunner], Stre
 
 def interrupted_live_table(shop: Warehouse, name: str):
     kind, path = LIVE_TABLES[name], shop.locate(name)
-    run_with_interruptions(shop, lambda runner: kind.keep(shop, kind.open(shop.spark, path), runner))
-    return kind.present(kind.open(shop.spark, path).read())
+    reopen = partial(kind.open, shop.spark, path)
+    run_with_interruptions(shop, lambda runner: kind.keep(shop, reopen(), runner))
+    return kind.present(reopen().read())
 
 
 @pytest.mark.parametrize("name", LIVE_SQL)
@@ -106,8 +107,8 @@ def test_late_events_are_counted_apart_and_copied_once(spark, shop, awkward_dir)
 
 def test_each_message_is_stored_or_quarantined_exactly_once(spark, shop, awkward_dir):
     events, quarantine = shop.event_table(), ingest.quarantine_table(spark, shop.locate("bad"))
-    messages = shop.topic().stream()
-    run_with_interruptions(shop, partial(ingest.ingest_with_quarantine, messages, events, quarantine))
+    start = partial(ingest.ingest_with_quarantine, shop.topic().stream(), events, quarantine)
+    run_with_interruptions(shop, start)
     assert_matches_sql(events.read(), loading.INGEST_EVENT_STREAM_SQL, awkward_dir)
     rejected = quarantine.read()
     report = rejected.drop("msg_time", "msg_value")
@@ -119,7 +120,24 @@ def test_a_database_gets_each_event_exactly_once(spark, shop, awkward_dir):
     messages = shop.topic().stream()
     with embedded_database(spark) as database:
         run_with_interruptions(shop, partial(ingest.ingest_into_database, messages, database))
-        stored = database.read(EVENTS_TABLE, "event_time")
+        stored = database.read(EVENTS_TABLE, "event_time").select(*EVENT_COLUMNS)
+        assert_matches_sql(stored, loading.LOAD_EVENTS_INTO_DATABASE_SQL, awkward_dir)
+
+
+def test_a_database_batch_that_fails_halfway_is_completed(spark, shop, awkward_dir):
+    class FailingDatabase(Database):
+        def append(self, rows, table):
+            super().append(rows.where("msg_offset % 2 = 0"), table)
+            raise RuntimeError("staged crash")
+
+    messages = ShopData(spark, awkward_dir).message_stream()
+    runner = StreamRunner(shop.checkpoint("job"))
+    with embedded_database(spark) as database:
+        failing = FailingDatabase(spark, database.url)
+        with pytest.raises(StreamingQueryException, match="staged crash"):
+            ingest.ingest_into_database(messages, failing, runner).awaitTermination()
+        ingest.ingest_into_database(messages, database, runner).awaitTermination()
+        stored = database.read(EVENTS_TABLE, "event_time").select(*EVENT_COLUMNS)
         assert_matches_sql(stored, loading.LOAD_EVENTS_INTO_DATABASE_SQL, awkward_dir)
 
 

@@ -3,6 +3,7 @@
 from datetime import timedelta
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -75,13 +76,18 @@ def test_upserts_and_deletions_act_as_on_a_dictionary(spark, tmp_path):
     assert 1 < len(list(tmp_path.glob("*-full-*"))) < 6
 
 
-def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark, configure, tmp_path):
-    shared_root(spark)
-    configure({settings.CHECKPOINT_DIR: str(tmp_path)})
-    (tmp_path / "foreign").touch()
+def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
+    shared = Path(spark.conf.get(settings.CHECKPOINT_DIR))
+    (shared / "foreign").touch()
     lasting = materialize(spark.range(1))
     with scratch_scope(spark):
         files = [Path(url.removeprefix("file://")) for url in materialize(lasting).inputFiles()]
-        assert all(file.exists() and file.is_relative_to(tmp_path) for file in files)
+        assert all(file.exists() and file.is_relative_to(shared) for file in files)
     assert files and not any(file.exists() for file in files)
-    assert lasting.count() == 1 and (tmp_path / "foreign").exists()
+    assert lasting.count() == 1 and (shared / "foreign").exists()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=settings.CHECKPOINT_DIR):
+        shared_root(SimpleNamespace(conf={}, sparkContext=context))
