@@ -1,7 +1,9 @@
 """Folders on any file system that Spark can reach."""
 
+from __future__ import annotations
+
+import uuid
 from functools import cached_property
-from typing import Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -14,8 +16,8 @@ class Folder:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    def __truediv__(self, name: str) -> Self:
-        return type(self)(self.spark, f"{self.path}/{name}")
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
         """Whether anything is at this path."""
@@ -36,25 +38,33 @@ class Folder:
         """Create the folder and its parents."""
         self._system.mkdirs(self._location)
 
-    def rename_to(self, target: Self) -> None:
-        """Give the folder a name that is still free."""
+    @cached_property
+    def _location(self) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _system(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class OwnFolder(Folder):
+    """A subfolder under a new, random name. Only such folders can be renamed or removed."""
+
+    def __init__(self, parent: Folder, prefix: str) -> None:
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+
+    def rename_to(self, target: Folder) -> None:
+        """Move the folder to a path that is still free."""
         if target.exists():
             raise FileExistsError(target.path)
         if not self._system.rename(self._location, target._location):
             raise OSError(f"Could not rename {self.path} to {target.path}.")
+        self.path, self._location = target.path, target._location
 
     def remove(self) -> None:
-        """Remove a folder that this application has made, with its content."""
+        """Remove the folder with its content."""
         self._system.delete(self._location, True)
 
     def remove_at_exit(self) -> None:
-        """Remove a folder that this application has made when the application ends."""
+        """Remove the folder when the application ends."""
         self._system.deleteOnExit(self._location)
-
-    @cached_property
-    def _location(self) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-
-    @cached_property
-    def _system(self) -> JavaObject:
-        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())

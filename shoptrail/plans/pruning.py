@@ -1,28 +1,34 @@
-"""Conditions that let a scan skip the part of a table's history that cannot matter."""
+"""Conditions that let a scan skip the part of a table's history that cannot matter.
+
+They consist of plain ranges, so Parquet statistics can rule out whole files. Only distinct days
+are collected, and the calendar bounds their number.
+"""
 
 from collections.abc import Sequence
+from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import DAY, SECOND, period_number
+from shoptrail.functions.times import DAY, SECOND, period_number, shifted
 
 _MAX_RANGES = 16
 
 
 def on_days_of(rows: DataFrame, time_column: str) -> Column:
-    """A condition that holds for all times on the UTC days of ``rows``, and for few others.
-
-    It consists of plain ranges, so Parquet statistics can rule out whole files. Only the distinct
-    days are collected, and the calendar bounds their number.
-    """
-    days = {day for (day,) in rows.select(period_number(time_column, DAY)).distinct().collect()}
+    """A condition that holds for all times on the UTC days of ``rows``, and for few others."""
     time = F.col(time_column)
-    condition = time.isNull() if None in days else F.lit(False)
-    for first, last in covering_ranges(sorted(days - {None}), _MAX_RANGES):
-        condition |= (time >= _midnight(first)) & (time < _midnight(last + 1))
-    return condition
+    days = _distinct_days(rows, period_number(time, DAY))
+    on_known_days = _overlaps(time, time, days - {None})
+    return on_known_days | time.isNull() if None in days else on_known_days
+
+
+def near_spans_of(rows: DataFrame, start: str, end: str, margin: timedelta) -> Column:
+    """A condition that holds for all spans of time that come within ``margin`` of ``rows``."""
+    first, last = (period_number(t, DAY) for t in (shifted(start, -margin), shifted(end, margin)))
+    days = _distinct_days(rows, F.explode(F.sequence(first, last)))
+    return _overlaps(F.col(start), F.col(end), days)
 
 
 def covering_ranges(days: Sequence[int], at_most: int) -> list[tuple[int, int]]:
@@ -36,5 +42,16 @@ def covering_ranges(days: Sequence[int], at_most: int) -> list[tuple[int, int]]:
     return list(zip(firsts, lasts, strict=True))
 
 
+def _distinct_days(rows: DataFrame, day: Column) -> set[int | None]:
+    return {number for (number,) in rows.select(day).distinct().collect()}
+
+
+def _overlaps(start: Column, end: Column, days: set[int]) -> Column:
+    condition = F.lit(False)
+    for first, last in covering_ranges(sorted(days), _MAX_RANGES):
+        condition |= (end >= _midnight(first)) & (start < _midnight(last + 1))
+    return condition
+
+
 def _midnight(day: int) -> Column:
     return F.timestamp_seconds(F.lit(day * (DAY // SECOND)))

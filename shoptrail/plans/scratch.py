@@ -5,39 +5,32 @@ this application creates for itself and that is removed when it exits.
 """
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.folders import Folder
+from shoptrail.folders import Folder, OwnFolder
 from shoptrail.settings import CHECKPOINT_DIR
 
-_OWN_FOLDER_NAME = f"shoptrail-{uuid.uuid4().hex}"
-
-_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[SparkContext, OwnFolder] = {}
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without one."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if root is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="shoptrail-")
-        Folder(spark, root).remove_at_exit()
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
-    return root
+    if root is None and not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share.")
+    return root or tempfile.gettempdir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    parent = _scope.get() or _own_folder(spark)
-    return (parent / f"{purpose}-{uuid.uuid4().hex}").path
+    return _new_folder(spark, purpose).path
 
 
 @contextmanager
@@ -46,7 +39,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Work that repeats for as long as an application lives, such as a micro-batch, needs this.
     """
-    folder = Folder(spark, scratch_path(spark, "scope"))
+    folder = _new_folder(spark, "scope")
     token = _scope.set(folder)
     try:
         yield
@@ -68,7 +61,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a reliable checkpoint. Unlike Parquet, this holds any schema."""
-    shared_root(rows.sparkSession)
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_application_folder(rows.sparkSession).path)
     return rows.checkpoint()
 
 
@@ -81,9 +76,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def _own_folder(spark: SparkSession) -> Folder:
-    folder = Folder(spark, shared_root(spark)) / _OWN_FOLDER_NAME
-    if not folder.exists():
+def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder(_scope.get() or _application_folder(spark), purpose)
+
+
+def _application_folder(spark: SparkSession) -> OwnFolder:
+    if spark.sparkContext not in _application_folders:
+        folder = OwnFolder(Folder(spark, shared_root(spark)), "shoptrail")
         folder.create()
         folder.remove_at_exit()
-    return folder
+        _application_folders[spark.sparkContext] = folder
+    return _application_folders[spark.sparkContext]

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.folders import Folder
+from shoptrail.folders import Folder, OwnFolder
 from shoptrail.plans.joins import join_lookup, join_null_safe
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import EVENT_SCHEMA, SESSION_KEY, SUMMARY_SCHEMA
@@ -43,13 +43,15 @@ class _Table:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def _commit(self, folder_name: str, write: PathWriter) -> None:
-        staging = self.folder / f"_staging-{uuid.uuid4().hex}"
+    def _commit(self, folder_name: str, write: PathWriter) -> OwnFolder:
+        written = OwnFolder(self.folder, "_staging")
         try:
-            write(staging.path)
-            staging.rename_to(self.folder / folder_name)
-        finally:
-            staging.remove()
+            write(written.path)
+        except Exception:
+            written.remove()
+            raise
+        written.rename_to(self.folder / folder_name)
+        return written
 
 
 class AppendTable(_Table):
@@ -90,6 +92,12 @@ class _Version(NamedTuple):
         return f"{self.number:010d}-{self.kind}-{self.name}"
 
 
+class _Write(NamedTuple):
+    time: float
+    kind: str
+    folder: OwnFolder
+
+
 class VersionedTable(_Table):
     """A table that is replaced whole, each time in a new numbered folder.
 
@@ -98,7 +106,7 @@ class VersionedTable(_Table):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         super().__init__(spark, path, schema)
-        self._written_at: dict[_Version, float] = {}
+        self._own_writes: list[_Write] = []
 
     def exists(self) -> bool:
         """Whether the table has been written at all."""
@@ -127,10 +135,8 @@ class VersionedTable(_Table):
         batch. Versions written by other runs are left alone.
         """
         deadline = time.monotonic() - grace.total_seconds()
-        settled = [v for v, at in self._written_at.items() if v.kind == "full" and at <= deadline]
-        for version in [v for v in self._written_at if settled and v < max(settled)]:
-            self._folder_of(version).remove()
-            del self._written_at[version]
+        while any(w.kind == "full" and w.time <= deadline for w in self._own_writes[1:]):
+            self._own_writes.pop(0).folder.remove()
 
     def _folder_of(self, version: _Version) -> Folder:
         return self.folder / version.folder_name
@@ -155,21 +161,28 @@ class VersionedTable(_Table):
         if any(version.name == name for version in versions):
             return
         version = _Version(versions[-1].number + 1 if versions else 1, kind, _write_name(name))
-        self._commit(version.folder_name, write)
-        self._written_at[version] = time.monotonic()
+        folder = self._commit(version.folder_name, write)
+        self._own_writes.append(_Write(time.monotonic(), kind, folder))
 
 
 class KeyedTable(VersionedTable):
     """A versioned table that can also be updated by key. Null is a key value like any other.
 
-    An upsert writes only the changed rows, and readers apply them to the last full version.
+    An upsert writes only the changed rows, and readers apply them to the last full version. Now
+    and then they are folded into a new one, whose files each hold a range of ``cluster_by``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        cluster_by: str | None = None,
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys = list(keys)
+        self._cluster_by = cluster_by
         self._change_schema = (
             StructType([*self.schema]).add("is_deleted", "boolean").add("change_no", "integer")
         )
@@ -184,15 +197,18 @@ class KeyedTable(VersionedTable):
         untouched = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
         return untouched.unionByName(self._latest(changes))
 
-    def read_matching(self, keys: DataFrame) -> DataFrame:
+    def read_matching(self, keys: DataFrame, within: Column | None = None) -> DataFrame:
         """The current rows that agree with a row of ``keys``, which holds some or all key columns.
 
-        Rows are picked before the changes are applied, so no others need to be shuffled.
+        Rows are picked before the changes are applied, so no others need to be shuffled. ``within``
+        narrows the scan; once it holds for a key, it must hold for all later writes of that key.
         """
         current = self._current_versions()
         if not current:
             return no_rows(self.spark, self.schema)
         written = self._scan(current, self._change_schema)
+        if within is not None:
+            written = written.where(within)
         rows = join_lookup(written, keys.distinct(), keys.columns, "left_semi", null_safe=True)
         return self._latest(rows) if len(current) > 1 else rows.select(*self.schema.names)
 
@@ -209,7 +225,7 @@ class KeyedTable(VersionedTable):
             self.replace(rows.where(~is_deleted), name)
             return
         if self._is_due_for_folding(current[0], current[1:]):
-            self.replace(self.read())
+            self._fold()
         change_no = F.lit(current[-1].number).alias("change_no")
         changes = rows.select(*self.schema.names, is_deleted.alias("is_deleted"), change_no)
         self._add_version("changes", changes.write.parquet, name)
@@ -223,6 +239,12 @@ class KeyedTable(VersionedTable):
             rows = combine(self.read_matching(rows.select(*self.keys)).unionByName(rows))
         self.upsert(rows, name)
 
+    def _fold(self) -> None:
+        rows = self.read()
+        if self._cluster_by:
+            rows = rows.repartitionByRange(self._cluster_by, *self.keys)
+        self.replace(rows)
+
     def _is_due_for_folding(self, full: _Version, changes: Sequence[_Version]) -> bool:
         if len(changes) >= _MAX_CHANGE_SETS:
             return True

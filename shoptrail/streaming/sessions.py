@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.operators.cleaning import drop_nulls
 from shoptrail.operators.sessions import session_summary, summary_changes
 from shoptrail.operators.visits import LONGEST_PAUSE, activity_spans, merge_spans
+from shoptrail.plans.pruning import near_spans_of
 from shoptrail.plans.scratch import materialize
 from shoptrail.sources.tables import KeyedTable
 from shoptrail.streaming.runner import StreamRunner
@@ -33,7 +34,7 @@ def visit_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = """
         user_id long, visit_start timestamp, visit_end timestamp, event_count long, purchases long
     """
-    return KeyedTable(spark, path, schema, ["user_id", "visit_start"])
+    return KeyedTable(spark, path, schema, ["user_id", "visit_start"], cluster_by="visit_start")
 
 
 def keep_user_visits(
@@ -44,7 +45,8 @@ def keep_user_visits(
 ) -> StreamingQuery:
     """Group each user's events into visits by inactivity, whatever their session ids.
 
-    A late event can move a visit's start or bridge two visits; the replaced rows are removed.
+    A late event can move a visit's start or bridge two visits; the replaced rows are removed. A
+    batch looks only at its own users' visits around its own days.
     """
 
     def write(batch: DataFrame, name: str) -> None:
@@ -53,9 +55,20 @@ def keep_user_visits(
             visits.replace(merge_spans(spans, ["user_id"], pause), name)
             return
         spans = materialize(spans)
-        stored = materialize(visits.read_matching(spans.select("user_id")))
+        nearby = near_spans_of(spans, "visit_start", "visit_end", pause)
+        stored = materialize(visits.read_matching(spans.select("user_id"), within=nearby))
         merged = merge_spans(stored.unionByName(spans), ["user_id"], pause)
-        changes = merged.join(stored.select(*visits.keys), visits.keys, "full")
-        visits.upsert(changes, name, delete_where=F.isnull("visit_end"))
+        visits.upsert(_changed_visits(stored, merged), name, delete_where=F.isnull("event_count"))
 
     return runner.maintain(visits, drop_nulls(events, "user_id"), write)
+
+
+def _changed_visits(stored: DataFrame, merged: DataFrame) -> DataFrame:
+    """The new and the grown visits, and without their counts those that others have absorbed."""
+    key = ["user_id", "visit_start"]
+    before = stored.selectExpr(*key, "visit_end AS stored_end", "event_count AS stored_count")
+    return (
+        merged.join(before, key, "full")
+        .where("event_count IS DISTINCT FROM stored_count")
+        .withColumn("visit_end", F.coalesce("visit_end", "stored_end"))
+    )

@@ -178,6 +178,16 @@ def test_a_late_event_joins_two_visits_while_the_stream_runs(shop):
         assert_same_rows(after(payload(event_time=at(30))), [(1, at(0), at(60), 3, 0)])
 
 
+def test_visits_join_across_midnight_and_an_absorbed_one_stays_gone(shop):
+    earlier = (1, at(days=-3), at(days=-3), 1, 0)
+    with running(shop, "user_visits") as after:
+        after(payload(event_time=at(days=-3)), payload(event_time=at(20)))
+        joined = after(payload(event_time=at(-10)))
+        assert_same_rows(joined, [earlier, (1, at(-10), at(20), 2, 0)])
+        extended = after(payload(event_time=at(50)))
+        assert_same_rows(extended, [earlier, (1, at(-10), at(50), 3, 0)])
+
+
 def test_a_purchase_settles_a_cart_whichever_arrives_first(shop):
     with running(shop, "cart_reminders") as after:
         waiting = after(payload(event_type="cart", event_time=at(10)))
