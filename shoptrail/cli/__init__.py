@@ -72,7 +72,7 @@ def _parser() -> ArgumentParser:
     command(commands.backfill, "exports", "--merge", *result)
     command(commands.summarize, "--database")
     command(commands.dashboard, "--database", *result)
-    command(commands.ask, "sql", "--arg", *result)
+    command(commands.ask, "sql", "--arg", "--database", *result)
     command(commands.flow, "exports", *result)
     command(commands.catalog, *result)
     command(commands.compact, *result)

@@ -2,9 +2,11 @@
 
 import json
 from argparse import Namespace
+from dataclasses import replace
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import settings
 from shoptrail.cli.live_tables import LIVE_TABLES
@@ -19,7 +21,7 @@ from shoptrail.operators import dashboard as panels
 from shoptrail.operators.quality import audit_ingest, validate_csv_files
 from shoptrail.operators.sessions import latest_sessions
 from shoptrail.queries import named_queries
-from shoptrail.schema import EVENTS_TABLE, SUMMARY_TABLE, TRACED_EVENT_SCHEMA
+from shoptrail.schema import EVENT_COLUMNS, EVENTS_TABLE, SUMMARY_TABLE, TRACED_EVENT_SCHEMA
 from shoptrail.sources.csv_exports import csv_scan, read_lines
 from shoptrail.sources.database import Database, configured_database
 from shoptrail.sources.warehouse import Warehouse
@@ -99,18 +101,14 @@ def summarize(shop: Warehouse, options: Namespace) -> None:
 
 def dashboard(shop: Warehouse, options: Namespace) -> None:
     """Report every figure of the dashboard, from the event table and the stored summary."""
-    if options.database:
-        database = _database(shop)
-        events = database.read(EVENTS_TABLE, "event_time")
-        summary = database.read(SUMMARY_TABLE, "session_start")
-    else:
-        events, summary = shop.event_table().read(), shop.summary_table().read()
-    _deliver(panels.dashboard(events, summary).orderBy("panel", "place"), options)
+    views = _views(shop, options, shop.spark)
+    figures = panels.dashboard(views[EVENTS_TABLE], views[SUMMARY_TABLE])
+    _deliver(figures.orderBy("panel", "place"), options)
 
 
 def ask(shop: Warehouse, options: Namespace) -> None:
     """Answer one read-only SQL query."""
-    console = QueryConsole(shop.spark, lambda session: Warehouse(session, shop.path).views())
+    console = QueryConsole(shop.spark, partial(_views, shop, options))
     answer = console.answer(options.sql, {name: _value(text) for name, text in options.arg})
     if answer.rows is None:
         raise CommandError(answer.reason)
@@ -169,6 +167,16 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _views(shop: Warehouse, options: Namespace, session: SparkSession) -> dict[str, DataFrame]:
+    if not options.database:
+        return replace(shop, spark=session).views()
+    database = replace(_database(shop), spark=session)
+    return {
+        EVENTS_TABLE: database.read(EVENTS_TABLE, "event_time").select(*EVENT_COLUMNS),
+        SUMMARY_TABLE: database.read(SUMMARY_TABLE, "session_start"),
+    }
+
+
 def _database(shop: Warehouse) -> Database:
     database = configured_database(shop.spark)
     if database is None:

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.buckets import DURATION_EDGES, duration_bucket
-from shoptrail.functions.measures import is_type, sums, valid_price
-from shoptrail.functions.times import WEEK, duration_minutes, shifted, utc_date
+from shoptrail.functions.measures import is_type, sum_or_zero, sums, valid_price
+from shoptrail.functions.times import HOUR, WEEK, duration_minutes, elapsed, shifted, utc_date
 from shoptrail.operators.cleaning import drop_nulls, filter_event_type
 from shoptrail.plans.joins import join_lookup
 from shoptrail.plans.ordering import OrderedGroups, following, previous, sum_before
@@ -97,6 +97,39 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
     return carts.where(is_open).select(*key, "cart_events", "last_cart.*")
 
 
+def cart_recovery(events: DataFrame, within: timedelta = WEEK) -> DataFrame:
+    """Per UTC date, the abandoned carts and those whose user buys the product after all.
+
+    A cart is recovered by its user's next purchase of the product, in any session, if that comes
+    ``within`` the given time. Carts and purchases meet in one timeline, not in a range join.
+    """
+    key = ["user_id", "product_id"]
+    carts = abandoned_carts(events).selectExpr(
+        *key, "last_cart_time AS instant", "user_session", "price"
+    )
+    purchases = (
+        drop_nulls(filter_event_type(events, PURCHASE), *key, "event_time")
+        .selectExpr(*key, "event_time AS instant", "event_time AS purchase_time")
+        .distinct()
+    )
+    marks = materialize(carts.unionByName(purchases, allowMissingColumns=True))
+    timeline = OrderedGroups.of(marks, key, ["instant", "purchase_time", "user_session"])
+    is_recovered = F.col("next_purchase") <= shifted("instant", within)
+    hours = F.when(is_recovered, elapsed("instant", "next_purchase", HOUR))
+    return (
+        timeline.scan(next_purchase=following("purchase_time"))
+        .rows.where(F.isnull("purchase_time"))
+        .groupBy(utc_date("instant").alias("cart_date"))
+        .agg(
+            F.count("*").alias("abandoned"),
+            F.count_if(is_recovered).alias("recovered"),
+            sum_or_zero("price").alias("abandoned_value"),
+            sum_or_zero(F.when(is_recovered, F.col("price"))).alias("recovered_value"),
+            F.avg(hours).alias("avg_hours_to_recovery"),
+        )
+    )
+
+
 def purchase_attribution(events: DataFrame, lookback: timedelta = WEEK) -> DataFrame:
     """Each purchase with the buyer's views of that product in the ``lookback`` before it.
 

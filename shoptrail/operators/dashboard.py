@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.buckets import DURATION_EDGES, bucket_order, duration_bucket
 from shoptrail.functions.measures import FUNNEL_STEPS, funnel_counts, is_type, sum_or_zero
 from shoptrail.functions.text import brand_label, product_label
+from shoptrail.functions.times import utc_date
 from shoptrail.operators.cleaning import filter_event_type
 from shoptrail.plans.fence import fence
 from shoptrail.plans.ranking import top
@@ -107,6 +108,12 @@ def session_kpis(summary: DataFrame) -> DataFrame:
     return summary.agg(avg_session_duration(), session_count(), conversion_rate())
 
 
+def daily_session_kpis(summary: DataFrame) -> DataFrame:
+    """The three session measures per UTC date of the start; sessions without one share a row."""
+    days = summary.groupBy(utc_date("session_start").alias("start_date"))
+    return days.agg(avg_session_duration(), session_count(), conversion_rate())
+
+
 def duration_histogram(summary: DataFrame, edges: Sequence[int] = DURATION_EDGES) -> DataFrame:
     """The number of summary rows per duration bucket. An empty bucket has no row."""
     bucket = duration_bucket(F.col("session_duration_minutes"), edges).alias("duration_bucket")

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import funnel_counts, sums, valid_price
+from shoptrail.functions.measures import funnel_counts, is_type, sums, valid_price
 from shoptrail.functions.times import utc_date
 from shoptrail.operators.cleaning import drop_nulls
+from shoptrail.plans.joins import join_lookup
 from shoptrail.plans.ordering import SLICE, OrderedGroups, following, previous
 from shoptrail.plans.scratch import materialize
+from shoptrail.schema import PURCHASE
 
 
 def price_history(events: DataFrame) -> DataFrame:
@@ -43,6 +45,28 @@ def _differs_from_last(column: str, window: WindowSpec) -> Column:
     return ~F.col(column).eqNullSafe(F.lag(column).over(window))
 
 
+def price_outliers(events: DataFrame, factor: float = 10.0) -> DataFrame:
+    """The prices that are off by ``factor`` or more from what their product usually costs.
+
+    The usual price is the valid one on most of the product's events, the lowest among equals.
+    ``excess_revenue`` is what purchases at the odd price add to revenue beyond the usual one.
+    """
+    priced = drop_nulls(events.withColumn("price", valid_price()), "product_id", "price")
+    prices = materialize(
+        priced.groupBy("product_id", "price").agg(
+            F.count("*").alias("event_count"), F.count_if(is_type(PURCHASE)).alias("purchases")
+        )
+    )
+    price, usual_price = F.col("price"), F.col("usual_price")
+    most_common = F.min_by(price, F.struct(-F.col("event_count"), price))
+    usual = prices.groupBy("product_id").agg(most_common.alias("usual_price"))
+    return (
+        join_lookup(prices, usual, ["product_id"])
+        .where((price >= factor * usual_price) | (factor * price <= usual_price))
+        .withColumn("excess_revenue", F.col("purchases") * (price - usual_price))
+    )
+
+
 def price_change_effect(events: DataFrame, days: int = 7) -> DataFrame:
     """Each change of a product's daily price, with its views and purchases around the change.
 

@@ -78,15 +78,13 @@ def trending_products(events: DataFrame, n: int = 10) -> DataFrame:
 
 def product_catalog(events: DataFrame) -> DataFrame:
     """Per product: category, brand and price of its latest event, and when it was seen."""
-    sightings = drop_nulls(events, "product_id", "event_time").select(
-        "product_id",
-        "category_code",
-        "brand",
-        valid_price().alias("price"),
-        F.col("event_time").alias("first_seen"),
-        F.col("event_time").alias("last_seen"),
+    # Choosing among texts makes Spark sort its input, so a hash aggregate shrinks that first.
+    variants = (
+        drop_nulls(events, "product_id", "event_time")
+        .groupBy("product_id", "category_code", "brand", valid_price().alias("price"))
+        .agg(F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen"))
     )
-    return merge_catalog_entries(sightings)
+    return merge_catalog_entries(variants)
 
 
 def merge_catalog_entries(entries: DataFrame) -> DataFrame:

@@ -17,24 +17,32 @@ ACTIVITY_PERIODS = {"users_1d": 1, "users_7d": 7, "users_28d": 28}
 
 
 def user_summary(events: DataFrame) -> DataFrame:
-    """One profile row per user: activity, purchases, revenue and most frequent brand."""
+    """One profile row per user: activity, purchases, revenue and most frequent brand.
+
+    Days, sessions and brands are counted apart, each from its own columns. Two distinct counts in
+    one aggregate would shuffle every row three times.
+    """
     known = drop_nulls(events, "user_id")
-    day = utc_date("event_time").alias("day")
-    session_days = known.groupBy("user_id", "user_session", day).agg(
+    days = known.groupBy("user_id", utc_date("event_time").alias("day")).agg(
         F.min("event_time").alias("first_seen"),
         F.max("event_time").alias("last_seen"),
         *funnel_counts(),
         revenue(),
     )
-    activity = session_days.groupBy("user_id").agg(
+    totals = ("views", "carts", "purchases", "revenue")
+    activity = days.groupBy("user_id").agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
-        F.count_distinct("day").alias("active_days"),
-        F.count_distinct("user_session").alias("sessions"),
-        *sums("views", "carts", "purchases", "revenue"),
+        F.count("day").alias("active_days"),
+        *sums(*totals),
+    )
+    sessions = known.groupBy("user_id").agg(F.count_distinct("user_session").alias("sessions"))
+    return (
+        activity.join(sessions, "user_id")
+        .join(most_frequent(known, "user_id", "brand"), "user_id")
+        .select("user_id", "first_seen", "last_seen", "active_days", "sessions", *totals, "brand")
+        .withColumnRenamed("brand", "favourite_brand")
     )
-    favourites = most_frequent(known, "user_id", "brand")
-    return activity.join(favourites.withColumnRenamed("brand", "favourite_brand"), "user_id")
 
 
 def weekly_retention(events: DataFrame) -> DataFrame:

@@ -74,6 +74,30 @@ WHERE NOT EXISTS (
 """
 
 
+def cart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's abandoned carts are bought within a week: what reminders must beat."""
+    return conversion.cart_recovery(ShopData(spark, data_dir).events())
+
+
+CART_RECOVERY_SQL = f"""
+WITH carts AS ({ABANDONED_CARTS_SQL}),
+waits AS (
+    SELECT *, (
+        SELECT min(epoch_us(event_time) - epoch_us(c.last_cart_time)) / 3.6e9
+        FROM shop_events
+        WHERE event_type = 'purchase' AND user_id = c.user_id AND product_id = c.product_id
+            AND epoch_us(event_time) - epoch_us(c.last_cart_time) BETWEEN 0 AND 168 * 3.6e9
+    ) AS hours
+    FROM carts c
+)
+SELECT last_cart_time::DATE AS cart_date, count(*) AS abandoned, count(hours) AS recovered,
+    coalesce(sum(price), 0) AS abandoned_value,
+    coalesce(sum(price) FILTER (hours IS NOT NULL), 0) AS recovered_value,
+    avg(hours) AS avg_hours_to_recovery
+FROM waits GROUP BY cart_date
+"""
+
+
 def purchase_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase with the buyer's views of the product in the week before, in any session."""
     return conversion.purchase_attribution(ShopData(spark, data_dir).events())

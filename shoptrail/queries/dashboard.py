@@ -13,12 +13,13 @@ from shoptrail.sources.topics import FolderTopic
 # Each panel in SQL, over ``ev`` and ``summary``.
 COUNT_PANEL = f"SELECT {sql.VIEWS}, {sql.CARTS}, {sql.PURCHASES} FROM ev"
 
-SESSION_PANEL = """
-SELECT avg(session_duration_minutes) AS avg_duration_minutes, count(*) AS total_sessions,
+SESSION_MEASURES = """
+    avg(session_duration_minutes) AS avg_duration_minutes, count(*) AS total_sessions,
     coalesce(100 * avg(has_purchase_event::INT), 0) AS conversion_rate
-FROM summary
 """
 
+SESSION_PANEL = f"SELECT {SESSION_MEASURES} FROM summary"
+
 BRAND_PANEL = f"""
 SELECT place::INT AS place, {sql.BRAND_LABEL} AS brand, purchase_count
 FROM (
@@ -83,6 +84,18 @@ def session_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 SESSION_KPIS_SQL = f"WITH {sql.STORED_EVENTS}, {sql.SUMMARY} {SESSION_PANEL}"
 
 
+def daily_session_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The session measures day by day, which shows the trend that all-time figures hide."""
+    summary = sessions.session_summary(ShopData(spark, data_dir).events())
+    return dashboard.daily_session_kpis(summary)
+
+
+DAILY_SESSION_KPIS_SQL = f"""
+WITH {sql.STORED_EVENTS}, {sql.SUMMARY}
+SELECT session_start::DATE AS start_date, {SESSION_MEASURES} FROM summary GROUP BY start_date
+"""
+
+
 def top_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten brands that sell the most units, capitalised."""
     return dashboard.top_brands(ShopData(spark, data_dir).events())

@@ -82,6 +82,23 @@ FROM changes
 """
 
 
+def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices that are ten times off or more, and by how much they distort the reported revenue."""
+    return prices.price_outliers(ShopData(spark, data_dir).events())
+
+
+PRICE_OUTLIERS_SQL = f"""
+WITH counted AS (
+    SELECT product_id, price, count(*) AS event_count, {sql.PURCHASES}
+    FROM shop_events WHERE product_id IS NOT NULL AND {sql.VALID_PRICE} IS NOT NULL GROUP BY ALL
+)
+SELECT *, first(price) OVER (PARTITION BY product_id ORDER BY -event_count, price) AS usual_price,
+    purchases * (price - usual_price) AS excess_revenue
+FROM counted
+QUALIFY greatest(price, usual_price) >= 10 * least(price, usual_price)
+"""
+
+
 def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Views and purchases in the week before and the week after each change of a price."""
     return prices.price_change_effect(ShopData(spark, data_dir).events())

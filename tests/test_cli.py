@@ -87,6 +87,8 @@ def test_the_tables_can_lie_in_a_database(spark, configure, run, result_of, expo
         run("ingest", "--database")
         run("summarize", "--database")
         assert_same_rows(result_of("dashboard", "--database"), FIGURES)
+        sql = "SELECT user_id FROM events WHERE event_type = 'purchase'"
+        assert result_of("ask", sql, "--database") == [(1,)]
 
 
 def test_backfilled_events_can_be_compacted_and_asked_about(run, result_of, export, capsys):
