@@ -3,11 +3,13 @@
 ``functions``  column expressions
 ``operators``  transformations from DataFrame to DataFrame
 ``models``     learned scores, segments, forecasts and recommendations
+``graphs``     components, communities and random walks
 ``sources``    CSV exports, topics, Parquet tables and databases
 ``jobs``       batch jobs that write tables
 ``streaming``  jobs that keep tables current from the event topic
 ``plans``      building blocks that keep plans safe from skew
 ``queries``    every report and job, ready to run on a folder of shop data
+``cli``        the ``shoptrail`` command
 """
 
 __version__ = "0.1.0"

@@ -19,6 +19,21 @@ RECOMMENDED_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LOCAL_OPTIONS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:InitialRAMPercentage=8 -XX:MetaspaceSize=256m"
+    ),
+    "spark.ui.showConsoleProgress": "false",
+    # Local files open cheaply, so even a small one is worth splitting among the cores.
+    "spark.sql.files.openCostInBytes": "1m",
+    # On a local disk, the default manager starts a process for every file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def create_session(
     name: str = "shoptrail", options: Mapping[str, str] | None = None
@@ -30,11 +45,5 @@ def create_session(
 
 def create_local_session(cores: int, options: Mapping[str, str] | None = None) -> SparkSession:
     """Get a session sized for one machine, for development and tests."""
-    local = {
-        "spark.master": f"local[{cores}]",
-        "spark.driver.memory": "8g",
-        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -Xms2g",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.showConsoleProgress": "false",
-    }
-    return create_session(options={**local, **(options or {})})
+    size = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return create_session(options={**LOCAL_OPTIONS, **size, **(options or {})})
