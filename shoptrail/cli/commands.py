@@ -24,6 +24,7 @@ from shoptrail.queries import named_queries
 from shoptrail.schema import EVENT_COLUMNS, EVENTS_TABLE, SUMMARY_TABLE, TRACED_EVENT_SCHEMA
 from shoptrail.sources.csv_exports import csv_scan, read_lines
 from shoptrail.sources.database import Database, configured_database
+from shoptrail.sources.tables import AppendTable, VersionedTable
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.ingest import (
     ingest_events,
@@ -93,7 +94,7 @@ def summarize(shop: Warehouse, options: Namespace) -> None:
         written = rebuild_summary_in_database(database)
         summary = database.read(SUMMARY_TABLE, "session_start")
     else:
-        written = rebuild_summary(shop.event_table().read(), shop.summary_table())
+        written = rebuild_summary(_written(shop.event_table()).read(), shop.summary_table())
         summary = shop.summary_table().read()
     print(f"The summary has {written} rows. The newest are:")
     latest_sessions(summary).show(truncate=False)
@@ -130,14 +131,14 @@ def flow(shop: Warehouse, options: Namespace) -> None:
 def catalog(shop: Warehouse, options: Namespace) -> None:
     """Bring product_catalog up to date with the event table."""
     table = catalog_table(shop.spark, shop.locate("product_catalog"))
-    update_catalog(shop.event_table().read(), table)
+    update_catalog(_written(shop.event_table()).read(), table)
     _deliver(table.read(), options)
 
 
 def compact(shop: Warehouse, options: Namespace) -> None:
     """Rewrite the event table as events_by_day, with a few files per day."""
     table = daily_event_table(shop.spark, shop.locate("events_by_day"))
-    compact_events(shop.event_table().read(), table)
+    compact_events(_written(shop.event_table()).read(), table)
     _deliver(describe_days(table).orderBy("event_date"), options)
 
 
@@ -152,7 +153,8 @@ def live(shop: Warehouse, options: Namespace) -> None:
 def show(shop: Warehouse, options: Namespace) -> None:
     """Read a live table, also while its stream is running."""
     kind = LIVE_TABLES[options.table]
-    _deliver(kind.present(kind.open(shop.spark, shop.locate(options.table)).read()), options)
+    table = _written(kind.open(shop.spark, shop.locate(options.table)))
+    _deliver(kind.present(table.read()), options)
 
 
 def query(shop: Warehouse, options: Namespace) -> None:
@@ -167,8 +169,16 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _written[Table: AppendTable | VersionedTable](table: Table) -> Table:
+    """The table, if it exists. Otherwise a mistyped warehouse would pass for an empty one."""
+    if not table.exists():
+        raise CommandError(f"Nothing has been written to {table.folder.path} yet.")
+    return table
+
+
 def _views(shop: Warehouse, options: Namespace, session: SparkSession) -> dict[str, DataFrame]:
     if not options.database:
+        _written(shop.event_table())
         return replace(shop, spark=session).views()
     database = replace(_database(shop), spark=session)
     return {

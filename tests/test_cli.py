@@ -110,6 +110,13 @@ def test_live_totals_count_ingested_and_backfilled_events_once_each(run, result_
     assert result_of("show", "event_kpis") == [(4, 0, 2)]
 
 
+@pytest.mark.parametrize("command", ["summarize", "dashboard", "compact", "show top_brands"])
+def test_a_mistyped_warehouse_is_reported_and_not_created(run, command, tmp_path, capsys):
+    run(*command.split(), status=1)
+    assert "Nothing has been written" in capsys.readouterr().err
+    assert not any(tmp_path.iterdir())
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["list"]) == 0
     lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
