@@ -18,7 +18,12 @@ from shoptrail import settings
 from shoptrail.jobs.summary import rebuild_summary_in_database
 from shoptrail.operators.sessions import session_summary
 from shoptrail.schema import EVENTS_TABLE, MESSAGE_SCHEMA, SUMMARY_COLUMNS, SUMMARY_TABLE
-from shoptrail.sources.database import configured_database, embedded_database, even_time_cuts
+from shoptrail.sources.database import (
+    Database,
+    configured_database,
+    embedded_database,
+    even_time_cuts,
+)
 from shoptrail.sources.topics import FolderTopic, KafkaTopic, configured_topic
 from tests.builders import at, event, events_frame, messages_frame
 from tests.comparison import assert_same_rows
@@ -115,6 +120,19 @@ def test_time_cuts_fall_inside_a_busy_day():
     assert even_time_cuts([], 4) == []
 
 
+def test_a_replacement_in_which_a_task_wrote_twice_is_repeated(spark):
+    doubled = [spark.range(2)]
+
+    class RetryingDatabase(Database):
+        def _write(self, rows, table, mode):
+            super()._write(rows.union(doubled.pop()) if doubled else rows, table, mode)
+
+    with embedded_database(spark) as database:
+        assert RetryingDatabase(spark, database.url).replace(spark.range(5), "numbers") == 5
+        assert_same_rows(database.query("SELECT * FROM numbers"), spark.range(5))
+    assert not doubled
+
+
 def test_a_rebuild_leaves_no_stale_row_or_column_in_the_database(spark):
     rows = [event(), event(user_id=None, event_time=None), event(user_session="S1 ")]
     events = events_frame(spark, rows)
