@@ -3,9 +3,11 @@
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MIN_SLICE_ROWS = "spark.shoptrail.minSliceRows"
 MAX_BROADCAST_BYTES = "spark.shoptrail.maxBroadcastBytes"
 MAX_BATCH_BYTES = "spark.shoptrail.maxBatchBytes"
+STATE_PARTITIONS = "spark.shoptrail.statePartitions"
 JDBC_PREFIX = "spark.shoptrail.jdbc."
 TOPIC_PREFIX = "spark.shoptrail.topic."
 
@@ -27,6 +29,12 @@ def max_batch_bytes(spark: SparkSession) -> int:
     return _number(spark, MAX_BATCH_BYTES, 128 * _MEBIBYTE * task_count(spark))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """State stores of a new streaming aggregate. Each commits in every batch, however idle."""
+    cores = max(spark.sparkContext.defaultParallelism, 16)
+    return _number(spark, STATE_PARTITIONS, min(cores, int(spark.conf.get(SHUFFLE_PARTITIONS))))
+
+
 def jdbc_options(spark: SparkSession) -> dict[str, str]:
     """The database connection, if one is set: ``url``, ``user``, ``password`` and so on."""
     return _options_under(spark, JDBC_PREFIX)
@@ -39,7 +47,7 @@ def topic_options(spark: SparkSession) -> dict[str, str]:
 
 def task_count(spark: SparkSession) -> int:
     """Number of tasks over which a shuffle can spread its rows."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shuffle_partitions = int(spark.conf.get(SHUFFLE_PARTITIONS))
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 

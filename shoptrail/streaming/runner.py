@@ -4,8 +4,9 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shoptrail import settings
 from shoptrail.plans.scratch import scratch_path, scratch_scope
 from shoptrail.sources.tables import VersionedTable
 
@@ -37,13 +38,13 @@ class StreamRunner:
                 write(batch, f"{stream_id}-{batch_id:010d}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
+        writer = (
             stream.writeStream.foreachBatch(write_batch)
             .outputMode(mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
-            .start()
         )
+        return writer.start() if mode == "append" else _start_aggregate(stream.sparkSession, writer)
 
     def maintain(
         self, table: VersionedTable, stream: DataFrame, write: BatchWriter, mode: str = "append"
@@ -60,3 +61,13 @@ class StreamRunner:
 def scratch_runner(spark: SparkSession) -> StreamRunner:
     """A runner for a stream that is read once from its beginning and never resumed."""
     return StreamRunner(scratch_path(spark, "progress"))
+
+
+def _start_aggregate(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Spark makes a state store for each shuffle partition that is set as the stream starts."""
+    shuffle_partitions = spark.conf.get(settings.SHUFFLE_PARTITIONS)
+    spark.conf.set(settings.SHUFFLE_PARTITIONS, settings.state_partitions(spark))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(settings.SHUFFLE_PARTITIONS, shuffle_partitions)

@@ -153,6 +153,17 @@ def test_a_backlog_is_taken_in_bounded_batches_and_never_again(shop, configure,
     assert_matches_sql(shop.events(), loading.INGEST_EVENT_STREAM_SQL, awkward_dir)
 
 
+def test_state_is_sized_apart_from_shuffles(spark, shop, configure):
+    configure({settings.SHUFFLE_PARTITIONS: "5000", settings.STATE_PARTITIONS: "2"})
+    deliver(shop, 0)
+    kind = LIVE_TABLES["daily_visitors"]
+    table = kind.open(spark, shop.locate("visitors"))
+    query = kind.keep(shop, table, StreamRunner(shop.checkpoint("visitors")))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get(settings.SHUFFLE_PARTITIONS) == "5000"
+
+
 @contextmanager
 def running(shop: Warehouse, name: str) -> Iterator[Callable]:
     """Keep a live table; gives a function that sends payloads and then reads the table."""
