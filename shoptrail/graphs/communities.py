@@ -14,10 +14,10 @@ from shoptrail.plans.scratch import materialize
 _ENDS = ("source", "target")
 
 
-def communities(edges: DataFrame, min_gain: float = 0.05) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an undirected graph, with its community's ``group_id`` and ``group_size``.
 
-    Merging stops after the first level that raises modularity by less than the share ``min_gain``.
+    Merging goes on until a level no longer raises modularity.
     """
     edges = edges.select(*_ENDS, "weight")
     graph = _summed(edges.union(edges.select("target", "source", "weight")))
@@ -27,14 +27,15 @@ def communities(edges: DataFrame, min_gain: float = 0.05) -> DataFrame:
 
     while total:
         moves = Lookup.of(_best_moves(graph, nodes, total))
+        if moves.rows.isEmpty():
+            break
         graph = _summed(_moved(_moved(graph, "source", moves), "target", moves))
         nodes = _node_weights(graph)
         before, (_, modularity) = modularity, _total_and_modularity(nodes.rows)
-        if modularity > before:
-            labels = _moved(labels, "label", moves)
-        if modularity - before <= min_gain * abs(before):
+        if modularity <= before:
             break
-    return name_groups(materialize(labels))
+        labels = materialize(_moved(labels, "label", moves))
+    return name_groups(labels)
 
 
 def _summed(edges: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Next week's hourly views per department."""
 
+from collections import defaultdict
 from datetime import datetime
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import sum_or_zero
 from shoptrail.functions.times import HOUR, MICROSECOND, elapsed
 from shoptrail.operators.cleaning import filter_event_type
 from shoptrail.plans.scratch import materialize
@@ -17,13 +17,13 @@ _DAY_HOURS = 24
 _WEEK_HOURS = _WEEK_DAYS * _DAY_HOURS
 
 
-def forecast_hourly_views(events: DataFrame, start: datetime, history_weeks: int = 5) -> DataFrame:
+def forecast_hourly_views(events: DataFrame, start: datetime, decay: float = 0.85) -> DataFrame:
     """Forecast each department's views in the 168 hours from ``start``, next to the actual ones.
 
-    A department is the first level of a category code. Its expected views are its weekly level
-    times the shop's shares for that weekday and that clock hour. All three are medians over the
-    last ``history_weeks``, so that a past sale or outage is not forecast again. The forecast is
-    the median of a Poisson count with that mean, which has the least absolute error.
+    A department is the first level of a category code. Its expected views are its share of all
+    past views times the shop's usual views in that hour of the week. Every past week counts, each
+    ``decay`` times as much as the next week with any view. The forecast is the median of a Poisson
+    count with that mean, which has the least absolute error.
     """
     hour = F.col("hour")
     counts = materialize(
@@ -37,12 +37,15 @@ def forecast_hourly_views(events: DataFrame, start: datetime, history_weeks: int
         .agg(F.count("*").alias("views"))
     )
     past = counts.where(hour < 0)
-    weeks = _shop_weeks(past, history_weeks)
-    shares = F.posexplode(F.lit(_weekly_rhythm(list(weeks.values())))).alias("hour", "share")
+    weeks = _shop_weeks(past)
+    views, recency = np.array([*weeks.values()]), decay ** np.arange(len(weeks), dtype=float)
+    per_view = recency / max(recency @ views.sum(axis=(1, 2)), 1)
+    weights = F.map_from_arrays(F.lit(np.array([*weeks])), F.lit(per_view))
+    usual = F.posexplode(F.lit(_usual_week(views, recency))).alias("hour", "usual_views")
     return (
         past.groupBy("department")
-        .agg(_median_weekly_views(list(weeks)).alias("level"))
-        .select("*", shares)
+        .agg(F.sum(F.col("views") * weights[F.floor(hour / _WEEK_HOURS)]).alias("share"))
+        .select("*", usual)
         .join(counts, ["department", "hour"], "left")
         .select(
             "department",
@@ -50,38 +53,36 @@ def forecast_hourly_views(events: DataFrame, start: datetime, history_weeks: int
                 "hour_start"
             ),
             F.zeroifnull("views").alias("actual_views"),
-            _poisson_median(F.col("level") * F.col("share")).alias("forecast_views"),
+            _poisson_median(F.col("usual_views") * F.col("share")).alias("forecast_views"),
         )
     )
 
 
-def _shop_weeks(past: DataFrame, count: int) -> dict[int, np.ndarray]:
-    """All views by weekday and clock hour in each recent week that has any; -1 is the last."""
-    recent = past.where(F.col("hour") >= -count * _WEEK_HOURS)
-    views = np.zeros(count * _WEEK_HOURS)
-    for hour, total in recent.groupBy("hour").sum("views").collect():
-        views[hour] = total
-    by_week = enumerate(views.reshape(count, _WEEK_DAYS, _DAY_HOURS), start=-count)
-    return {number: week for number, week in by_week if week.any()}
+def _shop_weeks(past: DataFrame) -> dict[int, np.ndarray]:
+    """All views by weekday and clock hour, in week -1 and then each earlier week that has any.
 
+    One number per hour is collected, so the calendar bounds the size.
+    """
+    weeks = defaultdict(lambda: np.zeros(_WEEK_HOURS), {-1: np.zeros(_WEEK_HOURS)})
+    for hour, total in sorted(past.groupBy("hour").sum("views").collect(), reverse=True):
+        weeks[hour // _WEEK_HOURS][hour % _WEEK_HOURS] = total
+    return {number: week.reshape(_WEEK_DAYS, _DAY_HOURS) for number, week in weeks.items()}
 
-def _weekly_rhythm(weeks: list[np.ndarray]) -> np.ndarray:
-    """The usual share of each hour in a week's views. One view more per slot smooths thin data."""
-    views = np.array(weeks or [np.zeros((_WEEK_DAYS, _DAY_HOURS))])
-    by_weekday = np.median(views.sum(axis=2), axis=0) + 1
-    by_clock_hour = np.median(views.sum(axis=1), axis=0) + 1
-    rhythm = np.outer(by_weekday, by_clock_hour).ravel()
-    return rhythm / rhythm.sum()
 
+def _usual_week(views: np.ndarray, recency: np.ndarray) -> np.ndarray:
+    """The shop's usual views per hour: its weekly level times a daily and an hourly rhythm.
 
-def _median_weekly_views(week_numbers: list[int]) -> Column:
-    if not week_numbers:
-        return F.lit(0.0)
-    week = F.floor(F.col("hour") / _WEEK_HOURS)
-    totals = F.sort_array(
-        F.array(*(sum_or_zero(F.when(week == number, F.col("views"))) for number in week_numbers))
-    )
-    return (totals[(len(week_numbers) - 1) // 2] + totals[len(week_numbers) // 2]) / 2
+    All three are medians, so that a past sale or outage is not forecast again. A week also weighs
+    by its traffic, which silences the weeks of wrong clocks. One view more per slot smooths them.
+    """
+    weights = recency * (views.sum(axis=(1, 2)) + 1)
+
+    def usual(summed_over: int | tuple[int, ...]) -> np.ndarray:
+        totals = views.sum(axis=summed_over)
+        return np.quantile(totals, 0.5, axis=0, weights=weights, method="inverted_cdf")
+
+    rhythm = np.outer(usual(2) + 1, usual(1) + 1).ravel()
+    return usual((1, 2)) * rhythm / rhythm.sum()
 
 
 def _poisson_median(mean: Column) -> Column:

@@ -13,9 +13,6 @@ from shoptrail.schema import PURCHASE
 
 _HABITS = ("days_away", "days_known", "days_lately", "days_in_season", "events", "purchases")
 
-# A clock stuck in the distant past makes a user look no older than this.
-_OLDEST_DAYS = 365
-
 
 def predict_returning_users(
     events: DataFrame, cutoff: datetime, horizon: timedelta = 2 * WEEK
@@ -38,7 +35,7 @@ def _users_at(events: DataFrame, moment: datetime, horizon: timedelta) -> DataFr
         events.where(F.col("event_time") < moment + horizon)
         .groupBy("user_id", F.ceil(event_age))
         .agg(
-            F.least(F.min(event_age), F.lit(_OLDEST_DAYS)).alias("age"),
+            F.min(event_age).alias("age"),
             F.count("*").alias("events"),
             F.count_if(is_type(PURCHASE)).alias("purchases"),
         )

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.measures import sums
 from shoptrail.functions.times import HOUR, MINUTE, period_number
-from shoptrail.operators.cleaning import drop_nulls
 from shoptrail.plans.joins import join_lookup
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import CART, LOST_SESSION_IDS, PURCHASE, SESSION_KEY
@@ -23,20 +22,22 @@ def score_robot_sessions(events: DataFrame, threshold: float = 4.0) -> DataFrame
     cannot move. The score is the root mean square of how many standard deviations a session lies
     above the usual in volume, endurance, pace and disinterest in buying.
 
-    Events that have lost both their session id and their user come from many visitors, and are
-    not scored as one.
+    A user's events without a session id are scored together. Those that lack the user too come
+    from many visitors: they are reported with a null score, and are no robot.
     """
-    is_pool = F.col("user_session").isin(*LOST_SESSION_IDS) & F.isnull("user_id")
-    sessions = materialize(_activity(drop_nulls(events, "user_session").where(~is_pool)))
+    has_no_id = F.coalesce(F.col("user_session").isin(*LOST_SESSION_IDS), F.lit(True))
+    is_pool = has_no_id & F.isnull("user_id")
+    sessions = materialize(_activity(events))
     signals = _signals()
     quantiles = [F.percentile_approx(signal, [0.5, _UPPER_QUANTILE], 1000) for signal in signals]
-    usual = sessions.agg(*quantiles).first()
+    usual = sessions.where(~is_pool).agg(*quantiles).first()
     squares = [
         F.pow(_excess(signal, *(bounds or (0.0, 0.0))), 2)
         for signal, bounds in zip(signals, usual, strict=True)
     ]
-    scored = sessions.withColumn("robot_score", F.sqrt(sum(squares) / len(squares)))
-    return scored.withColumn("is_robot", F.col("robot_score") > threshold)
+    score = F.when(~is_pool, F.sqrt(sum(squares) / len(squares)))
+    scored = sessions.withColumn("robot_score", score)
+    return scored.withColumn("is_robot", ~is_pool & (F.col("robot_score") > threshold))
 
 
 def without_robots(rows: DataFrame, scores: DataFrame) -> DataFrame:
