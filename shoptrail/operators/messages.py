@@ -1,6 +1,7 @@
 """Events as JSON messages, and back. Works on batches and streams alike."""
 
 import operator
+import secrets
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructTy
 from shoptrail.functions.measures import finite
 from shoptrail.functions.times import parse_event_time
 from shoptrail.plans.fence import fence
-from shoptrail.schema import EVENT_COLUMNS, RAW_EVENT_SCHEMA
+from shoptrail.schema import EVENT_COLUMNS, MISSING_MARKER, RAW_EVENT_SCHEMA
 
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -19,6 +20,9 @@ _WRITE_OPTIONS = {
 }
 _READ_OPTIONS = {"allowSingleQuotes": "false"}
 
+# A name that no payload can know.
+_SEAL = f"s{secrets.token_hex(8)}"
+
 
 def json_encode(events: DataFrame) -> DataFrame:
     """One ``msg_value`` per raw or stored event: a UTF-8 JSON object with all nine members.
@@ -36,7 +40,7 @@ def json_decode(messages: DataFrame) -> DataFrame:
     A member of the wrong type becomes null and leaves the others intact.
     """
     event = F.col("event")
-    price = _unless_quoted(event["price"], F.col("msg_value").cast("string"))
+    price = _as_stated(event["price"], F.col("msg_value").cast("string"))
     parsed = _with_parsed_payload(messages, "event", RAW_EVENT_SCHEMA)
     return parsed.withColumn("event", event.withField("price", price))
 
@@ -47,6 +51,13 @@ def with_member_names(messages: DataFrame) -> DataFrame:
     return parsed.withColumn("members", F.array_distinct(F.map_keys("members")))
 
 
+def member_text(*path: str) -> Column:
+    """The text of a member of ``msg_value`` that may lie in nested objects, or else null."""
+    schema = reduce(lambda inner, name: StructType().add(name, inner), reversed(path), StringType())
+    parsed = F.from_json(F.col("msg_value").cast("string"), schema, _READ_OPTIONS)
+    return F.when(may_mention(path[0]), reduce(operator.getitem, path, parsed))
+
+
 def may_mention(*words: str) -> Column:
     """Whether one of the words could be a text in ``msg_value``, judged without parsing it.
 
@@ -63,22 +74,24 @@ def _with_parsed_payload(messages: DataFrame, name: str, value_type: DataType) -
     """Add the JSON value in ``msg_value``; null unless there is exactly one, of that type.
 
     By itself ``from_json`` ignores whatever follows the first value, and gives the same row for
-    ``{}`` as for nonsense. So the payload is parsed as a list inside an envelope, whose last member
-    is only reached if the list is well formed.
+    ``{}`` as for nonsense. So the payload is parsed as the first element of a list that ends with
+    a seal. A payload that closes or reopens the list, or leaves a bracket open, cannot put the seal
+    second.
     """
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
-    schema = StructType().add("values", ArrayType(value_type)).add("complete", "boolean")
+    opening, closing = f'{{"{_SEAL}":[', f',{{"brand":"{_SEAL}"}}],"complete":true}}'
+    wrapped = F.concat(F.lit(opening), text, F.lit(closing))
+    schema = StructType().add(_SEAL, ArrayType(value_type)).add("complete", "boolean")
     parsed = fence(messages.withColumn(name, F.from_json(wrapped, schema, _READ_OPTIONS)), name)
-    values, complete = F.col(name)["values"], F.col(name)["complete"]
-    return parsed.withColumn(name, F.when(complete & (F.size(values) == 1), F.get(values, 0)))
+    values, complete = F.col(name)[_SEAL], F.col(name)["complete"]
+    is_sealed = complete & (F.get(values, 1)["brand"] == _SEAL)
+    return parsed.withColumn(name, F.when(is_sealed, F.get(values, 0)))
 
 
-def _unless_quoted(price: Column, payload: Column) -> Column:
-    """Spark reads the texts "NaN" and "Infinity" as numbers; those rare rows get a second look."""
-    as_text = F.from_json(payload, "price string")["price"]
-    was_number = as_text.startswith('"')
-    return F.when(finite(price).isNotNull() | price.isNull() | was_number, price)
+def _as_stated(price: Column, payload: Column) -> Column:
+    """A finite price, or NaN if that was written bare. Spark would read it from a text too."""
+    was_bare = F.from_json(payload, "price string")["price"] == MISSING_MARKER
+    return F.when(F.isnan(price), F.when(was_bare, price)).otherwise(finite(price))
 
 
 def flatten_struct(rows: DataFrame, column: str) -> DataFrame:

@@ -7,7 +7,8 @@ _MISSING_WORDS = "('', 'NA', 'N/A', 'null', 'NULL', 'None', 'NaN', 'nan')"
 _DATE_AND_TIME = r"\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?"
 
 
-def _json_text(name: str) -> str:
+def json_text(name: str) -> str:
+    """Selects a text member of the JSON value ``doc``."""
     return f"""if((doc->'{name}')::VARCHAR = 'NaN', '"NaN"', doc->>'{name}') AS {name}"""
 
 
@@ -19,7 +20,8 @@ def _integer(text: str) -> str:
     return rf"if(regexp_full_match({text}, ' *[+-]?\d+ *'), TRY_CAST({text} AS BIGINT), NULL)"
 
 
-def _cell(name: str) -> str:
+def cell_text(name: str) -> str:
+    """Selects one of the ``cells`` of a line by its ``header``."""
     cell = f"cells[list_position(header, '{name}')]"
     return f"if({cell} IN {_MISSING_WORDS}, NULL, {cell}) AS {name}"
 
@@ -67,10 +69,10 @@ documents AS MATERIALIZED (
 ),
 members AS (
     SELECT msg_partition, msg_offset, msg_time, msg_value, doc IS NOT NULL AS is_object,
-        {_json_text("event_time")}, {_json_text("event_type")}, {_json_id("product_id")},
-        {_json_text("category_id")}, {_json_text("category_code")}, {_json_text("brand")},
-        TRY_CAST((doc->'price')::VARCHAR AS DOUBLE) AS price,
-        {_json_id("user_id")}, {_json_text("user_session")}
+        {json_text("event_time")}, {json_text("event_type")}, {_json_id("product_id")},
+        {json_text("category_id")}, {json_text("category_code")}, {json_text("brand")},
+        nullif(nullif(TRY_CAST((doc->'price')::VARCHAR AS DOUBLE), 'inf'), '-inf') AS price,
+        {_json_id("user_id")}, {json_text("user_session")}
     FROM documents
 ),
 decoded AS (SELECT * REPLACE ({PARSED_TIME} AS event_time) FROM members),
@@ -88,7 +90,7 @@ split_lines AS (
 headers AS (SELECT file_name, cells AS header FROM split_lines WHERE line_no = 1),
 cell_texts AS (
     SELECT file_name, line_no, len(cells) <> len(header) AS is_ragged,
-        {", ".join(map(_cell, COLUMNS.split(", ")))}
+        {", ".join(map(cell_text, COLUMNS.split(", ")))}
     FROM split_lines JOIN headers USING (file_name)
     WHERE line_no > 1 AND line_text <> ''
 ),

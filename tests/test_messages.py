@@ -30,6 +30,8 @@ def test_a_faulty_member_leaves_the_rest_of_the_event_intact(spark):
         ({"price": 12}, {"price": 12.0}),
         ({"price": math.nan}, {"price": math.nan}),
         ({"price": "NaN"}, {"price": None}),
+        ({"price": math.inf}, {"price": None}),
+        ({"price": "Infinity"}, {"price": None}),
         ({"price": "9.5"}, {"price": None}),
         ({"device": {"brand": "other"}}, {}),
     ]
@@ -38,6 +40,12 @@ def test_a_faulty_member_leaves_the_rest_of_the_event_intact(spark):
     assert rows_of(events_from_messages(messages)) == rows_of(expected)
 
 
+def test_only_json_numbers_and_a_bare_nan_are_prices(spark):
+    prices = {b"-INF": None, b"+INF": None, b"-Infinity": None, b"1e2": 100.0, b"-0.5": -0.5}
+    messages = messages_frame(spark, [payload().replace(b"9.5", token) for token in prices])
+    assert rows_of(events_from_messages(messages).select("price")) == [*zip(prices.values())]
+
+
 def test_a_rejected_message_gets_the_first_reason_that_applies(spark):
     reasons = {
         None: "empty",
@@ -51,6 +59,10 @@ def test_a_rejected_message_gets_the_first_reason_that_applies(spark):
         payload() + b", " + payload(): "malformed",
         payload() + b"]}": "malformed",
         payload() + b",": "malformed",
+        payload() + b'],"x":[1': "malformed",
+        payload() + b',{}],"x":[1': "malformed",
+        payload() + b'],"complete":true} junk': "malformed",
+        b'],"values":[' + payload(): "malformed",
         b"[" + payload() + b"]": "malformed",
         payload().replace(b"acme", b"ac\xffme"): "malformed",
         b"{}": "missing_category",
