@@ -24,6 +24,11 @@ def valid_price() -> Column:
     return F.when((price > 0) & (price < float("inf")), price)
 
 
+def price_cents() -> Column:
+    """The valid price, rounded to whole cents."""
+    return F.round(valid_price() * 100).cast("long")
+
+
 def buyer() -> Column:
     """The user of a purchase; null on any other event."""
     return F.when(is_type(PURCHASE), F.col("user_id"))

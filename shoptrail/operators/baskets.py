@@ -61,11 +61,16 @@ def _count_pairs_in_any_baskets(items: DataFrame, large_baskets: DataFrame) -> D
         F.expr("struct(home_b AS home, product_a AS product_id)"),
     )
     answers = large_items.select(basket.alias("home"), "product_id", F.lit(1).alias("at_home"))
+    asking = materialize(
+        _for_both_products(materialize(listed), homes, "home").select(
+            *_PAIR, "baskets", F.inline(F.array(question))
+        )
+    )
+    has_home = F.isnotnull("home")
     return (
-        _for_both_products(materialize(listed), homes, "home")
-        .select(*_PAIR, "baskets", F.inline(F.array(question)))
-        .join(answers, ["home", "product_id"], "left")
+        join_lookup(asking.where(has_home), answers, ["home", "product_id"], "left")
         .select(*_PAIR, (F.col("baskets") + F.zeroifnull("at_home")).alias("baskets"))
+        .union(asking.where(~has_home).select(*_PAIR, "baskets"))
     )
 
 

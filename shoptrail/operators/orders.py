@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import revenue, sum_or_zero, sums
-from shoptrail.functions.times import utc_date
+from shoptrail.functions.measures import price_cents, revenue, sum_or_zero, sums
+from shoptrail.functions.times import utc_date, utc_week
 from shoptrail.operators.cleaning import drop_nulls, filter_event_type
-from shoptrail.schema import PURCHASE
+from shoptrail.plans.joins import join_lookup
+from shoptrail.plans.scratch import materialize
+from shoptrail.schema import LOST_SESSION_IDS, PURCHASE
 
 
 def daily_orders(events: DataFrame) -> DataFrame:
     """Per UTC date: orders, their mean value, and how much of the revenue is repeat business.
 
-    An order is what one user buys in one session on one date; purchases without a session id form
-    one order per user and date. A buyer is new on the date of their first purchase.
+    An order is what one user buys in one session on one date; purchases whose session id is null
+    or lost form one order per user and date. A buyer is new on the date of their first purchase.
+    Purchases without a user or a time belong to no order, and are in none of the figures.
     """
+    session = F.when(~F.col("user_session").isin(*LOST_SESSION_IDS), F.col("user_session"))
     buyer_days = (
         _purchases(events)
-        .groupBy("user_id", "event_date", "user_session")
+        .groupBy("user_id", "event_date", session)
         .agg(F.count("*").alias("units"), revenue())
         .groupBy("user_id", "event_date")
         .agg(F.count("*").alias("orders"), *sums("units", "revenue"))
@@ -67,6 +71,47 @@ def repeat_purchases_by_category(events: DataFrame) -> DataFrame:
     )
 
 
+def revenue_change_breakdown(events: DataFrame) -> DataFrame:
+    """Why each category's revenue in cents differs from that of the week before.
+
+    Products that sold in only one of the two weeks are ``gained`` or ``lost``. For the others,
+    ``volume`` is the change at last week's mean price, rounded down, and ``price`` is the rest.
+    """
+    purchases = drop_nulls(filter_event_type(events, PURCHASE), "event_time")
+    product = ["category_code", "product_id"]
+    sales = materialize(
+        drop_nulls(purchases.withColumn("cents", price_cents()), "cents")
+        .groupBy(*product, utc_week("event_time").alias("week"))
+        .agg(*sums("cents"), F.count("*").alias("units"))
+    )
+    weeks = F.posexplode(F.array("week", F.date_add("week", 7))).alias("weeks_ago", "week_start")
+    compared = (
+        sales.select("*", weeks)
+        .groupBy("week_start", *product)
+        .agg(
+            *(
+                sum_or_zero(F.when(F.col("weeks_ago") == ago, F.col(name))).alias(f"{name}_{when}")
+                for name in ("cents", "units")
+                for ago, when in enumerate(("now", "before"))
+            )
+        )
+    )
+    now, before = F.col("cents_now"), F.col("cents_before")
+    is_new, is_gone = F.col("units_before") == 0, F.col("units_now") == 0
+    scaled = F.expr("cast(cents_before AS decimal(19, 0)) * units_now div nullif(units_before, 0)")
+    at_old_price = F.when(~is_gone, scaled)
+    breakdown = compared.groupBy("week_start", "category_code").agg(
+        F.sum(now).alias("revenue_cents"),
+        F.sum(before).alias("previous_cents"),
+        sum_or_zero(at_old_price - before).alias("volume_cents"),
+        sum_or_zero(now - at_old_price).alias("price_cents"),
+        sum_or_zero(F.when(is_new, now)).alias("gained_cents"),
+        sum_or_zero(F.when(is_gone, before)).alias("lost_cents"),
+    )
+    trading_weeks = sales.selectExpr("week AS week_start").distinct()
+    return join_lookup(breakdown, trading_weeks, ["week_start"], "left_semi")
+
+
 def _purchases(events: DataFrame) -> DataFrame:
     purchases = drop_nulls(filter_event_type(events, PURCHASE), "user_id", "event_time")
     return purchases.withColumn("event_date", utc_date("event_time"))

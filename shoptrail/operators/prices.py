@@ -1,15 +1,27 @@
 """The prices of products over time, as seen on their events."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import funnel_counts, is_type, sums, valid_price
-from shoptrail.functions.times import utc_date
-from shoptrail.operators.cleaning import drop_nulls
+from shoptrail.functions.measures import funnel_counts, is_type, valid_price
+from shoptrail.functions.times import WEEK, shifted, utc_date
+from shoptrail.operators.cleaning import drop_nulls, filter_event_type
 from shoptrail.plans.joins import join_lookup
-from shoptrail.plans.ordering import SLICE, OrderedGroups, following, previous
+from shoptrail.plans.ordering import (
+    SLICE,
+    OrderedGroups,
+    following,
+    nulls_last,
+    previous,
+    sum_before,
+)
 from shoptrail.plans.scratch import materialize
-from shoptrail.schema import PURCHASE
+from shoptrail.schema import PURCHASE, VIEW
+
+# A date with less than this share of the mean date's events is put down to wrong clocks.
+_STRAY_DATE_SHARE = 0.1
 
 
 def price_history(events: DataFrame) -> DataFrame:
@@ -67,34 +79,58 @@ def price_outliers(events: DataFrame, factor: float = 10.0) -> DataFrame:
     )
 
 
-def price_change_effect(events: DataFrame, days: int = 7) -> DataFrame:
-    """Each change of a product's daily price, with its views and purchases around the change.
+def price_change_effect(
+    events: DataFrame, span: timedelta = WEEK, outlier_factor: float = 10.0
+) -> DataFrame:
+    """Each change in :func:`price_history`, with the product's views and purchases around it.
 
-    The daily price is the valid price on most of the date's events, the lowest among equals, so
-    a stray wrong price on a busy product is no change. The counts cover the ``days`` calendar
-    dates before the change and as many from it on.
+    The counts cover the ``span`` before the ``change_time`` and the ``span`` from it on. A change
+    by ``outlier_factor`` or more, as to and from a stray wrong price, ``is_outlier``. One whose
+    spans reach beyond the period that the events cover ``is_partial``.
     """
-    sightings = (
-        drop_nulls(events, "product_id", "event_time")
-        .groupBy("product_id", utc_date("event_time").alias("day"), valid_price().alias("price"))
-        .agg(F.count("*").alias("events"), *funnel_counts())
+    change = ["product_id", "change_time", "old_price", "new_price"]
+    changes = materialize(
+        drop_nulls(price_history(events), "previous_price")
+        .select("product_id", "valid_from", "previous_price", "price")
+        .toDF(*change)
     )
-    rarity = F.when(F.isnotnull("price"), F.struct(-F.col("events"), "price"))
-    daily = sightings.groupBy("product_id", "day").agg(
-        F.min_by("price", rarity).alias("price"), *sums("views", "purchases")
+    actions = drop_nulls(filter_event_type(events, VIEW, PURCHASE), "product_id", "event_time")
+    demand = actions.groupBy("product_id", "event_time").agg(*funnel_counts())
+
+    # The three edges of a change stand among the events, each before those of its own instant.
+    edges = [shifted("change_time", steps * span) for steps in (-1, 0, 1)]
+    marks = changes.select("*", F.posexplode(F.array(*edges)).alias("edge", "event_time"))
+    timeline = materialize(marks.unionByName(demand, allowMissingColumns=True))
+    counted = OrderedGroups.of(timeline, ["product_id"], ["event_time", *nulls_last("edge")]).scan(
+        views_so_far=sum_before("views"), purchases_so_far=sum_before("purchases")
+    )
+
+    def at_edge(count: str, edge: int) -> Column:
+        return F.max(F.when(F.col("edge") == edge, F.col(f"{count}_so_far")))
+
+    counts = [
+        (at_edge(count, edge + 1) - at_edge(count, edge)).alias(f"{count}_{side}")
+        for count in ("views", "purchases")
+        for edge, side in enumerate(("before", "after"))
+    ]
+    first, last = _covered_period(events)
+    return (
+        drop_nulls(counted.rows, "edge")
+        .groupBy(*change)
+        .agg(*counts)
+        .withColumn("is_outlier", F.greatest(*change[2:]) >= outlier_factor * F.least(*change[2:]))
+        .withColumn("is_partial", (edges[0] < first) | (edges[-1] > last))
     )
 
-    by_day = Window.partitionBy("product_id").orderBy(F.unix_date("day"))
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    spans = {"before": by_day.rangeBetween(-days, -1), "after": by_day.rangeBetween(0, days - 1)}
-    return daily.select(
-        "product_id",
-        F.col("day").alias("change_date"),
-        F.last("price", ignorenulls=True).over(earlier).alias("old_price"),
-        F.col("price").alias("new_price"),
-        *(
-            F.zeroifnull(F.sum(count).over(span)).alias(f"{count}_{side}")
-            for count in ("views", "purchases")
-            for side, span in spans.items()
-        ),
-    ).where(F.col("old_price") != F.col("new_price"))
+
+def _covered_period(events: DataFrame) -> list[Column]:
+    """The first and the last event time on any date that is not a stray one."""
+    time = F.unix_micros("event_time")
+    dates = drop_nulls(events, "event_time").groupBy(utc_date("event_time"))
+    bounds = (
+        dates.agg(F.count("*").alias("n"), F.min(time).alias("first"), F.max(time).alias("last"))
+        .withColumn("mean", F.avg("n").over(Window.partitionBy()))
+        .where(F.col("n") >= _STRAY_DATE_SHARE * F.col("mean"))
+        .agg(F.min("first"), F.max("last"))
+    )
+    return [F.timestamp_micros(F.lit(micros).cast("long")) for micros in bounds.first()]

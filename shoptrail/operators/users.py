@@ -1,10 +1,19 @@
 """Users: profiles, retention, activity, buyer scores and the ids that belong together."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.measures import funnel_counts, revenue, sum_or_zero, sums, valid_price
-from shoptrail.functions.times import utc_date, utc_week
+from shoptrail.functions.measures import (
+    funnel_counts,
+    is_type,
+    price_cents,
+    revenue,
+    sum_or_zero,
+    sums,
+)
+from shoptrail.functions.times import DAY, elapsed, utc_date, utc_week
 from shoptrail.graphs.components import connected_components
 from shoptrail.operators.cleaning import drop_nulls, filter_event_type
 from shoptrail.plans.joins import join_lookup
@@ -92,20 +101,42 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     )
 
 
+def time_to_first_purchase(events: DataFrame, observed_until: datetime) -> DataFrame:
+    """The Kaplan-Meier share of users who have bought within each number of whole days.
+
+    A user's wait starts with their first event. Without a purchase it is ``censored`` at the end of
+    the observation, so newcomers count only for the days that they have been seen.
+    """
+    time = F.col("event_time")
+    first_purchase = F.min(F.when(is_type(PURCHASE), time))
+    wait = elapsed(F.min(time), F.coalesce(first_purchase, F.lit(observed_until)), DAY)
+    users = drop_nulls(events, "user_id").where(time < observed_until).groupBy("user_id")
+    lengths = (
+        users.agg(F.floor(wait).cast("int").alias("wait_days"), first_purchase.alias("bought"))
+        .groupBy("wait_days")
+        .agg(F.count("bought").alias("converted"), F.count_if(F.isnull("bought")).alias("censored"))
+    )
+    # There is one row per length of wait, so the calendar bounds these windows.
+    at_risk = F.sum(F.expr("converted + censored")).over(Window.orderBy(F.desc("wait_days")))
+    waiting = F.product(F.expr("1 - converted / at_risk")).over(Window.orderBy("wait_days"))
+    return lengths.withColumn("at_risk", at_risk).select(
+        "wait_days", "at_risk", "converted", "censored", (1 - waiting).alias("bought_share")
+    )
+
+
 def buyer_rfm_scores(events: DataFrame, levels: int = 5) -> DataFrame:
     """Score each buyer from 1 to ``levels`` on recency, frequency and spend, by exact rank.
 
     Equal values score equally. Ranking the distinct values yields the lowest value of each
     score, and those few thresholds are all that is needed to score the buyers.
     """
-    cents = F.round(valid_price() * 100).cast("long")
     buyers = materialize(
         drop_nulls(filter_event_type(events, PURCHASE), "user_id", "event_time")
         .groupBy("user_id")
         .agg(
             F.max("event_time").alias("last_purchase"),
             F.count("*").alias("purchases"),
-            sum_or_zero(cents).alias("spend_cents"),
+            sum_or_zero(price_cents()).alias("spend_cents"),
         )
     )
     measures = {

@@ -106,25 +106,26 @@ def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRICE_CHANGE_EFFECT_SQL = f"""
 WITH {sql.STORED_EVENTS},
-dated AS (
-    SELECT product_id, event_type, event_time::DATE AS day, {sql.VALID_PRICE} AS price
-    FROM ev WHERE product_id IS NOT NULL AND event_time IS NOT NULL
-),
-daily AS (
-    SELECT product_id, day, price FROM dated WHERE price IS NOT NULL GROUP BY product_id, day, price
-    QUALIFY row_number() OVER (PARTITION BY product_id, day ORDER BY -count(*), price) = 1
-),
 changes AS (
-    SELECT product_id, day AS change_date,
-        lag(price) OVER (PARTITION BY product_id ORDER BY day) AS old_price, price AS new_price
-    FROM daily QUALIFY old_price <> new_price
+    SELECT product_id, valid_from AS change_time, previous_price AS old_price, price AS new_price,
+        valid_from - INTERVAL 168 HOUR AS opens, valid_from + INTERVAL 168 HOUR AS closes
+    FROM ({PRICE_HISTORY_SQL}) WHERE previous_price IS NOT NULL
+),
+dates AS (
+    SELECT min(event_time) AS earliest, max(event_time) AS latest
+    FROM ev WHERE event_time IS NOT NULL GROUP BY event_time::DATE
+    QUALIFY count(*) >= 0.1 * avg(count(*)) OVER ()
 )
-SELECT changes.*,
-    count(*) FILTER (event_type = 'view' AND day < change_date) AS views_before,
-    count(*) FILTER (event_type = 'view' AND day >= change_date) AS views_after,
-    count(*) FILTER (event_type = 'purchase' AND day < change_date) AS purchases_before,
-    count(*) FILTER (event_type = 'purchase' AND day >= change_date) AS purchases_after
-FROM changes JOIN dated USING (product_id) WHERE day - change_date BETWEEN -7 AND 6 GROUP BY ALL
+SELECT product_id, change_time, old_price, new_price,
+    count(*) FILTER (event_type = 'view' AND event_time < change_time) AS views_before,
+    count(*) FILTER (event_type = 'view' AND event_time >= change_time) AS views_after,
+    count(*) FILTER (event_type = 'purchase' AND event_time < change_time) AS purchases_before,
+    count(*) FILTER (event_type = 'purchase' AND event_time >= change_time) AS purchases_after,
+    greatest(old_price, new_price) >= 10 * least(old_price, new_price) AS is_outlier,
+    opens < (SELECT min(earliest) FROM dates) OR closes > (SELECT max(latest) FROM dates)
+        AS is_partial
+FROM changes JOIN ev USING (product_id) WHERE opens <= event_time AND event_time < closes
+GROUP BY product_id, change_time, old_price, new_price, opens, closes
 """
 
 

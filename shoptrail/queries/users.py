@@ -1,11 +1,15 @@
 """Reports on users."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import users
 from shoptrail.queries import shared_sql as sql
 from shoptrail.sources.shop_data import ShopData
 
+OBSERVED_UNTIL = datetime(2025, 4, 28, tzinfo=UTC)
+
 _DATED = "FROM ev WHERE user_id IS NOT NULL AND event_time IS NOT NULL"
 
 
@@ -59,6 +63,29 @@ GROUP BY event_date
 """
 
 
+def time_to_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of users who have bought by each day after their first visit."""
+    return users.time_to_first_purchase(ShopData(spark, data_dir).events(), OBSERVED_UNTIL)
+
+
+TIME_TO_FIRST_PURCHASE_SQL = f"""
+WITH {sql.STORED_EVENTS},
+waits AS (
+    SELECT min(event_time) FILTER (event_type = 'purchase') AS bought,
+        (epoch_us(coalesce(bought, '{OBSERVED_UNTIL:%F}')) - epoch_us(min(event_time)))
+            // 86400000000 AS days
+    {_DATED} AND event_time < '{OBSERVED_UNTIL:%F}' GROUP BY user_id
+),
+lengths AS (
+    SELECT days::INT AS wait_days, (SELECT count(*) FROM waits WHERE days >= w.days) AS at_risk,
+        count(bought) AS converted, count(*) - count(bought) AS censored
+    FROM waits w GROUP BY days
+)
+SELECT *, 1 - product(1 - converted / at_risk) OVER (ORDER BY wait_days) AS bought_share
+FROM lengths
+"""
+
+
 def buyer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's quintile in recency, frequency and spend."""
     return users.buyer_rfm_scores(ShopData(spark, data_dir).events())
