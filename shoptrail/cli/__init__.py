@@ -3,6 +3,7 @@
 import sys
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from shoptrail.cli import commands
 from shoptrail.cli.live_tables import LIVE_TABLES
@@ -33,11 +34,18 @@ def _pair(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=UTC)
+
+
 _PAIRS = {"type": _pair, "action": "append", "default": [], "metavar": "KEY=VALUE"}
 
 _ARGUMENTS = {
     "warehouse": {"help": "folder that holds the shop's tables"},
     "exports": {"help": "CSV file, folder or glob pattern"},
+    "cutoff": {"type": _instant, "help": "ISO date or time, in UTC unless it names a zone"},
+    "requests": {"help": "Parquet table with a column user_id"},
     "sql": {"help": "one query over the views events and user_session_summary"},
     "table": {"choices": sorted(LIVE_TABLES), "metavar": "table", "help": "one of %(choices)s"},
     "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "see shoptrail list"},
@@ -76,6 +84,9 @@ def _parser() -> ArgumentParser:
     command(commands.flow, "exports", *result)
     command(commands.catalog, *result)
     command(commands.compact, *result)
+    command(commands.expire, "cutoff")
+    command(commands.erase, "requests")
+    command(commands.superseded)
     command(commands.live, "table", "--every")
     command(commands.show, "table", *result)
     command(commands.query, "name", *result)

@@ -10,21 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import settings
 from shoptrail.cli.live_tables import LIVE_TABLES
+from shoptrail.folders import Folder
 from shoptrail.jobs.analyst import QueryConsole
-from shoptrail.jobs.backfill import backfill_exports, merge_exports
+from shoptrail.jobs.backfill import ChangedExportError, backfill_exports, merge_exports
 from shoptrail.jobs.catalog import catalog_table, update_catalog
-from shoptrail.jobs.compaction import compact_events, daily_event_table, describe_days
+from shoptrail.jobs.compaction import describe_days
 from shoptrail.jobs.end_to_end import exports_to_dashboard
 from shoptrail.jobs.publishing import publish_events
+from shoptrail.jobs.refresh import refresh_dashboard, refresh_from_database
+from shoptrail.jobs.retention import erase_users, expire_events
 from shoptrail.jobs.summary import rebuild_summary, rebuild_summary_in_database
-from shoptrail.operators import dashboard as panels
 from shoptrail.operators.quality import audit_ingest, validate_csv_files
 from shoptrail.operators.sessions import latest_sessions
 from shoptrail.queries import named_queries
 from shoptrail.schema import EVENT_COLUMNS, EVENTS_TABLE, SUMMARY_TABLE, TRACED_EVENT_SCHEMA
-from shoptrail.sources.csv_exports import csv_scan, read_lines
-from shoptrail.sources.database import Database, configured_database
+from shoptrail.sources.csv_exports import csv_scan, read_lines, stream_lines
+from shoptrail.sources.database import Database, MissingTableError, configured_database
 from shoptrail.sources.tables import AppendTable, VersionedTable
+from shoptrail.sources.versions import Versions
 from shoptrail.sources.warehouse import Warehouse
 from shoptrail.streaming.ingest import (
     ingest_events,
@@ -34,6 +37,9 @@ from shoptrail.streaming.ingest import (
 )
 from shoptrail.streaming.runner import StreamRunner
 
+_CATALOG_TABLE = "product_catalog"
+_VERSIONED_TABLES = (SUMMARY_TABLE, _CATALOG_TABLE, *LIVE_TABLES)
+
 
 class CommandError(Exception):
     """A failure that the user can put right, and that needs no stack trace."""
@@ -80,17 +86,20 @@ def audit(shop: Warehouse, options: Namespace) -> None:
 
 def backfill(shop: Warehouse, options: Namespace) -> None:
     """Load CSV exports straight into the event table. Running it again adds nothing."""
-    lines = read_lines(shop.spark, options.exports)
+    lines = stream_lines(shop.spark, options.exports)
     if options.merge:
         _deliver(merge_exports(lines, shop.event_table()).orderBy("event_date"), options)
-    else:
+        return
+    try:
         backfill_exports(lines, shop.event_table())
+    except ChangedExportError as error:
+        raise CommandError(f"{error} Use --merge to add only its new rows.") from error
 
 
 def summarize(shop: Warehouse, options: Namespace) -> None:
     """Rebuild the session summary from the event table."""
     if options.database:
-        database = _database(shop)
+        database = _database(shop, EVENTS_TABLE)
         written = rebuild_summary_in_database(database)
         summary = database.read(SUMMARY_TABLE, "session_start")
     else:
@@ -101,25 +110,30 @@ def summarize(shop: Warehouse, options: Namespace) -> None:
 
 
 def dashboard(shop: Warehouse, options: Namespace) -> None:
-    """Report every figure of the dashboard, from the event table and the stored summary."""
-    views = _views(shop, options, shop.spark)
-    figures = panels.dashboard(views[EVENTS_TABLE], views[SUMMARY_TABLE])
-    _deliver(figures.orderBy("panel", "place"), options)
+    """Report every figure of the dashboard, from the event table and the newest summary."""
+    if options.database:
+        figures = refresh_from_database(_database(shop, EVENTS_TABLE, SUMMARY_TABLE))
+        _deliver(figures.orderBy("panel", "place"), options)
+        return
+    events, summary = _written(shop.event_table()), shop.summary()
+    _deliver(refresh_dashboard(events, summary).orderBy("panel", "place"), options)
+    if summary is None:
+        raise CommandError(f"There is no {SUMMARY_TABLE} yet. Run summarize or live sessions.")
 
 
 def ask(shop: Warehouse, options: Namespace) -> None:
     """Answer one read-only SQL query."""
     console = QueryConsole(shop.spark, partial(_views, shop, options))
-    answer = console.answer(options.sql, {name: _value(text) for name, text in options.arg})
+    args = {name: _value(text) for name, text in options.arg}
+    answer = console.answer(options.sql, args, run=partial(_deliver, options=options))
     if answer.rows is None:
         raise CommandError(answer.reason)
-    _deliver(answer.rows, options)
 
 
 def flow(shop: Warehouse, options: Namespace) -> None:
     """Run publish, ingest, summarize and dashboard in turn, on new CSV exports."""
     figures = exports_to_dashboard(
-        read_lines(shop.spark, options.exports),
+        stream_lines(shop.spark, options.exports),
         shop.topic(),
         shop.event_table(),
         shop.summary_table(),
@@ -130,16 +144,37 @@ def flow(shop: Warehouse, options: Namespace) -> None:
 
 def catalog(shop: Warehouse, options: Namespace) -> None:
     """Bring product_catalog up to date with the event table."""
-    table = catalog_table(shop.spark, shop.locate("product_catalog"))
+    table = catalog_table(shop.spark, shop.locate(_CATALOG_TABLE))
     update_catalog(_written(shop.event_table()).read(), table)
     _deliver(table.read(), options)
 
 
 def compact(shop: Warehouse, options: Namespace) -> None:
-    """Rewrite the event table as events_by_day, with a few files per day."""
-    table = daily_event_table(shop.spark, shop.locate("events_by_day"))
-    compact_events(_written(shop.event_table()).read(), table)
-    _deliver(describe_days(table).orderBy("event_date"), options)
+    """Move the event table's small loads into a few files per day, which all reports then read."""
+    events = _written(shop.event_table())
+    events.compact()
+    _deliver(describe_days(events).orderBy("event_date"), options)
+
+
+def expire(shop: Warehouse, options: Namespace) -> None:
+    """Delete the events from before a time, but keep them in the dashboard's counts."""
+    _list_superseded(expire_events(_written(shop.event_table()), options.cutoff))
+
+
+def erase(shop: Warehouse, options: Namespace) -> None:
+    """Erase users from the event table and the rebuilt summary."""
+    requests = shop.spark.read.parquet(options.requests)
+    erasure = erase_users(requests, _written(shop.event_table()), shop.summary_table())
+    _list_superseded(erasure.leftovers)
+    if erasure.leftovers:
+        raise CommandError("The erasure is complete only once the listed folders are removed.")
+
+
+def superseded(shop: Warehouse, options: Namespace) -> None:
+    """List the folders that no new reader needs, so that they can be removed."""
+    tables = [Versions(Folder(shop.spark, shop.locate(name))) for name in _VERSIONED_TABLES]
+    _list_superseded(_written(shop.event_table()).retire())
+    _list_superseded([folder for versions in tables for folder in versions.superseded()])
 
 
 def live(shop: Warehouse, options: Namespace) -> None:
@@ -169,6 +204,11 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
         result.show(options.rows, truncate=False)
 
 
+def _list_superseded(folders: list[Folder]) -> None:
+    for folder in folders:
+        print(folder.path)
+
+
 def _written[Table: AppendTable | VersionedTable](table: Table) -> Table:
     """The table, if it exists. Otherwise a mistyped warehouse would pass for an empty one."""
     if not table.exists():
@@ -180,17 +220,21 @@ def _views(shop: Warehouse, options: Namespace, session: SparkSession) -> dict[s
     if not options.database:
         _written(shop.event_table())
         return replace(shop, spark=session).views()
-    database = replace(_database(shop), spark=session)
+    database = replace(_database(shop, EVENTS_TABLE, SUMMARY_TABLE), spark=session)
     return {
         EVENTS_TABLE: database.read(EVENTS_TABLE, "event_time").select(*EVENT_COLUMNS),
         SUMMARY_TABLE: database.read(SUMMARY_TABLE, "session_start"),
     }
 
 
-def _database(shop: Warehouse) -> Database:
+def _database(shop: Warehouse, *needed_tables: str) -> Database:
     database = configured_database(shop.spark)
     if database is None:
         raise CommandError(f"--database needs the setting {settings.JDBC_PREFIX}url.")
+    try:
+        database.require(*needed_tables)
+    except MissingTableError as error:
+        raise CommandError(str(error)) from error
     return database
 
 

@@ -7,17 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shoptrail.jobs.retention import expired_totals
 from shoptrail.operators.cleaning import events_from_messages, events_of_types
-from shoptrail.operators.dashboard import Ranking, brand_ranking, event_panels, product_ranking
-from shoptrail.schema import CART, PURCHASE, TRACED_EVENT_SCHEMA
-from shoptrail.sources.tables import (
-    AppendTable,
-    KeyedTable,
-    VersionedTable,
-    event_table,
-    summary_table,
+from shoptrail.operators.dashboard import (
+    Ranking,
+    brand_ranking,
+    event_panels,
+    event_tallies,
+    product_ranking,
 )
-from shoptrail.sources.warehouse import Warehouse
+from shoptrail.operators.sessions import summary_of_totals
+from shoptrail.schema import CART, PURCHASE, TRACED_EVENT_SCHEMA
+from shoptrail.sources.event_table import EventTable
+from shoptrail.sources.tables import AppendTable, KeyedTable, VersionedTable, session_totals_table
+from shoptrail.sources.warehouse import LIVE_SESSIONS, Warehouse
 from shoptrail.streaming import ingest, metrics, reminders, sessions
 from shoptrail.streaming.runner import StreamRunner
 
@@ -50,10 +53,22 @@ def _leaders(ranking: Ranking) -> LiveTable[VersionedTable]:
     return LiveTable(partial(metrics.leader_table, ranking=ranking), keep, ranking.labelled)
 
 
-def _keep_kpis(shop: Warehouse, table: VersionedTable, runner: StreamRunner) -> StreamingQuery:
-    # Stored events that came from the topic are counted by the stream, not as history.
+def _history_and_news(shop: Warehouse, runner: StreamRunner) -> tuple[DataFrame, DataFrame]:
+    """All stored events, and the stream of those that are not among them."""
     stored = shop.event_table().with_schema(TRACED_EVENT_SCHEMA).read()
-    return metrics.keep_event_kpis(_events(shop), stored.where("msg_offset IS NULL"), table, runner)
+    news = ingest.messages_after(shop.topic().stream(), stored, runner)
+    return stored, events_from_messages(news)
+
+
+def _keep_kpis(shop: Warehouse, table: VersionedTable, runner: StreamRunner) -> StreamingQuery:
+    stored, news = _history_and_news(shop, runner)
+    history = event_tallies(stored).unionByName(expired_totals(shop.event_table()))
+    return metrics.keep_event_kpis(news, history, table, runner)
+
+
+def _keep_sessions(shop: Warehouse, table: KeyedTable, runner: StreamRunner) -> StreamingQuery:
+    stored, news = _history_and_news(shop, runner)
+    return sessions.keep_session_summary(news, table, runner, history=stored)
 
 
 def _keep_hourly_counts(shop: Warehouse, table: KeyedTable, runner: StreamRunner) -> StreamingQuery:
@@ -83,11 +98,11 @@ LIVE_TABLES: dict[str, LiveTable] = {
         metrics.category_sales_table, _from_events(metrics.keep_category_sales, PURCHASE)
     ),
     "daily_visitors": LiveTable(metrics.visitor_table, _from_events(metrics.keep_daily_visitors)),
-    "sessions": LiveTable(summary_table, _from_events(sessions.keep_session_summary)),
+    LIVE_SESSIONS: LiveTable(session_totals_table, _keep_sessions, summary_of_totals),
     "user_visits": LiveTable(sessions.visit_table, _from_events(sessions.keep_user_visits)),
     "cart_reminders": LiveTable(
         reminders.reminder_table, _from_events(reminders.keep_cart_reminders, CART, PURCHASE)
     ),
-    "unique_events": LiveTable(event_table, _keep_unique_events),
+    "unique_events": LiveTable(EventTable, _keep_unique_events),
     "repaired_events": LiveTable(ingest.repaired_table, _keep_repairs),
 }

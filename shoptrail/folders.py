@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import uuid
+from collections.abc import Iterator
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
@@ -19,6 +21,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     def uri(self) -> str:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._system.makeQualified(self._location).toUri().toASCIIString()
@@ -38,6 +45,19 @@ class Folder:
         """Bytes in all files below the folder."""
         return self._system.getContentSummary(self._location).getLength()
 
+    def modified(self) -> int:
+        """When it was last changed, in milliseconds since the epoch."""
+        return self._system.getFileStatus(self._location).getModificationTime()
+
+    def lines(self) -> Iterator[str]:
+        """The lines of the text file at this path, unpacked and read only as far as needed."""
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self.spark._jsc.hadoopConfiguration()).getCodec(self._location)
+        stream = self._system.open(self._location)
+        raw = _JavaStream(stream if codec is None else codec.createInputStream(stream))
+        with io.TextIOWrapper(io.BufferedReader(raw), "utf-8-sig", "replace") as text:
+            yield from (line.removesuffix("\n") for line in text)
+
     def create(self) -> None:
         """Create the folder and its parents."""
         self._system.mkdirs(self._location)
@@ -72,3 +92,20 @@ class OwnFolder(Folder):
     def remove_at_exit(self) -> None:
         """Remove the folder when the application ends."""
         self._system.deleteOnExit(self._location)
+
+
+class _JavaStream(io.RawIOBase):
+    def __init__(self, stream: JavaObject) -> None:
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = self._stream.readNBytes(len(buffer))
+        buffer[: len(data)] = data
+        return len(data)
+
+    def close(self) -> None:
+        self._stream.close()
+        super().close()

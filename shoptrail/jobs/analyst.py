@@ -8,9 +8,8 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import ParseException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
-
-from shoptrail.plans.scratch import checkpoint
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 _RESTRICTIONS = {"spark.sql.runSQLOnFiles": "false", "spark.sql.variable.substitute": "false"}
 
@@ -35,6 +34,15 @@ class Answer:
     reason: str | None = None
 
 
+def run_to_end(rows: DataFrame) -> int:
+    """Compute every value of every row without storing any, and return the number of rows."""
+    observation = Observation()
+    unique = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
+    counted = unique.observe(observation, F.count("*").alias("rows"))
+    counted.write.save(format="noop", mode="append")
+    return observation.get["rows"]
+
+
 class QueryConsole:
     """Runs single read-only queries over a fixed set of views.
 
@@ -67,11 +75,16 @@ class QueryConsole:
         _check_plan(rows)
         return rows
 
-    def answer(self, sql: str | None, args: Mapping[str, Any] | None = None) -> Answer:
-        """Run a query to its end and keep the result. Any failure comes back as text."""
+    def answer(
+        self,
+        sql: str | None,
+        args: Mapping[str, Any] | None = None,
+        run: Callable[[DataFrame], int | None] = run_to_end,
+    ) -> Answer:
+        """Give a query's lazy result to ``run``. Any failure on the way comes back as text."""
         try:
-            rows = checkpoint(self.query(sql, args))
-            return Answer(rows, rows.count())
+            rows = self.query(sql, args)
+            return Answer(rows, run(rows))
         except (RefusedStatementError, PySparkException, Py4JJavaError) as error:
             return Answer(reason=_summarise(error))
 

@@ -1,5 +1,11 @@
-"""Loading CSV exports into the event table without going through the topic."""
+"""Loading CSV exports into the event table without going through the topic.
 
+A ledger beside the events records the name, length and content of every file that was loaded or
+merged. Its entries are written first and count only once their load is stored, so an interrupted
+run can simply be repeated.
+"""
+
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,28 +16,40 @@ from shoptrail.functions.times import utc_date
 from shoptrail.operators.cleaning import events_from_csv
 from shoptrail.plans.copies import repeat_rows
 from shoptrail.plans.joins import join_lookup
-from shoptrail.plans.pruning import on_days_of
+from shoptrail.plans.pruning import on_dates_of
 from shoptrail.plans.scratch import materialize
 from shoptrail.schema import EVENT_COLUMNS
-from shoptrail.sources.tables import AppendTable
+from shoptrail.sources.csv_exports import fingerprints
+from shoptrail.sources.event_table import EventTable
+
+_CONTENT = ["line_count", "content_hash"]
+_LEDGER = "file_name string, line_count long, content_hash string, load string"
+_BASE_NAME = "substring_index(file_name, '/', -1) AS base_name"
+
+
+class ChangedExportError(ValueError):
+    """A file has the name of one that was loaded, but other lines."""
 
 
-def backfill_exports(lines: DataFrame, events: AppendTable) -> None:
+def backfill_exports(lines: DataFrame, events: EventTable) -> None:
     """Load the export files that the table does not hold yet, cleaned like the stream.
 
-    Every row is stored with its file's name, so the record of what has been loaded is committed
-    together with the rows. An export is taken not to change once it has been written.
+    A file is known by its content, wherever it lies now. If one has changed since it was loaded,
+    nothing is written; :func:`merge_exports` adds just its new rows.
     """
-    is_first_load = not events.exists()
-    if not is_first_load:
-        loaded = events.with_schema("file_name string").read().distinct()
-        lines = join_lookup(lines, loaded, ["file_name"], "left_anti")
-    fresh = events_from_csv(lines, keep=["file_name"])
-    if is_first_load or not fresh.isEmpty():
-        events.append(fresh)
+    loaded, offered = _loaded_files(events), materialize(fingerprints(lines))
+    if events.exists():
+        offered = materialize(offered.join(loaded, _CONTENT, "left_anti"))
+        named = offered.selectExpr("file_name", _BASE_NAME)
+        if changed := named.join(loaded.selectExpr(_BASE_NAME), "base_name", "left_semi").first():
+            raise ChangedExportError(f"{changed.file_name} differs from the file loaded before.")
+        if offered.isEmpty():
+            return
+        lines = join_lookup(lines, offered, ["file_name"], "left_semi")
+    _load(events_from_csv(lines), offered, events)
 
 
-def merge_exports(lines: DataFrame, events: AppendTable) -> DataFrame:
+def merge_exports(lines: DataFrame, events: EventTable) -> DataFrame:
     """Add what the table lacks of exports that overlap it, and report the rows per date.
 
     Events have no id and repeats can be real, so a row is added as often as it is offered more
@@ -39,15 +57,29 @@ def merge_exports(lines: DataFrame, events: AppendTable) -> DataFrame:
     """
     offered = materialize(events_from_csv(lines))
     stored = events.read()
-    overlap = stored.where(on_days_of(offered, "event_time"))
+    overlap = events.read_dated().where(on_dates_of(offered, "event_time", "event_date"))
     # An export cannot state a price that is not finite, so a stored one matches a missing one.
     added = _surplus(offered, overlap.withColumn("price", finite(F.col("price"))))
-    events.append(added)
+    _load(added, fingerprints(lines), events)
     return _rows_per_date(
         stored_rows=stored, offered_rows=offered, added_rows=added, final_rows=events.read()
     )
 
 
+def _loaded_files(events: EventTable) -> DataFrame:
+    ledger = events.side_table("exports", _LEDGER)
+    if ledger.exists() and not events.has_write(last := ledger.last_write_name()):
+        return ledger.read().where(F.col("load") != last)
+    return ledger.read()
+
+
+def _load(rows: DataFrame, files: DataFrame, events: EventTable) -> None:
+    name = f"exports-{uuid.uuid4().hex}"
+    entries = _loaded_files(events).unionByName(files.withColumn("load", F.lit(name)))
+    events.side_table("exports", _LEDGER).replace(entries, name)
+    events.append(rows, name)
+
+
 def _surplus(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """``offered.exceptAll(stored)``, but without making all copies of a row in one task."""
     balance = materialize(

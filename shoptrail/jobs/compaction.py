@@ -1,52 +1,21 @@
-"""Rewriting the event table, which grows by many small loads, into a few files per day."""
+"""What compaction has made of the event table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
-from shoptrail.functions.times import utc_date
 from shoptrail.plans.joins import join_null_safe
-from shoptrail.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from shoptrail.sources.tables import VersionedTable
+from shoptrail.sources.event_table import EventTable
 
-_SCHEMA = StructType([*EVENT_SCHEMA, StructField("event_date", DateType())])
 
-
-def daily_event_table(spark: SparkSession, path: str) -> VersionedTable:
-    """Events partitioned by their UTC ``event_date``; a filter on it skips the other days."""
-    return VersionedTable(spark, path, _SCHEMA)
-
-
-def compact_events(events: DataFrame, target: VersionedTable) -> None:
-    """Replace ``target`` by ``events``, but only if as many rows were written as were read.
-
-    Rebalancing splits a busy day among tasks and merges quiet ones, aiming at files of
-    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``. Each file is sorted by time.
-    """
-    arranged = (
-        events.select(*EVENT_COLUMNS, utc_date("event_time").alias("event_date"))
-        .hint("rebalance", "event_date")
-        .sortWithinPartitions("event_date", "event_time")
-    )
-
-    def write_and_verify(path: str) -> None:
-        arranged.write.partitionBy("event_date").parquet(path)
-        read, written = events.count(), target.spark.read.schema(_SCHEMA).parquet(path).count()
-        if written != read:
-            raise RuntimeError(f"Compaction read {read} events but wrote {written}.")
-
-    target.replace_with(write_and_verify)
-
-
-def describe_days(table: VersionedTable) -> DataFrame:
-    """Per date of a compacted table: its events, sessions, first and last time, and files."""
-    events = table.read()
+def describe_days(table: EventTable) -> DataFrame:
+    """Per UTC date: its events, sessions, first and last time, and the files that hold it."""
+    events = table.read_dated()
     days = events.groupBy("event_date").agg(
         F.count("*").alias("event_count"),
         F.count_distinct("user_session").alias("sessions"),
         F.min("event_time").alias("first_time"),
         F.max("event_time").alias("last_time"),
     )
-    file_count = F.count_distinct("_metadata.file_name").alias("file_count")
-    files = events.groupBy("event_date").agg(file_count)
+    located = events.select("event_date", F.input_file_name().alias("file"))
+    files = located.groupBy("event_date").agg(F.count_distinct("file").alias("file_count"))
     return join_null_safe(days, files, ["event_date"], "inner")

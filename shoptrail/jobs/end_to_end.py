@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame
 
 from shoptrail.jobs.publishing import publish_exports
-from shoptrail.jobs.summary import rebuild_summary
-from shoptrail.operators.dashboard import dashboard
-from shoptrail.sources.tables import AppendTable, KeyedTable
+from shoptrail.jobs.refresh import refresh_dashboard
+from shoptrail.operators.sessions import session_summary
+from shoptrail.sources.event_table import EventTable
+from shoptrail.sources.tables import KeyedTable
 from shoptrail.sources.topics import Topic
 from shoptrail.streaming.ingest import ingest_events
 from shoptrail.streaming.runner import StreamRunner
 
 
 def exports_to_dashboard(
-    lines: DataFrame, topic: Topic, events: AppendTable, summary: KeyedTable, checkpoint: str
+    lines: DataFrame, topic: Topic, events: EventTable, summary: KeyedTable, checkpoint: str
 ) -> DataFrame:
     """Publish the exports, ingest what is new on the topic, rebuild the summary and report.
 
@@ -20,6 +21,5 @@ def exports_to_dashboard(
     """
     publish_exports(lines, topic)
     ingest_events(topic.stream(), events, StreamRunner(checkpoint)).awaitTermination()
-    stored = events.read()
-    rebuild_summary(stored, summary)
-    return dashboard(stored, summary.read())
+    summary.replace(session_summary(events.read()))
+    return refresh_dashboard(events, summary.read())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.buckets import DURATION_EDGES, bucket_order, duration_bucket
 from shoptrail.functions.measures import FUNNEL_STEPS, funnel_counts, is_type, sum_or_zero
 from shoptrail.functions.text import brand_label, product_label
-from shoptrail.functions.times import utc_date
+from shoptrail.functions.times import duration_minutes, utc_date
 from shoptrail.operators.cleaning import filter_event_type
 from shoptrail.plans.fence import fence
 from shoptrail.plans.ranking import top
@@ -108,6 +108,27 @@ def session_kpis(summary: DataFrame) -> DataFrame:
     return summary.agg(avg_session_duration(), session_count(), conversion_rate())
 
 
+def session_kpis_of_totals(totals: DataFrame) -> DataFrame:
+    """The same row from ``session_totals``, by adding up per session instead of joining."""
+    sessions = totals.groupBy("user_session").agg(
+        F.count("*").alias("sessions"),
+        F.when(F.bool_or("has_purchase_event"), F.count("*")).alias("buying_sessions"),
+        F.count("session_start").alias("timed_sessions"),
+        F.sum(duration_minutes("session_start", "session_end")).alias("minutes"),
+    )
+    return combined_session_kpis(sessions)
+
+
+def combined_session_kpis(parts: DataFrame) -> DataFrame:
+    """The measures, from ``sessions``, ``buying_sessions``, ``timed_sessions`` and ``minutes``."""
+    rate = F.try_divide(100 * F.sum("buying_sessions"), F.sum("sessions"))
+    return parts.agg(
+        F.try_divide(F.sum("minutes"), F.sum("timed_sessions")).alias("avg_duration_minutes"),
+        sum_or_zero("sessions").alias("total_sessions"),
+        F.zeroifnull(rate).alias("conversion_rate"),
+    )
+
+
 def daily_session_kpis(summary: DataFrame) -> DataFrame:
     """The three session measures per UTC date of the start; sessions without one share a row."""
     days = summary.groupBy(utc_date("session_start").alias("start_date"))
@@ -136,21 +157,26 @@ def event_tallies(events: DataFrame) -> DataFrame:
     return groups.agg(F.count("*").alias("event_count"))
 
 
-def event_panels(tallies: DataFrame) -> DataFrame:
-    """The event counts and both rankings, as rows of the dashboard."""
-    tallies = fence(tallies)
+def event_kpis_of_tallies(tallies: DataFrame) -> DataFrame:
+    """The row of :func:`event_kpis`, from tallies."""
     totals = [
         sum_or_zero(F.when(is_type(event_type), F.col("event_count"))).alias(name)
         for name, event_type in FUNNEL_STEPS.items()
     ]
+    return tallies.agg(*totals)
+
+
+def event_panels(tallies: DataFrame) -> DataFrame:
+    """The event counts and both rankings, as rows of the dashboard."""
+    tallies = fence(tallies)
 
     def ranked(ranking: Ranking) -> DataFrame:
         groups = filter_event_type(tallies, ranking.event_type).groupBy(*ranking.keys)
         counts = groups.agg(F.sum("event_count").alias(ranking.count_column))
         return ranking.labelled(ranking.leaders(counts, RANKING_LENGTH))
 
-    return _as_figures(
-        events=_one_row_per_column(tallies.agg(*totals)),
+    return as_figures(
+        events=one_row_per_column(event_kpis_of_tallies(tallies)),
         brands=ranked(brand_ranking()),
         products=ranked(product_ranking()),
     )
@@ -158,8 +184,8 @@ def event_panels(tallies: DataFrame) -> DataFrame:
 
 def session_panels(summary: DataFrame) -> DataFrame:
     """The session measures and the duration histogram, as rows of the dashboard."""
-    return _as_figures(
-        sessions=_one_row_per_column(session_kpis(summary)), durations=duration_histogram(summary)
+    return as_figures(
+        sessions=one_row_per_column(session_kpis(summary)), durations=duration_histogram(summary)
     )
 
 
@@ -171,7 +197,8 @@ def dashboard(events: DataFrame, summary: DataFrame) -> DataFrame:
     return event_panels(event_tallies(events)).unionByName(session_panels(summary))
 
 
-def _as_figures(**panels: DataFrame) -> DataFrame:
+def as_figures(**panels: DataFrame) -> DataFrame:
+    """Named panels of a place, a label and a number each, as rows of the dashboard."""
     figures = [
         rows.toDF("place", "label", "figure").select(
             F.lit(name).alias("panel"), "place", "label", F.col("figure").cast("double")
@@ -181,7 +208,8 @@ def _as_figures(**panels: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, figures)
 
 
-def _one_row_per_column(kpis: DataFrame) -> DataFrame:
+def one_row_per_column(kpis: DataFrame) -> DataFrame:
+    """A panel from a single row, in which each column's name is its label."""
     figures = [
         F.struct(F.lit(place), F.lit(name), F.col(name).cast("double").alias("figure"))
         for place, name in enumerate(kpis.columns, start=1)

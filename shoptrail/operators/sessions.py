@@ -39,9 +39,19 @@ def session_join(bounds: DataFrame, activity: DataFrame) -> DataFrame:
 
 def session_summary(events: DataFrame) -> DataFrame:
     """The session summary, from one scan of the events. Only aggregated rows are shuffled."""
-    measures = {"total_events": F.sum, **_FLAGS}
-    rows = widen_to_group(_per_user(events), "user_session", "user_id", measures)
-    return _with_duration(rows).select(*SUMMARY_COLUMNS)
+    return _widened(session_totals(events))
+
+
+def session_totals(events: DataFrame) -> DataFrame:
+    """Per session and user, of a batch or a stream: bounds, and that user's own count and flags."""
+    return drop_nulls(events, "user_session").groupBy(*SESSION_KEY).agg(*_bounds(), *_activity())
+
+
+def summary_of_totals(totals: DataFrame) -> DataFrame:
+    """The session summary, from the :func:`session_totals` of any number of parts of the events."""
+    merges = {"session_start": F.min, "session_end": F.max, "total_events": F.sum, **_FLAGS}
+    merged = (merge(name).alias(name) for name, merge in merges.items())
+    return _widened(totals.groupBy(*SESSION_KEY).agg(*merged))
 
 
 def summary_changes(
@@ -52,7 +62,7 @@ def summary_changes(
     They are all rows of every touched session, as a full rebuild would give them, each with its
     ``merge_action``. ``stored_rows_of`` fetches the summary so far for a table of session ids.
     """
-    added = materialize(_per_user(new_events).withColumnRenamed("total_events", "added_events"))
+    added = materialize(session_totals(new_events)).withColumnRenamed("total_events", "new_events")
     stored = stored_rows_of(added.select("user_session"))
     per_user = (
         stored.unionByName(added, allowMissingColumns=True)
@@ -61,15 +71,15 @@ def summary_changes(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             sum_or_zero("total_events").alias("stored_events"),
-            sum_or_zero("added_events").alias("added_events"),
+            sum_or_zero("new_events").alias("new_events"),
             *(aggregate(name).alias(name) for name, aggregate in _FLAGS.items()),
             (F.count("total_events") > 0).alias("was_stored"),
         )
     )
     # Every stored row of a session holds the same, whole count; the added counts are per user.
-    measures = {"stored_events": F.max, "added_events": F.sum, **_FLAGS}
+    measures = {"stored_events": F.max, "new_events": F.sum, **_FLAGS}
     rows = widen_to_group(per_user, "user_session", "user_id", measures).withColumn(
-        "total_events", F.col("stored_events") + F.col("added_events")
+        "total_events", F.col("stored_events") + F.col("new_events")
     )
     action = F.when(F.col("was_stored"), "updated").otherwise("inserted")
     return _with_duration(rows).select(*SUMMARY_COLUMNS, action.alias("merge_action"))
@@ -97,13 +107,21 @@ def latest_sessions(summary: DataFrame, n: int = 5) -> DataFrame:
     return top(summary, n, _newest_first())
 
 
+def latest_sessions_of_events(events: DataFrame, n: int = 5) -> DataFrame:
+    """The same rows without a summary: only the ``n`` newest get their session's activity."""
+    newest = top(session_bounds(events), n, _newest_first())
+    actions = events.select("user_session", "event_type").join(F.broadcast(newest), "user_session")
+    return actions.groupBy(*newest.columns).agg(*_activity()).select("place", *SUMMARY_COLUMNS)
+
+
 def _newest_first() -> list[Column]:
     """Sessions without any time lead; ties go by session id, then user."""
     return [-F.unix_micros("session_start"), F.col("user_session"), *nulls_last("user_id")]
 
 
-def _per_user(events: DataFrame) -> DataFrame:
-    return drop_nulls(events, "user_session").groupBy(*SESSION_KEY).agg(*_bounds(), *_activity())
+def _widened(totals: DataFrame) -> DataFrame:
+    rows = widen_to_group(totals, "user_session", "user_id", {"total_events": F.sum, **_FLAGS})
+    return _with_duration(rows).select(*SUMMARY_COLUMNS)
 
 
 def _bounds() -> list[Column]:

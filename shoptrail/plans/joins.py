@@ -110,17 +110,23 @@ def widen_to_group(
 
     ``rows`` has one row per non-null ``group`` and ``member``, and an aggregate of one value must
     be that value. A window would do the same, but with all members of a group in one task. Here
-    members are salted, a bit mask notes which salts a group uses, and only groups of several
-    members are joined back, once per salt in use.
+    members are salted over all tasks, a bit mask per digit notes which salts a group may use, and
+    only groups of several members are joined back, once per such salt.
     """
-    rows = fence(rows).withColumn(_SALT, F.pmod(F.hash(member), F.lit(_MASK_BITS)))
+    salts = min(max(settings.task_count(rows.sparkSession), _MASK_BITS), _MASK_BITS**2)
+    rows = fence(rows).withColumn(_SALT, F.pmod(F.hash(member), F.lit(salts)))
     whole = {name: f"group_{name}" for name in measures}
-    salts_in_use = f"filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit(salt_mask, bit) = 1)"
+    low, high = (
+        f"filter(sequence(0, {_MASK_BITS - 1}), bit -> getbit({mask}, bit) = 1)"
+        for mask in ("low_mask", "high_mask")
+    )
+    salts_in_use = f"flatten(transform({high}, h -> transform({low}, l -> h * {_MASK_BITS} + l)))"
     shared = (
         rows.groupBy(group)
         .agg(
             F.count("*").alias("members"),
-            F.expr(f"bit_or(shiftleft(1L, {_SALT})) AS salt_mask"),
+            F.expr(f"bit_or(shiftleft(1L, {_SALT} % {_MASK_BITS})) AS low_mask"),
+            F.expr(f"bit_or(shiftleft(1L, int({_SALT} div {_MASK_BITS}))) AS high_mask"),
             *(aggregate(name).alias(whole[name]) for name, aggregate in measures.items()),
         )
         .where("members > 1")

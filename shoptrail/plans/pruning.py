@@ -16,12 +16,18 @@ from shoptrail.functions.times import DAY, SECOND, period_number, shifted
 _MAX_RANGES = 16
 
 
-def on_days_of(rows: DataFrame, time_column: str) -> Column:
-    """A condition that holds for all times on the UTC days of ``rows``, and for few others."""
-    time = F.col(time_column)
+def on_dates_of(rows: DataFrame, time_column: str, date_column: str) -> Column:
+    """A condition that holds on all UTC dates of the times of ``rows``, and on few others.
+
+    It tests the date, which prunes partitions, and the time, which prunes within files.
+    """
+    time, date = F.col(time_column), F.unix_date(date_column)
     days = _distinct_days(rows, period_number(time, DAY))
-    on_known_days = _overlaps(time, time, days - {None})
-    return on_known_days | time.isNull() if None in days else on_known_days
+    on_known_dates = F.lit(False)
+    for first, last in covering_ranges(sorted(days - {None}), _MAX_RANGES):
+        on_known_dates |= date.between(first, last)
+    on_known_dates &= _overlaps(time, time, days - {None})
+    return on_known_dates | (date.isNull() & time.isNull()) if None in days else on_known_dates
 
 
 def near_spans_of(rows: DataFrame, start: str, end: str, margin: timedelta) -> Column:

@@ -2,8 +2,8 @@
 
 ``data_dir`` is a folder as described by :class:`shoptrail.sources.shop_data.ShopData`; it is only
 read. A job runs against new tables in the scratch folder and returns what it has stored there,
-which makes it a dry run on real data. Only ``publish_messages`` and ``load_events_into_database``
-write elsewhere, and only if the session names a topic or a database.
+which makes it a dry run on real data. If the session names a database, the database jobs work in
+new tables there and drop them again. If it names a topic, ``publish_messages`` writes to it.
 
 Where SQL can state a result, the constant ``<NAME>_SQL`` beside the function does so, for DuckDB
 over the same tables and in the plainest way. The tests hold each function to it.

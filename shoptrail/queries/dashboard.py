@@ -1,14 +1,23 @@
 """The dashboard and its panels."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.jobs.end_to_end import exports_to_dashboard
+from shoptrail.jobs.refresh import refresh_dashboard, refresh_from_database
+from shoptrail.jobs.summary import rebuild_summary, rebuild_summary_in_database
 from shoptrail.operators import dashboard, sessions
-from shoptrail.plans.scratch import scratch_path
+from shoptrail.plans.scratch import materialize, scratch_path
 from shoptrail.queries import shared_sql as sql
+from shoptrail.sources.database import trial_tables
+from shoptrail.sources.event_table import EventTable
 from shoptrail.sources.shop_data import ShopData
-from shoptrail.sources.tables import event_table, summary_table
+from shoptrail.sources.tables import summary_table
 from shoptrail.sources.topics import FolderTopic
+from shoptrail.sources.warehouse import Warehouse
+from shoptrail.streaming.ingest import ingest_events, ingest_into_database
+from shoptrail.streaming.runner import scratch_runner
 
 # Each panel in SQL, over ``ev`` and ``summary``.
 COUNT_PANEL = f"SELECT {sql.VIEWS}, {sql.CARTS}, {sql.PURCHASES} FROM ev"
@@ -78,7 +87,8 @@ EVENT_KPIS_SQL = f"WITH {sql.STORED_EVENTS} {COUNT_PANEL}"
 
 def session_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean session length, number of sessions and the percentage of them with a purchase."""
-    return dashboard.session_kpis(sessions.session_summary(ShopData(spark, data_dir).events()))
+    totals = sessions.session_totals(ShopData(spark, data_dir).events())
+    return dashboard.session_kpis_of_totals(totals)
 
 
 SESSION_KPIS_SQL = f"WITH {sql.STORED_EVENTS}, {sql.SUMMARY} {SESSION_PANEL}"
@@ -149,10 +159,54 @@ def csv_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports_to_dashboard(
         ShopData(spark, data_dir).csv_lines(),
         topic=FolderTopic(spark, scratch_path(spark, "topic")),
-        events=event_table(spark, scratch_path(spark, "events")),
+        events=EventTable(spark, scratch_path(spark, "events")),
         summary=summary_table(spark, scratch_path(spark, "summary")),
         checkpoint=scratch_path(spark, "progress"),
     )
 
 
 CSV_TO_DASHBOARD_SQL = f"WITH {sql.EXPORTED_EVENTS}, {sql.SUMMARY} {ALL_PANELS}"
+
+
+def dashboard_between_rebuilds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four refreshes: without a summary, with one, after new events, and after a rebuild."""
+    data, shop = ShopData(spark, data_dir), Warehouse(spark, scratch_path(spark, "warehouse"))
+    events, refreshes = shop.event_table(), []
+
+    def refresh() -> None:
+        figures = refresh_dashboard(events, shop.summary())
+        refreshes.append(materialize(figures.selectExpr(f"{len(refreshes) + 1} refresh_no", "*")))
+
+    events.append(data.events())
+    refresh()
+    rebuild_summary(events.read(), shop.summary_table())
+    refresh()
+    ingest_events(data.message_stream(), events, scratch_runner(spark)).awaitTermination()
+    refresh()
+    rebuild_summary(events.read(), shop.summary_table())
+    refresh()
+    return reduce(DataFrame.union, refreshes)
+
+
+DASHBOARD_BETWEEN_REBUILDS_SQL = f"""
+WITH earlier AS ({DASHBOARD_REFRESH_SQL}),
+later AS (WITH {sql.STORED_AND_STREAMED_EVENTS}, {sql.SUMMARY} {ALL_PANELS})
+SELECT 1 AS refresh_no, * FROM earlier WHERE panel = 'events'
+UNION ALL SELECT 1, 'error', 1, 'user_session_summary', NULL
+UNION ALL SELECT 2, * FROM earlier
+UNION ALL SELECT 3, * FROM earlier WHERE panel IN ('sessions', 'durations')
+UNION ALL SELECT 3, * FROM later WHERE panel NOT IN ('sessions', 'durations')
+UNION ALL SELECT 4, * FROM later
+"""
+
+
+def dashboard_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard of the topic, counted by the database that holds its events and summary."""
+    messages = ShopData(spark, data_dir).message_stream()
+    with trial_tables(spark) as (database, events, summary):
+        ingest_into_database(messages, database, scratch_runner(spark), events).awaitTermination()
+        rebuild_summary_in_database(database, events, summary)
+        return refresh_from_database(database, events, summary)
+
+
+DASHBOARD_FROM_DATABASE_SQL = f"WITH {sql.STREAMED_EVENTS}, {sql.SUMMARY} {ALL_PANELS}"

@@ -3,13 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators.cleaning import events_from_messages, events_of_types
-from shoptrail.operators.dashboard import Ranking, brand_ranking, event_panels, product_ranking
+from shoptrail.operators.dashboard import (
+    Ranking,
+    brand_ranking,
+    event_panels,
+    event_tallies,
+    product_ranking,
+)
+from shoptrail.operators.sessions import summary_of_totals
 from shoptrail.plans.scratch import scratch_path
 from shoptrail.queries import shared_sql as sql
 from shoptrail.queries.dashboard import BRAND_PANEL, COUNT_PANEL, EVENT_PANELS, PRODUCT_PANEL
 from shoptrail.schema import CART, ORIGIN, PURCHASE
+from shoptrail.sources.event_table import EventTable
 from shoptrail.sources.shop_data import ShopData
-from shoptrail.sources.tables import event_table, summary_table
+from shoptrail.sources.tables import session_totals_table
 from shoptrail.streaming import ingest, metrics, reminders, sessions
 from shoptrail.streaming.runner import scratch_runner
 
@@ -28,7 +36,8 @@ def _live_ranking(spark: SparkSession, data_dir: str, ranking: Ranking) -> DataF
 def live_event_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time views, carts and purchases: the stored history plus what the topic brings."""
     totals = metrics.kpi_table(spark, scratch_path(spark, "totals"))
-    events, history = _live_events(spark, data_dir), ShopData(spark, data_dir).events()
+    events = _live_events(spark, data_dir)
+    history = event_tallies(ShopData(spark, data_dir).events())
     metrics.keep_event_kpis(events, history, totals, scratch_runner(spark)).awaitTermination()
     return totals.read()
 
@@ -65,10 +74,10 @@ LIVE_METRICS_SQL = f"WITH {sql.STREAMED_EVENTS} {EVENT_PANELS}"
 
 def live_session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session summary of the topic, kept by upserts instead of rebuilds."""
-    summary = summary_table(spark, scratch_path(spark, "summary"))
+    summary = session_totals_table(spark, scratch_path(spark, "summary"))
     events = _live_events(spark, data_dir)
     sessions.keep_session_summary(events, summary, scratch_runner(spark)).awaitTermination()
-    return summary.read()
+    return summary_of_totals(summary.read())
 
 
 LIVE_SESSION_SUMMARY_SQL = f"WITH {sql.STREAMED_EVENTS}, {sql.SUMMARY} SELECT * FROM summary"
@@ -154,7 +163,7 @@ WHERE NOT EXISTS (
 
 def live_drop_resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feed of the topic's events in which a payload that was sent again appears once."""
-    feed = event_table(spark, scratch_path(spark, "feed"))
+    feed = EventTable(spark, scratch_path(spark, "feed"))
     messages = ShopData(spark, data_dir).message_stream()
     ingest.ingest_without_resends(messages, feed, scratch_runner(spark)).awaitTermination()
     return feed.read()

@@ -5,9 +5,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.models import carts, forecast, recommendations, returning, robots, segments
+from shoptrail.models.departments import infer_departments
 from shoptrail.operators.dashboard import dashboard
+from shoptrail.operators.messages import decode_messages
 from shoptrail.operators.sessions import session_summary
 from shoptrail.plans.scratch import materialize
+from shoptrail.schema import EVENT_COLUMNS
 from shoptrail.sources.shop_data import ShopData
 
 LEARNING_CUTOFF = datetime(2025, 4, 14, tzinfo=UTC)
@@ -34,6 +37,13 @@ def learn_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.learn_similar_products(ShopData(spark, data_dir).events())
 
 
+def infer_missing_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The department that browsing suggests for each product, also for those without a category."""
+    data = ShopData(spark, data_dir)
+    uncleaned = decode_messages(data.messages()).select(*EVENT_COLUMNS)
+    return infer_departments(data.events().union(uncleaned))
+
+
 def segment_shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users in five segments, from passers-by to heavy buyers."""
     return segments.segment_shoppers(ShopData(spark, data_dir).events())

@@ -71,7 +71,7 @@ FROM summary
 
 def latest_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five newest rows of the summary, as a glance at a rebuild."""
-    return sessions.latest_sessions(session_summary(spark, data_dir))
+    return sessions.latest_sessions_of_events(ShopData(spark, data_dir).events())
 
 
 LATEST_SESSIONS_SQL = f"""

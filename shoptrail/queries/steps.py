@@ -197,8 +197,8 @@ SESSION_COUNT_SQL = f"SELECT total_sessions FROM ({SESSION_KPIS_SQL})"
 
 def conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of sessions with a purchase alone."""
-    summary = sessions.session_summary(ShopData(spark, data_dir).events())
-    return summary.agg(dashboard.conversion_rate())
+    totals = sessions.session_totals(ShopData(spark, data_dir).events())
+    return dashboard.session_kpis_of_totals(totals).select("conversion_rate")
 
 
 CONVERSION_RATE_SQL = f"SELECT conversion_rate FROM ({SESSION_KPIS_SQL})"

@@ -64,6 +64,9 @@ MESSAGE_SCHEMA = _record(
 ORIGIN = ("msg_partition", "msg_offset")
 TRACED_EVENT_SCHEMA = StructType([*(MESSAGE_SCHEMA[name] for name in ORIGIN), *EVENT_SCHEMA])
 
+# Where each row of a consumer's event table came from, as that consumer recorded it.
+POSITION_SCHEMA = _record(row_id=LongType(), msg_partition=LongType(), msg_offset=LongType())
+
 CSV_LINE_SCHEMA = _record(file_name=StringType(), line_no=LongType(), line_text=StringType())
 
 STATEMENT_SCHEMA = _record(statement_id=LongType(), sql_text=StringType())

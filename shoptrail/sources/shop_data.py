@@ -5,14 +5,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shoptrail.schema import CSV_LINE_SCHEMA, EVENT_SCHEMA, MESSAGE_SCHEMA, STATEMENT_SCHEMA
+from shoptrail import schema
+from shoptrail.sources.event_table import EventTable
 from shoptrail.sources.topics import stream_files
 
 TABLE_SCHEMAS: dict[str, StructType] = {
-    "shop_events": EVENT_SCHEMA,
-    "event_messages": MESSAGE_SCHEMA,
-    "event_csv_lines": CSV_LINE_SCHEMA,
-    "analyst_statements": STATEMENT_SCHEMA,
+    "shop_events": schema.EVENT_SCHEMA,
+    "event_messages": schema.MESSAGE_SCHEMA,
+    "event_csv_lines": schema.CSV_LINE_SCHEMA,
+    "analyst_statements": schema.STATEMENT_SCHEMA,
+    "stored_positions": schema.POSITION_SCHEMA,
 }
 
 
@@ -23,9 +25,14 @@ class ShopData:
     spark: SparkSession
     path: str
 
+    def event_table(self) -> EventTable:
+        """The table of cleaned events."""
+        return EventTable(self.spark, self.locate("shop_events"))
+
     def events(self) -> DataFrame:
         """The stored history of cleaned events."""
-        return self._read("shop_events")
+        table = self.event_table()
+        return table.read() if table.is_compacted() else self._read("shop_events")
 
     def messages(self) -> DataFrame:
         """The records of the event topic, not yet decoded."""
@@ -39,13 +46,18 @@ class ShopData:
         """The SQL that analysts have sent."""
         return self._read("analyst_statements")
 
+    def positions(self) -> DataFrame:
+        """The topic positions that another consumer has stored its events under."""
+        return self._read("stored_positions")
+
     def event_stream(self) -> DataFrame:
         """The stored history, replayed as a stream."""
-        return self._stream("shop_events")
+        paths = (folder.path for folder in self.event_table().data_folders())
+        return self._stream(schema.EVENT_SCHEMA, *paths)
 
     def message_stream(self) -> DataFrame:
         """The records of the event topic as a stream, from the earliest."""
-        return self._stream("event_messages")
+        return self._stream(schema.MESSAGE_SCHEMA, self.locate("event_messages"))
 
     def locate(self, table: str) -> str:
         """The path of a table."""
@@ -55,7 +67,7 @@ class ShopData:
         reader = self.spark.read.schema(TABLE_SCHEMAS[table])
         return reader.parquet(self.locate(table), recursiveFileLookup=True)
 
-    def _stream(self, table: str) -> DataFrame:
+    def _stream(self, columns: StructType, *paths: str) -> DataFrame:
         # A file stream refuses the path of a single file, but accepts a pattern that matches it.
-        pattern = f"{self.path}/{{{table}.parquet}}"
-        return stream_files(self.spark, pattern, TABLE_SCHEMAS[table])
+        choices = ",".join(path.removeprefix(f"{self.path}/") for path in paths)
+        return stream_files(self.spark, f"{self.path}/{{{choices}}}", columns)

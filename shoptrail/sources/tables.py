@@ -1,16 +1,12 @@
 """Parquet tables that can be written again after a failure without harm.
 
-Every write goes to a hidden folder, which is renamed into place once it is complete. A reader
-therefore sees all of a write or none of it, and a write that carries a name happens at most
-once. A table has one writer at a time and needs a file system with atomic renames.
+A reader sees all of a write or none of it, and a write that carries a name happens at most once.
+A table has one writer at a time.
 """
 
-import re
-import time
-import uuid
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from typing import NamedTuple, Self
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,16 +15,14 @@ from pyspark.sql.types import StructType
 from shoptrail.folders import Folder, OwnFolder
 from shoptrail.plans.joins import join_lookup, join_null_safe
 from shoptrail.plans.scratch import materialize
-from shoptrail.schema import EVENT_SCHEMA, SESSION_KEY, SUMMARY_SCHEMA
+from shoptrail.schema import SESSION_KEY, SUMMARY_SCHEMA
+from shoptrail.sources.versions import EVERYTHING, Version, Versions, commit, write_name
 
-PathWriter = Callable[[str], None]
+LOAD_PREFIX = "load="
 
-_WRITE_NAME = r"[\w.-]+"
-_VERSION_FOLDER = re.compile(rf"(\d+)-(full|changes)-({_WRITE_NAME})")
-
-# Sets of changes are folded into a full version when they reach either limit. That bounds both
-# the work of a reader and the number of times that an unchanged row is written.
-_MAX_CHANGE_SETS = 64
+# So many small sets of changes are merged with each other. Only their size, as a share of the full
+# version's, decides when that is written again.
+_SMALL_CHANGE_SETS = 16
 _MAX_CHANGED_SHARE = 0.25
 
 
@@ -43,16 +37,6 @@ class _Table:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def _commit(self, folder_name: str, write: PathWriter) -> OwnFolder:
-        written = OwnFolder(self.folder, "_staging")
-        try:
-            write(written.path)
-        except Exception:
-            written.remove()
-            raise
-        written.rename_to(self.folder / folder_name)
-        return written
-
 
 class AppendTable(_Table):
     """A table that grows by named loads. Any Parquet reader can read its folder.
@@ -64,69 +48,73 @@ class AppendTable(_Table):
         """Whether the table has been written at all."""
         return self.folder.exists()
 
+    def has_write(self, name: str) -> bool:
+        """Whether a load of that name is stored."""
+        return (self._load_folder() / f"{LOAD_PREFIX}{name}").exists()
+
     def read(self) -> DataFrame:
         """The rows of all loads so far. Later loads do not change the returned DataFrame."""
-        if not self.exists():
+        loads = self._load_folder()
+        if not loads.exists():
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema)
-        return reader.parquet(self.folder.path, recursiveFileLookup=True)
+        return self.spark.read.schema(self.schema).parquet(loads.path, recursiveFileLookup=True)
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add ``rows``, unless a load of that name is stored already."""
-        load = f"load={_write_name(name)}"
-        if not (self.folder / load).exists():
-            self._commit(load, rows.write.parquet)
+        if not self.has_write(name := write_name(name)):
+            self._add_load(rows, name)
 
     def with_schema(self, schema: StructType | str) -> Self:
         """The same table with other columns, which are null in loads that lack them."""
         return type(self)(self.spark, self.folder.path, schema)
 
+    def _load_folder(self) -> Folder:
+        return self.folder
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
-    name: str
-
-    @property
-    def folder_name(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.name}"
-
-
-class _Write(NamedTuple):
-    time: float
-    kind: str
-    folder: OwnFolder
+    def _add_load(self, rows: DataFrame, name: str) -> OwnFolder:
+        return commit(self._load_folder(), f"{LOAD_PREFIX}{name}", rows.write.parquet)
 
 
 class VersionedTable(_Table):
-    """A table that is replaced whole, each time in a new numbered folder.
+    """A table that is replaced whole, columns and rows, each time in a new numbered folder.
 
-    A query that is still reading the earlier version is not disturbed.
+    ``schema`` holds until the first write. A query that reads an earlier version is not disturbed.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
         super().__init__(spark, path, schema)
-        self._own_writes: list[_Write] = []
+        self._versions = Versions(self.folder)
+        self._schema_source: Version | None = None
 
     def exists(self) -> bool:
         """Whether the table has been written at all."""
-        return bool(self._versions())
+        return bool(self._versions.all())
 
     def has_write(self, name: str) -> bool:
         """Whether a write of that name has been applied."""
-        return any(version.name == name for version in self._versions())
+        return any(version.name == name for version in self._versions.all())
+
+    def last_write_name(self) -> str:
+        """The name of the newest write of a table that exists."""
+        return self._versions.all()[-1].name
+
+    def last_write_time(self) -> int:
+        """When a table that exists was last written, in milliseconds since the epoch."""
+        return self._versions.folder_of(self._versions.all()[-1]).modified()
 
     def read(self) -> DataFrame:
         """The current rows, if any. Later writes do not change the returned DataFrame."""
-        return self._scan(self._current_versions(), self.schema)
+        current = self._versions.current()
+        if current and current[0] != self._schema_source:
+            self.schema = self.spark.read.parquet(self._versions.folder_of(current[0]).path).schema
+            self._schema_source = current[0]
+        return self._scan(current, self.schema)
 
     def replace(self, rows: DataFrame, name: str | None = None) -> None:
         """Make ``rows`` the whole table, unless a write of that name has been applied."""
-        self.replace_with(rows.select(*self.schema.names).write.parquet, name)
-
-    def replace_with(self, write: PathWriter, name: str | None = None) -> None:
-        """Replace the table by what ``write`` puts at the path it is given, unless it raises."""
-        self._add_version("full", write, name)
+        if name is None or not self.has_write(name):
+            self._schema_source = self._versions.add(rows.write.parquet, name, first=EVERYTHING)
+            self.schema = rows.schema.toNullable()
 
     def expire(self, grace: timedelta = timedelta(hours=1)) -> None:
         """Remove versions written through this object that were replaced ``grace`` ago.
@@ -134,42 +122,25 @@ class VersionedTable(_Table):
         Their names are forgotten with them. That suits a stream, which repeats only its last
         batch. Versions written by other runs are left alone.
         """
-        deadline = time.monotonic() - grace.total_seconds()
-        while any(w.kind == "full" and w.time <= deadline for w in self._own_writes[1:]):
-            self._own_writes.pop(0).folder.remove()
-
-    def _folder_of(self, version: _Version) -> Folder:
-        return self.folder / version.folder_name
+        self._versions.expire(grace)
 
-    def _versions(self) -> list[_Version]:
-        matches = filter(None, map(_VERSION_FOLDER.fullmatch, self.folder.names()))
-        return [_Version(int(match[1]), match[2], match[3]) for match in matches]
+    def retire(self) -> list[Folder]:
+        """Remove the superseded folders written through this object, and name all the others."""
+        self.expire(grace=timedelta(0))
+        return self._versions.superseded()
 
-    def _current_versions(self) -> list[_Version]:
-        """The last full version and whatever was written after it."""
-        versions = self._versions()
-        last_full = max((v.number for v in versions if v.kind == "full"), default=0)
-        return [version for version in versions if version.number >= last_full]
-
-    def _scan(self, versions: Sequence[_Version], schema: StructType) -> DataFrame:
+    def _scan(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
         if not versions:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*(self._folder_of(v).path for v in versions))
-
-    def _add_version(self, kind: str, write: PathWriter, name: str | None) -> None:
-        versions = self._versions()
-        if any(version.name == name for version in versions):
-            return
-        version = _Version(versions[-1].number + 1 if versions else 1, kind, _write_name(name))
-        folder = self._commit(version.folder_name, write)
-        self._own_writes.append(_Write(time.monotonic(), kind, folder))
+        paths = (self._versions.folder_of(version).path for version in versions)
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class KeyedTable(VersionedTable):
     """A versioned table that can also be updated by key. Null is a key value like any other.
 
-    An upsert writes only the changed rows, and readers apply them to the last full version. Now
-    and then they are folded into a new one, whose files each hold a range of ``cluster_by``.
+    An upsert writes only the changed rows, and readers apply them to the last full version. When
+    they have grown large they are folded into a new one, with a range of ``cluster_by`` per file.
     """
 
     def __init__(
@@ -183,13 +154,10 @@ class KeyedTable(VersionedTable):
         super().__init__(spark, path, schema)
         self.keys = list(keys)
         self._cluster_by = cluster_by
-        self._change_schema = (
-            StructType([*self.schema]).add("is_deleted", "boolean").add("change_no", "integer")
-        )
 
     def read(self) -> DataFrame:
         """The current rows, if any. Later writes do not change the returned DataFrame."""
-        current = self._current_versions()
+        current = self._versions.current()
         rows = self._scan(current[:1], self.schema)
         if len(current) <= 1:
             return rows
@@ -203,7 +171,7 @@ class KeyedTable(VersionedTable):
         Rows are picked before the changes are applied, so no others need to be shuffled. ``within``
         narrows the scan; once it holds for a key, it must hold for all later writes of that key.
         """
-        current = self._current_versions()
+        current = self._versions.current()
         if not current:
             return no_rows(self.spark, self.schema)
         written = self._scan(current, self._change_schema)
@@ -212,6 +180,12 @@ class KeyedTable(VersionedTable):
         rows = join_lookup(written, keys.distinct(), keys.columns, "left_semi", null_safe=True)
         return self._latest(rows) if len(current) > 1 else rows.select(*self.schema.names)
 
+    def replace(self, rows: DataFrame, name: str | None = None) -> None:
+        """Make ``rows`` the whole table. Upserts rely on its columns, so those cannot change."""
+        if sorted(rows.columns) != sorted(self.schema.names):
+            raise ValueError(f"The table has the columns {self.schema.names}, not {rows.columns}.")
+        super().replace(rows.select(*self.schema.names), name)
+
     def upsert(
         self, rows: DataFrame, name: str | None = None, delete_where: Column | None = None
     ) -> None:
@@ -220,15 +194,14 @@ class KeyedTable(VersionedTable):
         Nothing happens if a write of that name has been applied.
         """
         is_deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        current = self._current_versions()
+        current = self._versions.current()
         if not current:
-            self.replace(rows.where(~is_deleted), name)
-            return
-        if self._is_due_for_folding(current[0], current[1:]):
-            self._fold()
-        change_no = F.lit(current[-1].number).alias("change_no")
-        changes = rows.select(*self.schema.names, is_deleted.alias("is_deleted"), change_no)
-        self._add_version("changes", changes.write.parquet, name)
+            self.replace(rows.where(~is_deleted).select(*self.schema.names), name)
+        elif name is None or not self.has_write(name):
+            self._tidy(current[0], current[1:])
+            change_no = F.lit(current[-1].number).alias("change_no")
+            changes = rows.select(*self.schema.names, is_deleted.alias("is_deleted"), change_no)
+            self._versions.add(changes.write.parquet, name)
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], name: str | None = None
@@ -239,28 +212,33 @@ class KeyedTable(VersionedTable):
             rows = combine(self.read_matching(rows.select(*self.keys)).unionByName(rows))
         self.upsert(rows, name)
 
-    def _fold(self) -> None:
-        rows = self.read()
-        if self._cluster_by:
-            rows = rows.repartitionByRange(self._cluster_by, *self.keys)
-        self.replace(rows)
-
-    def _is_due_for_folding(self, full: _Version, changes: Sequence[_Version]) -> bool:
-        if len(changes) >= _MAX_CHANGE_SETS:
-            return True
-        changed_bytes = sum(self._folder_of(version).size() for version in changes)
-        return changed_bytes > _MAX_CHANGED_SHARE * self._folder_of(full).size()
-
-    def _latest(self, written: DataFrame) -> DataFrame:
-        """The newest row of each key, unless it deletes. Rows of a full version have no number."""
+    @property
+    def _change_schema(self) -> StructType:
+        return StructType([*self.schema]).add("is_deleted", "boolean").add("change_no", "integer")
+
+    def _tidy(self, full: Version, changes: Sequence[Version]) -> None:
+        def size(*versions: Version) -> int:
+            return sum(self._versions.folder_of(version).size() for version in versions)
+
+        small = [version for version in changes if version.first == version.number]
+        if size(*changes) > _MAX_CHANGED_SHARE * size(full):
+            rows = self.read()
+            if self._cluster_by:
+                rows = rows.repartitionByRange(self._cluster_by, *self.keys)
+            self.replace(rows)
+        elif len(small) >= _SMALL_CHANGE_SETS:
+            merged = self._versions.worth_merging(changes[: -len(small)], size(*small)) + small
+            newest = self._newest(self._scan(merged, self._change_schema))
+            self._versions.add(newest.write.parquet, first=merged[0].first)
+
+    def _newest(self, written: DataFrame) -> DataFrame:
+        """The last write of each key. Rows of a full version have no number."""
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc_nulls_last("change_no"))
         numbered = written.withColumn("age", F.row_number().over(newest_first))
-        return numbered.where("age = 1 AND is_deleted IS NOT TRUE").select(*self.schema.names)
-
+        return numbered.where("age = 1").drop("age")
 
-def event_table(spark: SparkSession, path: str) -> AppendTable:
-    """The table of cleaned events. It has no key: equal rows can be real repeats."""
-    return AppendTable(spark, path, EVENT_SCHEMA)
+    def _latest(self, written: DataFrame) -> DataFrame:
+        return self._newest(written).where("is_deleted IS NOT TRUE").select(*self.schema.names)
 
 
 def summary_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -268,9 +246,10 @@ def summary_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, SUMMARY_SCHEMA, SESSION_KEY)
 
 
-def _write_name(name: str | None) -> str:
-    if name is None:
-        return uuid.uuid4().hex
-    if not re.fullmatch(_WRITE_NAME, name):
-        raise ValueError(f"{name!r} may hold only letters, digits, dots, dashes and underscores.")
-    return name
+def session_totals_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The live form of the summary: each user's own totals per session, from history and stream."""
+    schema = """
+        user_session string, user_id long, session_start timestamp, session_end timestamp,
+        total_events long, has_cart_event boolean, has_purchase_event boolean, is_history boolean
+    """
+    return KeyedTable(spark, path, schema, [*SESSION_KEY, "is_history"])

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame
 
+from shoptrail.operators.sessions import summary_of_totals
 from shoptrail.schema import EVENTS_TABLE, SUMMARY_TABLE
 from shoptrail.sources.shop_data import ShopData
-from shoptrail.sources.tables import AppendTable, KeyedTable, event_table, summary_table
+from shoptrail.sources.tables import KeyedTable, session_totals_table, summary_table
 from shoptrail.sources.topics import FolderTopic, Topic, configured_topic
 
+LIVE_SESSIONS = "sessions"
+
 
 class Warehouse(ShopData):
     """The tables of one shop. Every named query can run on the folder that the jobs fill."""
@@ -16,18 +19,24 @@ class Warehouse(ShopData):
         folder = self.locate("event_messages")
         return configured_topic(self.spark) or FolderTopic(self.spark, folder)
 
-    def event_table(self) -> AppendTable:
-        """The table that ingest and backfills append to."""
-        return event_table(self.spark, self.locate("shop_events"))
-
     def summary_table(self) -> KeyedTable:
         """The session summary."""
         return summary_table(self.spark, self.locate(SUMMARY_TABLE))
 
+    def summary(self) -> DataFrame | None:
+        """The rebuilt or the live summary, whichever was written last; None if there is neither."""
+        live = session_totals_table(self.spark, self.locate(LIVE_SESSIONS))
+        written = [table for table in (self.summary_table(), live) if table.exists()]
+        if not written:
+            return None
+        newest = max(written, key=KeyedTable.last_write_time)
+        return summary_of_totals(live.read()) if newest is live else newest.read()
+
     def checkpoint(self, job: str) -> str:
         """The folder in which a streaming job records its progress."""
         return f"{self.path}/progress/{job}"
 
     def views(self) -> dict[str, DataFrame]:
-        """The tables that analysts may query, by their names in SQL."""
-        return {EVENTS_TABLE: self.event_table().read(), SUMMARY_TABLE: self.summary_table().read()}
+        """The tables that analysts may query, as far as they exist, by their names in SQL."""
+        views = {EVENTS_TABLE: self.event_table().read(), SUMMARY_TABLE: self.summary()}
+        return {name: rows for name, rows in views.items() if rows is not None}

@@ -1,6 +1,6 @@
 """Jobs that keep tables current from a stream. Each starts a query and returns it.
 
 No job uses a watermark: events can be days late and a single wrong clock would close every
-window. Small aggregates live in Spark's state store. Whatever grows with sessions, users or
-messages lives in the output table itself, which each micro-batch merges into.
+window. What a job must remember lives in Spark's state store, on disk where it grows with sessions
+or messages, so that a micro-batch costs what it brings and not what has been stored.
 """

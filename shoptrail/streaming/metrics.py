@@ -10,7 +10,13 @@ from pyspark.sql.types import StructType
 from shoptrail.functions.measures import sums
 from shoptrail.functions.times import HOUR
 from shoptrail.operators.cleaning import events_from_messages
-from shoptrail.operators.dashboard import RANKING_LENGTH, Ranking, event_kpis, event_tallies
+from shoptrail.operators.dashboard import (
+    RANKING_LENGTH,
+    Ranking,
+    event_kpis,
+    event_kpis_of_tallies,
+    event_tallies,
+)
 from shoptrail.operators.sketches import approx_daily_visitors
 from shoptrail.operators.traffic import hourly_counts, is_late, sliding_category_sales
 from shoptrail.plans.scratch import cached
@@ -37,12 +43,12 @@ def keep_event_kpis(
 ) -> StreamingQuery:
     """Keep the counts of views, carts and purchases over ``history`` and the stream together.
 
-    The history is counted at the first start only; its counts are kept with the checkpoint.
+    ``history`` holds ``event_tallies``. They are read at the first start only, and their sums are
+    kept with the checkpoint.
     """
     baseline = kpi_table(totals.spark, f"{runner.checkpoint}/history")
-    if not baseline.exists():
-        baseline.replace(event_kpis(history))
-    if not totals.exists():
+    if not runner.has_started(totals.spark):
+        baseline.replace(event_kpis_of_tallies(history))
         totals.replace(baseline.read())
 
     def write(streamed: DataFrame, _: str) -> None:

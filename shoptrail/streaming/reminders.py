@@ -14,19 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 from shoptrail.functions.measures import is_type
 from shoptrail.functions.times import period_start, shifted
 from shoptrail.operators.cleaning import drop_nulls, filter_event_type
-from shoptrail.plans.joins import join_lookup
-from shoptrail.plans.pruning import on_days_of
-from shoptrail.plans.scratch import materialize
 from shoptrail.schema import CART, PURCHASE
-from shoptrail.sources.tables import AppendTable, KeyedTable
+from shoptrail.sources.tables import KeyedTable
 from shoptrail.streaming.runner import StreamRunner
 
-_PERIOD_KEY = ["user_id", "product_id", "period"]
-_LOG_SCHEMA = """
-    user_id long, product_id long, period timestamp,
-    cart_time timestamp, last_purchase timestamp, next_purchase timestamp
-"""
-
 
 def reminder_table(spark: SparkSession, path: str) -> KeyedTable:
     """The open reminders, each to be sent at its ``due_time``."""
@@ -43,54 +34,30 @@ def keep_cart_reminders(
     """Keep a reminder for each cart addition that its user has not bought within ``wait``.
 
     A purchase withdraws the reminder however late it arrives, and also if it overtakes its cart.
-    Carts and purchases are remembered in a table that is kept with the checkpoint.
+    A batch judges anew only the carts of the users, products and periods that it touches.
     """
-    log = AppendTable(reminders.spark, f"{runner.checkpoint}/actions", _LOG_SCHEMA)
 
-    def write(batch: DataFrame, name: str) -> None:
-        entries = materialize(_log_entries(batch, wait))
-        # A repeated batch finds its own entries in the log, which changes no outcome.
-        carts = _judged_carts(_with_logged_entries(entries, log), wait)
-        log.append(entries, name)
-        reminders.upsert(carts, name, delete_where=F.col("is_settled"))
+    def write(periods: DataFrame, _: str) -> None:
+        carts = periods.withColumn("cart_time", F.explode("cart_times"))
+        is_settled = F.expr("last_purchase >= cart_time OR next_purchase <= due_time")
+        reminders.upsert(carts.withColumn("due_time", shifted("cart_time", wait)), None, is_settled)
 
     known = drop_nulls(events, "user_id", "product_id", "event_time")
-    return runner.maintain(reminders, filter_event_type(known, CART, PURCHASE), write)
+    periods = _periods(filter_event_type(known, CART, PURCHASE), wait)
+    return runner.with_large_state().maintain(reminders, periods, write, "update")
 
 
-def _log_entries(actions: DataFrame, wait: timedelta) -> DataFrame:
-    """One entry per cart, and one per period for the purchases in it and in the next."""
+def _periods(actions: DataFrame, wait: timedelta) -> DataFrame:
+    """Per user, product and period: its carts, its last purchase and the next period's first."""
     time, is_purchase = F.col("event_time"), is_type(PURCHASE)
     own = period_start(time, wait)
     periods = F.when(is_purchase, F.array(own, shifted(own, -wait))).otherwise(F.array(own))
     return (
         actions.select("*", F.posexplode(periods).alias("back", "period"))
-        .groupBy(*_PERIOD_KEY, F.when(~is_purchase, time).alias("cart_time"))
+        .groupBy("user_id", "product_id", "period")
         .agg(
+            F.collect_set(F.when(~is_purchase, time)).alias("cart_times"),
             F.max(F.when(is_purchase & (F.col("back") == 0), time)).alias("last_purchase"),
             F.min(F.when(F.col("back") == 1, time)).alias("next_purchase"),
         )
     )
-
-
-def _with_logged_entries(entries: DataFrame, log: AppendTable) -> DataFrame:
-    """Add what earlier batches logged about the same periods. Other days are not read."""
-    if not log.exists():
-        return entries
-    nearby = log.read().where(on_days_of(entries, "period"))
-    touched = entries.select(*_PERIOD_KEY).distinct()
-    return materialize(join_lookup(nearby, touched, _PERIOD_KEY, "left_semi").unionByName(entries))
-
-
-def _judged_carts(entries: DataFrame, wait: timedelta) -> DataFrame:
-    purchases = (
-        entries.where(F.isnull("cart_time"))
-        .groupBy(*_PERIOD_KEY)
-        .agg(F.max("last_purchase").alias("last"), F.min("next_purchase").alias("next"))
-    )
-    carts = drop_nulls(entries, "cart_time").select(*_PERIOD_KEY, "cart_time").distinct()
-    return (
-        join_lookup(carts, purchases, _PERIOD_KEY, "left")
-        .withColumn("due_time", shifted("cart_time", wait))
-        .withColumn("is_settled", F.expr("last >= cart_time OR next <= due_time"))
-    )

@@ -1,17 +1,26 @@
 """Starting streams so that they can be stopped and resumed."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail import settings
+from shoptrail.folders import Folder
 from shoptrail.plans.scratch import scratch_path, scratch_scope
 from shoptrail.sources.tables import VersionedTable
 
 BatchWriter = Callable[[DataFrame, str], object]
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -23,6 +32,15 @@ class StreamRunner:
 
     checkpoint: str
     interval: str | None = None
+    has_large_state: bool = False
+
+    def with_large_state(self) -> Self:
+        """The runner for state that outgrows memory: RocksDB, unless the session names a store."""
+        return replace(self, has_large_state=True)
+
+    def has_started(self, spark: SparkSession) -> bool:
+        """Whether a stream has ever been started on this checkpoint."""
+        return (Folder(spark, self.checkpoint) / "metadata").exists()
 
     def start(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
         """Pass each micro-batch and its name to ``write``.
@@ -44,7 +62,10 @@ class StreamRunner:
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
-        return writer.start() if mode == "append" else _start_aggregate(stream.sparkSession, writer)
+        if mode == "append" and not self.has_large_state:
+            return writer.start()
+        defaults = _STATE_ON_DISK if self.has_large_state else {}
+        return _start_with_state(stream.sparkSession, writer, defaults)
 
     def maintain(
         self, table: VersionedTable, stream: DataFrame, write: BatchWriter, mode: str = "append"
@@ -63,11 +84,18 @@ def scratch_runner(spark: SparkSession) -> StreamRunner:
     return StreamRunner(scratch_path(spark, "progress"))
 
 
-def _start_aggregate(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """Spark makes a state store for each shuffle partition that is set as the stream starts."""
+def _start_with_state(
+    spark: SparkSession, writer: DataStreamWriter, defaults: dict[str, str]
+) -> StreamingQuery:
+    """A stream keeps the settings that it starts with, and a state store per shuffle partition."""
     shuffle_partitions = spark.conf.get(settings.SHUFFLE_PARTITIONS)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     spark.conf.set(settings.SHUFFLE_PARTITIONS, settings.state_partitions(spark))
+    for key in unset:
+        spark.conf.set(key, defaults[key])
     try:
         return writer.start()
     finally:
         spark.conf.set(settings.SHUFFLE_PARTITIONS, shuffle_partitions)
+        for key in unset:
+            spark.conf.unset(key)

@@ -7,26 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.operators.cleaning import drop_nulls
-from shoptrail.operators.sessions import session_summary, summary_changes
+from shoptrail.operators.sessions import session_totals
 from shoptrail.operators.visits import LONGEST_PAUSE, activity_spans, merge_spans
 from shoptrail.plans.pruning import near_spans_of
 from shoptrail.plans.scratch import materialize
 from shoptrail.sources.tables import KeyedTable
+from shoptrail.streaming.metrics import keep_aggregate
 from shoptrail.streaming.runner import StreamRunner
 
 
 def keep_session_summary(
-    events: DataFrame, summary: KeyedTable, runner: StreamRunner
+    events: DataFrame, totals: KeyedTable, runner: StreamRunner, history: DataFrame | None = None
 ) -> StreamingQuery:
-    """Upsert the sessions that each batch touches, into an empty or a rebuilt summary table."""
+    """Upsert the totals of each session and user that a batch touches. No stored row is read.
 
-    def write(batch: DataFrame, name: str) -> None:
-        if summary.exists():
-            summary.upsert(summary_changes(batch, summary.read_matching), name)
-        else:
-            summary.replace(session_summary(batch), name)
-
-    return runner.maintain(summary, events, write)
+    ``summary_of_totals`` shows the table as the session summary. It adds up a session's users, so
+    one new event never rewrites the many rows of a shared session. ``history`` holds the events
+    from before the stream, and is read at the first start only.
+    """
+    if history is not None and not runner.has_started(totals.spark):
+        totals.replace(session_totals(history).withColumn("is_history", F.lit(True)))
+    streamed = session_totals(events).withColumn("is_history", F.lit(False))
+    return keep_aggregate(streamed, totals, runner.with_large_state())
 
 
 def visit_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -1,5 +1,6 @@
 """The command line, from CSV files to the dashboard."""
 
+import shutil
 from collections.abc import Callable
 from itertools import count
 
@@ -85,6 +86,8 @@ def test_the_tables_can_lie_in_a_database(spark, configure, run, result_of, expo
         configure({f"{settings.JDBC_PREFIX}url": database.url})
         run("publish", export, "--limit", "3")
         run("ingest", "--database")
+        run("dashboard", "--database", status=1)
+        assert "no table user_session_summary" in capsys.readouterr().err
         run("summarize", "--database")
         assert_same_rows(result_of("dashboard", "--database"), FIGURES)
         sql = "SELECT user_id FROM events WHERE event_type = 'purchase'"
@@ -110,6 +113,49 @@ def test_live_totals_count_ingested_and_backfilled_events_once_each(run, result_
     assert result_of("show", "event_kpis") == [(4, 0, 2)]
 
 
+def test_live_totals_count_events_whose_messages_have_left_the_topic(
+    run, result_of, export, tmp_path
+):
+    run("publish", export)
+    run("ingest")
+    (oldest,) = (tmp_path / "shop/event_messages.parquet").iterdir()
+    run("publish", export)
+    shutil.rmtree(oldest)
+    run("live", "event_kpis")
+    assert result_of("show", "event_kpis") == [(4, 0, 2)]
+
+
+def test_live_sessions_feed_a_dashboard_that_had_no_summary(run, result_of, export, capsys):
+    run("backfill", export)
+    run("dashboard", status=1)
+    assert "no user_session_summary" in capsys.readouterr().err
+    run("live", "sessions")
+    assert_same_rows(result_of("dashboard"), FIGURES)
+
+    run("summarize")
+    run("publish", export)
+    run("live", "sessions")
+    sql = "SELECT user_session, total_events FROM user_session_summary"
+    assert_same_rows(result_of("ask", sql), [("s1", 4), ("s2", 2)])
+
+
+def test_deleted_events_are_gone_from_the_table_but_not_from_the_totals(
+    spark, run, result_of, export, tmp_path, capsys
+):
+    run("flow", export)
+    run("expire", "2025-04-08")
+    assert_same_rows(result_of("dashboard"), FIGURES)
+    assert len(result_of("query", "copy_events_in_batches")) == 1
+
+    spark.range(2, 3).toDF("user_id").write.parquet(str(tmp_path / "requests"))
+    capsys.readouterr()
+    run("erase", str(tmp_path / "requests"), status=1)
+    leftovers = capsys.readouterr().out.splitlines()
+    run("superseded")
+    assert capsys.readouterr().out.splitlines() == leftovers and len(leftovers) == 3
+    assert result_of("query", "session_summary") == []
+
+
 @pytest.mark.parametrize("command", ["summarize", "dashboard", "compact", "show top_brands"])
 def test_a_mistyped_warehouse_is_reported_and_not_created(run, command, tmp_path, capsys):
     run(*command.split(), status=1)

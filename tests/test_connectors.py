@@ -17,6 +17,7 @@ from pyspark.sql.datasource import (
 from shoptrail import settings
 from shoptrail.jobs.summary import rebuild_summary_in_database
 from shoptrail.operators.sessions import session_summary
+from shoptrail.queries import dashboard, loading
 from shoptrail.schema import EVENTS_TABLE, MESSAGE_SCHEMA, SUMMARY_COLUMNS, SUMMARY_TABLE
 from shoptrail.sources.database import (
     Database,
@@ -25,8 +26,16 @@ from shoptrail.sources.database import (
     even_time_cuts,
 )
 from shoptrail.sources.topics import FolderTopic, KafkaTopic, configured_topic
-from tests.builders import at, event, events_frame, messages_frame
-from tests.comparison import assert_same_rows
+from tests.builders import (
+    at,
+    event,
+    events_frame,
+    message_rows,
+    messages_frame,
+    payload,
+    write_data_dir,
+)
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -143,3 +152,41 @@ def test_a_rebuild_leaves_no_stale_row_or_column_in_the_database(spark):
         summary = database.read(SUMMARY_TABLE, "session_start")
         assert tuple(summary.columns) == SUMMARY_COLUMNS
         assert_same_rows(summary, session_summary(events))
+
+
+def test_a_configured_database_is_used_without_touching_its_tables(spark, configure, awkward_dir):
+    with embedded_database(spark) as database:
+        database.append(spark.range(3), EVENTS_TABLE)
+        configure({f"{settings.JDBC_PREFIX}url": database.url})
+        for _ in range(2):
+            loaded = loading.load_events_into_database(spark, awkward_dir)
+            assert_matches_sql(loaded, loading.LOAD_EVENTS_INTO_DATABASE_SQL, awkward_dir)
+        tables = database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+        assert_same_rows(tables, [(EVENTS_TABLE.upper(),)])
+        assert_same_rows(database.query(f"SELECT * FROM {EVENTS_TABLE}", "id"), spark.range(3))
+
+
+def test_a_database_that_ignores_case_still_tells_brands_apart(spark, configure, tmp_path):
+    lenient = "create=true;territory=en_US;collation=TERRITORY_BASED:PRIMARY"
+    brands = ["acme", "ACME", "acme ", "é", "e\u0301", "x" * 5000, "x" * 5001, *"abcdefgh", "h"]
+    sent = [payload(event_type="purchase", brand=brand) for brand in brands]
+    messages = message_rows([*sent, payload(event_type="Purchase"), payload(event_type="view ")])
+    data_dir = write_data_dir(tmp_path, event_messages=messages)
+    with embedded_database(spark) as database:
+        configure({f"{settings.JDBC_PREFIX}url": database.url.replace("create=true", lenient)})
+        figures = dashboard.dashboard_from_database(spark, data_dir)
+    assert_matches_sql(figures, dashboard.DASHBOARD_FROM_DATABASE_SQL, data_dir)
+
+
+def test_times_survive_the_hour_that_the_machines_clock_repeats(spark):
+    times = [datetime(2025, 10, 26, hour, 30, 0, 1, tzinfo=UTC) for hour in (0, 1)]
+    events = events_frame(spark, [event(event_time=time) for time in times])
+    zones = spark._jvm.java.util.TimeZone
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    try:
+        with embedded_database(spark) as database:
+            database.append(events, EVENTS_TABLE)
+            assert_same_rows(database.read(EVENTS_TABLE, "event_time"), events)
+    finally:
+        zones.setDefault(usual)

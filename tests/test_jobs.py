@@ -3,20 +3,17 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
-from shoptrail.jobs.backfill import backfill_exports, merge_exports
+from shoptrail.jobs.backfill import ChangedExportError, backfill_exports, merge_exports
 from shoptrail.jobs.catalog import catalog_table, update_catalog
-from shoptrail.jobs.compaction import compact_events, daily_event_table
 from shoptrail.jobs.summary import merge_summary, rebuild_summary
 from shoptrail.operators.cleaning import events_from_csv
 from shoptrail.operators.sessions import session_summary
-from shoptrail.queries.loading import compact_event_table
-from shoptrail.queries.shared_sql import STORED_EVENTS
+from shoptrail.sources.event_table import EventTable
 from shoptrail.sources.shop_data import ShopData
-from shoptrail.sources.tables import event_table, summary_table
+from shoptrail.sources.tables import summary_table
 from tests.builders import at, event, events_frame, lines_frame
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_same_rows
 
 
 @pytest.fixture
@@ -25,18 +22,37 @@ def data(spark, awkward_dir) -> ShopData:
 
 
 def test_a_backfill_loads_each_file_once(spark, data, tmp_path):
-    events, lines = event_table(spark, str(tmp_path / "events")), data.csv_lines()
+    events, lines = EventTable(spark, str(tmp_path / "events")), data.csv_lines()
     for offered in (lines.where("file_name = 'plain.csv'"), lines, lines):
         backfill_exports(offered, events)
     assert_same_rows(events.read(), events_from_csv(lines))
-    assert len(events.folder.names()) == 2
+    assert len(list(tmp_path.glob("events/load=*"))) == 2
+
+
+def test_moved_merged_and_grown_files_are_never_loaded_twice(spark, tmp_path, monkeypatch):
+    def export(name: str, *brands: str):
+        return lines_frame(spark, {name: ["category_code,brand", *(f"x,{b}" for b in brands)]})
+
+    events = EventTable(spark, str(tmp_path / "events"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(events, "append", lambda *_: 1 / 0)
+        backfill_exports(export("new/a.csv", "one", "one"), events)
+    backfill_exports(export("new/a.csv", "one", "one"), events)
+    backfill_exports(export("archive/first.csv", "one", "one"), events)
+
+    grown = export("archive/a.csv", "one", "one", "two")
+    with pytest.raises(ChangedExportError, match="archive/a.csv"):
+        backfill_exports(grown, events)
+    merge_exports(grown, events)
+    backfill_exports(grown, events)
+    assert Counter(row.brand for row in events.read().collect()) == Counter(one=2, two=1)
 
 
 def test_a_merge_adds_only_the_copies_that_are_not_stored(spark, tmp_path):
     def export(*brands: str):
         return lines_frame(spark, {"a.csv": ["category_code,brand", *(f"x,{b}" for b in brands)]})
 
-    events = event_table(spark, str(tmp_path / "events"))
+    events = EventTable(spark, str(tmp_path / "events"))
     merge_exports(export("more", "fewer", "fewer"), events)
     offered = export("more", "more", "more", "fewer", "new")
     assert_same_rows(merge_exports(offered, events), [(None, 3, 5, 3, 6)])
@@ -62,31 +78,3 @@ def test_a_late_event_does_not_overwrite_the_catalogue(spark, tmp_path):
     for minutes, brand in [(10, "older"), (20, "newest"), (0, "late"), (20, "newest")]:
         update_catalog(events_frame(spark, [event(event_time=at(minutes), brand=brand)]), catalog)
     assert_same_rows(catalog.read(), [(1, "home.lamp", "newest", 9.5, at(0), at(20))])
-
-
-def test_compaction_keeps_every_row_and_does_not_double_on_a_rerun(spark, data, tmp_path):
-    table = daily_event_table(spark, str(tmp_path))
-    for _ in range(2):
-        compact_events(data.events().repartition(7), table)
-    assert_same_rows(table.read().drop("event_date"), data.events())
-
-
-def test_compaction_reports_one_file_for_each_small_day(spark, awkward_dir):
-    days = compact_event_table(spark, awkward_dir)
-    sql = f"""
-    WITH {STORED_EVENTS}
-    SELECT event_time::DATE AS event_date, count(*) AS event_count,
-        count(DISTINCT user_session) AS sessions, min(event_time) AS first_time,
-        max(event_time) AS last_time, 1::BIGINT AS file_count
-    FROM ev GROUP BY ALL
-    """
-    assert_matches_sql(days, sql, awkward_dir)
-
-
-def test_compaction_splits_a_busy_day(spark, configure, tmp_path):
-    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"})
-    columns = {name: F.lit(value) for name, value in event(product_id=2**40).items()}
-    events = spark.range(20_000).withColumns(columns | {"user_id": F.xxhash64("id")})
-    table = daily_event_table(spark, str(tmp_path))
-    compact_events(events, table)
-    assert len(table.read().inputFiles()) > 1

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from shoptrail.models import carts, forecast, recommendations, returning, robots
+from shoptrail.models import carts, departments, forecast, recommendations, returning, robots
 from shoptrail.queries import models
 from shoptrail.queries import shared_sql as sql
 from shoptrail.queries.dashboard import DASHBOARD_REFRESH_SQL
@@ -201,6 +201,37 @@ def test_the_forecast_beats_repeating_last_week_without_looking_ahead(spark, sho
     assert_same_rows(blind.drop("actual_views"), found.drop("actual_views"))
 
 
+def test_old_views_move_the_forecast_but_wrong_clocks_do_not(spark):
+    def views(code: str, weeks_ago: int, count: int) -> list[dict]:
+        time = FORECAST_START - timedelta(weeks=weeks_ago)
+        return [event(category_code=code, event_time=time)] * count
+
+    def totals(rows: list[dict]) -> dict[str, float]:
+        found = forecast.forecast_hourly_views(events_frame(spark, rows), FORECAST_START)
+        return dict(found.groupBy("department").sum("forecast_views").collect())
+
+    recent = views("home", 1, 900) + views("home", 2, 900)
+    strays = [row for weeks_ago in range(2800, 2820) for row in views("home", weeks_ago, 1)]
+    assert totals(recent + strays) == totals(recent)
+    assert totals(recent + views("garden", 7, 900))["garden"] > 100
+
+
+def test_browsing_tells_the_department_of_most_products(spark, shop_dir):
+    found = models.infer_missing_departments(spark, shop_dir).toPandas()
+    judged = found[found.known_department.notna() & (found.sessions >= 10)]
+    assert (judged.known_department == judged.predicted_department).mean() >= 0.8
+    assert len(judged) >= 200 and found.predicted_department.notna().all()
+
+
+def test_a_products_own_category_plays_no_part_in_its_prediction(spark):
+    seen = [("a", 1, "home.lamp"), ("a", 2, "home"), ("a", 3, "toys.kite"), ("a", 4, ' "NaN"')]
+    seen += [("b", 3, "toys"), ("b", 3, "art"), ("b", 5, "zoo"), (None, 6, "zoo"), ("b", None, "x")]
+    rows = [event(user_session=s, product_id=key, category_code=code) for s, key, code in seen]
+    expected = [(1, 1, "home", "toys"), (2, 1, "home", "toys"), (3, 2, "toys", "home")]
+    expected += [(4, 1, None, "home"), (5, 1, "zoo", "toys"), (6, 0, "zoo", "home")]
+    assert_same_rows(departments.infer_departments(events_frame(spark, rows)), expected)
+
+
 def test_a_planted_scraper_and_the_crawler_are_robots_but_buyers_are_not(spark, shop_dir):
     scraper = [event(user_session="scraper", event_time=at(seconds=4 * n)) for n in range(2000)]
     events = ShopData(spark, shop_dir).events().union(events_frame(spark, scraper))

@@ -56,3 +56,16 @@ def test_a_ranking_per_group_is_limited_before_its_shuffle(spark, shop_dir):
 def test_a_payload_is_decoded_once_however_often_it_is_filtered(spark, shop_dir):
     plan = final_plan(named_queries()["cleaning_loss"](spark, shop_dir))
     assert plan.count('"complete":true') == 1
+
+
+@pytest.mark.parametrize("name", ["session_kpis", "conversion_rate"])
+def test_session_measures_need_no_join(spark, shop_dir, name):
+    plan = final_plan(named_queries()[name](spark, shop_dir))
+    assert "Join" not in plan
+    assert ("event_time" in event_scans(plan)[0]) == (name == "session_kpis")
+
+
+def test_only_the_latest_sessions_are_joined(spark, configure, shop_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(named_queries()["latest_sessions"](spark, shop_dir))
+    assert re.findall(r"\w+Join|TakeOrdered", plan) == ["BroadcastHashJoin", "TakeOrdered"]

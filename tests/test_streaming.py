@@ -14,6 +14,7 @@ from shoptrail.operators.cleaning import events_from_messages
 from shoptrail.operators.sketches import approx_daily_visitors
 from shoptrail.operators.traffic import is_late, sliding_category_sales
 from shoptrail.queries import live, loading
+from shoptrail.queries.shared_sql import STORED_AND_STREAMED_EVENTS, SUMMARY
 from shoptrail.schema import EVENT_COLUMNS, EVENTS_TABLE, MESSAGE_SCHEMA, ORIGIN
 from shoptrail.sources.database import Database, embedded_database
 from shoptrail.sources.shop_data import ShopData
@@ -32,7 +33,7 @@ LIVE_SQL = {
     "top_brands": live.LIVE_TOP_BRANDS_SQL,
     "top_products": live.LIVE_TOP_PRODUCTS_SQL,
     "event_panels": live.LIVE_METRICS_SQL,
-    "sessions": live.LIVE_SESSION_SUMMARY_SQL,
+    "sessions": f"WITH {STORED_AND_STREAMED_EVENTS}, {SUMMARY} SELECT * FROM summary",
     "user_visits": live.LIVE_USER_VISITS_SQL,
     "cart_reminders": live.LIVE_CART_REMINDERS_SQL,
     "unique_events": live.LIVE_DROP_RESENT_MESSAGES_SQL,
@@ -164,6 +165,24 @@ def test_state_is_sized_apart_from_shuffles(spark, shop, configure):
     assert spark.conf.get(settings.SHUFFLE_PARTITIONS) == "5000"
 
 
+@pytest.mark.parametrize("name", ["sessions", "unique_events", "cart_reminders"])
+def test_a_small_batch_reads_nothing_of_the_stored_history(spark, shop, tmp_path, name):
+    def catch_up(*users: int) -> StreamingQuery:
+        carts = [payload(event_type="cart", user_id=user) for user in users]
+        shop.topic().publish(messages_frame(spark, carts))
+        kind = LIVE_TABLES[name]
+        table, runner = kind.open(spark, shop.locate(name)), StreamRunner(shop.checkpoint(name))
+        (query := kind.keep(shop, table, runner)).awaitTermination()
+        return query
+
+    catch_up(*range(1000))
+    # Reading any of these deliberately corrupted files would fail the next batch.
+    for file in (tmp_path / f"{name}.parquet").rglob("part-*"):
+        file.write_text("unreadable")
+    states = catch_up(1000).lastProgress.stateOperators
+    assert {(state.numRowsUpdated, state.numRowsTotal) for state in states} == {(1, 1001)}
+
+
 @contextmanager
 def running(shop: Warehouse, name: str) -> Iterator[Callable]:
     """Keep a live table; gives a function that sends payloads and then reads the table."""

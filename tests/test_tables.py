@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptrail import settings
 from shoptrail.plans.scratch import materialize, scratch_scope, shared_root
+from shoptrail.sources import tables
 from shoptrail.sources.tables import AppendTable, KeyedTable, VersionedTable
 from tests.builders import frame
 from tests.comparison import assert_same_rows
@@ -49,6 +50,30 @@ def test_a_replacement_disturbs_no_reader_whether_it_fails_or_not(spark, tmp_pat
     assert_same_rows(table.read(), [(2, "new")])
 
 
+def test_a_replacement_brings_its_own_columns(spark, tmp_path):
+    writer, reader = (VersionedTable(spark, str(tmp_path), SCHEMA) for _ in range(2))
+    writer.replace(frame(spark, [(1, "old")], SCHEMA))
+    assert reader.read().columns == ["key", "value"]
+    writer.replace(frame(spark, [(2, 0.5)], "key long, share double"))
+    for table in (writer, reader):
+        assert [row.asDict() for row in table.read().collect()] == [{"key": 2, "share": 0.5}]
+    with pytest.raises(ValueError, match="columns"):
+        KeyedTable(spark, str(tmp_path / "keyed"), SCHEMA, ["key"]).replace(writer.read())
+
+
+def test_small_changes_are_merged_without_rewriting_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_SMALL_CHANGE_SETS", 2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    table.replace(spark.range(5000).selectExpr("id AS key", "sha1(string(id)) AS value"))
+    for step in range(9):
+        changes = frame(spark, [(step, None), (9, f"v{step}")], SCHEMA).coalesce(1)
+        table.upsert(changes, delete_where=F.isnull("value"))
+    assert table.retire() == []
+    assert_same_rows(table.read().where("key < 10"), [(9, "v8")])
+    first, *later = sorted(path.name for path in tmp_path.iterdir())
+    assert first.startswith("0000000001-full") and len(later) <= 3
+
+
 def test_a_table_expires_only_the_versions_that_it_wrote_itself(spark, tmp_path):
     VersionedTable(spark, str(tmp_path), SCHEMA).replace(frame(spark, [], SCHEMA), "foreign")
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
