@@ -10,6 +10,7 @@
 ``plans``      building blocks that keep plans safe from skew
 ``queries``    every report and job, ready to run on a folder of shop data
 ``cli``        the ``shoptrail`` command
+``llm``        text corpora for language models; optional, and used by nothing else here
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from shoptrail.graphs.components import name_groups
 from shoptrail.plans.joins import Lookup, join_lookup
-from shoptrail.plans.scratch import materialize
+from shoptrail.plans.scratch import keeps_only_its_result, materialize
 
 _ENDS = ("source", "target")
 
 
+@keeps_only_its_result
 def communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` of an undirected graph, with its community's ``group_id`` and ``group_size``.
 

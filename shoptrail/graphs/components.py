@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.plans.joins import Lookup, join_lookup
+from shoptrail.plans.scratch import keeps_only_its_result
 
 
+@keeps_only_its_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that is linked to another, with its ``group_id`` and ``group_size``."""
     links = Lookup.of(

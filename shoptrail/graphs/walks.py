@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.plans.joins import Lookup, LookupJoin, join_lookup
+from shoptrail.plans.scratch import keeps_only_its_result
 
 _STEPS_PER_CYCLE = 10
 _MAX_CYCLES = 100
@@ -64,6 +65,7 @@ def success_chance(edges: DataFrame, next_step: DataFrame, steps: int) -> DataFr
     return walk.advance(walk.start.rows, steps - 1)
 
 
+@keeps_only_its_result
 def pagerank(
     nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6
 ) -> DataFrame:

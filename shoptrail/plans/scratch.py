@@ -8,6 +8,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
+from typing import Concatenate
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -53,10 +55,21 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, lets later passes read single columns and tells Spark the true size.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_path(rows.sparkSession, "rows"))
+
+
+def keeps_only_its_result[**P](
+    operator: Callable[Concatenate[DataFrame, P], DataFrame],
+) -> Callable[Concatenate[DataFrame, P], DataFrame]:
+    """Materialize what an operator returns, and remove the scratch tables of its steps."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args: P.args, **options: P.kwargs) -> DataFrame:
+        path = scratch_path(rows.sparkSession, "rows")
+        with scratch_scope(rows.sparkSession):
+            return _stored(operator(rows, *args, **options), path)
+
+    return run
 
 
 @contextmanager
@@ -68,6 +81,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return OwnFolder(_scope.get() or _application_folder(spark), purpose)
 

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shoptrail import settings
-from shoptrail.plans.scratch import materialize, scratch_scope, shared_root
+from shoptrail.plans.scratch import keeps_only_its_result, materialize, scratch_scope, shared_root
 from shoptrail.sources import tables
 from shoptrail.sources.tables import AppendTable, KeyedTable, VersionedTable
 from tests.builders import frame
@@ -112,6 +112,17 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert lasting.count() == 1 and (shared / "foreign").exists()
 
 
+def test_an_operator_can_leave_nothing_but_its_result(spark):
+    @keeps_only_its_result
+    def doubled(rows):
+        return materialize(materialize(rows).selectExpr("2 * id AS id"))
+
+    shared = Path(spark.conf.get(settings.CHECKPOINT_DIR))
+    before = set(shared.rglob("_SUCCESS"))
+    assert_same_rows(doubled(spark.range(2)), [(0,), (2,)])
+    assert len(set(shared.rglob("_SUCCESS")) - before) == 1
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=settings.CHECKPOINT_DIR):
