@@ -25,6 +25,7 @@ from shoptrail.llm.words import offsets_of, small_batches
 from shoptrail.plans.joins import Lookup, join_lookup
 from shoptrail.plans.ranking import top_per_group
 from shoptrail.plans.scratch import materialize
+from shoptrail.plans.skew import find_hot_groups
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -135,15 +136,11 @@ def _meetings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         "node long, band long, needed long, keys array<long>",
     )
     blocks = _one_row_per_key(materialize(keys))
-    shared = (
-        blocks.groupBy("key")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("host"))
-        .where("holders > 1")
-    )
     # Blocks that no other node has are the rarest, so shared ones are counted from the far end.
     commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("holders"), "key")
     return (
-        join_lookup(blocks, shared, ["key"])
+        _with_holders(blocks)
+        .where("holders > 1")
         .withColumn("place", F.row_number().over(commonest_first))
         .where("place > sent - needed")
         .select("host", "node")
@@ -151,6 +148,22 @@ def _meetings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _with_holders(blocks: DataFrame) -> DataFrame:
+    """Add the number of nodes with each row's key and the first of them, in a single shuffle.
+
+    Keys too frequent for one task, of which there are a few per task at most, bypass it.
+    """
+    measures = {"holders": F.count("*"), "host": F.min("node")}
+    per_key = {name: value.over(Window.partitionBy("key")) for name, value in measures.items()}
+    hot = find_hot_groups(blocks, ["key"])
+    if hot is None:
+        return blocks.withColumns(per_key)
+    frequent = blocks.where(hot.is_hot)
+    totals = frequent.groupBy("key").agg(*measures.values()).toDF("key", *measures)
+    rare = blocks.where(~hot.is_hot).withColumns(per_key)
+    return rare.unionByName(frequent.join(F.broadcast(totals), "key"))
+
+
 def _one_row_per_key(lists: DataFrame) -> DataFrame:
     counted = lists.withColumn("sent", F.size("keys"))
     return counted.withColumn("key", F.explode("keys")).drop("keys")

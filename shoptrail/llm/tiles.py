@@ -58,10 +58,10 @@ def linked_groups(
 
     known = materialize(with_group_id(members.where("chunks > 1"), groups))
     bridges = _verify(_tiles_across_groups(known), nodes, similarity)
-    merged = connected_components(bridges).selectExpr("node AS group_id", "group_id AS merged_id")
-    return groups.join(merged, "group_id", "full").selectExpr(
-        "coalesce(node, group_id) AS node", "coalesce(merged_id, group_id) AS group_id"
-    )
+    merged = Lookup.of(connected_components(bridges).select("node", "group_id"))
+    regrouped = join_lookup(groups, merged.renamed("group_id", "merged_id"), ["group_id"], "left")
+    newly_linked = merged.rows.join(groups, "node", "left_anti")
+    return newly_linked.union(regrouped.select("node", F.coalesce("merged_id", "group_id")))
 
 
 def with_group_id(rows: DataFrame, groups: DataFrame) -> DataFrame:
