@@ -6,6 +6,7 @@ segments and loads, whether or not the superseded folders have been cleared.
 """
 
 import re
+import time
 from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial, reduce
@@ -19,6 +20,10 @@ from shoptrail.schema import EVENT_SCHEMA
 from shoptrail.sources.tables import LOAD_PREFIX, AppendTable, VersionedTable, no_rows
 from shoptrail.sources.versions import EVERYTHING, Version, Versions
 
+# A writer compacts after so many loads, and clears what it superseded once readers have finished.
+_MAX_LOADS = 64
+_READER_GRACE = timedelta(hours=1)
+
 _UNNAMED = re.compile(r"[0-9a-f]{32}")
 _BATCH_NUMBER = re.compile(r"-\d{10}$")
 
@@ -32,6 +37,7 @@ class EventTable(AppendTable):
         super().__init__(spark, path, schema)
         self._segments = Versions(self.folder / "_segments")
         self._own_loads: list[OwnFolder] = []
+        self._absorbed_loads: list[tuple[float, OwnFolder]] = []
         self._side_tables: dict[str, VersionedTable] = {}
 
     def is_compacted(self) -> bool:
@@ -75,11 +81,8 @@ class EventTable(AppendTable):
 
     def retire(self) -> list[Folder]:
         """Remove the superseded folders written through this object, and name all the others."""
-        self._segments.expire(grace=timedelta(0))
+        self._expire(grace=timedelta(0))
         current = f"{self._load_folder().path}/{LOAD_PREFIX}"
-        for load in [own for own in self._own_loads if not own.path.startswith(current)]:
-            self._own_loads.remove(load)
-            load.remove()
         later = self.folder / "_loads"
         parents = [self.folder, *(later / name for name in later.names())]
         loads = [parent / name for parent in parents for name in parent.names()]
@@ -96,9 +99,18 @@ class EventTable(AppendTable):
         return self.folder / f"_loads/after-{segments[-1].number}" if segments else self.folder
 
     def _add_load(self, rows: DataFrame, name: str) -> OwnFolder:
+        if len(self._load_names()) >= _MAX_LOADS:
+            self.compact()
+            self._expire(_READER_GRACE)
         self._own_loads.append(super()._add_load(rows, name))
         return self._own_loads[-1]
 
+    def _expire(self, grace: timedelta) -> None:
+        self._segments.expire(grace)
+        deadline = time.monotonic() - grace.total_seconds()
+        while self._absorbed_loads and self._absorbed_loads[0][0] <= deadline:
+            self._absorbed_loads.pop(0)[1].remove()
+
     def _load_names(self) -> list[str]:
         names = self._load_folder().names()
         return [name.removeprefix(LOAD_PREFIX) for name in names if name.startswith(LOAD_PREFIX)]
@@ -143,6 +155,8 @@ class EventTable(AppendTable):
                 raise RuntimeError("Another writer added events meanwhile. Stop it and try again.")
 
         self._segments.add(write_and_verify, first=first)
+        self._absorbed_loads += [(time.monotonic(), load) for load in self._own_loads]
+        self._own_loads = []
 
 
 def _worth_remembering(names: Sequence[str]) -> list[str]:

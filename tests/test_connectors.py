@@ -79,6 +79,13 @@ def test_kafka_is_read_from_the_beginning_by_all_tasks(spark, connector):
     assert stream.isStreaming and stream.schema == MESSAGE_SCHEMA
 
 
+def test_a_kafka_stream_comes_in_batches_of_the_configured_size(spark, configure, connector):
+    configure({settings.MAX_BATCH_BYTES: "30000"})
+    stream = KafkaTopic(spark, "broker:9092", connector=connector).stream()
+    source = stream._jdf.queryExecution().analyzed().collectLeaves().head()
+    assert source.extraOptions()["maxOffsetsPerTrigger"] == "100"
+
+
 def test_kafka_gets_unkeyed_records_that_all_replicas_must_confirm(spark, connector, tmp_path):
     log = tmp_path / "sent"
     topic = KafkaTopic(spark, "broker:9092", "clicks", {"log": str(log)}, connector)

@@ -1,6 +1,6 @@
 """The event table through compaction, expiry, erasure and reprocessing."""
 
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,6 +13,7 @@ from shoptrail.jobs.retention import erase_users, expire_events, expired_totals
 from shoptrail.jobs.summary import rebuild_summary
 from shoptrail.queries.loading import ADDED_FIELDS, compact_event_table
 from shoptrail.queries.shared_sql import STORED_EVENTS
+from shoptrail.sources import event_table
 from shoptrail.sources.event_table import EventTable
 from shoptrail.sources.shop_data import ShopData
 from shoptrail.sources.tables import summary_table
@@ -76,6 +77,15 @@ def test_readers_get_compacted_days_and_newer_loads_and_a_replay_adds_nothing(sp
     assert tuesday.count() == 3 and "PartitionFilters: [isnotnull(event_date" in plan
 
 
+def test_a_steady_writer_keeps_the_files_few(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(event_table, "_MAX_LOADS", 3)
+    monkeypatch.setattr(event_table, "_READER_GRACE", timedelta(0))
+    for user in range(13):
+        table.append(events_frame(spark, [event(user_id=user)]).coalesce(1))
+    assert_same_rows(table.read().select("user_id"), zip(range(13)))
+    assert len(list(tmp_path.rglob("*=*/part-*.parquet"))) <= 3
+
+
 def test_a_small_compaction_leaves_the_large_segment_alone(spark, table, shop_dir):
     table.rewrite(ShopData(spark, shop_dir).events())
     before = set(table.read().inputFiles())

@@ -83,6 +83,12 @@ def test_loosely_joined_cliques_are_communities(spark):
     assert_same_rows(found, [(node, clique[0], 6) for clique in cliques for node in clique])
 
 
+def test_merging_goes_on_however_little_it_gains(spark):
+    heavy = [(node, node + 1, 10_000) for node in (100, 200, 300)]
+    found = communities(frame(spark, [*heavy, *((n, n + 1, 1) for n in range(15))], EDGES))
+    assert_same_rows(found.where("node < 100"), [(node, 0, 16) for node in range(16)])
+
+
 def test_communities_are_about_as_tight_as_categories_and_repeatable(spark, configure, shop_dir):
     moves = fetch(shop_dir, MOVES)
     categories = fetch(shop_dir, f"SELECT product_id, mode(category_code) FROM {VIEWS} GROUP BY 1")
