@@ -90,7 +90,7 @@ def source_targets(sizes: DataFrame, recipe: Recipe) -> DataFrame:
         sizes.withColumn("weight", _weight(recipe))
         .withColumn("supply", supply)
         .withColumn("level", F.try_divide(words_left, weight_left))
-        .select("source", "source_size", target.alias("target"))
+        .select(*sizes.columns, target.alias("target"))
     )
 
 
@@ -111,16 +111,18 @@ def _measures(recipe: Recipe) -> list[Column | str]:
 
 
 def _allot(rows: DataFrame, recipe: Recipe) -> DataFrame:
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     budgets = (
         source_targets(sizes, recipe)
         .withColumn("budget", F.round("target").cast("long"))
         .withColumn("epochs", F.expr("budget div greatest(source_size, 1)"))
+        .withColumn("row_share", F.expr("n / sum(n) OVER ()"))
     )
-    summed = with_sum_before(rows, "before", F.col("size"), "source", "key", ["doc_id", "size"])
+    budgeted = join_lookup(rows, budgets, ["source"], null_safe=True)
+    order = ["key", "doc_id", "size"]
     left = F.col("budget") - F.col("epochs") * F.col("source_size") - F.col("before")
     return (
-        join_lookup(summed, budgets, ["source"], null_safe=True)
+        with_sum_before(budgeted, "before", F.col("size"), "source", F.col("row_share"), order)
         .withColumn("extra_words", F.greatest(F.lit(0), F.least("size", left)))
         .withColumn("taken", F.col("epochs") * F.col("size") + F.col("extra_words"))
     )

@@ -8,6 +8,7 @@ a piece's number tells its place.
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +34,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     passed_on = pieces.drop("sequence_id", "offset")
     rows = materialize(passed_on.select("length", key, F.struct("*").alias("row")))
     counts = rows.groupBy(F.least(F.greatest("length", F.lit(0)), F.lit(capacity + 1))).count()
-    layouts = plan_layouts(dict(counts.collect()), capacity)
+    histogram = Counter(dict(counts.collect()))
+    layouts = plan_layouts(histogram, capacity)
     runs = pieces.sparkSession.createDataFrame(list(_runs(layouts)), _RUN_SCHEMA)
 
+    by_length = F.lit(np.array([histogram[length] for length in range(capacity + 1)]))
+    share = F.get(by_length, "length") / max(histogram.total(), 1)
     in_run = F.expr("length = run_length AND rank >= first_rank AND rank < stop_rank")
     return (
-        with_sum_before(rows, "rank", F.lit(1), "length", "key")
+        with_sum_before(rows, "rank", F.lit(1), "length", share, ["key"])
         .join(F.broadcast(runs), in_run)
         .selectExpr(
             "row.*",

@@ -8,27 +8,28 @@ from pyspark.sql import functions as F
 from shoptrail import settings
 from shoptrail.plans.joins import join_lookup
 
-_RANGES_PER_TASK = 2
+_RANGES_PER_TASK = 8
 
 
 def with_sum_before(
-    rows: DataFrame, name: str, value: Column, group: str, key: str, ties: Sequence[str] = ()
+    rows: DataFrame, name: str, value: Column, group: str, share: Column, order: Sequence[str]
 ) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows that come earlier in the row's ``group``.
 
-    Rows are ordered by ``key``, a 64-bit hash, and then by ``ties``. Hashes are uniform, so their
-    leading bits cut a group into even ranges without a sample. Each range is sorted on its own,
-    and the total of the ranges before it is joined on. ``rows`` is read twice.
+    ``order`` starts with a 64-bit hash. Hashes are uniform, so a group is cut into even ranges
+    without a sample, the more the larger its ``share`` of all rows. Each range is sorted on its
+    own, and the total of the ranges before it is joined on. ``rows`` is read twice.
     """
-    bits = (_RANGES_PER_TASK * settings.task_count(rows.sparkSession) - 1).bit_length()
-    rows = rows.withColumn("key_range", F.shiftright(key, 64 - bits))
+    ranges = F.ceil(share * _RANGES_PER_TASK * settings.task_count(rows.sparkSession))
+    place_in_order = F.shiftright(order[0], 32) / 2.0**32 + 0.5
+    rows = rows.withColumn("key_range", F.floor(place_in_order * ranges))
     in_range = [group, "key_range"]
     starts = (
         rows.groupBy(*in_range)
         .agg(F.sum(value).alias("total"))
         .select(*in_range, _sum_before(F.col("total"), [group], ["key_range"]).alias("range_start"))
     )
-    total = F.col("range_start") + _sum_before(value, in_range, [key, *ties])
+    total = F.col("range_start") + _sum_before(value, in_range, order)
     started = join_lookup(rows, starts, in_range, null_safe=True)
     return started.withColumn(name, total).drop("key_range", "range_start")
 

@@ -86,8 +86,9 @@ def test_a_cut_text_keeps_its_spacing(spark):
 
 def test_running_totals_carry_over_from_range_to_range(spark):
     rows = spark.range(500).selectExpr("id", "nullif(id % 3, 0) AS lot", "xxhash64(id) AS key")
+    summed = with_sum_before(rows, "before", F.col("id"), "lot", F.lit(1 / 3), ["key"])
     totals = Counter()
-    for row in with_sum_before(rows, "before", F.col("id"), "lot", "key").orderBy("key").collect():
+    for row in summed.orderBy("key").collect():
         assert row.before == totals[row.lot]
         totals[row.lot] += row.id
 
