@@ -54,7 +54,7 @@ def keep_user_visits(
     def write(batch: DataFrame, name: str) -> None:
         spans = activity_spans(batch, ["user_id"], pause)
         if not visits.exists():
-            visits.replace(merge_spans(spans, ["user_id"], pause), name)
+            visits.upsert(merge_spans(spans, ["user_id"], pause), name)
             return
         spans = materialize(spans)
         nearby = near_spans_of(spans, "visit_start", "visit_end", pause)
