@@ -198,10 +198,10 @@ class KeyedTable(VersionedTable):
         if not current:
             self.replace(rows.where(~is_deleted).select(*self.schema.names), name)
         elif name is None or not self.has_write(name):
-            self._tidy(current[0], current[1:])
             change_no = F.lit(current[-1].number).alias("change_no")
             changes = rows.select(*self.schema.names, is_deleted.alias("is_deleted"), change_no)
             self._versions.add(changes.write.parquet, name)
+            self._tidy(*self._versions.current())
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], name: str | None = None
@@ -216,7 +216,9 @@ class KeyedTable(VersionedTable):
     def _change_schema(self) -> StructType:
         return StructType([*self.schema]).add("is_deleted", "boolean").add("change_no", "integer")
 
-    def _tidy(self, full: Version, changes: Sequence[Version]) -> None:
+    def _tidy(self, full: Version, *changes: Version) -> None:
+        """Fold or merge changes right after a write, so that the batch that causes it pays."""
+
         def size(*versions: Version) -> int:
             return sum(self._versions.folder_of(version).size() for version in versions)
 
