@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from shoptrail import settings
-from shoptrail.llm.words import as_bytes
+from shoptrail.llm.words import as_bytes, prefer_small_batches
 from shoptrail.plans.fence import fence
 from shoptrail.plans.ranking import top_per_group
 from shoptrail.plans.scratch import materialize
@@ -36,6 +36,7 @@ def find_exact_copies(docs: DataFrame, counters: int | None = None) -> DataFrame
     At most ``counters`` winners are broadcast. The default is a few per task, which leaves no
     digest to the shuffle that has more than a fraction of one task's rows.
     """
+    prefer_small_batches(docs.sparkSession)
     rank = F.struct("doc_id", F.monotonically_increasing_id().alias("row_no"))
     rows = materialize(docs.select(text_digest("text").alias("digest"), rank.alias("rank")))
     winners = F.broadcast(frequent_winners(rows, counters))
@@ -55,6 +56,7 @@ def find_exact_copies(docs: DataFrame, counters: int | None = None) -> DataFrame
 
 def drop_exact_copies(docs: DataFrame, counters: int | None = None) -> DataFrame:
     """The rows of ``docs`` that stay. Ties on the id go to the smaller text."""
+    prefer_small_batches(docs.sparkSession)
     digest, rank = text_digest("text").alias("digest"), F.col("doc_id").alias("rank")
     winners = frequent_winners(materialize(docs.select(digest, rank)), counters)
     contenders = (

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from shoptrail.llm.html_layout import render_text
 from shoptrail.llm.html_tree import Element, parse_html
-from shoptrail.llm.words import as_bytes, small_batches
+from shoptrail.llm.words import as_bytes, prefer_small_batches, small_batches
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -19,6 +19,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     not applied. Broken markup is mended as a browser would. Null or empty html gives an empty text,
     and a page without a title a null one.
     """
+    prefer_small_batches(pages.sparkSession)
     rows = pages.selectExpr("cast(page_id AS long)", "cast(url AS string)", "html AS text")
     return rows.mapInArrow(_extract, "page_id long, url string, title string, text string")
 

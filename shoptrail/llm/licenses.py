@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.license_templates import MENTIONS, TEMPLATES, Template
 from shoptrail.llm.token_automata import TokenAutomaton, tokenize
-from shoptrail.llm.words import as_bytes
+from shoptrail.llm.words import as_bytes, prefer_small_batches
 
 _MATCHES = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64(), "label": pa.string()}))
 _SCAN_SCHEMA = "doc_id long, n_words long, matches array<struct<start:long,stop:long,label:string>>"
@@ -21,6 +21,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     Matches are sorted and may overlap. One changed word of mandatory wording is no match. A null
     or empty text has no words and no matches.
     """
+    prefer_small_batches(docs.sparkSession)
     automata = [(template.label, TokenAutomaton(template.markup)) for template in templates]
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

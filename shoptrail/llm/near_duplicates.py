@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.parity_sketch import Similarity
 from shoptrail.llm.tiles import TILE_ROWS, linked_groups, with_group_id
-from shoptrail.llm.words import offsets_of, small_batches
+from shoptrail.llm.words import offsets_of, prefer_small_batches, small_batches
 from shoptrail.plans.joins import Lookup, join_lookup
 from shoptrail.plans.ranking import top_per_group
 from shoptrail.plans.scratch import materialize
@@ -65,6 +65,7 @@ def _components(
     docs: DataFrame, similarity: Similarity, tile_rows: int
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that are proven to be alone, and all others with their components."""
+    prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     loners = Lookup.of(_loners(texts, similarity))
     suspects = materialize(

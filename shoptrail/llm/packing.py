@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +17,7 @@ from shoptrail.llm.packing_plan import Layout, plan_layouts
 from shoptrail.llm.prefix_sums import with_sum_before
 from shoptrail.plans.scratch import materialize
 
-_RUN_SCHEMA = (
-    "run_length long, first_rank long, stop_rank long, "
-    "per_sequence long, first_sequence long, first_offset long"
-)
+_RUN_COLUMNS = "run_length first_rank stop_rank per_sequence first_sequence first_offset".split()
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -36,7 +34,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     counts = rows.groupBy(F.least(F.greatest("length", F.lit(0)), F.lit(capacity + 1))).count()
     histogram = Counter(dict(counts.collect()))
     layouts = plan_layouts(histogram, capacity)
-    runs = pieces.sparkSession.createDataFrame(list(_runs(layouts)), _RUN_SCHEMA)
+    columns = np.array(list(_runs(layouts)), np.int64).reshape(-1, len(_RUN_COLUMNS)).T
+    runs = pieces.sparkSession.createDataFrame(pa.table(list(columns), _RUN_COLUMNS))
 
     by_length = F.lit(np.array([histogram[length] for length in range(capacity + 1)]))
     share = F.get(by_length, "length") / max(histogram.total(), 1)

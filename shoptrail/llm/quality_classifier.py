@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shoptrail.llm.text_classifier import TextClassifier
+from shoptrail.llm.words import prefer_small_batches
 from shoptrail.plans.fence import fence
 from shoptrail.plans.joins import Lookup, join_lookup
 
@@ -71,6 +72,7 @@ def drop_low_quality(
 
 
 def _scored(docs: DataFrame, labels: DataFrame, site: Site, max_training_rows: int) -> DataFrame:
+    prefer_small_batches(docs.sparkSession)
     classifier = TextClassifier.fit(docs, labels, max_training_rows)
     rows = docs.select(
         site.host.alias("host"),

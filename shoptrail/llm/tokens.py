@@ -1,6 +1,7 @@
 """Texts as token ids, cut into pieces that fit a sequence."""
 
 import os
+from array import array
 from collections.abc import Iterable, Iterator
 from typing import Self
 
@@ -12,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoptrail.llm.words import Words, as_bytes, offsets_of, small_batches
+from shoptrail.llm.words import Words, offsets_of, prefer_small_batches, small_batches
 
 ID_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 6 << 20
 _WORDS_PER_CALL = 1000
-_REMEMBERED_BYTES = 96 << 20
+_REMEMBERED_BYTES = 64 << 20
 
 
 class Encoder:
@@ -46,13 +47,13 @@ class WordEncoder(Encoder):
     """Gives the same ids several times faster, for tokenizers that drop white space.
 
     Such a tokenizer encodes a word alike wherever it stands, so each spelling is encoded once and
-    remembered. A worker's memory of words is bounded; when it is full, the later half goes.
+    remembered. A worker's memory of words is bounded; when it is full, the newest make room.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__(tokenizer)
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        self._words: list[pa.Array] = []
+        self._ids, self._offsets = array("I"), array("i", [0])
         probe = pa.array([" One  word,\n\tand then another's. "])
         if not np.array_equal(self.encode(probe)[0], super().encode(probe)[0]):
             raise ValueError("This tokenizer encodes white space; use Encoder for it.")
@@ -60,31 +61,42 @@ class WordEncoder(Encoder):
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which the texts start and end."""
         words = Words.of(texts)
-        places = self._look_up(words.vocabulary.cast(pa.large_string()))
-        lists = self._ids.take(places[words.codes])
-        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[words.bounds]
+        places = self._look_up(words.vocabulary.cast(pa.string()))
+        known = pa.ListArray.from_arrays(np.asarray(self._offsets), np.asarray(self._ids))
+        lists = known.take(places[words.codes])
+        return lists.flatten().to_numpy(), lists.offsets.to_numpy()[words.bounds].astype(np.int64)
 
     def _look_up(self, vocabulary: pa.Array) -> np.ndarray:
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        in_vocabulary = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        """Where each word is remembered, after encoding those that are new."""
+        self._make_room()
+        remembered = pa.chunked_array(self._words, pa.string())
+        in_vocabulary = pc.index_in(remembered, vocabulary).fill_null(-1).to_numpy()
         known = np.flatnonzero(in_vocabulary >= 0)
-        places = np.full(len(vocabulary), -1)
+        places = np.full(len(vocabulary), -1, np.int32)
         places[in_vocabulary[known]] = known
 
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._words) + np.arange(len(new))
-        words = vocabulary.take(new)
-        calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
-        self._words = pa.concat_arrays([self._words, words])
+        places[new] = len(remembered) + np.arange(len(new))
+        self._remember(vocabulary.take(new))
         return places
 
-    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
-        found = self.tokenizer.encode(_strings(words), None, True, add_special_tokens=False)
-        lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
-        return pa.LargeListArray.from_arrays(offsets_of(lengths), pa.array(found.ids, pa.uint32()))
+    def _remember(self, words: pa.Array) -> None:
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = _strings(words[start : start + _WORDS_PER_CALL])
+            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            lengths = np.bincount(np.array(found.word_ids, np.int64), minlength=len(some))
+            self._offsets.fromlist((len(self._ids) + lengths.cumsum()).tolist())
+            self._ids.fromlist(found.ids)
+        self._words.append(words)
+
+    def _make_room(self) -> None:
+        def size() -> int:
+            numbers = len(self._ids) + len(self._offsets)
+            return numbers * ID_TYPE.itemsize + sum(words.nbytes for words in self._words)
+
+        while size() > _REMEMBERED_BYTES:
+            del self._offsets[len(self._offsets) - len(self._words.pop()) :]
+            del self._ids[self._offsets[-1] :]
 
 
 def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int) -> DataFrame:
@@ -93,6 +105,7 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: in
     Gives ``doc_id``, ``piece`` from 0, the ``start`` of the piece in its document, its ``length``
     and its ``ids`` as little-endian unsigned 32-bit numbers. An empty text is one piece of one id.
     """
+    prefer_small_batches(docs.sparkSession)
     # A broadcast value stays with its worker from task to task, and so do the words it has seen.
     shared = docs.sparkSession.sparkContext.broadcast({"pickled": cloudpickle.dumps(encoder)})
 
@@ -103,6 +116,7 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: in
             ids, bounds = shared.value["encoder"].encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False)
             yield _cut(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids binary")
@@ -127,4 +141,5 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -
 
 
 def _strings(texts: pa.Array) -> list[str]:
-    return [text.decode(errors="replace") for text in as_bytes(texts)]
+    encoded = texts.fill_null("").cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [text.decode(errors="replace") for text in encoded]

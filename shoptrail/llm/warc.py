@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoptrail.folders import Folder
 from shoptrail.llm.warc_records import Record, digest_field, encode_record, read_records
+from shoptrail.llm.words import prefer_small_batches
 from shoptrail.plans.joins import join_lookup
 
 MIN_REVISIT_BYTES = 1000
@@ -67,6 +68,7 @@ def write_warc(
     if target.names():
         raise FileExistsError(f"{folder} is not empty.")
     target.create()
+    prefer_small_batches(pages.sparkSession)
 
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(
