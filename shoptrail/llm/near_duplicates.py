@@ -1,4 +1,4 @@
-"""Groups of near duplicates, by an exact Jaccard join of word n-grams on parity sketches.
+"""Pairs and groups of near duplicates, by an exact Jaccard join of word n-grams on parity sketches.
 
 1. Every document sends the fullest blocks of its sketches through one aggregation. Most share
    none with any other, which proves that they are alone.
@@ -12,6 +12,7 @@ the words themselves.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,16 +21,48 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.parity_sketch import Similarity
-from shoptrail.llm.tiles import TILE_ROWS, linked_groups, with_group_id
+from shoptrail.llm.tiles import TILE_ROWS, Tiling, with_group_id
 from shoptrail.llm.words import offsets_of, prefer_small_batches, small_batches
 from shoptrail.plans.joins import Lookup, join_lookup
 from shoptrail.plans.ranking import top_per_group
-from shoptrail.plans.scratch import materialize
+from shoptrail.plans.scratch import keeps_only_its_result, materialize
 from shoptrail.plans.skew import find_hot_groups
 
 Batches = Iterable[pa.RecordBatch]
 
 
+class JaccardJoin(NamedTuple):
+    """Every pair of documents that are alike, without expanding copies into pairs."""
+
+    members: DataFrame
+    """Each row's ``doc_id``, ``n_shingles`` and ``class_id``: the smallest id with the same set."""
+    links: DataFrame
+    """Each ``class_a`` and ``class_b`` that are alike, once, with their ``jaccard`` index."""
+
+
+def jaccard_join(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = TILE_ROWS
+) -> JaccardJoin:
+    """All links between different sets. A class with only null ids has a null ``class_id``.
+
+    A large group of near copies has quadratically many links. :func:`find_near_duplicates` gives
+    the groups without listing them.
+    """
+    loners, suspects, classes, nodes = _screen(docs, similarity)
+    links = materialize(Tiling(nodes, similarity, tile_rows).links(_meetings(nodes, similarity)))
+    ids = classes.with_rows(classes.rows.select("node", "class_id"))
+    for end in ("source", "target"):
+        links = join_lookup(links, ids.renamed(end, f"{end}_id"), [end])
+    pair = F.sort_array(F.array("source_id", "target_id"))
+    members = join_lookup(suspects.drop("text"), classes, ["set_digest"], "left")
+    return JaccardJoin(
+        members.unionByName(loners, allowMissingColumns=True).selectExpr(
+            "doc_id", "n_shingles", "coalesce(class_id, doc_id) AS class_id"
+        ),
+        links.select(pair[0].alias("class_a"), pair[1].alias("class_b"), "jaccard"),
+    )
+
+
 def find_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -40,19 +73,16 @@ def find_near_duplicates(
     Rows are linked by their texts alone, so rows with one id can lie in different components.
     ``tile_rows`` bounds the work of one task and does not change the result.
     """
-    loners, others = _components(docs, similarity, tile_rows)
-    alone = loners.selectExpr("*", "doc_id AS component_id", "1L AS component_size")
-    return alone.unionByName(others.drop("text_hash", "group_id"))
+    return _components(docs, similarity, tile_rows).drop("group_id", "text_hash")
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """One row of ``docs`` for each component of :func:`find_near_duplicates`: that of its id."""
-    _, others = _components(docs, similarity, tile_rows)
     keys = ["doc_id", "text_hash"]
-    grouped = others.where("component_size > 1").select(*keys, "group_id", "component_id")
-    verdicts = Lookup.of(grouped.distinct())
+    grouped = _components(docs, similarity, tile_rows).where("component_size > 1")
+    verdicts = Lookup.of(grouped.select(*keys, "group_id", "component_id").distinct())
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
     alone = join_lookup(rows, verdicts, keys, "left_anti", null_safe=True)
     firsts = verdicts.with_rows(verdicts.rows.where("doc_id <=> component_id"))
@@ -61,10 +91,34 @@ def drop_near_duplicates(
     return alone.select("row.*").union(chosen.select("row.*"))
 
 
-def _components(
-    docs: DataFrame, similarity: Similarity, tile_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """The rows that are proven to be alone, and all others with their components."""
+@keeps_only_its_result
+def _components(docs: DataFrame, similarity: Similarity, tile_rows: int) -> DataFrame:
+    loners, suspects, classes, nodes = _screen(docs, similarity)
+    groups = Tiling(nodes, similarity, tile_rows).groups(_meetings(nodes, similarity))
+    grouped = materialize(with_group_id(classes.rows, groups))
+    names = grouped.groupBy("group_id").agg(
+        F.min("class_id").alias("component_id"), F.sum("rows").alias("component_size")
+    )
+    digests = grouped.select("set_digest", "group_id")
+    named = join_lookup(digests, classes.with_rows(names), ["group_id"])
+    return (
+        join_lookup(suspects, classes.with_rows(named), ["set_digest"], "left")
+        .unionByName(loners, allowMissingColumns=True)
+        .selectExpr(
+            "doc_id",
+            "n_shingles",
+            "coalesce(component_id, doc_id) AS component_id",
+            "coalesce(component_size, 1) AS component_size",
+            "group_id",
+            "text_hash",
+        )
+    )
+
+
+def _screen(
+    docs: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame, Lookup, DataFrame]:
+    """The rows that are proven to be alone, all others, their classes and one node per class."""
     prefer_small_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     loners = Lookup.of(_loners(texts, similarity))
@@ -80,27 +134,10 @@ def _components(
         suspects.where("n_shingles > 0")
         .groupBy("set_digest")
         .agg(F.min("row_no"), F.min("doc_id"), F.count("*"))
-        .toDF("set_digest", "node", "first_id", "rows")
+        .toDF("set_digest", "node", "class_id", "rows")
     )
     numbered = suspects.selectExpr("row_no AS node", "n_shingles", "text")
-    nodes = join_lookup(numbered, classes, ["node"], "left_semi")
-    groups = linked_groups(nodes, _meetings(nodes, similarity), similarity, tile_rows)
-
-    grouped = materialize(with_group_id(classes.rows, groups))
-    names = grouped.groupBy("group_id").agg(
-        F.min("first_id").alias("component_id"), F.sum("rows").alias("component_size")
-    )
-    digests = grouped.select("set_digest", "group_id")
-    named = join_lookup(digests, classes.with_rows(names), ["group_id"])
-    others = join_lookup(suspects, classes.with_rows(named), ["set_digest"], "left").selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(component_id, doc_id) AS component_id",
-        "coalesce(component_size, 1) AS component_size",
-        "group_id",
-        "text_hash",
-    )
-    return loners.rows, others
+    return loners.rows, suspects, classes, join_lookup(numbered, classes, ["node"], "left_semi")
 
 
 def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -126,8 +163,9 @@ def _loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+@keeps_only_its_result
 def _meetings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of ``host`` and ``node``, such that any two nodes that are alike have a common host.
+    """Rows of ``host``, ``node`` and ``n_shingles``: nodes that are alike have a common host.
 
     A block's host is the first node that has it. Blocks with one host count as one meeting, since
     two near copies share hundreds of blocks.
@@ -139,7 +177,7 @@ def _meetings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     blocks = _one_row_per_key(materialize(keys))
     # Blocks that no other node has are the rarest, so shared ones are counted from the far end.
     commonest_first = Window.partitionBy("node", "band").orderBy(F.desc("holders"), "key")
-    return (
+    guests = materialize(
         _with_holders(blocks)
         .where("holders > 1")
         .withColumn("place", F.row_number().over(commonest_first))
@@ -147,6 +185,8 @@ def _meetings(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .select("host", "node")
         .distinct()
     )
+    busy = guests.groupBy("host").count().where("count > 1")
+    return join_lookup(guests, busy, ["host"], "left_semi").join(nodes.drop("text"), "node")
 
 
 def _with_holders(blocks: DataFrame) -> DataFrame:

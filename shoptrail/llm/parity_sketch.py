@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from shoptrail.llm.words import Words, as_bytes
+from shoptrail.llm.words import Words
 
 # The constants of the SplitMix64 generator.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -45,10 +45,11 @@ class Similarity:
         width = min(self.shingle_words, len(words))
         return set(zip(*(words[start:] for start in range(width)), strict=False))
 
-    def holds_for(self, first: set, second: set) -> bool:
-        """Whether two sets are alike."""
+    def of(self, first: set, second: set) -> float | None:
+        """The Jaccard index of two sets if they are alike, and otherwise None."""
         common = len(first & second)
-        return common > 0 and 100 * common >= self.percent * (len(first) + len(second) - common)
+        union = len(first) + len(second) - common
+        return common / union if common and 100 * common >= self.percent * union else None
 
     def max_difference(self, size: int) -> int:
         """The largest symmetric difference between a set of this size and any that is alike."""

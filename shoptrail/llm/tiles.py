@@ -1,67 +1,135 @@
-"""Finding which of the texts that meet are alike, in tiles of bounded size.
+"""Comparing the texts that meet, in tiles of bounded size.
 
-A meeting is cut into chunks. A tile compares a chunk with itself or with another: by the Hamming
-distance of bit sketches first, and then word for word. It skips texts that are already known to be
-connected and returns only a spanning forest, so a group of near copies costs one verification and
-one link per member.
-
-First, overlapping chunks that all hold the meeting's host are compared with themselves. That
-connects the bulk of any large group. Only the members left outside a meeting's largest component
-are then compared with all the others.
+A meeting is a set of rows of ``host``, ``node`` and ``n_shingles``. It is cut into chunks, and a
+tile compares a chunk with itself or with another: by the Hamming distance of bit sketches first,
+and then word for word. No task ever holds a whole meeting, and pairs that fail are never listed.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from shoptrail.graphs.components import connected_components
 from shoptrail.llm.parity_sketch import Similarity, bit_sketches, hamming_distances
 from shoptrail.llm.words import as_bytes
-from shoptrail.plans.joins import Lookup, join_lookup
+from shoptrail.plans.joins import join_lookup
 from shoptrail.plans.scratch import materialize
 
-TILE_ROWS = 256
+TILE_ROWS = 128
 
 _CHUNK_SHINGLES = 1 << 18
-_TILE = ("host", "first_chunk", "second_chunk")
-_LINK = pa.schema([("source", pa.int64()), ("target", pa.int64())])
-
-
-def linked_groups(
-    nodes: DataFrame, meetings: DataFrame, similarity: Similarity, tile_rows: int
-) -> DataFrame:
-    """The ``group_id`` of each ``node`` that is like another with which it has a ``host``.
-
-    ``nodes`` holds ``node``, ``n_shingles`` and ``text``. A chunk has about ``tile_rows`` nodes,
-    or fewer if they are long.
-    """
-    chunk_rows = F.least(F.lit(tile_rows), F.ceil(_CHUNK_SHINGLES / F.col("n_shingles")))
-    hosts = nodes.select(F.col("node").alias("host"), chunk_rows.alias("chunk_rows"))
-    meetings = materialize(meetings)
-    sizes = Lookup.of(
-        meetings.groupBy("host")
-        .count()
-        .where("count > 1")
-        .join(hosts, "host")
-        .select("host", "chunk_rows", _chunks_for(F.col("count")).alias("chunks"))
-    )
-    members = join_lookup(meetings, sizes, ["host"])
-
-    links = _verify(_tiles_within_chunks(members), nodes, similarity)
-    groups = materialize(connected_components(links).select("node", "group_id"))
-    if sizes.rows.where("chunks > 1").isEmpty():
-        return groups
-
-    known = materialize(with_group_id(members.where("chunks > 1"), groups))
-    bridges = _verify(_tiles_across_groups(known), nodes, similarity)
-    merged = Lookup.of(connected_components(bridges).select("node", "group_id"))
-    regrouped = join_lookup(groups, merged.renamed("group_id", "merged_id"), ["group_id"], "left")
-    newly_linked = merged.rows.join(groups, "node", "left_anti")
-    return newly_linked.union(regrouped.select("node", F.coalesce("merged_id", "group_id")))
+_LINK = pa.schema({"source": pa.int64(), "target": pa.int64(), "jaccard": pa.float64()})
+
+
+@dataclass(frozen=True)
+class Tiling:
+    """Verifies meetings of ``nodes``, which holds each ``node`` with its ``text``."""
+
+    nodes: DataFrame
+    similarity: Similarity
+    tile_rows: int
+    """About how many nodes a chunk has. It has fewer if they are long."""
+
+    def groups(self, meetings: DataFrame) -> DataFrame:
+        """The ``group_id`` of each ``node`` that is like another in one of its meetings.
+
+        At first a node attends only the meeting of its lowest host. That connects the bulk of any
+        group of near copies, at one verification per member. Most meetings then lie within a
+        single group and are over. In the others, only outsiders are compared with the rest.
+        """
+        attended = meetings.groupBy("node", "n_shingles").agg(F.min("host").alias("host"))
+        first_round = materialize(attended.unionByName(meetings.where("node = host")).distinct())
+        links = self._verify(self._tiles_within_chunks(first_round), spanning=True)
+        groups = connected_components(links).select("node", "group_id")
+
+        unsettled = materialize(self._pooled(materialize(with_group_id(meetings, groups))))
+        if unsettled.isEmpty():
+            return groups
+        bridges = self._verify(self._tiles_across_groups(unsettled), spanning=True)
+        merged = connected_components(bridges).select("node", "group_id")
+        regrouped = join_lookup(groups, merged.toDF("group_id", "merged_id"), ["group_id"], "left")
+        newly_linked = merged.join(groups, "node", "left_anti")
+        return newly_linked.union(regrouped.select("node", F.coalesce("merged_id", "group_id")))
+
+    def links(self, meetings: DataFrame) -> DataFrame:
+        """Every ``source`` and larger ``target`` that meet and are alike, with ``jaccard``."""
+        members = materialize(self._pooled(meetings.withColumn("group_id", F.col("node"))))
+        return self._verify(self._tiles_across_groups(members), spanning=False).distinct()
+
+    def _chunks_for(self, members: Column) -> Column:
+        rows = F.least(F.lit(self.tile_rows), F.ceil(_CHUNK_SHINGLES / F.col("longest")))
+        return F.ceil(members / rows)
+
+    def _tiles_within_chunks(self, members: DataFrame) -> DataFrame:
+        """Seat each node in two chunks, so that the chunks overlap, and the host in all."""
+        sizes = (
+            members.groupBy("host")
+            .agg(F.count("*").alias("members"), F.max("n_shingles").alias("longest"))
+            .where("members > 1")
+            .select("host", self._chunks_for(F.col("members")).alias("chunks"))
+        )
+        every_chunk = F.sequence(F.lit(0), F.col("chunks") - 1)
+        two_chunks = F.array_distinct(F.array(_chunk_among("chunks", 1), _chunk_among("chunks", 2)))
+        chunks = F.when(F.expr("node = host"), every_chunk).otherwise(two_chunks)
+        seats = join_lookup(members, sizes, ["host"]).withColumn("chunk", F.explode(chunks))
+        return seats.selectExpr("host", "chunk", "chunk AS partner", "node", "node AS group_id")
+
+    def _cores(self, members: DataFrame) -> DataFrame:
+        """For each meeting of several groups: the largest, and the chunks in and outside it."""
+        core, outsiders = F.col("core"), F.col("members") - F.col("core.count")
+        return (
+            members.groupBy("host", "group_id")
+            .agg(F.count("*").alias("count"), F.max("n_shingles").alias("longest"))
+            .groupBy("host")
+            .agg(F.max(F.struct("count", "group_id")), F.sum("count"), F.max("longest"))
+            .toDF("host", "core", "members", "longest")
+            .where(outsiders > 0)
+            .select(
+                "host",
+                core["group_id"].alias("core_id"),
+                self._chunks_for(outsiders).alias("outer_chunks"),
+                self._chunks_for(core["count"]).alias("core_chunks"),
+            )
+        )
+
+    def _pooled(self, members: DataFrame) -> DataFrame:
+        """The meetings of several groups, merged where they draw the same outsider by a hash.
+
+        Long near copies meet many times in nearly the same company, which this brings together.
+        """
+        unsettled = join_lookup(members, self._cores(members), ["host"])
+        drawn = F.min_by("node", F.xxhash64("node")).alias("pool")
+        pools = unsettled.where("group_id <> core_id").groupBy("host").agg(drawn)
+        pooled = join_lookup(members, pools, ["host"]).withColumn("host", F.col("pool"))
+        return pooled.drop("pool").distinct()
+
+    def _tiles_across_groups(self, members: DataFrame) -> DataFrame:
+        """Pair each chunk of a meeting's outsiders with itself and with all its other chunks."""
+        in_core, outer = F.expr("group_id = core_id"), F.col("outer_chunks")
+        chunk = F.when(in_core, outer + _chunk_among("core_chunks"))
+        partners = F.when(in_core, outer).otherwise(outer + F.col("core_chunks"))
+        return (
+            join_lookup(members, self._cores(members), ["host"])
+            .withColumn("chunk", chunk.otherwise(_chunk_among("outer_chunks")))
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+            .select("host", "chunk", "partner", "node", "group_id")
+        )
+
+    def _verify(self, seats: DataFrame, spanning: bool) -> DataFrame:
+        similarity = self.similarity
+
+        def links(tile: pa.Table) -> pa.Table:
+            return pa.Table.from_pylist(list(_compare(tile, similarity, spanning)), _LINK)
+
+        tile = {"low": F.least("chunk", "partner"), "high": F.greatest("chunk", "partner")}
+        seated = seats.withColumns(tile).join(self.nodes.select("node", "text"), "node")
+        return seated.groupBy("host", *tile).applyInArrow(links, from_arrow_schema(_LINK))
 
 
 def with_group_id(rows: DataFrame, groups: DataFrame) -> DataFrame:
@@ -69,80 +137,24 @@ def with_group_id(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups, "node", "left").withColumn("group_id", F.coalesce("group_id", "node"))
 
 
-def _chunks_for(members: Column) -> Column:
-    return F.ceil(members / F.col("chunk_rows"))
-
-
 def _chunk_among(chunks: str, draw: int = 0) -> Column:
     return F.pmod(F.xxhash64("host", "node", F.lit(draw)), chunks)
 
 
-def _tiles_within_chunks(members: DataFrame) -> DataFrame:
-    every_chunk = F.sequence(F.lit(0), F.col("chunks") - 1)
-    two_chunks = F.array_distinct(F.array(_chunk_among("chunks", 1), _chunk_among("chunks", 2)))
-    chunks = F.when(F.expr("node = host"), every_chunk).otherwise(two_chunks)
-    return members.select("host", "node", F.explode(chunks).alias("first_chunk")).withColumns(
-        {"second_chunk": F.col("first_chunk"), "group_id": F.col("node")}
-    )
-
-
-def _tiles_across_groups(members: DataFrame) -> DataFrame:
-    """Pair each chunk of a meeting's outsiders with itself and all later ones, the core's last."""
-    cores = (
-        members.groupBy("host", "chunk_rows", "group_id")
-        .count()
-        .groupBy("host", "chunk_rows")
-        .agg(F.max(F.struct("count", "group_id")).alias("core"), F.sum("count").alias("members"))
-        .where("members > core.count")
-        .select(
-            "host",
-            F.col("core.group_id").alias("core_id"),
-            _chunks_for(F.col("members") - F.col("core.count")).alias("outer_chunks"),
-            _chunks_for(F.col("core.count")).alias("core_chunks"),
-        )
-    )
-    in_core, outer = F.expr("group_id = core_id"), F.col("outer_chunks")
-    chunk = F.when(in_core, outer + _chunk_among("core_chunks"))
-    partners = F.when(in_core, outer).otherwise(outer + F.col("core_chunks"))
-    return (
-        join_lookup(members, cores, ["host"])
-        .withColumn("chunk", chunk.otherwise(_chunk_among("outer_chunks")))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .selectExpr(
-            "host",
-            "node",
-            "least(chunk, partner) AS first_chunk",
-            "greatest(chunk, partner) AS second_chunk",
-            "group_id",
-        )
-    )
-
-
-def _verify(seats: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links from ``source`` to ``target`` between the groups of the nodes that share a tile."""
-
-    def links(tile: pa.Table) -> pa.Table:
-        texts, groups = tile["text"].combine_chunks(), tile["group_id"].to_numpy()
-        found = _spanning_links(texts, groups, similarity)
-        return pa.Table.from_pylist([{"source": a, "target": b} for a, b in found], _LINK)
-
-    seated = seats.join(nodes.select("node", "text"), "node")
-    return seated.groupBy(*_TILE).applyInArrow(links, "source long, target long")
-
-
-def _spanning_links(
-    texts: pa.Array, groups: np.ndarray, similarity: Similarity
-) -> Iterator[tuple[int, int]]:
-    sets = list(similarity.hashed_sets(texts))
+def _compare(tile: pa.Table, similarity: Similarity, spanning: bool) -> Iterator[dict]:
+    """The links between a tile's groups: all of them, or if ``spanning`` just enough to connect."""
+    texts = tile["text"].combine_chunks()
+    groups, chunks, partners = (tile[name].to_numpy() for name in ("group_id", "chunk", "partner"))
+    sets, raw = list(similarity.hashed_sets(texts)), list(as_bytes(texts))
     sizes, sketches = np.array([len(hashes) for hashes in sets]), bit_sketches(sets)
-    raw, groups = list(as_bytes(texts)), groups.copy()
     shingles = cache(lambda row: similarity.shingles(raw[row]))
 
     for row in range(1, len(sets)):
-        others = np.flatnonzero(groups[:row] != groups[row])
+        others = np.flatnonzero((chunks[:row] == partners[row]) & (groups[:row] != groups[row]))
         distances = hamming_distances(sketches[row], sketches[others])
         for other in others[distances <= similarity.max_distance(sizes[row], sizes[others])]:
-            is_apart = groups[other] != groups[row]
-            if is_apart and similarity.holds_for(shingles(row), shingles(other)):
-                yield int(groups[row]), int(groups[other])
-                groups[groups == groups[other]] = groups[row]
+            source, target = sorted(groups[[row, other]].tolist())
+            if source != target and (jaccard := similarity.of(shingles(row), shingles(other))):
+                yield {"source": source, "target": target, "jaccard": jaccard}
+                if spanning:
+                    groups = np.where(groups == target, source, groups)

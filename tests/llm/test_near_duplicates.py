@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shoptrail.llm import queries
-from shoptrail.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from shoptrail.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, jaccard_join
 from shoptrail.llm.parity_sketch import Similarity, bit_sketches, hamming_distances
 from tests.comparison import assert_same_rows
 from tests.llm.conftest import extended
@@ -24,19 +24,21 @@ from tests.llm.corpus import (
 )
 
 
+def shingles(text: str | None, width: int = 5) -> set[tuple]:
+    words = words_of(folded(text))
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words}
+
+
 def brute_force(rows: list[tuple], width: int = 5, percent: int = 80) -> list[tuple]:
-    words = [words_of(folded(row[1])) for row in rows]
-    sets = [
-        {tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, 1)) if w} for w in words
-    ]
+    sets = [shingles(row[1], width) for row in rows]
     groups = list(range(len(rows)))
     for a, b in combinations(range(len(rows)), 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             groups = [groups[a] if group == groups[b] else group for group in groups]
     found = []
-    for row, shingles, own in zip(rows, sets, groups, strict=True):
+    for row, own_set, own in zip(rows, sets, groups, strict=True):
         ids = [other[0] for other, group in zip(rows, groups, strict=True) if group == own]
-        found.append((row[0], len(shingles), min(set(ids) - {None}, default=None), len(ids)))
+        found.append((row[0], len(own_set), min(set(ids) - {None}, default=None), len(ids)))
     return found
 
 
@@ -76,6 +78,20 @@ def test_no_link_is_lost_between_tiles(spark, width, percent, tile_rows):
     assert_same_rows(found, brute_force(rows, width, percent))
 
 
+def test_the_join_lists_every_link_between_classes_once(spark, at_scale):
+    rows = crowded_corpus()
+    sets = {row[0]: frozenset(shingles(row[1])) for row in rows}
+    classes = {own: doc_id for doc_id, own in reversed(sets.items()) if own}
+    expected = [
+        (*sorted([classes[a], classes[b]]), len(a & b) / len(a | b))
+        for a, b in combinations(classes, 2)
+        if 100 * len(a & b) >= 80 * len(a | b)
+    ]
+    members, links = jaccard_join(docs_frame(spark, rows), tile_rows=16)
+    assert_same_rows(members, [(key, len(own), classes.get(own, key)) for key, own in sets.items()])
+    assert_same_rows(links, expected)
+
+
 def test_the_threshold_itself_links_also_across_size_bands(spark):
     # These have 56 of 70 shingles in common, then 55 of 70, then 4 of 5.
     lengths = [("a", 74), ("a", 60), ("b", 74), ("b", 59), ("c", 8), ("c", 9)]
@@ -103,7 +119,7 @@ def test_sketches_never_rule_out_sets_that_are_alike(seed, words, edits, percent
     sketches = bit_sketches(hashed)
     assert [len(hashes) for hashes in hashed] == [len(first), len(second)]
     assert hamming_distances(sketches[0], sketches[1:]) <= len(first ^ second)
-    if similarity.holds_for(first, second):
+    if similarity.of(first, second):
         keys = [[sketch.fullest() for sketch in similarity.banded_sketches(h)] for h in hashed]
         assert np.intersect1d(*map(np.concatenate, keys)).size
         assert len(first ^ second) <= similarity.max_distance(len(first), len(second))
