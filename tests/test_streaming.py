@@ -178,7 +178,7 @@ def test_a_small_batch_reads_nothing_of_the_stored_history(spark, shop, tmp_path
     catch_up(*range(20_000))
     # Reading any of these deliberately corrupted files would fail the next batch.
     for file in (tmp_path / f"{name}.parquet").rglob("part-*"):
-        file.write_text("unreadable")
+        file.write_bytes(bytes(file.stat().st_size))
     states = catch_up(20_000).lastProgress.stateOperators
     assert {(state.numRowsUpdated, state.numRowsTotal) for state in states} == {(1, 20_001)}
 
