@@ -23,6 +23,7 @@ _DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 _COLUMN_GAP = 2
 _WIDEST_ALIGNED_CELL = 80
+_WIDEST_ALIGNED_ROW = 1000
 _SPANS = ("rowspan", "colspan")
 _MAX_SPAN = 100
 
@@ -184,7 +185,8 @@ def _aligned(rows: list[list[tuple[Element, list[str]]]]) -> list[str]:
     starts = {0: 0}
     for stop, first, lines in sorted((cell for row in placed for cell in row), key=lambda c: c[:2]):
         width = min(max(map(_width, lines), default=-_COLUMN_GAP), _WIDEST_ALIGNED_CELL)
-        starts[stop] = max(starts.get(stop, 0), starts[first] + width + _COLUMN_GAP)
+        end = min(starts[first] + width + _COLUMN_GAP, _WIDEST_ALIGNED_ROW)
+        starts[stop] = max(starts.get(stop, 0), end)
 
     table = []
     for row in placed:

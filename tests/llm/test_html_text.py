@@ -67,6 +67,11 @@ def test_absurd_pages_keep_their_text(opener):
     assert render_text(parse_html(opener * 20_000 + "9" * 5000 + " end")).endswith("end")
 
 
+def test_padding_cannot_blow_up_a_wide_and_tall_table():
+    text = render_text(parse_html("<table>" + "<td>wide" * 3000 + "<br>tall" * 3000))
+    assert text.split() == ["wide"] * 3000 + ["tall"] * 3000 and len(text) < 4_000_000
+
+
 def test_the_corpus_keeps_all_visible_characters(spark, corpus_dir):
     unseen = re.compile(r"<(script|style|title)>.*?</\1>|<!--.*?-->|<[^>]*>", re.DOTALL)
     pages = dict(queries.read_table(spark, corpus_dir, "pages").select("page_id", "html").collect())
