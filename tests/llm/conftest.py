@@ -1,24 +1,7 @@
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tests.llm.corpus import ODD_DOCS, docs_frame
-
-# Names that the operators use for columns of their own, and one that needs quoting.
-CLASHING_NAMES = """
-    row key size rank digest count score kept host path words lines group_id component_id length
-    offset piece position payload before copy target text_hash a.b
-""".split()
-
-
-def with_clashes(rows: DataFrame) -> DataFrame:
-    """The rows with extra columns that no operator may mistake for its own."""
-    return rows.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES))
-
-
-def extended(rows: list[tuple]) -> list[tuple]:
-    """The rows as :func:`with_clashes` extends them."""
-    return [(*row, *["extra"] * len(CLASHING_NAMES)) for row in rows]
+from tests.llm.corpus import ODD_DOCS, docs_frame, with_clashes
 
 
 @pytest.fixture

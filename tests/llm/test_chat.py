@@ -14,8 +14,7 @@ from shoptrail.llm.chat import (
 )
 from tests.builders import frame
 from tests.comparison import assert_same_rows
-from tests.llm.conftest import with_clashes
-from tests.llm.corpus import TURN_SCHEMA, prose
+from tests.llm.corpus import TURN_SCHEMA, prose, with_clashes
 
 TEMPLATES = [ChatTemplate(), ChatTemplate("[", "|", "{end}.")]
 

@@ -14,8 +14,7 @@ from shoptrail.llm.exact_dedup import (
     misra_gries,
 )
 from tests.comparison import assert_same_rows
-from tests.llm.conftest import extended
-from tests.llm.corpus import ODD_DOCS, assert_matches_corpus_sql, folded
+from tests.llm.corpus import ODD_DOCS, assert_matches_corpus_sql, extended, folded
 
 
 def copies_best_first() -> dict[str, list[tuple]]:

@@ -13,8 +13,7 @@ from shoptrail.llm.html_text import extract_text
 from shoptrail.llm.html_tree import parse_html
 from tests.builders import frame
 from tests.comparison import assert_same_rows
-from tests.llm.conftest import with_clashes
-from tests.llm.corpus import PAGE_SCHEMA
+from tests.llm.corpus import PAGE_SCHEMA, with_clashes
 
 RENDERINGS = {
     "<h1>A</h1><p>b <b> c</b>\n d<p>e<div>f</div><div>g</div>": "A\n\nb c d\n\ne\n\nf\ng",

@@ -11,8 +11,7 @@ from shoptrail.llm import queries
 from shoptrail.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, jaccard_join
 from shoptrail.llm.parity_sketch import Similarity, bit_sketches, hamming_distances
 from tests.comparison import assert_same_rows
-from tests.llm.conftest import extended
-from tests.llm.corpus import (
+from tests.llm.corpus import (, extended
     ODD_DOCS,
     assert_matches_corpus_sql,
     doc,

@@ -7,8 +7,7 @@ from shoptrail.llm import queries
 from shoptrail.llm.quality_classifier import Site, classify_quality, drop_low_quality
 from tests.builders import frame
 from tests.comparison import assert_same_rows, rows_of
-from tests.llm.conftest import extended
-from tests.llm.corpus import LABEL_SCHEMA, ODD_DOCS, doc, docs_frame, prose
+from tests.llm.corpus import LABEL_SCHEMA, ODD_DOCS, doc, docs_frame, extended, prose
 
 
 def junk(seed: int) -> str:

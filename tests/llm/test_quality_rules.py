@@ -10,8 +10,7 @@ from shoptrail.llm import quantiles, queries
 from shoptrail.llm.quality_rules import apply_quality_rules, drop_rule_breakers, measure_texts
 from tests.builders import frame
 from tests.comparison import assert_same_rows
-from tests.llm.conftest import extended
-from tests.llm.corpus import ODD_DOCS, doc, docs_frame, prose, words_of
+from tests.llm.corpus import ODD_DOCS, doc, docs_frame, extended, prose, words_of
 
 
 def base_columns(doc_id: int | None, text: str | None) -> tuple:

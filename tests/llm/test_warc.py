@@ -14,8 +14,7 @@ from shoptrail.llm.warc import read_warc, with_originals, write_warc
 from shoptrail.llm.warc_records import encode_record, read_records
 from tests.builders import frame
 from tests.comparison import assert_same_rows
-from tests.llm.conftest import with_clashes
-from tests.llm.corpus import PAGE_SCHEMA, assert_matches_corpus_sql
+from tests.llm.corpus import PAGE_SCHEMA, assert_matches_corpus_sql, with_clashes
 
 CAPTURED = datetime(2025, 4, 7, 10, tzinfo=UTC)
 SOUND = encode_record({"WARC-Type": "resource"}, b"sound")
