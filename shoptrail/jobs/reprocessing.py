@@ -33,7 +33,8 @@ def reprocess_events(
 ) -> None:
     """Replace the table, columns and rows, by the cleaned events of both sources with ``fields``.
 
-    An added field is read apart from the nine of an event, so it cannot drop or change a row.
+    An added field is read apart from the nine of an event, so it cannot drop or change a row. If
+    ingest goes on afterwards, pass only the messages that it has already taken.
     """
     headers = {field.name: field.csv_header for field in fields if field.csv_header}
     members = {field.name: member_text(*field.member_path) for field in fields if field.member_path}
