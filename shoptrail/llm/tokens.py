@@ -17,9 +17,8 @@ from shoptrail.llm.words import Words, offsets_of, prefer_small_batches, small_b
 
 ID_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES = 6 << 20
 _WORDS_PER_CALL = 1000
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 32 << 20
 
 
 class Encoder:
@@ -112,7 +111,7 @@ def cut_into_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: in
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = cloudpickle.loads(shared.value["pickled"])
-        for batch in small_batches(batches, _BATCH_BYTES):
+        for batch in small_batches(batches):
             ids, bounds = shared.value["encoder"].encode(batch["text"])
             ended = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE, copy=False)
             yield _cut(batch["doc_id"], ended, np.diff(bounds) + 1, capacity)

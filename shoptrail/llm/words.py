@@ -36,19 +36,17 @@ def count_words(text: Column | str) -> Column:
     return F.size(split_words(text)).cast("long")
 
 
-def byte_slices(texts: pa.Array, size: int = _SLICE_BYTES) -> list[slice]:
-    """Runs of whole texts of about ``size`` bytes, which bound the working memory of a task."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // size, prepend=-1)).tolist()
+def byte_slices(texts: pa.Array) -> list[slice]:
+    """Runs of whole texts of about 2 MB, which bound the working memory of a task."""
+    offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
+    starts = np.flatnonzero(np.diff(offsets // _SLICE_BYTES, prepend=-1)).tolist()
     return [slice(start, stop) for start, stop in pairwise([*starts, len(texts)])]
 
 
-def small_batches(
-    batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES
-) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches whose column ``text`` holds about ``size`` bytes."""
+def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in the :func:`byte_slices` of their column ``text``."""
     for batch in batches:
-        yield from (batch[rows] for rows in byte_slices(batch["text"], size))
+        yield from (batch[rows] for rows in byte_slices(batch["text"]))
 
 
 def as_bytes(texts: pa.Array) -> Iterator[bytes]:
