@@ -11,11 +11,12 @@ from shoptrail.llm import queries
 from shoptrail.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, jaccard_join
 from shoptrail.llm.parity_sketch import Similarity, bit_sketches, hamming_distances
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import (, extended
+from tests.llm.corpus import (
     ODD_DOCS,
     assert_matches_corpus_sql,
     doc,
     docs_frame,
+    extended,
     folded,
     prose,
     texts_frame,
