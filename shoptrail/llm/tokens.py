@@ -19,6 +19,7 @@ ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 1000
 _REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BATCHES = 1000
 
 
 class Encoder:
@@ -93,7 +94,7 @@ class WordEncoder(Encoder):
             numbers = len(self._ids) + len(self._offsets)
             return numbers * ID_TYPE.itemsize + sum(words.nbytes for words in self._words)
 
-        while size() > _REMEMBERED_BYTES:
+        while size() > _REMEMBERED_BYTES or len(self._words) > _REMEMBERED_BATCHES:
             del self._offsets[len(self._offsets) - len(self._words.pop()) :]
             del self._ids[self._offsets[-1] :]
 

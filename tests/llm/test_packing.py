@@ -84,6 +84,13 @@ def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch):
     agree()
 
 
+def test_earlier_results_outlive_later_batches():
+    batches = [[""], ["one"], [None], ["\u00a0"], ["two words"], ["one"]]
+    encoder = WordEncoder.load(queries.TOKENIZER_FILE)
+    found = [encoder.encode(pa.array(texts, pa.string()))[0] for texts in batches]
+    assert [[*ids, 0] for ids in found] == plain_ids([text for (text,) in batches])
+
+
 def test_a_tokenizer_that_encodes_spaces_cannot_go_word_by_word():
     with pytest.raises(ValueError, match="white space"):
         WordEncoder.load(BYTE_TOKENIZER)
