@@ -21,7 +21,7 @@ from shoptrail.llm.words import as_bytes
 from shoptrail.plans.joins import join_lookup
 from shoptrail.plans.scratch import materialize
 
-TILE_ROWS = 128
+TILE_ROWS = 512
 
 _CHUNK_SHINGLES = 1 << 18
 _LINK = pa.schema({"source": pa.int64(), "target": pa.int64(), "jaccard": pa.float64()})
@@ -44,8 +44,8 @@ class Tiling:
         single group and are over. In the others, only outsiders are compared with the rest.
         """
         attended = meetings.groupBy("node", "n_shingles").agg(F.min("host").alias("host"))
-        first_round = materialize(attended.unionByName(meetings.where("node = host")).distinct())
-        links = self._verify(self._tiles_within_chunks(first_round), spanning=True)
+        first_seats = materialize(attended.unionByName(meetings.where("node = host")).distinct())
+        links = self._verify(self._tiles_within_chunks(first_seats), spanning=True)
         groups = connected_components(links).select("node", "group_id")
 
         unsettled = materialize(self._pooled(materialize(with_group_id(meetings, groups))))
