@@ -4,6 +4,7 @@ import pytest
 
 from shoptrail.queries import named_queries
 from shoptrail.queries.dashboard import DASHBOARD_REFRESH_SQL
+from tests.builders import event, write_data_dir
 from tests.comparison import assert_matches_sql, sql_of
 
 QUERIES = named_queries()
@@ -27,6 +28,13 @@ def test_matches_sql_on_edge_cases_in_any_time_zone(spark, configure, awkward_di
     assert_matches_sql(query(spark, awkward_dir), sql_of(query), awkward_dir)
 
 
+def test_a_shared_session_is_summarized_alike_on_many_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "300"})
+    rows = [event(user_id=user, user_session=f"s{user % 500 < 2}") for user in range(1000)]
+    query, data_dir = QUERIES["session_summary"], write_data_dir(tmp_path, shop_events=rows)
+    assert_matches_sql(query(spark, data_dir), sql_of(query), data_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_copes_with_empty_tables(spark, empty_dir, name):
     query = QUERIES[name]
