@@ -38,6 +38,7 @@ _IMPLIED_ENDS = {
 }
 _IGNORED = frozenset({"body", "colgroup", "head", "html"})
 _MAX_DEPTH = 128
+_KEPT_DEPTH = 32
 
 # A tag, a comment or a declaration. Each may run to the end, which keeps the search linear.
 _MARKUP = re.compile(
@@ -58,10 +59,11 @@ class Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list["Element | str"] = field(default_factory=list)
+    depth: int = 0
 
 
 def parse_html(html: str) -> Element:
-    """The document as one element. Elements nested absurdly deep become siblings."""
+    """The document as one element, of bounded depth however many tags are left open."""
     html = html.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     builder, at = _TreeBuilder(), 0
     while markup := _MARKUP.search(html, at):
@@ -121,13 +123,9 @@ class _TreeBuilder:
         if tag in CELLS and self._stack[-1].tag != "tr":
             self.start("tr", {})
 
-        if len(self._stack) > _MAX_DEPTH:
-            self._remove(-1)
-        element = Element(tag, attributes)
-        self._stack[-1].children.append(element)
-        if tag not in _VOID:
-            self._stack.append(element)
-            self._open[tag] += 1
+        if self._stack[-1].depth >= _MAX_DEPTH:
+            self._make_room()
+        self._insert(tag, attributes)
 
     def end(self, tag: str) -> None:
         if tag == "br":
@@ -146,6 +144,23 @@ class _TreeBuilder:
             if depth := self._depth_of({tag}, _SCOPE):
                 self._remove(depth)
 
+    def _insert(self, tag: str, attributes: dict[str, str]) -> None:
+        parent = self._stack[-1]
+        element = Element(tag, attributes, depth=parent.depth + 1)
+        parent.children.append(element)
+        if tag not in _VOID:
+            self._stack.append(element)
+            self._open[tag] += 1
+
+    def _make_room(self) -> None:
+        """End the deep elements and reopen one of each kind, so that what they hide stays so."""
+        kinds: dict[tuple, Element] = {}
+        while (element := self._stack[-1]).depth > _KEPT_DEPTH:
+            kinds.setdefault((element.tag, *element.attributes.items()), element)
+            self._remove(-1)
+        for element in reversed(list(kinds.values())[:_KEPT_DEPTH]):
+            self._insert(element.tag, element.attributes)
+
     def _depth_of(self, tags: Container[str], scope: Container[str]) -> int:
         for depth in range(len(self._stack) - 1, 0, -1):
             if (tag := self._stack[depth].tag) in tags:

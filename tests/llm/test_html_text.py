@@ -66,6 +66,17 @@ def test_absurd_pages_keep_their_text(opener):
     assert render_text(parse_html(opener * 20_000 + "9" * 5000 + " end")).endswith("end")
 
 
+@pytest.mark.parametrize(
+    "opener", ["<font>", "<div class=post><font>", "<font><b><i><div></i></b></font>"]
+)
+def test_tags_left_open_neither_spoil_the_layout_nor_show_hidden_text(opener):
+    hidden = f"<section hidden>{opener * 70}<p>secret</section>"
+    table = "<table><tr><td>a<td>b<tr><td>c<td>d</table>"
+    assert render_text(parse_html(opener * 200 + table)) == "a  b\nc  d"
+    for times in range(200):
+        assert render_text(parse_html(opener * times + hidden + "shown")) == "shown"
+
+
 def test_padding_cannot_blow_up_a_wide_and_tall_table():
     text = render_text(parse_html("<table>" + "<td>wide" * 3000 + "<br>tall" * 3000))
     assert text.split() == ["wide"] * 3000 + ["tall"] * 3000 and len(text) < 4_000_000
