@@ -5,6 +5,7 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
+from shoptrail.llm.html_style import StyleSheet
 from shoptrail.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element
 
 # What a browser's default style sheet hides, puts on new lines, sets apart, and does not reflow.
@@ -19,7 +20,6 @@ _INDENTS = {"blockquote": "  ", "dd": "  "}
 _BLOCK_DISPLAYS = frozenset({"block", "flex", "flow-root", "grid", "list-item", "table-row"})
 
 _LOOSE_SPACE = re.compile(r"[\t\n\f\r][ \t\n\f\r]*| [ \t\n\f\r]+")
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]+)")
 _NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
 _COLUMN_GAP = 2
 _WIDEST_ALIGNED_CELL = 80
@@ -32,6 +32,7 @@ _MAX_SPAN = 100
 class _Style:
     """What an element hands down to its children."""
 
+    sheet: StyleSheet
     is_visible: bool = True
     keeps_spaces: bool = False
     is_in_list: bool = False
@@ -39,7 +40,7 @@ class _Style:
 
 def render_text(root: Element) -> str:
     """The visible text: blocks on lines of their own, lists marked, and table cells aligned."""
-    return "\n".join(_lines_of(root, _Style()))
+    return "\n".join(_lines_of(root, _Style(StyleSheet(root))))
 
 
 def _lines_of(element: Element, style: _Style) -> list[str]:
@@ -56,9 +57,8 @@ def _style_of(element: Element, inherited: _Style) -> tuple[_Style, str | None]:
     if tag in _UNRENDERED or "hidden" in attributes or is_closed:
         return inherited, "none"
     style = replace(inherited, keeps_spaces=True) if tag in _PREFORMATTED else inherited
-    if "style" not in attributes:
+    if not (declared := style.sheet.declared_for(element)):
         return style, None
-    declared = dict(_DECLARATION.findall(attributes["style"].lower()))
     if declared.get("visibility") in ("collapse", "hidden", "visible"):
         style = replace(style, is_visible=declared["visibility"] == "visible")
     if "white-space" in declared:
@@ -103,6 +103,9 @@ class _Flow:
             self._add_block(element, style)
         else:
             self.add_children(element, style)
+            if tag == "li":
+                # On the screen, margins part the items of a menu that is set in one line.
+                self._add_text(" ", keeps_spaces=False)
 
     def _add_block(self, element: Element, style: _Style) -> None:
         tag = element.tag

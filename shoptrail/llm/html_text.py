@@ -13,11 +13,13 @@ from shoptrail.llm.words import as_bytes, prefer_small_batches, small_batches
 def extract_text(pages: DataFrame) -> DataFrame:
     """For every row of ``page_id``, ``url`` and ``html``: its id, url, ``title`` and ``text``.
 
-    The text is all that a reader could see, menus and footers included. Paragraphs are set apart by
-    a blank line, list items are marked and indented, and table cells line up in columns. Scripts,
-    styles, comments and whatever an attribute or inline style hides are left out; style sheets are
-    not applied. Broken markup is mended as a browser would. Null or empty html gives an empty text,
-    and a page without a title a null one.
+    The text is all that a reader could see or unfold, menus and footers included. Paragraphs are
+    set apart by a blank line, list items are marked and indented, and table cells are aligned.
+    Scripts, comments and whatever an attribute or the page's own styles certainly hide are left
+    out; linked style sheets are not fetched. Broken markup is mended as a browser would.
+
+    Null or empty html gives an empty text, and a page without a title a null one. Long pages are
+    rendered whole, null and repeated ids are passed on, and other columns are ignored.
     """
     prefer_small_batches(pages.sparkSession)
     rows = pages.selectExpr("cast(page_id AS long)", "cast(url AS string)", "html AS text")
@@ -36,7 +38,5 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _title(root: Element) -> str | None:
-    for child in root.children:
-        if isinstance(child, Element) and child.tag == "title":
-            return " ".join("".join(child.children).split())
-    return None
+    title = next(root.find_all("title", outside={"svg", "template"}), None)
+    return title and " ".join("".join(title.children).split())

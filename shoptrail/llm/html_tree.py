@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Container
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -61,6 +61,15 @@ class Element:
     children: list["Element | str"] = field(default_factory=list)
     depth: int = 0
 
+    def find_all(self, tag: str, outside: Container[str]) -> Iterator["Element"]:
+        """The descendants with ``tag`` in order, except those within one of the other tags."""
+        for child in self.children:
+            if isinstance(child, str) or child.tag in outside:
+                continue
+            if child.tag == tag:
+                yield child
+            yield from child.find_all(tag, outside)
+
 
 def parse_html(html: str) -> Element:
     """The document as one element, of bounded depth however many tags are left open."""

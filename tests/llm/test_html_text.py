@@ -36,6 +36,11 @@ RENDERINGS = {
     "<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e": "a  b\n   c\nd  e",
     "<table><caption>cap<tbody><tr><td>a<br>b<td>c<tr hidden><td>no</table>z": "cap\na  c\nb\n\nz",
     "<table>stray<tr><td>a<td><table><td>b<td>c</table><td>d</table>": "stray\na  b  c  d",
+    "<p style='/**/display:none'>a<p style='display:none!important;display:block'>b<p>c": "c",
+    "<style>li{display:inline}b{display:block}</style><ul><li>a<li>b</ul>c<b>d": "a b\n\nc\nd",
+    "<style>p{display:none}</style><p>a<p style=display:block>b": "b",
+    "<style media=print>p{display:none}</style><p>a<template><style>p{display:none}": "a",
+    "<details><summary>a</summary>b</details>": "a\nb",
     "<td>no</td> <tr>table</div></span>": "no table",
 }
 
@@ -45,6 +50,33 @@ def test_a_page_is_rendered_with_its_layout(html):
     assert render_text(parse_html(html)) == RENDERINGS[html]
 
 
+@pytest.mark.parametrize(
+    ("css", "shown"),
+    [
+        (".x{display:none}", "c"),
+        ("P.x.y, #z {color:red; visibility:hidden}", "a"),
+        (".X, div.x, .x.absent {display:none}", "abc"),
+        (".x.y{display:block} .x{display:none}", "bc"),
+        (".y{display:block} .x{display:none}", "c"),
+        ("p{display:none !important} #z{display:block}", ""),
+        ("@import 'a{';/* .x{display:none} */ #z{content:'}'; display:none", "ab"),
+        ("@media print{p{display:none}} nav .x, .x:hover, [id], .y::after{display:none}", "abc"),
+        (":not(a, .x, b), :is(:not(a), .y, b){display:none}", "abc"),
+        ("p{display:none} nav:hover > .y{display:block}", "b"),
+        (r"p{display:none} @media (min-width:9em){.wide\:on{display:block}}", "c"),
+    ],
+)
+def test_a_style_sheet_hides_only_what_it_certainly_hides(css, shown):
+    html = f"<p class=x>a<p class='x y'>b<p id=z class=wide:on>c</p><style>{css}</style>"
+    assert render_text(parse_html(html)).split() == list(shown)
+
+
+@pytest.mark.parametrize("noise", ["{", "}", "(", "[", "/*", "'", "\\", "a,", ".a", "; ", "a{}"])
+def test_absurd_style_sheets_hide_nothing(noise):
+    html = f"<style>{noise * 20_000}.b{{display:none}}</style>" + "<p>a" * 2000
+    assert render_text(parse_html(html)).split() == ["a"] * 2000
+
+
 @settings(database=None, deadline=None, max_examples=400)
 @given(
     st.lists(
@@ -92,7 +124,7 @@ def test_the_corpus_keeps_all_visible_characters(spark, corpus_dir):
 
 
 def test_odd_rows_and_no_rows(spark):
-    titled = (2, "u", "<title> A &amp;\nB </title>c")
+    titled = (2, "u", "<svg><title>icon</title></svg><div><title> A &amp;\nB </title>c")
     pages = frame(spark, [(None, None, None), (1, "u", ""), titled, titled], PAGE_SCHEMA)
     expected = [(None, None, None, ""), (1, "u", None, ""), *[(2, "u", "A & B", "c")] * 2]
     assert_same_rows(extract_text(with_clashes(pages)), expected)
