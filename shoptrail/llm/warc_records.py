@@ -3,12 +3,14 @@
 import base64
 import hashlib
 import io
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import BinaryIO
 
 _BLANK_LINE = b"\r\n\r\n"
+_END_OF_HTTP_HEAD = re.compile(rb"\n\r?\n|\Z")
 _GZIP = 16 + zlib.MAX_WBITS
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _CHUNK_BYTES = 1 << 16
@@ -27,9 +29,9 @@ class Record:
 
     @property
     def payload(self) -> bytes:
-        """The block, without the headers of an HTTP message."""
-        is_http = self.headers.get("content-type", "").startswith("application/http")
-        return self.block.partition(_BLANK_LINE)[2] if is_http else self.block
+        """The block, without the headers of an HTTP message, whose lines may end in a bare LF."""
+        is_http = self.headers.get("content-type", "").lower().startswith("application/http")
+        return self.block[_END_OF_HTTP_HEAD.search(self.block).end() :] if is_http else self.block
 
 
 def digest_field(sha1: bytes) -> str:
@@ -128,8 +130,8 @@ def _verify(record: Record) -> str | None:
 
 def _digest_holds(stated: str, data: bytes) -> bool:
     """Whether a digest in base 32 or 16 is right. One that is absent or unknown cannot be wrong."""
-    algorithm, _, value = stated.lower().partition(":")
-    if algorithm not in _ALGORITHMS:
+    label, _, value = stated.lower().partition(":")
+    if (algorithm := label.replace("-", "")) not in _ALGORITHMS:
         return True
     digest = hashlib.new(algorithm, data).digest()
     base32 = base64.b32encode(digest).decode().lower()

@@ -1,6 +1,7 @@
 """The pages and the damaged archives here are made up for the tests."""
 
 import gzip
+import hashlib
 import io
 import zlib
 from datetime import UTC, datetime
@@ -81,6 +82,7 @@ def test_no_pages_give_no_records(spark, tmp_path):
     [
         (tampered(b"sound", b"wrong"), "block digest"),
         (tampered(b"resource", b"resource\r\nWARC-Payload-Digest: sha256:00"), "payload digest"),
+        (tampered(b"resource", b"resource\r\nWARC-Payload-Digest: SHA-256:00"), "payload digest"),
         (tampered(b"Length: 5", b"Length: 4"), "length"),
         (tampered(b"Length: 5", b"Length: 999999999999999"), "length"),
         (tampered(b"Length: 5", b"Length: -5"), "length"),
@@ -89,7 +91,7 @@ def test_no_pages_give_no_records(spark, tmp_path):
         (SOUND[:40], "gzip"),
         (b"\x1f\x8b\x08 noise" * 20_000, "gzip"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_damage_is_reported_and_reading_goes_on(damaged, fault):
     records = list(read_records(io.BytesIO(SOUND + damaged + SOUND)))
@@ -107,3 +109,13 @@ def test_headers_may_be_folded_and_in_any_case():
     record = b"WARC/1.0\r\nwarc-TYPE: meta\r\n\tdata\r\ncontent-length:2\r\n\r\nok\r\n\r\n"
     (found,) = read_records(io.BytesIO(gzip.compress(record)))
     assert (found.headers["warc-type"], found.payload, found.fault) == ("meta data", b"ok", None)
+
+
+@pytest.mark.parametrize("line_end", [b"\r\n", b"\n"])
+def test_a_payload_starts_after_the_first_blank_line_of_its_message(line_end):
+    body = b"\n<p>one\r\n\r\ntwo"
+    digest = f"SHA-256:{hashlib.sha256(body).hexdigest()}"
+    headers = {"Content-Type": "Application/HTTP", "WARC-Payload-Digest": digest}
+    message = line_end.join([b"HTTP/1.0 200 OK", b"Server: old", b"", body])
+    (found,) = read_records(io.BytesIO(encode_record(headers, message)))
+    assert (found.payload, found.fault) == (body, None)
