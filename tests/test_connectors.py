@@ -149,6 +149,29 @@ def test_a_replacement_in_which_a_task_wrote_twice_is_repeated(spark):
     assert not doubled
 
 
+def test_an_append_stores_all_rows_once_or_none_whatever_its_tasks_do(spark):
+    mishaps = ["crash", "repeat"]
+
+    class UnluckyDatabase(Database):
+        def _write(self, rows, table, mode):
+            mishap = mishaps.pop(0) if mishaps else None
+            super()._write(rows.union(rows.limit(2)) if mishap else rows, table, mode)
+            if mishap == "crash":
+                raise RuntimeError("staged crash")
+
+    with embedded_database(spark) as database:
+        database.append(spark.range(3).toDF("ID"), "numbers")
+        unlucky = UnluckyDatabase(spark, database.url)
+        with pytest.raises(RuntimeError, match="staged crash"):
+            unlucky.append(spark.range(3, 8), "numbers")
+        assert_same_rows(database.query("SELECT * FROM numbers"), spark.range(3))
+        unlucky.append(spark.range(3, 8), "numbers")
+        assert_same_rows(database.query("SELECT * FROM numbers"), spark.range(8))
+        tables = database.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+        assert_same_rows(tables, [("NUMBERS",)])
+    assert not mishaps
+
+
 def test_a_rebuild_leaves_no_stale_row_or_column_in_the_database(spark):
     rows = [event(), event(user_id=None, event_time=None), event(user_session="S1 ")]
     events = events_frame(spark, rows)
