@@ -2,7 +2,8 @@
 
 Documents get hash-random keys and are range-sorted within their source. A source's budget buys
 as many whole epochs as fit; the rest takes documents in key order until the running total of their
-sizes meets it, which cuts at most one document per source short.
+sizes meets it, which cuts at most one document per source short. Only keys and sizes are sorted:
+once a source's cut is known, a text can tell by its own key on which side it lies.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,11 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.prefix_sums import with_sum_before
-from shoptrail.llm.words import count_words
-from shoptrail.plans.fence import fence
+from shoptrail.llm.words import WORD, count_words
 from shoptrail.plans.joins import join_lookup
 from shoptrail.plans.scratch import materialize
 
+_ORDER = ("key", "doc_id")
 _AFTER_WORD = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 
@@ -43,27 +44,39 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Gives ``doc_id``, ``size`` in words, the ``source_size`` and ``target`` of its ``source``, the
     words ``taken``, and these split into whole ``epochs`` and ``extra_words``. A source's taken
-    words add up to its rounded target. Null is a source like any other, a text without words is
-    never taken, and of identical rows it is open which is cut. Equal input gives equal results.
+    words add up to its rounded target, and equal input gives equal results.
+
+    Null is a source and an id like any other. A null or empty text is never taken, and a long one
+    counts in full. Repeated rows each count, and it is open which of them is cut. Other columns are
+    ignored, and an empty table gives an empty plan.
     """
-    allotted = _allot(materialize(docs.select(*_measures(recipe))), recipe)
-    return allotted.select(
-        "doc_id", "size", "source_size", "target", "taken", "source", "epochs", "extra_words"
+    measured = _measure(docs, recipe)
+    return _with_words_left(measured, _cuts(measured, recipe)).selectExpr(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        "epochs * size + least(size, words_left) AS taken",
+        "source",
+        "epochs",
+        "least(size, words_left) AS extra_words",
     )
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """The mix that :func:`plan_mix` describes: each row of ``docs`` as often as it is taken.
 
-    The text at which a budget runs out ends after its last taken word.
+    The text at which a budget runs out ends after its last taken word; all else is unchanged, extra
+    columns included. Texts stay in the task that reads them, so the mix is in no random order.
     """
-    rows = fence(docs.select(*_measures(recipe), F.struct("*").alias("row")), "size")
-    copies = F.col("epochs") + (F.col("extra_words") > 0).cast("long")
-    is_cut = (F.col("copy") > F.col("epochs")) & (F.col("extra_words") < F.col("size"))
-    head = F.array_join(F.slice(F.split("row.text", _AFTER_WORD), 1, "extra_words"), "")
+    cuts = _cuts(_measure(docs, recipe), recipe)
+    rows = docs.where(F.col("text").rlike(WORD)).select(*_place(recipe), F.struct("*").alias("row"))
+    copies = F.col("epochs") + (F.col("words_left") > 0).cast("long")
+    is_cut = F.expr("copy > epochs AND words_left < cut.size")
+    head = F.array_join(F.slice(F.split("row.text", _AFTER_WORD), 1, "words_left"), "")
     return (
-        _allot(rows, recipe)
-        .where("taken > 0")
+        _with_words_left(rows, cuts)
+        .where(copies > 0)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
         .select(F.when(is_cut, F.col("row").withField("text", head)).otherwise(F.col("row")))
         .toDF("row")
@@ -105,24 +118,59 @@ def _weight(recipe: Recipe) -> Column:
     return F.get(F.lit([float(weight) for weight in recipe.weights]), place % len(recipe.weights))
 
 
-def _measures(recipe: Recipe) -> list[Column | str]:
-    key = F.xxhash64(F.lit(recipe.seed), "doc_id", "text")
-    return ["doc_id", "source", count_words("text").alias("size"), key.alias("key")]
+def _place(recipe: Recipe) -> list[Column | str]:
+    return ["source", F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("key"), "doc_id"]
+
+
+def _measure(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    return materialize(docs.select(*_place(recipe), count_words("text").alias("size")))
 
 
-def _allot(rows: DataFrame, recipe: Recipe) -> DataFrame:
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+def _cuts(measured: DataFrame, recipe: Recipe) -> DataFrame:
+    """Per source: its size, target and whole ``epochs``, and the ``cut`` that ends its last epoch.
+
+    A cut has the ``place`` and ``size`` of a document, the ``words_left`` before it, and the
+    ``row_share`` of its repeats. It is null if the whole epochs use up the budget.
+    """
+    sizes = measured.groupBy("source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("rows")
+    )
     budgets = (
         source_targets(sizes, recipe)
         .withColumn("budget", F.round("target").cast("long"))
         .withColumn("epochs", F.expr("budget div greatest(source_size, 1)"))
-        .withColumn("row_share", F.expr("n / sum(n) OVER ()"))
+        .withColumn("all_rows", F.expr("sum(rows) OVER ()"))
+    )
+    distinct = measured.groupBy("source", *_ORDER, "size").agg(F.count("*").alias("repeats"))
+    budgeted = join_lookup(distinct, budgets, ["source"], null_safe=True)
+    words, share = F.expr("size * repeats"), F.expr("rows / all_rows")
+    cut = F.struct(
+        F.struct(*_ORDER).alias("place"),
+        "size",
+        "words_left",
+        F.expr("repeats / all_rows AS row_share"),
     )
-    budgeted = join_lookup(rows, budgets, ["source"], null_safe=True)
-    order = ["key", "doc_id", "size"]
-    left = F.col("budget") - F.col("epochs") * F.col("source_size") - F.col("before")
     return (
-        with_sum_before(budgeted, "before", F.col("size"), "source", F.col("row_share"), order)
-        .withColumn("extra_words", F.greatest(F.lit(0), F.least("size", left)))
-        .withColumn("taken", F.col("epochs") * F.col("size") + F.col("extra_words"))
+        with_sum_before(budgeted, "before", words, "source", share, _ORDER)
+        .withColumn("words_left", F.expr("budget - epochs * source_size - before"))
+        .groupBy("source", "source_size", "target", "epochs")
+        .agg(F.max(F.when(F.col("words_left") > 0, cut)).alias("cut"))
     )
+
+
+def _with_words_left(rows: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add the columns of ``cuts``, and the most words that the last epoch may take of each row.
+
+    Only the rows that lie exactly at a cut are shuffled, to queue up for what is left.
+    """
+    placed = join_lookup(rows, cuts, ["source"], null_safe=True)
+    place, cut = F.struct(*_ORDER), F.col("cut")
+    is_at_cut = place.eqNullSafe(cut["place"])
+    all_or_none = F.when(place < cut["place"], F.col("source_size")).otherwise(0)
+    settled = placed.where(~is_at_cut).withColumn("words_left", all_or_none)
+
+    lot = F.xxhash64(F.monotonically_increasing_id())
+    tied = materialize(placed.where(is_at_cut).withColumn("lot", lot))
+    queued = with_sum_before(tied, "before", cut["size"], "source", cut["row_share"], ["lot"])
+    rest = F.greatest(cut["words_left"] - F.col("before"), F.lit(0))
+    return settled.unionByName(queued.withColumn("words_left", rest).drop("lot", "before"))

@@ -84,6 +84,28 @@ def test_a_cut_text_keeps_its_spacing(spark):
     assert_same_rows(mixed.select("text"), [(" a\t\tb\nc d",), (" a\t\tb",)])
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_budget_can_run_out_among_repeats_of_one_row(spark, at_scale, doc_id):
+    docs = docs_frame(spark, [doc(doc_id, "a b c d", source=None)] * 200).repartition(4)
+    recipe = Recipe((1,), total_share=1203 / 800, max_epochs=2)
+    assert_same_rows(plan_mix(docs, recipe).groupBy("taken").count(), [(8, 100), (7, 1), (4, 99)])
+    texts = mix_documents(docs, recipe).groupBy("text").count()
+    assert_same_rows(texts, [("a b c d", 300), ("a b c", 1)])
+
+
+def test_whole_epochs_cut_nothing(spark):
+    rows = [doc(1, "a b"), doc(2, "c")]
+    mixed = mix_documents(docs_frame(spark, [*rows, doc(3, " ")]), Recipe((1,), 2, 2))
+    assert_same_rows(mixed, rows * 2)
+
+
+def test_texts_stay_in_the_task_that_reads_them(spark):
+    columns = ["id AS doc_id", "'a b c' AS text", "'web' AS source", "id div 100 AS task"]
+    mixed = mix_documents(spark.range(0, 400, 1, 4).selectExpr(*columns), Recipe((1,), 0.5))
+    moved = mixed.select(F.col("task") != F.spark_partition_id()).collect()
+    assert len(moved) == 200 and sum(flag for (flag,) in moved) == 1
+
+
 def test_running_totals_carry_over_from_range_to_range(spark):
     rows = spark.range(500).selectExpr("id", "nullif(id % 3, 0) AS lot", "xxhash64(id) AS key")
     summed = with_sum_before(rows, "before", F.col("id"), "lot", F.lit(1 / 3), ["key"])
