@@ -6,8 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.plans.joins import Lookup, LookupJoin, join_lookup
-from shoptrail.plans.scratch import keeps_only_its_result
+from shoptrail.plans.joins import LookupJoin, join_lookup
+from shoptrail.plans.scratch import keeps_only_its_result, materialize, short_lived_shuffles
 
 _STEPS_PER_CYCLE = 10
 _MAX_CYCLES = 100
@@ -19,15 +19,17 @@ class _Recurrence:
     A state has one row per ``node``, with its current ``value``. Each node gets an extra edge to
     itself that carries its constant and its earlier values, so that a step reads the state once:
     one join and one aggregation.
+
+    That join is always a shuffle. A broadcast would gather the whole state in one process at each
+    step, whereas the edges are shuffled once for all steps of a plan.
     """
 
     def __init__(self, edges: DataFrame, constants: DataFrame) -> None:
-        self.start = Lookup.of(constants)
-        loops = self.start.rows.selectExpr("node AS source", "node AS target", "value AS constant")
-        stored = Lookup.of(edges.unionByName(loops, allowMissingColumns=True))
+        self.start = materialize(constants)
+        loops = self.start.selectExpr("node AS source", "node AS target", "value AS constant")
+        stored = materialize(edges.unionByName(loops, allowMissingColumns=True))
         # Catalyst infers this filter for all steps but the last, which then could not share a read.
-        self._edges = stored.with_rows(stored.rows.where("target IS NOT NULL"))
-        self._by_source = LookupJoin.of(self._edges.rows, ["source"], sized_like=self.start)
+        self._by_source = LookupJoin.shuffled(stored.where("target IS NOT NULL"), ["source"])
 
     def advance(self, state: DataFrame, steps: int, remember: bool = False) -> DataFrame:
         """The state ``steps`` later, as one plan.
@@ -38,17 +40,12 @@ class _Recurrence:
         state, earlier = state.select("node", "value"), []
         for step in range(steps):
             kept = [_own("value", f"value_{step}"), *earlier] if remember else []
-            inflows = self._with_edges(state.withColumnRenamed("node", "source"))
+            values = state.withColumnRenamed("node", "source").hint("shuffle_hash")
+            inflows = self._by_source.join(values)
             state = inflows.groupBy(F.expr("target AS node")).agg(inflow, *kept)
             earlier = [_own(f"value_{step}", f"value_{step}"), *earlier]
         return state
 
-    def _with_edges(self, values: DataFrame) -> DataFrame:
-        # Edges that fit are broadcast once for all steps; values would be broadcast at each.
-        if self._edges.fits_broadcast:
-            return values.join(F.broadcast(self._edges.rows), "source")
-        return self._by_source.join(values)
-
 
 def _own(column: str, name: str) -> Column:
     """Aggregate: what a node's edge to itself carries in ``column``."""
@@ -62,7 +59,7 @@ def success_chance(edges: DataFrame, next_step: DataFrame, steps: int) -> DataFr
     """
     backwards = edges.selectExpr("target AS source", "source AS target", "weight")
     walk = _Recurrence(backwards, next_step)
-    return walk.advance(walk.start.rows, steps - 1)
+    return walk.advance(walk.start, steps - 1)
 
 
 @keeps_only_its_result
@@ -85,11 +82,12 @@ def pagerank(
     shares = join_lookup(edges, outflows, ["source"]).select("source", "target", follow)
     walk = _Recurrence(shares, nodes.withColumn("value", F.lit(1.0)))
 
-    state = walk.start.rows
+    state = walk.start
     if state.isEmpty():
         return state.selectExpr("node", "value AS score")
     for _ in range(_MAX_CYCLES):
-        state = Lookup.of(walk.advance(state, _STEPS_PER_CYCLE, remember=True)).rows
+        with short_lived_shuffles(state.sparkSession):
+            state = materialize(walk.advance(state, _STEPS_PER_CYCLE, remember=True))
         _, *values = state.columns
         changes = [f"({new} - {old})" for new, old in pairwise(values)]
         weights = _least_norm_weights(state, changes)

@@ -62,6 +62,11 @@ class LookupJoin:
         """Choose the strategy once, for all lookups that are no larger than ``sized_like``."""
         if sized_like.fits_broadcast:
             return cls(rows, keys, F.broadcast)
+        return cls.shuffled(rows, keys)
+
+    @classmethod
+    def shuffled(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
+        """Prepare for lookups of any size, by salting the hot keys of ``rows``."""
         hot = find_hot_groups(rows, keys)
         if hot is None:
             return cls(rows, keys, lambda lookup: lookup)

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.folders import Folder, OwnFolder
 from shoptrail.settings import CHECKPOINT_DIR
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[SparkContext, OwnFolder] = {}
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -81,6 +83,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query built in a block, as soon as it has run.
+
+    They otherwise wait for a garbage collection, so that a loop piles them up.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

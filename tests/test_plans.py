@@ -1,11 +1,17 @@
 """What the physical plans must and must not contain."""
 
 import re
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 
+from shoptrail import settings
+from shoptrail.graphs import walks
+from shoptrail.plans.scratch import short_lived_shuffles
 from shoptrail.queries import dashboard, named_queries, products
+from tests.builders import frame
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -18,6 +24,12 @@ def event_scans(plan: str) -> list[str]:
     return re.findall(r"FileScan parquet \[(.*?)\].*shop_events", plan)
 
 
+def shuffles_on_disk(spark) -> set[str]:
+    folders = spark._jsc.sc().env().blockManager().getLocalDiskDirs()
+    files = (file for folder in folders for file in Path(folder).glob("*/shuffle_*"))
+    return {file.name.split("_")[1] for file in files}
+
+
 @pytest.fixture(autouse=True)
 def unabridged_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": "10000"})
@@ -69,3 +81,39 @@ def test_only_the_latest_sessions_are_joined(spark, configure, shop_dir):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = final_plan(named_queries()["latest_sessions"](spark, shop_dir))
     assert re.findall(r"\w+Join|TakeOrdered", plan) == ["BroadcastHashJoin", "TakeOrdered"]
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [
+        pytest.param({}, id="small graph"),
+        pytest.param({settings.MAX_BROADCAST_BYTES: "10000"}, id="few nodes and many edges"),
+        pytest.param({settings.MIN_SLICE_ROWS: "30"}, id="hot nodes"),
+    ],
+)
+def test_a_walk_broadcasts_nothing_and_reads_its_edges_once(spark, configure, limits):
+    configure(limits)
+    downwards = [(node, lower, 0.5 / node) for node in range(60) for lower in range(node)]
+    edges = frame(spark, [(0, 0, 0.5), *downwards], "source long, target long, weight double")
+    next_step = spark.range(60).selectExpr("id AS node", "0.25D AS value")
+
+    chances = walks.success_chance(edges, next_step, steps=4)
+    plan = final_plan(chances)
+    assert dict(chances.collect()) == pytest.approx(dict.fromkeys(range(60), 15 / 32))
+    assert plan.count("BroadcastExchange") == 0
+    assert len(re.findall(r"FileScan parquet \[source", plan)) == 1
+
+
+def test_short_lived_shuffles_leave_the_disk_and_later_ones_stay(spark):
+    before = shuffles_on_disk(spark)
+    with short_lived_shuffles(spark):
+        within = spark.range(10).repartition(2)
+        within.collect()
+    later = spark.range(20).repartition(2)
+    later.collect()
+
+    # Spark removes the files in the background.
+    deadline = time.monotonic() + 10
+    while len(shuffles_on_disk(spark) - before) > 1 and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert len(shuffles_on_disk(spark) - before) == 1
